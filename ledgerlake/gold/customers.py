@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import hash_diff
 from ledgerlake.gold.current import RECENCY
-from ledgerlake.operators.history import as_versions, scd2_backfill, scd2_snapshot
+from ledgerlake.operators.history import scd2_backfill, scd2_snapshot
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.schema import CUSTOMER_COLUMNS
 
@@ -25,7 +25,7 @@ def customer_snapshot(history: DataFrame | None, customers: DataFrame, as_of: da
 def backfilled_history(silver: DataFrame) -> DataFrame:
     """The history as if a snapshot had been taken after every load in the ledger."""
     rows = silver.where(F.isnotnull("customer_id"))
-    return as_versions(scd2_backfill(rows, "customer_id", CUSTOMER_COLUMNS, TRACKED_COLUMNS, RECENCY, "loaded_at"))
+    return scd2_backfill(rows, "customer_id", CUSTOMER_COLUMNS, TRACKED_COLUMNS, RECENCY, "loaded_at")
 
 
 def customer_changes(customers: DataFrame, history: DataFrame) -> DataFrame:

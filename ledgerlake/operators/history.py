@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
+from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.operators.latest import latest_per_key, sortable
 
@@ -25,7 +26,7 @@ def scd2_snapshot(
     """
     stamp = time_literal(as_of)
     if history is None:
-        return as_versions(current.withColumns({"valid_from": stamp, "valid_to": time_literal(None)}))
+        return _as_versions(current.withColumns({"valid_from": stamp, "valid_to": time_literal(None)}), key)
 
     checked = F.struct(*check_cols)
     open_versions = history.where(F.isnull("valid_to"))
@@ -51,7 +52,7 @@ def scd2_backfill(
     in_run_order = Window.partitionBy(key).orderBy("valid_from")
     so_far = in_run_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     checked = F.struct(*check_cols)
-    return (
+    spans = (
         latest_per_key(rows.select(key, F.col(run).alias("valid_from"), *ranked_by), [key, "valid_from"], order_by)
         .withColumn("_seen", F.max(sortable(ranked_by)).over(so_far))
         .select(*[name if name == key else f"_seen.{name}" for name in columns], "valid_from")
@@ -59,12 +60,11 @@ def scd2_backfill(
         .where("NOT _unchanged")
         .select(*columns, "valid_from", F.lead("valid_from").over(in_run_order).alias("valid_to"))
     )
+    return _as_versions(spans, key)
 
 
-def as_versions(spans: DataFrame) -> DataFrame:
+def _as_versions(spans: DataFrame, key: str) -> DataFrame:
     """Complete rows that have ``valid_from`` and ``valid_to`` with an id and the time of their opening."""
     values = [name for name in spans.columns if name not in ("valid_from", "valid_to")]
-    scd_id = F.md5(F.to_json(F.struct(F.col("valid_from").cast("string").alias("valid_from"), *values)))
-    return spans.select(
-        *values, scd_id.alias("scd_id"), F.col("valid_from").alias("updated_at"), "valid_from", "valid_to"
-    )
+    scd_id = surrogate_key(key, "valid_from").alias("scd_id")
+    return spans.select(*values, scd_id, F.col("valid_from").alias("updated_at"), "valid_from", "valid_to")

@@ -1,7 +1,7 @@
 """The data checks that silver has to pass before anything is built from it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,7 @@ class AcceptedValues:
     """Fails once for each row with another value. Nulls are left to ``NotNull``."""
 
     column: str
-    values: Sequence[str]
+    values: Sequence[str] = field(hash=False)
     name = "accepted_values"
 
     def violated(self) -> Column:
