@@ -1,41 +1,72 @@
 """The command line: ``python -m ledgerlake``, or this file under ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 from datetime import datetime
 
-from ledgerlake.plans.gold import publish_reports
+from pyspark.sql import DataFrame
+
+from ledgerlake.analytics import queries as analytics
+from ledgerlake.audits import queries as audits
+from ledgerlake.gold import queries as gold
+from ledgerlake.plans.gold import publish_reports, publish_warehouse
 from ledgerlake.plans.refresh import rebuild, refresh
 from ledgerlake.plans.summary import warehouse_summary
+from ledgerlake.reports import queries as reports
 from ledgerlake.reports.catalog import REPORT_NAMES
 from ledgerlake.session import get_session
+from ledgerlake.silver import queries as silver
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming.continuous import continuous_refresh
 
+QUERIES = {
+    name: query
+    for module in (silver, gold, reports, audits, analytics)
+    for name, query in vars(module).items()
+    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+}
+
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="ledgerlake", description="Load a bank's ledger and report on it.")
     top.add_argument("warehouse", help="the folder that holds all tables")
     commands = top.add_subparsers(dest="command", required=True)
 
-    daily = commands.add_parser("refresh", help="run the daily load; exits with 1 if a check fails")
-    daily.add_argument("landing", help="the folder that CSV files are delivered to")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("landing", help="the folder that CSV files are delivered to")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--rows", type=int, default=50, help="how many rows to print (default: 50)")
+    reading.add_argument("--output", help="a new folder to write the whole result to as Parquet, instead of printing")
+
+    daily = commands.add_parser("refresh", parents=[loading], help="run the daily load; exits with 1 if a check fails")
     daily.add_argument("--as-of", type=datetime.fromisoformat, help="the run's stamp in UTC (default: now)")
     daily.add_argument("--dedupe", action="store_true", help="let a resent transaction replace its earlier version")
+    daily.add_argument("--fold-status-case", action="store_true", help="count 'Resolved' as RESOLVED, and so on")
 
-    watch = commands.add_parser("watch", help="load files as they arrive, setting bad rows aside")
-    watch.add_argument("landing", help="the folder that CSV files are delivered to")
+    watch = commands.add_parser("watch", parents=[loading], help="load files as they arrive, setting bad rows aside")
     watch.add_argument("--every", help="how often to look, such as '1 minute' (default: load what is there and stop)")
+    watch.add_argument("--max-files", type=int, help="work off a backlog in batches of this many files")
 
     commands.add_parser("rebuild", help="rebuild silver and gold from bronze's usable rows")
-    commands.add_parser("summary", help="print each object's row count and control total")
+    commands.add_parser("summary", parents=[reading], help="each object's row count and control total")
 
-    report = commands.add_parser("report", help="print a published report, or write it as Parquet")
+    report = commands.add_parser("report", parents=[reading], help="a published report, from the gold tables")
     report.add_argument("name", choices=REPORT_NAMES)
-    report.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    report.add_argument("--output", help="a new folder to write the whole report to")
+
+    query = commands.add_parser(
+        "query",
+        parents=[reading],
+        help="any report, audit or model, straight from bronze or silver",
+        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+
+    sql = commands.add_parser("sql", parents=[reading], help="run SQL over the tables and published reports")
+    sql.add_argument("statement")
     return top
 
 
@@ -46,21 +77,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     warehouse = Warehouse(spark, args.warehouse)
 
+    def deliver(result: DataFrame) -> None:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
+
     match args.command:
         case "refresh":
-            return 0 if refresh(spark, args.landing, warehouse, args.as_of, args.dedupe).passed else 1
+            verdict = refresh(spark, args.landing, warehouse, args.as_of, args.dedupe, args.fold_status_case)
+            return 0 if verdict.passed else 1
         case "rebuild":
             return 0 if rebuild(warehouse.bronze.read(), warehouse, warehouse.bronze.stamp).passed else 1
         case "watch":
-            continuous_refresh(args.landing, warehouse, args.every).awaitTermination()
+            continuous_refresh(args.landing, warehouse, args.every, args.max_files).awaitTermination()
         case "summary":
-            warehouse_summary(warehouse).show(len(REPORT_NAMES) + 20, truncate=False)
+            deliver(warehouse_summary(warehouse))
         case "report":
             publish_reports(warehouse)
-            if args.output:
-                spark.table(args.name).write.parquet(args.output)
-            else:
-                spark.table(args.name).show(args.rows, truncate=False)
+            deliver(spark.table(args.name))
+        case "query":
+            deliver(QUERIES[args.name](spark, warehouse.root))
+        case "sql":
+            publish_warehouse(warehouse)
+            deliver(spark.sql(args.statement))
     return 0
 
 

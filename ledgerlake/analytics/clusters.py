@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import or_zero
+from ledgerlake.functions.nulls import all_given
 from ledgerlake.sources.scratch import Scratch
 
 STARTS = 20
@@ -18,7 +19,7 @@ def customer_behaviour_clusters(silver: DataFrame, k: int = 4) -> DataFrame:
     """
     scratch = Scratch(silver.sparkSession, "clusters")
     counts = scratch.keep(
-        silver.dropna(subset=["transaction_id", "customer_id", "transaction_type"])
+        silver.where(all_given("transaction_id", "customer_id", "transaction_type"))
         .groupBy("customer_id", "transaction_type")
         .count()
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.measures import or_zero
 from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
 
 CONTACT_COLUMNS = ("customer_email", "customer_phone")
@@ -24,13 +24,13 @@ def linked_customer_groups(silver: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_user"), F.max("customer_id").alias("last_user"))
         .where("first_user != last_user")
     )
-    linked = connected_components(contacts.join(shared, ["kind", "contact"]).select("customer_id", "first_user"))
-    followers = linked.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("followers"))
-    return (
+    links = join_skewed(contacts, shared, ["kind", "contact"]).select("customer_id", "first_user")
+    followers = connected_components(links).toDF("customer_id", "group_id")
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    members = (
         customers.select("customer_id")
         .distinct()
-        .join(linked, F.col("customer_id") == F.col("node"), "left")
-        .withColumn("group_id", F.coalesce("root", "customer_id"))
-        .join(followers, "group_id", "left")
-        .select("customer_id", "group_id", (or_zero("followers") + 1).alias("group_size"))
+        .join(followers, "customer_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
     )
+    return join_skewed(members, sizes, ["group_id"], "left").fillna({"group_size": 1})

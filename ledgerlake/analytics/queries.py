@@ -1,10 +1,10 @@
-"""The estimates and models, each run on a folder of extracts."""
+"""The estimates and models, each run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import clusters, linking, scoring, sketches
 from ledgerlake.gold.current import customer_current, loan_current
-from ledgerlake.silver.clean import deduplicate_transactions
+from ledgerlake.silver.clean import latest_versions
 from ledgerlake.sources.extracts import silver_ledger
 
 
@@ -30,7 +30,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions from July 2026 on, scored by a model of the fraud flags before then."""
-    return scoring.fraud_scores(deduplicate_transactions(silver_ledger(spark, data_dir)))
+    return scoring.fraud_scores(latest_versions(silver_ledger(spark, data_dir), up_to="merchant_category"))
 
 
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

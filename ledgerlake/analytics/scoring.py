@@ -9,41 +9,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import day_of, time_literal
-from ledgerlake.schema import TIME
+from ledgerlake.functions.dates import is_midnight, time_literal
+from ledgerlake.functions.nulls import all_given
 from ledgerlake.sources.scratch import Scratch
 
 FRAUD_SCORED_FROM = datetime(2026, 7, 1)
-FRAUD_CATEGORIES = (
-    "transaction_type",
-    "payment_channel",
-    "payment_method",
-    "merchant_category",
-    "transaction_status",
-    "customer_segment",
-)
+FRAUD_CATEGORIES = ("transaction_type", "transaction_status", "payment_channel", "payment_method", "merchant_category")
 # A loan is held out if the MD5 of its id starts with one of these: a stable quarter of all loans.
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 HASHED_FEATURES = 4096
-# The pull of each weight towards zero, in rows; it matters less as the training data grows.
-PRIOR_STRENGTH = 2.0
+# The pull of each standardised weight towards zero, in rows; it matters less as the training data grows.
+PRIOR_STRENGTH = 10.0
 
 
 def fraud_scores(transactions: DataFrame, scored_from: datetime = FRAUD_SCORED_FROM) -> DataFrame:
     """Learn the fraud flag before ``scored_from`` and give each later transaction its chance of being flagged.
 
-    ``transactions`` are silver rows, one per id.
+    ``transactions`` are silver rows, one per id, with at least the transaction and merchant columns.
     """
     time = F.col("transaction_date")
-    # A time of exactly midnight means that the source gave only a day.
-    hours = F.when(time == day_of("transaction_date").cast(TIME), "unknown").when(F.hour(time) < 6, "night").otherwise("day")
+    hours = F.when(is_midnight("transaction_date"), "unknown").when(F.hour(time) < 6, "night").otherwise("day")
     features = {
         **{name: F.col(name) for name in FRAUD_CATEGORIES},
         "hours": hours,
         "size": _banded(F.log1p(F.abs("amount")), centre=5, unit=2),
     }
-    examples = transactions.dropna(subset=["transaction_id", "transaction_date"]).select(
+    examples = transactions.where(all_given("transaction_id", "transaction_date")).select(
         "transaction_id",
         "is_flagged_fraud",
         (time >= time_literal(scored_from)).alias("held_out"),
@@ -102,7 +94,7 @@ def score_held_out(examples: DataFrame, features: Sequence[str], label: str, sco
         return held_out.select(*result_columns, F.lit((outcomes.get(1.0, 0) + 1) / (rows + 2)).alias(score))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / rows, standardization=False, tol=1e-5)
+    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / rows, tol=1e-5)
     model = regression.fit(hasher.transform(training))
     scored = model.transform(hasher.transform(held_out))
     return scored.select(*result_columns, vector_to_array("probability")[1].alias(score))

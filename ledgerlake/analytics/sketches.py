@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
+from ledgerlake.functions.nulls import all_given
 from ledgerlake.schema import MONEY
 
 # A theta sketch of 2^14 hashes is exact up to that many customers, then has a standard error of 0.8%.
@@ -28,7 +29,7 @@ def approx_active_customers(silver: DataFrame) -> DataFrame:
     no_branch, no_month = F.isnull("branch_id"), F.isnull("month_start")
     level = F.when(no_branch & no_month, "bank").when(no_branch, "month").when(no_month, "branch").otherwise("branch_month")
     return (
-        silver.dropna(subset=["transaction_id", "customer_id", "branch_id", "transaction_date"])
+        silver.where(all_given("transaction_id", "customer_id", "branch_id", "transaction_date"))
         .groupBy("branch_id", month_of("transaction_date").alias("month_start"), _lane())
         .agg(
             F.count("*").alias("transactions"),
@@ -48,7 +49,7 @@ def approx_amount_percentiles(silver: DataFrame, percentiles: Sequence[int] = (5
     group = ["transaction_type", "currency"]
     ranks = F.array(*[F.lit(percentile / 100) for percentile in percentiles])
     return (
-        silver.dropna(subset=["transaction_id", "amount"])
+        silver.where(all_given("transaction_id", "amount"))
         .groupBy(*group, _lane())
         .agg(
             F.count("*").alias("amounts"),

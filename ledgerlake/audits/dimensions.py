@@ -1,12 +1,14 @@
-"""Faults in the dimensions and in the customer history."""
+"""Faults in the dimensions and the customer history, and what the reports double or lose through them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions.measures import total_or_zero
+from ledgerlake.functions.dates import is_midnight, month_of
+from ledgerlake.functions.measures import or_zero, percentage, total_or_zero
 from ledgerlake.gold.current import BRANCH_COLUMNS
 from ledgerlake.gold.star import DIM_CUSTOMER_COLUMNS
 
@@ -17,11 +19,32 @@ def dimension_key_conflicts(silver: DataFrame) -> DataFrame:
     return customers.unionByName(_conflicts(silver, "branch", BRANCH_COLUMNS))
 
 
+def fact_orphans(fact: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Per key column, the fact rows whose key is missing from its parent table, so that a join drops them.
+
+    ``parents`` maps each column to the table that should hold its values. Null keys refer to nothing.
+    """
+    return reduce(DataFrame.unionByName, [_orphans(fact, column, parent) for column, parent in parents.items()])
+
+
+def monthly_report_coverage(transactions: DataFrame) -> DataFrame:
+    """Per month, the part of the transactions that the published monthly reports see: those at midnight."""
+    count, reported = F.count("*"), F.count_if(is_midnight("date_key"))
+    return transactions.groupBy(month_of("date_key").alias("month_start")).agg(
+        count.alias("transaction_count"),
+        total_or_zero("amount").alias("total_amount"),
+        reported.alias("reported_count"),
+        total_or_zero(F.when(is_midnight("date_key"), F.col("amount"))).alias("reported_amount"),
+        percentage(reported, count).alias("reported_pct"),
+    )
+
+
 def history_integrity(history: DataFrame) -> DataFrame:
     """Per customer, whether there is exactly one open version and each version ends where the next begins."""
     valid_to, next_from = F.col("valid_to"), F.col("next_from")
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
     return (
-        history.withColumn("next_from", F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from")))
+        history.withColumn("next_from", F.lead("valid_from").over(in_order))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("version_count"),
@@ -52,3 +75,22 @@ def _conflicts(silver: DataFrame, dimension: str, columns: Sequence[str]) -> Dat
         .where("dimension_rows > 1")
         .select(F.lit(dimension).alias("dimension"), "*")
     )
+
+
+def _orphans(fact: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Both sides are reduced to one row per key before they meet."""
+    known = parent.select(F.col(column).cast(fact.schema[column].dataType), F.lit(True).alias("is_known")).distinct()
+    is_orphan = F.isnull("is_known")
+    return (
+        fact.where(F.isnotnull(column))
+        .groupBy(column)
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+        .join(known, column, "left")
+        .groupBy(F.lit(column).alias("column_name"))
+        .agg(
+            F.sum("rows").alias("referring_rows"),
+            F.count_if(is_orphan).alias("missing_keys"),
+            or_zero(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
+            total_or_zero(F.when(is_orphan, F.col("amount"))).alias("orphan_amount"),
+        )
+    )

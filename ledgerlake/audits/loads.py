@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import day_of, month_of
 from ledgerlake.functions.measures import or_zero, total, total_or_zero
-from ledgerlake.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
+from ledgerlake.schema import MONEY_TOTAL, TRANSACTION_VALUE_COLUMNS
 
 LATE_AFTER_DAYS = 2
 
@@ -39,7 +39,7 @@ def fact_reconciliation(stored: DataFrame, expected: DataFrame) -> DataFrame:
 
     Both sides have one row per id. The load time doesn't count as a difference.
     """
-    values = F.struct(*[name for name in TRANSACTION_COLUMNS if name not in ("transaction_id", "loaded_at")])
+    values = F.struct(*TRANSACTION_VALUE_COLUMNS)
     outcome = (
         F.when(F.isnull("silver"), "only_stored")
         .when(F.isnull("stored"), "only_silver")
@@ -59,18 +59,20 @@ def fact_reconciliation(stored: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The branch months whose count or value differs between two states of the transaction fact."""
-    is_after = F.col("is_after")
+def monthly_restatement(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """The branch months whose count or value would change if ``delta``, one row per id, were merged."""
+    replaced = delta.select("transaction_id", F.lit(True).alias("is_replaced"))
+    before, after = F.col("counts_before"), F.col("counts_after")
     return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
+        stored.join(replaced, "transaction_id", "left")
+        .select(*stored.columns, F.lit(True).alias("counts_before"), F.isnull("is_replaced").alias("counts_after"))
+        .unionByName(delta.withColumns({"counts_before": F.lit(False), "counts_after": F.lit(True)}))
         .groupBy("branch_id", month_of("date_key").alias("month_start"))
         .agg(
-            F.count_if(~is_after).alias("count_before"),
-            F.count_if(is_after).alias("count_after"),
-            total_or_zero(F.when(~is_after, F.col("amount"))).alias("amount_before"),
-            total_or_zero(F.when(is_after, F.col("amount"))).alias("amount_after"),
+            F.count_if(before).alias("count_before"),
+            F.count_if(after).alias("count_after"),
+            total_or_zero(F.when(before, F.col("amount"))).alias("amount_before"),
+            total_or_zero(F.when(after, F.col("amount"))).alias("amount_after"),
         )
         .where("count_before != count_after OR amount_before != amount_after")
         .withColumn("amount_change", (F.col("amount_after") - F.col("amount_before")).cast(MONEY_TOTAL))

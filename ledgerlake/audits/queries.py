@@ -1,10 +1,9 @@
-"""The audits, each run on a folder of extracts."""
+"""The audits, each run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.audits import dimensions, loads
+from ledgerlake.audits import dimensions, feeds, loads
 from ledgerlake.gold import star
-from ledgerlake.operators.incremental import upsert
 from ledgerlake.sources.extracts import customer_history, silver_ledger, stored_transactions
 
 
@@ -22,8 +21,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next merge would change the monthly branch totals that were already reported."""
     stored = stored_transactions(spark, data_dir)
-    merged = upsert(stored, star.new_transactions(silver_ledger(spark, data_dir), stored))
-    return loads.monthly_restatement(stored, merged)
+    return loads.monthly_restatement(stored, star.new_transactions(silver_ledger(spark, data_dir), stored))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +32,30 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer's history has one open version and neither gaps nor overlaps."""
     return dimensions.history_integrity(customer_history(spark, data_dir))
+
+
+def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions whose customer, branch, loan or day isn't among those that silver now gives."""
+    silver = silver_ledger(spark, data_dir)
+    parents = {"customer_id": silver, "branch_id": silver, "loan_id": silver, "date_key": star.dim_date(silver)}
+    return dimensions.fact_orphans(stored_transactions(spark, data_dir), parents)
+
+
+def monthly_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's volume and value reaches the published monthly reports."""
+    return dimensions.monthly_report_coverage(star.fact_transaction(silver_ledger(spark, data_dir)))
+
+
+def load_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loaded rows against the two weeks before, to show missing, short and doubled loads."""
+    return feeds.load_volume_watch(silver_ledger(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's transactions that was in after one, seven and thirty days."""
+    return feeds.late_arrival_profile(star.fact_transaction(silver_ledger(spark, data_dir)))
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values change when a transaction is sent again."""
+    return feeds.correction_profile(star.fact_transaction(silver_ledger(spark, data_dir)))

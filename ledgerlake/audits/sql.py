@@ -1,9 +1,9 @@
 """What the audits return, as DuckDB SQL for the tests."""
 
-from ledgerlake.functions.sql import how_many, month_start, over
+from ledgerlake.functions.sql import how_many, month_start, over, percent
 from ledgerlake.gold import sql as gold
 from ledgerlake.plans.sql import MERGED_TRANSACTIONS
-from ledgerlake.schema import TRANSACTION_COLUMNS
+from ledgerlake.schema import TRANSACTION_COLUMNS, TRANSACTION_VALUE_COLUMNS
 
 LOAD_AUDIT = f"""
     SELECT source_file_name, loaded_at, count(*) AS row_count, sum(amount) AS total_amount,
@@ -71,3 +71,70 @@ HISTORY_INTEGRITY = f"""
         GROUP BY ALL
     )
 """
+
+
+def _orphans(column: str, parent: str) -> str:
+    return f"""
+        SELECT '{column}' AS column_name, count(*) AS referring_rows,
+            count(DISTINCT {column}) FILTER (WHERE lost) AS missing_keys, {how_many("lost")} AS orphan_rows,
+            coalesce(sum(amount) FILTER (WHERE lost), 0) AS orphan_amount
+        FROM (
+            SELECT *, NOT EXISTS (FROM ({parent}) p WHERE p.{column} = t.{column}) AS lost
+            FROM stored_transactions t WHERE {column} IS NOT NULL
+        )
+        HAVING count(*) > 0
+    """
+
+
+_PARENTS = {
+    "customer_id": gold.DIM_CUSTOMER,
+    "branch_id": gold.DIM_BRANCH,
+    "loan_id": gold.FACT_LOAN,
+    "date_key": gold.DIM_DATE,
+}
+FACT_ORPHANS = " UNION ALL ".join(_orphans(column, parent) for column, parent in _PARENTS.items())
+
+MONTHLY_REPORT_COVERAGE = f"""
+    SELECT {month_start("t.date_key")} AS month_start, count(*) AS transaction_count,
+        coalesce(sum(amount), 0) AS total_amount, count(d.date_key) AS reported_count,
+        coalesce(sum(amount) FILTER (WHERE d.date_key IS NOT NULL), 0) AS reported_amount,
+        {percent("count(d.date_key)", "count(*)")} AS reported_pct
+    FROM ({gold.FACT_TRANSACTION}) t LEFT JOIN ({gold.DIM_DATE}) d ON t.date_key = d.date_key GROUP BY ALL
+"""
+
+LOAD_VOLUME_WATCH = over(
+    """
+    SELECT *,
+        (
+            SELECT avg(row_count) FROM loads WHERE loads.load_day BETWEEN days.load_day - 14 AND days.load_day - 1
+        ) AS usual_rows,
+        CASE WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows / 2 THEN 'low'
+            WHEN row_count > usual_rows * 2 THEN 'high' ELSE 'usual' END AS volume
+    FROM days
+    """,
+    loads="SELECT loaded_at::DATE AS load_day, count(*) AS row_count FROM silver_ledger GROUP BY ALL",
+    calendar="SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day FROM loads",
+    days="SELECT load_day, coalesce(row_count, 0) AS row_count FROM calendar LEFT JOIN loads USING (load_day)",
+)
+
+_IN_TIME = ", ".join(f"{percent(how_many(f'delay <= {n}'), 'count(*)')} AS by_day_{n}_pct" for n in (1, 7, 30))
+LATE_ARRIVAL_PROFILE = f"""
+    SELECT month_start, count(*) AS transaction_count, {_IN_TIME}, max(delay)::INT AS longest_delay_days
+    FROM (
+        SELECT {month_start("min(date_key)")} AS month_start, min(loaded_at)::DATE - min(date_key)::DATE AS delay
+        FROM ({gold.FACT_TRANSACTION}) WHERE date_key IS NOT NULL GROUP BY transaction_id
+    )
+    GROUP BY ALL
+"""
+
+CORRECTION_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS resent_transactions, {how_many("n > 1")} AS corrected_transactions,
+        {percent(how_many("n > 1"), "count(*)")} AS corrected_pct
+    FROM (
+        SELECT count(DISTINCT [{name}]) AS n FROM ({gold.FACT_TRANSACTION}) GROUP BY transaction_id HAVING count(*) > 1
+    )
+    HAVING count(*) > 0
+    """
+    for name in TRANSACTION_VALUE_COLUMNS
+)

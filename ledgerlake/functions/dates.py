@@ -68,6 +68,11 @@ def day_of(column: str) -> Column:
     return F.col(column).cast(DAY)
 
 
+def is_midnight(column: str) -> Column:
+    """True where the source gave only a day, or a time of exactly midnight."""
+    return F.col(column) == day_of(column).cast(TIME)
+
+
 def month_of(column: str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(column), "month")

@@ -1,4 +1,4 @@
-"""Dimensions, facts and current states, each built from a folder of extracts.
+"""Dimensions, facts and current states, each built from a data folder.
 
 Those that are gold tables are stored in a new warehouse in the shared folder and returned as stored.
 """

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import join_null_safe
+
 EVENTS_PER_SLICE = 250_000
 # Bounds the broadcast. A key outside the busiest this many holds under 1/10,000 of the events.
 MAX_SLICED_KEYS = 10_000
@@ -25,12 +27,10 @@ def as_of_join(
     """Every event once, with a struct ``version`` of ``valid_from`` and ``columns``, null without one.
 
     Where versions overlap, the one that began last wins. The events of a busy key are spread over
-    slices that each get a copy of its changes.
+    slices that each get a copy of its changes. An event without a key or time has no version.
     """
-    comparable = F.isnotnull(key) & F.isnotnull(time)
-    timed = events.where(comparable)
     busy_keys = F.broadcast(
-        timed.groupBy(key)
+        events.groupBy(key)
         .agg(F.ceil(F.count("*") / events_per_slice).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), key)
@@ -39,9 +39,11 @@ def as_of_join(
     slices = F.coalesce("_slices", F.lit(1))
     # The input partition spreads even equal events; ``rand`` would differ when a task is retried.
     spread = F.xxhash64(time, F.spark_partition_id())
-    sliced_events = timed.join(busy_keys, key, "left").select(*events.columns, F.pmod(spread, slices).alias("_slice"))
+    sliced_events = join_null_safe(events, busy_keys, [key], "left").select(
+        *events.columns, F.pmod(spread, slices).alias("_slice")
+    )
     sliced_changes = (
-        timeline(history, key, columns)
+        timeline(history.where(F.isnotnull(key)), key, columns)
         .join(busy_keys, key, "left")
         .select(
             key,
@@ -52,16 +54,15 @@ def as_of_join(
     )
     so_far = (
         Window.partitionBy(key, "_slice")
-        .orderBy(time, F.isnull("_change"))
+        .orderBy(F.asc_nulls_first(time), F.isnull("_change"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
+    return (
         sliced_events.unionByName(sliced_changes, allowMissingColumns=True)
         .withColumn("version", F.last("_change", ignorenulls=True).over(so_far)["version"])
         .where(F.isnull("_change"))
         .select(*events.columns, "version")
     )
-    return matched.unionByName(events.where(~comparable), allowMissingColumns=True)
 
 
 def timeline(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

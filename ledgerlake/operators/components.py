@@ -7,6 +7,7 @@ never grows, and the passes needed grow with the logarithm of a chain's length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
 
 
@@ -34,7 +35,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its smaller end to that end's least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
+    return join_skewed(links, onward, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved")
     )
 
@@ -43,7 +44,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node's smaller neighbours to the least of them."""
     is_least = F.col("root") == F.col("least")
     return (
-        links.join(_least_neighbours(links), "node")
+        join_skewed(links, _least_neighbours(links), ["node"])
         .groupBy(F.when(is_least, F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root"))
         .agg(F.bool_or(F.col("moved") | ~is_least).alias("moved"))
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.keys import surrogate_key
-from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.operators.latest import latest_per_key, sortable
 
 
@@ -25,19 +24,22 @@ def scd2_snapshot(
     without an open version gets a new one. Keys missing from ``current`` stay as they are.
     """
     stamp = time_literal(as_of)
+    candidates = _as_versions(current.withColumns({"valid_from": stamp, "valid_to": time_literal(None)}), key)
     if history is None:
-        return _as_versions(current.withColumns({"valid_from": stamp, "valid_to": time_literal(None)}), key)
+        return candidates
 
-    checked = F.struct(*check_cols)
-    open_versions = history.where(F.isnull("valid_to"))
-    aged = (
-        open_versions.join(current.select(key, checked.alias("_now")), key, "left")
-        .withColumn("valid_to", F.when(F.col("_now") != checked, stamp))
-        .drop("_now")
+    # Open versions and current rows meet in one shuffle; closed versions don't move.
+    checked, is_candidate, same_key = F.struct(*check_cols), F.col("_is_candidate"), Window.partitionBy(key)
+    settled = (
+        history.where(F.isnull("valid_to"))
+        .withColumn("_is_candidate", F.lit(False))
+        .unionByName(candidates.withColumn("_is_candidate", F.lit(True)))
+        .withColumn("valid_to", F.when(F.max(F.when(is_candidate, checked)).over(same_key) != checked, stamp))
+        .withColumn("_still_open", F.bool_or(~is_candidate & F.isnull("valid_to")).over(same_key))
+        .where(~(is_candidate & F.col("_still_open")))
+        .select(*history.columns)
     )
-    unmatched = join_null_safe(current, open_versions.select(key, *check_cols), [key, *check_cols], "left_anti")
-    opened = scd2_snapshot(None, unmatched, key, check_cols, as_of)
-    return history.where(F.isnotnull("valid_to")).unionByName(aged).unionByName(opened)
+    return history.where(F.isnotnull("valid_to")).unionByName(settled)
 
 
 def scd2_backfill(

@@ -1,4 +1,8 @@
-"""Finding what is new and folding it into what is stored."""
+"""Finding what is new and folding it into what is stored.
+
+The stored side only ever meets the new rows in semi and anti joins, so a delta that is small enough
+to broadcast leaves it unshuffled.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.operators.latest import latest_per_key
 
 EMPTY_TARGET_MARK = datetime(1900, 1, 1)
 
@@ -23,15 +28,22 @@ def newer_than(source: DataFrame, target: DataFrame | None, column: str = "loade
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
     """``target`` with the rows of ``delta`` replacing those of the same key, or added.
 
-    ``delta`` should hold one row per key; ``latest_per_key`` makes it so.
+    A key that ``delta`` repeats has no single replacement, so the job fails on meeting one.
+    ``upsert_latest`` chooses between such rows instead.
     """
-    return join_null_safe(target, delta.select(*keys), keys, "left_anti").unionByName(delta)
+    refusal = F.raise_error(F.concat(F.lit("the delta repeats the key "), F.concat_ws(", ", *keys)))
+    replaced = delta.groupBy(*keys).agg(F.when(F.count("*") == 1, True).otherwise(refusal).alias("_once"))
+    return join_null_safe(target, replaced.where("_once"), keys, "left_anti").unionByName(delta)
 
 
-def not_yet_in(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows that ``target`` lacks, null equal to null.
+def upsert_latest(target: DataFrame, delta: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """For rows that arrive in any order: each key of ``delta`` gets the latest of its stored and new rows."""
+    arrived = delta.select(*keys)
+    contested = join_null_safe(target, arrived, keys, "left_semi").unionByName(delta)
+    return join_null_safe(target, arrived, keys, "left_anti").unionByName(latest_per_key(contested, keys, order_by))
 
-    The target is first cut down to the rows in question, so a small batch needs no shuffle of it.
-    """
+
+def not_yet_in(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows that ``target`` lacks, null equal to null."""
     known = join_null_safe(target, rows, rows.columns, "left_semi")
     return join_null_safe(rows, known, rows.columns, "left_anti")

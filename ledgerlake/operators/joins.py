@@ -1,13 +1,26 @@
-"""Joins in which null is a key like any other."""
+"""Joins on equally named columns, for keys that can be null or hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.nulls import all_given
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, null matching null. The result has the left side's keys."""
+    """Join with null matching null. The result has the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to an aggregate on those keys. Null matches nothing.
+
+    Adaptive execution splits a hot key over many tasks only if both sides were shuffled for the join.
+    An aggregate is already partitioned by its keys and isn't, so a plain join would give the hot key to
+    one task. Null-safe keys are hashed differently: the small side is shuffled once more, and the large
+    one can be split.
+    """
+    return join_null_safe(rows, per_key.where(all_given(*keys)), keys, how)

@@ -1,5 +1,6 @@
 """Updating the customer history, the star schema and the report views."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -50,5 +51,25 @@ def publish_reports(warehouse: Warehouse) -> None:
     tables = {name: warehouse.gold(name).read() for name in star.TABLE_NAMES}
     for name, rows in tables.items():
         publish_view(rows, name)
-    for report, inputs in PUBLISHED_REPORTS.items():
-        publish_view(report(*[tables[name] for name in inputs]), report.__name__)
+
+    def publish(report: Callable[..., DataFrame]) -> None:
+        publish_view(report(*[tables[name] for name in PUBLISHED_REPORTS[report]]), report.__name__)
+
+    run_together(warehouse.spark, [partial(publish, report) for report in PUBLISHED_REPORTS])
+
+
+def publish_warehouse(warehouse: Warehouse) -> None:
+    """Give this session a view of every table and report that has been built, for ad hoc SQL."""
+    tables = {
+        "bronze_ledger": warehouse.bronze,
+        "silver_ledger": warehouse.silver,
+        "quarantine": warehouse.quarantine,
+        "check_results": warehouse.check_results,
+        "check_log": warehouse.check_log,
+        "customer_snapshot": warehouse.history,
+    }
+    for name, table in tables.items():
+        if table.exists():
+            publish_view(table.read(), name)
+    if has_gold(warehouse):
+        publish_reports(warehouse)

@@ -1,4 +1,4 @@
-"""The warehouse jobs, each run on a folder of extracts and into a new warehouse in the shared folder."""
+"""The warehouse jobs, each run on a data folder and into a new warehouse in the shared folder."""
 
 from datetime import datetime
 

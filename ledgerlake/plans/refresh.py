@@ -12,12 +12,17 @@ from ledgerlake.sources.warehouse import Warehouse
 
 
 def refresh(
-    spark: SparkSession, landing: str, warehouse: str | Warehouse, as_of: datetime | None = None, dedupe: bool = False
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | Warehouse,
+    as_of: datetime | None = None,
+    dedupe: bool = False,
+    fold_status_case: bool = False,
 ) -> Verdict:
     """Ingest, clean and check; then, only if every check passes, update the history and gold.
 
     A transaction that is sent again fails the uniqueness check from then on, unless ``dedupe`` lets
-    its newest version replace the others.
+    its newest version replace the others. ``fold_status_case`` is that of ``clean_banking``.
 
     To restart a run that stopped, call this again with the same ``as_of``. Once bronze has a run's
     stamp, further files wait for a later run: the fact only takes rows stamped after its last load.
@@ -29,7 +34,7 @@ def refresh(
         ingest_new_files(spark, landing, warehouse.bronze, requested)
     stamp = warehouse.bronze.stamp
 
-    silver = build_silver(warehouse.bronze.read(), warehouse, stamp, dedupe)
+    silver = build_silver(warehouse.bronze.read(), warehouse, stamp, dedupe, fold_status_case)
     verdict = check_silver(warehouse)
     if verdict.passed:
         update_history(silver, warehouse.history, stamp)

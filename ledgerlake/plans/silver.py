@@ -31,10 +31,14 @@ class Verdict:
 
 
 def build_silver(
-    bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None, dedupe: bool = False
+    bronze: DataFrame,
+    warehouse: Warehouse,
+    stamp: datetime | None = None,
+    dedupe: bool = False,
+    fold_status_case: bool = False,
 ) -> DataFrame:
     """Replace silver with all of ``bronze`` cleaned, and return it as stored."""
-    silver = clean_banking(bronze)
+    silver = clean_banking(bronze, fold_status_case)
     warehouse.silver.replace(deduplicate_transactions(silver) if dedupe else silver, stamp)
     return warehouse.silver.read()
 

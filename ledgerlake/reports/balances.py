@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_of
 from ledgerlake.functions.measures import total_or_zero
+from ledgerlake.functions.nulls import all_given
 from ledgerlake.gold.current import RECENCY, loan_current
 from ledgerlake.operators.latest import sortable
 from ledgerlake.operators.months import fill_quiet_months
@@ -15,7 +16,7 @@ from ledgerlake.schema import MONEY_TOTAL
 def account_month_end_balance(silver: DataFrame) -> DataFrame:
     """Each account's balance on its last row of the month, carried over months without rows."""
     active_months = (
-        silver.dropna(subset=["account_id", "transaction_date", "running_balance"])
+        silver.where(all_given("account_id", "transaction_date", "running_balance"))
         .groupBy("account_id", month_of("transaction_date").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -44,7 +45,7 @@ def loan_balance_rollforward(silver: DataFrame) -> DataFrame:
     """
     repaid = F.when(is_repayment() & F.isnotnull("transaction_id"), F.col("amount"))
     active_months = (
-        silver.dropna(subset=["loan_id", "transaction_date"])
+        silver.where(all_given("loan_id", "transaction_date"))
         .groupBy("loan_id", month_of("transaction_date").alias("month_start"))
         .agg(total_or_zero(repaid).alias("repayments"))
     )
@@ -67,7 +68,7 @@ def loan_balance_rollforward(silver: DataFrame) -> DataFrame:
     )
     return (
         loan_current(silver)
-        .dropna(subset=["loan_amount", "interest_rate"])
+        .where(all_given("loan_amount", "interest_rate"))
         .join(schedules, "loan_id")
         .withColumn("balances", balances)
         .select("loan_id", "interest_rate", F.inline(statement))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import day_of, month_of
 from ledgerlake.functions.measures import count_equal, mean, or_zero, percentage, total
+from ledgerlake.functions.nulls import all_given
 from ledgerlake.gold.current import LOAN_COLUMNS, RECENCY, in_upper_case, sightings
-from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.operators.joins import join_null_safe, join_skewed
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.ranking import leading_amounts, rank_in_small_groups
 from ledgerlake.schema import MONEY_TOTAL
@@ -29,6 +30,8 @@ def is_repayment() -> Column:
 
 def in_quarter(column: str, year: int, quarter: int) -> Column:
     """A range of days, which Parquet statistics can prune by."""
+    if quarter not in (1, 2, 3, 4):
+        raise ValueError(f"a year has no quarter {quarter}")
     next_year, next_month = divmod(year * 12 + quarter * 3, 12)
     day = day_of(column)
     return (day >= date(year, quarter * 3 - 2, 1)) & (day < date(next_year, next_month + 1, 1))
@@ -99,9 +102,8 @@ def top_customers_net_exposure(
         .withColumn("net_loan_exposure", (F.col("loan_amount") - F.col("total_repayments")).cast(MONEY_TOTAL))
     )
     customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
-    leading = leading_amounts(
-        positions.join(customer_rows, "customer_id"), ["branch_name"], "net_loan_exposure", "copies", n, "rank_in_branch"
-    )
+    weighted = join_skewed(positions, customer_rows, ["customer_id"])
+    leading = leading_amounts(weighted, ["branch_name"], "net_loan_exposure", "copies", n, "rank_in_branch")
     return (
         join_null_safe(positions, leading, ["branch_name", "net_loan_exposure"])
         .join(customers, "customer_id")
@@ -125,7 +127,7 @@ def top_borrowers_by_branch(
 
     Loans, customers and branches must have one row per id.
     """
-    live = loans.where(is_live()).dropna(subset=["customer_id", "branch_id", "loan_amount"])
+    live = loans.where(is_live()).where(all_given("customer_id", "branch_id", "loan_amount"))
     top = (
         _net_of_repayments(live, transactions)
         .groupBy("branch_id", "customer_id")
@@ -165,4 +167,5 @@ def _net_of_repayments(loans: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy("loan_id")
         .agg(total("amount").alias("total_repayments"))
     )
-    return loans.join(repayments, "loan_id", "left").withColumn("total_repayments", or_zero("total_repayments"))
+    repaid = join_skewed(loans, repayments, ["loan_id"], "left")
+    return repaid.withColumn("total_repayments", or_zero("total_repayments"))

@@ -87,6 +87,21 @@ def mom_transaction_value(transactions: DataFrame, dates: DataFrame | None, with
     return months if with_year else months.drop("transaction_year")
 
 
+def settled_value_by_currency(transactions: DataFrame) -> DataFrame:
+    """Per currency and month, the money that really moved, against the last month before it that has any.
+
+    ``transactions`` are silver rows, one per id. The other reports add up all currencies and statuses.
+    """
+    previous = F.lag("settled_amount").over(Window.partitionBy("currency").orderBy("month_start"))
+    return (
+        transactions.where((F.col("transaction_status") == "SUCCESS") & F.isnotnull("transaction_date"))
+        .groupBy("currency", month_of("transaction_date").alias("month_start"))
+        .agg(F.count("*").alias("transaction_count"), total_or_zero("amount").alias("settled_amount"))
+        .withColumn("previous_month_amount", previous)
+        .withColumn("mom_growth_pct", growth(F.col("settled_amount"), F.col("previous_month_amount")))
+    )
+
+
 def monthly_transaction_view(transactions: DataFrame, by_month: bool = False) -> DataFrame:
     """Volume, value, success, failure and fraud per transaction type: over all time, or ``by_month``."""
     month = [month_of("date_key").alias("month_start")] if by_month else []

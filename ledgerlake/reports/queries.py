@@ -1,4 +1,4 @@
-"""The reports, each computed straight from a folder of extracts.
+"""The reports, each computed straight from a data folder.
 
 The first 13 are the published reports. The variants after them count each customer, branch, loan and
 complaint once, and transactions at every time of day.
@@ -6,8 +6,10 @@ complaint once, and transactions at every time of day.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.functions.dates import is_midnight
 from ledgerlake.gold import current, star
-from ledgerlake.reports import balances, credit, payments, performance, service
+from ledgerlake.reports import balances, cohorts, credit, payments, performance, service
+from ledgerlake.silver.clean import latest_versions
 from ledgerlake.sources.extracts import customer_history, silver_ledger
 from ledgerlake.sources.warehouse import Warehouse
 
@@ -35,8 +37,7 @@ def transaction_value_by_segment(spark: SparkSession, data_dir: str) -> DataFram
 
 def mom_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the value of transactions dated at midnight changes from month to month."""
-    silver = silver_ledger(spark, data_dir)
-    return payments.mom_transaction_value(star.fact_transaction(silver), star.dim_date(silver))
+    return payments.mom_transaction_value(_midnight_transactions(silver_ledger(spark, data_dir)), dates=None)
 
 
 def estimated_interest_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +79,13 @@ def monthly_transaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly value, growth and rank in the segment, from transactions dated at midnight."""
     silver = silver_ledger(spark, data_dir)
-    return performance.monthly_customer_performance(
-        star.fact_transaction(silver), star.dim_customer(silver), star.dim_date(silver)
-    )
+    return performance.monthly_customer_performance(_midnight_transactions(silver), star.dim_customer(silver), None)
 
 
 def monthly_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly volume, value, growth and rank, from transactions dated at midnight."""
     silver = silver_ledger(spark, data_dir)
-    return performance.monthly_branch_performance(
-        star.fact_transaction(silver), star.dim_branch(silver), star.dim_date(silver)
-    )
+    return performance.monthly_branch_performance(_midnight_transactions(silver), star.dim_branch(silver), None)
 
 
 def monthly_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,5 +210,32 @@ def loan_balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.loan_balance_rollforward(silver_ledger(spark, data_dir))
 
 
+def settled_value_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly value and growth per currency, from the latest version of each transaction if it succeeded."""
+    transactions = latest_versions(silver_ledger(spark, data_dir), up_to="transaction_status")
+    return payments.settled_value_by_currency(transactions)
+
+
+def complaint_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days complaints take to resolve, and the share resolved within 30, by category and priority."""
+    silver = silver_ledger(spark, data_dir)
+    return service.complaint_resolution_time(star.fact_complaint(silver), current.complaint_current(silver))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers that is active in each later month."""
+    return cohorts.customer_retention(_transactions(spark, data_dir))
+
+
+def loan_vintage_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How defaults build up with age among the loans first seen in each quarter."""
+    return cohorts.loan_vintage_defaults(silver_ledger(spark, data_dir))
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_transaction(silver_ledger(spark, data_dir))
+
+
+def _midnight_transactions(silver: DataFrame) -> DataFrame:
+    """Those that would match the ledger's own date dimension, found without a second scan to build it."""
+    return star.fact_transaction(silver).where(is_midnight("date_key"))

@@ -27,6 +27,31 @@ def complaint_handling(complaints: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+def complaint_resolution_time(complaint_days: DataFrame, complaints: DataFrame, target_days: int = 30) -> DataFrame:
+    """By category and priority, the days from a complaint's first sighting to its first one as resolved.
+
+    ``complaint_days`` is the complaint fact, in any case of status. ``complaints`` has one row per id and
+    gives the category and priority. Complaints that are never dated are left out.
+    """
+    resolved_on = F.min(F.when(F.upper("complaint_status") == "RESOLVED", F.col("date_key")))
+    durations = (
+        complaint_days.where(F.isnotnull("date_key"))
+        .groupBy("complaint_id")
+        .agg(F.datediff(resolved_on, F.min("date_key")).alias("days"))
+    )
+    return (
+        durations.join(complaints, "complaint_id")
+        .groupBy("complaint_category", "complaint_priority")
+        .agg(
+            F.count("*").alias("total_complaints"),
+            F.count("days").alias("resolved_complaints"),
+            F.avg("days").alias("average_days"),
+            F.max("days").alias("longest_days"),
+            percentage(F.count_if(F.col("days") <= target_days), F.count("*")).alias("within_target_rate"),
+        )
+    )
+
+
 def _at_branches(complaints: DataFrame, branches: DataFrame) -> DataFrame:
     counts = complaints.groupBy("branch_id", "complaint_category").agg(
         F.count("*").alias("complaints"),

@@ -2,6 +2,7 @@
 
 from ledgerlake.functions.sql import greatest_first, how_many, month_start, over, percent
 from ledgerlake.gold import sql as gold
+from ledgerlake.silver.sql import DEDUPLICATED_LEDGER
 
 _PAYMENTS = f"({gold.FACT_TRANSACTION})"
 _AT_MIDNIGHT = f"(FROM {_PAYMENTS} WHERE date_key = date_trunc('day', date_key))"
@@ -315,3 +316,52 @@ LOAN_BALANCE_ROLLFORWARD = over(
         FROM {_LOANS} l JOIN schedule USING (loan_id) WHERE loan_amount IS NOT NULL AND interest_rate IS NOT NULL GROUP BY ALL
     """,
 )
+
+SETTLED_VALUE_BY_CURRENCY = f"""
+    SELECT *, lag(settled_amount) OVER (PARTITION BY currency ORDER BY month_start) AS previous_month_amount,
+        {_growth("settled_amount", "previous_month_amount")} AS mom_growth_pct
+    FROM (
+        SELECT currency, {month_start("transaction_date")} AS month_start, count(*) AS transaction_count,
+            coalesce(sum(amount), 0) AS settled_amount
+        FROM ({DEDUPLICATED_LEDGER})
+        WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_status = 'SUCCESS'
+        GROUP BY ALL
+    )
+"""
+COMPLAINT_RESOLUTION_TIME = over(
+    f"""
+    SELECT complaint_category, complaint_priority, count(*) AS total_complaints, count(took) AS resolved_complaints,
+        avg(took) AS average_days, max(took)::INT AS longest_days,
+        {_share(how_many("took <= 30"))} AS within_target_rate
+    FROM {_COMPLAINTS} JOIN spans USING (complaint_id) GROUP BY ALL
+    """,
+    spans=f"""
+        SELECT complaint_id, min(date_key) FILTER (WHERE upper(complaint_status) = 'RESOLVED') - min(date_key) AS took
+        FROM {_COMPLAINT_ROWS} GROUP BY ALL HAVING count(date_key) > 0
+    """,
+)
+CUSTOMER_RETENTION = over(
+    f"""
+    SELECT cohort_month, date_diff('month', cohort_month, {month_start("date_key")})::INT AS months_since_first,
+        count(DISTINCT customer_id) AS active_customers, max(members) AS cohort_size,
+        {percent("count(DISTINCT customer_id)", "max(members)")} AS retention_rate
+    FROM {_DATED} JOIN arrivals USING (customer_id) JOIN cohorts USING (cohort_month) GROUP BY ALL
+    """,
+    arrivals=f"SELECT customer_id, {month_start('min(date_key)')} AS cohort_month FROM {_DATED} GROUP BY ALL",
+    cohorts="SELECT cohort_month, count(customer_id) AS members FROM arrivals GROUP BY ALL",
+)
+LOAN_VINTAGE_DEFAULTS = over(
+    f"""
+    SELECT vintage_start, months_on_book, count(*) AS loan_count, {how_many("age = months_on_book")} AS new_defaults,
+        {how_many("age <= months_on_book")} AS defaulted_loans,
+        {_share(how_many("age <= months_on_book"))} AS default_rate
+    FROM ages JOIN loans USING (vintage_start) GROUP BY ALL
+    """,
+    months=f"SELECT *, {month_start('date_key')} AS seen FROM {_LOAN_ROWS} WHERE date_key IS NOT NULL",
+    loans="""
+        SELECT date_trunc('quarter', min(seen))::DATE AS vintage_start,
+            date_diff('month', min(seen), min(seen) FILTER (WHERE upper(loan_status) = 'DEFAULT'))::INT AS age
+        FROM months GROUP BY loan_id
+    """,
+    ages="SELECT DISTINCT vintage_start, coalesce(age, 0) AS months_on_book FROM loans",
+)

@@ -83,6 +83,8 @@ TRANSACTION_COLUMNS = (
     "is_flagged_fraud",
     "loaded_at",
 )
+# What two versions of a transaction can disagree on: all but the id and the load time.
+TRANSACTION_VALUE_COLUMNS = TRANSACTION_COLUMNS[1:-1]
 CUSTOMER_COLUMNS = (
     "customer_id",
     "customer_name",

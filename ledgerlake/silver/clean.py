@@ -1,6 +1,7 @@
 """Cleaning the ledger: one projection, with no shuffle and no row lost."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,9 @@ _RULE_BY_TYPE = {
 }
 
 
+@cache
 def cleaned(name: str) -> Column:
-    """The clean value of the raw business column ``name``."""
+    """The clean value of the raw business column ``name``. It is built once, not for every batch of a stream."""
     raw, column_type = F.col(name), BUSINESS_COLUMNS[name]
     if isinstance(column_type, DecimalType):
         return cleaning.clean_decimal(raw, column_type.precision, column_type.scale)
@@ -70,3 +72,13 @@ def deduplicate_transactions(silver: DataFrame) -> DataFrame:
     """The most recently loaded row of each transaction. Rows without an id stay for the checks to find."""
     identified = latest_per_key(silver.where(F.isnotnull("transaction_id")), ["transaction_id"], ["loaded_at"])
     return identified.unionByName(silver.where(F.isnull("transaction_id")))
+
+
+def latest_versions(silver: DataFrame, up_to: str) -> DataFrame:
+    """The identified rows of ``deduplicate_transactions``, in the business columns as far as ``up_to``.
+
+    Ties are broken from left to right, so later columns can't change these values and needn't be read.
+    """
+    names = list(BUSINESS_COLUMNS)
+    leading = silver.where(F.isnotnull("transaction_id")).select(*names[: names.index(up_to) + 1], "loaded_at")
+    return latest_per_key(leading, ["transaction_id"], ["loaded_at"])

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.operators.latest import all_but_latest, latest_per_key
 from ledgerlake.schema import BUSINESS_COLUMNS
 from ledgerlake.silver.checks import REQUIRED_COLUMNS, STATUS_CHECK, check_unique
-from ledgerlake.silver.clean import clean_banking, clean_columns, cleaned
+from ledgerlake.silver.clean import clean_banking, cleaned
 
 
 def defect() -> Column:
@@ -35,9 +36,8 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 
     Only rows whose id is repeated can be superseded, so only those are cleaned and compared.
     """
-    repeated = check_unique(clean_columns(bronze, ["transaction_id"]), "transaction_id")
-    repeated_ids = repeated.select(F.col("transaction_id").alias("_repeated_id"))
-    resent = bronze.join(repeated_ids, cleaned("transaction_id") == F.col("_repeated_id"), "left_semi")
+    identified = bronze.withColumn("_id", cleaned("transaction_id"))
+    resent = join_skewed(identified, check_unique(identified, "_id"), ["_id"], "left_semi").drop("_id")
     superseded = all_but_latest(_clean_keeping_raw(resent).where(defect().isNull()), ["transaction_id"], ["loaded_at"])
     return invalid_rows(bronze).unionByName(_as_delivered(superseded, F.lit("superseded")))
 

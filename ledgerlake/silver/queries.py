@@ -1,4 +1,4 @@
-"""Cleaning, profiling and checks, each run on a folder of extracts."""
+"""Cleaning, profiling and checks, each run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

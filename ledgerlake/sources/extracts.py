@@ -1,30 +1,37 @@
-"""Reading extracts: a folder with one Parquet file or directory per table, such as ``silver_ledger.parquet``."""
+"""The four tables that the queries start from, read from a data folder.
+
+A data folder is either a warehouse, or a folder of extracts with one Parquet file or directory per
+table, such as ``silver_ledger.parquet``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.schema import BRONZE_SCHEMA, HISTORY_SCHEMA, SILVER_SCHEMA, TRANSACTION_SCHEMA
+from ledgerlake.sources.files import literal_glob
+from ledgerlake.sources.warehouse import Table, Warehouse
 
 
 def bronze_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded records, still as text."""
-    return _read(spark, data_dir, "bronze_ledger", BRONZE_SCHEMA)
+    return _read(Warehouse(spark, data_dir).bronze, f"{data_dir}/bronze_ledger.parquet", BRONZE_SCHEMA)
 
 
 def silver_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records, not yet checked."""
-    return _read(spark, data_dir, "silver_ledger", SILVER_SCHEMA)
+    """Typed records, whether or not they passed the checks."""
+    return _read(Warehouse(spark, data_dir).silver, f"{data_dir}/silver_ledger.parquet", SILVER_SCHEMA)
 
 
 def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact as earlier runs left it."""
-    return _read(spark, data_dir, "stored_transactions", TRANSACTION_SCHEMA)
+    fact = Warehouse(spark, data_dir).gold("fact_transaction")
+    return _read(fact, f"{data_dir}/stored_transactions.parquet", TRANSACTION_SCHEMA)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions as earlier runs left them."""
-    return _read(spark, data_dir, "customer_history", HISTORY_SCHEMA)
+    return _read(Warehouse(spark, data_dir).history, f"{data_dir}/customer_history.parquet", HISTORY_SCHEMA)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def _read(table: Table, extract: str, schema: StructType) -> DataFrame:
+    return table.read() if table.exists() else table.spark.read.schema(schema).parquet(literal_glob(extract))

@@ -41,6 +41,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(self / subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, glob: str) -> str | None:
+        """The greatest name that matches. Hadoop sorts the matches, so only one of them leaves the JVM."""
+        matches = self._fs.globStatus(self._path(self.pattern(glob)))
+        return matches[-1].getPath().getName() if matches else None
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self / name))
         try:

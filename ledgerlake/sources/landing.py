@@ -81,13 +81,15 @@ def _records(lines: DataFrame) -> DataFrame:
     # An edge is a line on which a quoted value that spans lines begins or ends.
     lines = lines.withColumn("edge", ((quotes % 2 == 1) & text.rlike(_QUOTE_AT_FIELD_EDGE)).cast("int"))
 
+    # The files are scanned twice, and the size of a split can follow the number of executors.
+    unknown_split = F.raise_error("the cluster changed size while the read was planned; run it again")
     earlier_lines = Window.partitionBy("file", "split").orderBy("line")
     placed = (
         lines.withColumn("line", F.monotonically_increasing_id())
-        .join(_edges_before_splits(lines), ["file", "split"])
+        .join(_edges_before_splits(lines), ["file", "split"], "left")
         .withColumns(
             {
-                "edges_before": F.col("edges_before") + _sum_before("edge", earlier_lines),
+                "edges_before": F.coalesce("edges_before", unknown_split) + _sum_before("edge", earlier_lines),
                 "is_header": (F.col("split") == 0) & (F.row_number().over(earlier_lines) == 1),
             }
         )

@@ -24,6 +24,10 @@ from ledgerlake.sources.scratch import new_folder
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# Every so many commits, the small writes that appends and merges left behind are rewritten as one.
+COMPACT_EVERY = 64
+SMALL_WRITE_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -88,7 +92,8 @@ class Table:
         """Add ``rows``, unless they are a micro-batch that the table already has."""
         if batch_id is None or not self.has_batch(batch_id):
             head = self._head_matching(rows)
-            self._commit(head, [*head.parts, self._write(rows)], rows.schema, stamp, batch_id)
+            parts = [*self._compacted(head, head.parts), self._write(rows)]
+            self._commit(head, parts, rows.schema, stamp, batch_id)
 
     def merge(
         self, delta: DataFrame, keys: Sequence[str], stamp: datetime | None = None, combine: Combine = upsert
@@ -105,7 +110,8 @@ class Table:
         if touched:
             staged, written = written, self._write(combine(self._scan(touched, schema), delta, keys))
             self.folder.discard(staged)
-        self._commit(head, [*self._parts_without(head.parts, touched), written], schema, stamp, None)
+        untouched = self._compacted(head, self._parts_without(head.parts, touched))
+        self._commit(head, [*untouched, written], schema, stamp, None)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove between runs."""
@@ -113,8 +119,8 @@ class Table:
         return [self.folder / name for name in self.folder.names() if name not in used]
 
     def _head(self) -> Commit:
-        commits = self.folder.names("_commits")
-        return Commit(**json.loads(self.folder.read_text(f"_commits/{commits[-1]}"))) if commits else Commit()
+        last = self.folder.last_name("_commits/*.json")
+        return Commit(**json.loads(self.folder.read_text(f"_commits/{last}"))) if last else Commit()
 
     def _head_matching(self, rows: DataFrame) -> Commit:
         head = self._head()
@@ -142,6 +148,13 @@ class Table:
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[literal_glob(self.folder / part) for part in parts])
 
+    def _compacted(self, head: Commit, parts: Sequence[str]) -> list[str]:
+        if not parts or head.number % COMPACT_EVERY:
+            return list(parts)
+        small = {part for part in parts if self.folder.size(part) < SMALL_WRITE_BYTES}
+        rows = self._scan(sorted(small), StructType.fromJson(head.schema)).hint("rebalance")
+        return [*[part for part in parts if part not in small], self._write(rows)]
+
     def _files_holding(self, delta: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> list[str]:
         """Reads only the key columns, and brings back one name per file."""
         if not parts:
@@ -191,6 +204,10 @@ class Warehouse:
     def check_results(self) -> Table:
         return self.table("silver", "check_results")
 
+    @property
+    def check_log(self) -> Table:
+        return self.table("silver", "check_log")
+
     @property
     def history(self) -> Table:
         return self.table("gold", "customer_snapshot")

@@ -5,16 +5,17 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import as_utc, time_literal, utc_now
 from ledgerlake.gold import star
 from ledgerlake.gold.current import RECENCY, sightings
 from ledgerlake.gold.customers import customer_snapshot
-from ledgerlake.operators.incremental import not_yet_in
+from ledgerlake.operators.incremental import not_yet_in, upsert_latest
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.plans.gold import publish_reports
-from ledgerlake.schema import CUSTOMER_COLUMNS
+from ledgerlake.schema import CUSTOMER_COLUMNS, HISTORY_SCHEMA
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking
@@ -56,7 +57,7 @@ def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int
     """Store the batch's check results, its invalid rows and its valid ones, and return the latter."""
     results = quality_gate(clean_banking(raw)).withColumn("loaded_at", time_literal(stamp))
     writes = {
-        warehouse.table("silver", "check_log"): results,
+        warehouse.check_log: results,
         warehouse.quarantine: invalid_rows(raw),
         warehouse.silver: valid_rows(raw),
     }
@@ -76,16 +77,20 @@ def _promote(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
 
 
 def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
-    """Each customer's latest row is kept in a table, so that a late row can lose to it without a scan of silver."""
-    latest = warehouse.table("silver", "latest_customer_rows")
-    latest.merge(
-        latest_per_key(sightings(rows, CUSTOMER_COLUMNS), ["customer_id"], RECENCY),
-        ["customer_id"],
-        stamp,
-        combine=lambda stored, arrived, keys: latest_per_key(stored.unionByName(arrived), keys, RECENCY),
-    )
-    customers = latest.read().select(*CUSTOMER_COLUMNS)
-    warehouse.history.replace(customer_snapshot(warehouse.history.read_if_exists(), customers, stamp), stamp)
+    """Take a snapshot of only the customers in ``rows``, and merge the versions that it closes and opens.
+
+    Each customer's latest row is kept in a table, so that a late row can lose to it without a scan of silver.
+    """
+    latest, history = warehouse.table("silver", "latest_customer_rows"), warehouse.history
+    arrived = latest_per_key(sightings(rows, CUSTOMER_COLUMNS), ["customer_id"], RECENCY)
+    latest.merge(arrived, ["customer_id"], stamp, combine=partial(upsert_latest, order_by=RECENCY))
+
+    history.touch(HISTORY_SCHEMA)
+    touched = rows.select("customer_id").distinct()
+    customers = latest.read().join(touched, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS)
+    open_versions = history.read().where(F.isnull("valid_to")).join(touched, "customer_id", "left_semi")
+    is_changed = F.coalesce("valid_to", "valid_from") == time_literal(stamp)
+    history.merge(customer_snapshot(open_versions, customers, stamp).where(is_changed), ["scd_id"], stamp)
 
 
 def _add_unseen(rows: DataFrame, table: Table, stamp: datetime) -> None:

@@ -1,7 +1,7 @@
 """Streams that maintain silver, the transaction fact and the customers' current state."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.gold.current import RECENCY
 from ledgerlake.gold.star import fact_transaction, latest_transactions
+from ledgerlake.operators.incremental import upsert_latest
 from ledgerlake.operators.latest import sortable
 from ledgerlake.schema import CUSTOMER_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlake.silver.clean import clean_banking
@@ -20,7 +21,7 @@ def append_silver(bronze: DataFrame, silver: Table, every: str | None = None) ->
     """Clean bronze rows as they arrive and append them, instead of rebuilding silver."""
     cleaned = clean_banking(bronze)
     silver.touch(cleaned.schema)
-    return start(cleaned, silver.checkpoint, lambda batch, batch_id: silver.append(batch, batch_id=batch_id), every=every)
+    return start(cleaned, silver.checkpoint, lambda rows, batch: silver.append(rows, batch_id=batch), every=every)
 
 
 def upsert_transactions(silver: DataFrame, fact: Table, every: str | None = None) -> StreamingQuery:
@@ -31,10 +32,7 @@ def upsert_transactions(silver: DataFrame, fact: Table, every: str | None = None
 
 def merge_newest(transactions: DataFrame, fact: Table, stamp: datetime | None = None) -> None:
     """Merge versions in any order: one replaces the stored row only if it is the later of the two."""
-
-    def newest(stored: DataFrame, arrived: DataFrame, _: Sequence[str]) -> DataFrame:
-        return latest_transactions(stored.unionByName(arrived))
-
+    newest = partial(upsert_latest, order_by=["loaded_at"])
     fact.merge(latest_transactions(transactions), ["transaction_id"], stamp, combine=newest)
 
 

@@ -12,8 +12,14 @@ from ledgerlake.silver.clean import clean_banking
 from ledgerlake.sources.extracts import bronze_ledger
 from tests.support import public_functions
 
-# These bring one row per month, branch or ledger column to one task, and nothing larger.
-GATHERING = {"mom_transaction_value", "mom_value_all_transactions", "branch_scorecard", "cleaning_loss_profile"}
+# These bring one row per day, month, branch or ledger column to one task, and nothing larger.
+GATHERING = {
+    "load_volume_watch",
+    "mom_transaction_value",
+    "mom_value_all_transactions",
+    "branch_scorecard",
+    "cleaning_loss_profile",
+}
 
 
 @pytest.fixture
