@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.analytics import queries as analytics
 from ledgerlake.audits import queries as audits
+from ledgerlake.audits.files import landing_file_audit
 from ledgerlake.gold import queries as gold
 from ledgerlake.plans.gold import publish_reports, publish_warehouse
-from ledgerlake.plans.refresh import rebuild, refresh
+from ledgerlake.plans.refresh import rebuild, refresh, refresh_incrementally
 from ledgerlake.plans.summary import warehouse_summary
 from ledgerlake.reports import queries as reports
 from ledgerlake.reports.catalog import REPORT_NAMES
 from ledgerlake.session import get_session
 from ledgerlake.silver import queries as silver
+from ledgerlake.sources.landing import read_lines
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming.continuous import continuous_refresh
 
@@ -31,6 +33,7 @@ QUERIES = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     top = argparse.ArgumentParser(prog="ledgerlake", description="Load a bank's ledger and report on it.")
     top.add_argument("warehouse", help="the folder that holds all tables")
     commands = top.add_subparsers(dest="command", required=True)
@@ -43,13 +46,17 @@ def parser() -> argparse.ArgumentParser:
 
     daily = commands.add_parser("refresh", parents=[loading], help="run the daily load; exits with 1 if a check fails")
     daily.add_argument("--as-of", type=datetime.fromisoformat, help="the run's stamp in UTC (default: now)")
-    daily.add_argument("--dedupe", action="store_true", help="let a resent transaction replace its earlier version")
+    mode = daily.add_mutually_exclusive_group()
+    mode.add_argument("--dedupe", action="store_true", help="let a resent transaction replace its earlier version")
+    mode.add_argument("--incremental", action="store_true", help="reach the same tables from the new rows alone")
     daily.add_argument("--fold-status-case", action="store_true", help="count 'Resolved' as RESOLVED, and so on")
 
     watch = commands.add_parser("watch", parents=[loading], help="load files as they arrive, setting bad rows aside")
     watch.add_argument("--every", help="how often to look, such as '1 minute' (default: load what is there and stop)")
     watch.add_argument("--max-files", type=int, help="work off a backlog in batches of this many files")
 
+    commands.add_parser("inspect", parents=[loading, reading], help="check each delivered file's header and widths")
+    commands.add_parser("unused", help="list the folders of superseded writes, for a retention job to remove")
     commands.add_parser("rebuild", help="rebuild silver and gold from bronze's usable rows")
     commands.add_parser("summary", parents=[reading], help="each object's row count and control total")
 
@@ -71,6 +78,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
@@ -84,6 +92,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.show(args.rows, truncate=False)
 
     match args.command:
+        case "refresh" if args.incremental:
+            verdict = refresh_incrementally(spark, args.landing, warehouse, args.as_of, args.fold_status_case)
+            return 0 if verdict.passed else 1
         case "refresh":
             verdict = refresh(spark, args.landing, warehouse, args.as_of, args.dedupe, args.fold_status_case)
             return 0 if verdict.passed else 1
@@ -91,6 +102,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             return 0 if rebuild(warehouse.bronze.read(), warehouse, warehouse.bronze.stamp).passed else 1
         case "watch":
             continuous_refresh(args.landing, warehouse, args.every, args.max_files).awaitTermination()
+        case "inspect":
+            deliver(landing_file_audit(read_lines(spark, args.landing)))
+        case "unused":
+            for table in warehouse.tables():
+                for folder in table.unused_folders():
+                    print(folder)
         case "summary":
             deliver(warehouse_summary(warehouse))
         case "report":

@@ -77,25 +77,25 @@ def score_held_out(examples: DataFrame, features: Sequence[str], label: str, sco
     the optimiser's passes are over their combinations and not over the ledger. Hashing needs no
     vocabulary and takes missing and unseen values as they come.
     """
-    scratch = Scratch(examples.sparkSession, "scoring")
-    examples = scratch.keep(examples)
-    training = scratch.keep(
-        examples.where(~F.col("held_out") & F.isnotnull(label))
-        .groupBy(*features, F.col(label).cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
+    examples = Scratch(examples.sparkSession, "examples").keep(examples)
     held_out = examples.where("held_out")
     result_columns = [name for name in examples.columns if name not in (*features, "held_out")]
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
 
-    outcomes = dict(training.groupBy("label").sum("weight").collect())
-    rows = sum(outcomes.values())
-    if len(outcomes) < 2:
-        # Nothing tells the outcomes apart, so all get the share seen so far, by the rule of succession.
-        return held_out.select(*result_columns, F.lit((outcomes.get(1.0, 0) + 1) / (rows + 2)).alias(score))
+    with Scratch(examples.sparkSession, "training") as scratch:
+        training = scratch.keep(
+            examples.where(~F.col("held_out") & F.isnotnull(label))
+            .groupBy(*features, F.col(label).cast("double").alias("label"))
+            .agg(F.count("*").alias("weight"))
+        )
+        outcomes = dict(training.groupBy("label").sum("weight").collect())
+        rows = sum(outcomes.values())
+        if len(outcomes) < 2:
+            # Nothing tells the outcomes apart, so all get the share seen so far, by the rule of succession.
+            return held_out.select(*result_columns, F.lit((outcomes.get(1.0, 0) + 1) / (rows + 2)).alias(score))
+        regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / rows, tol=1e-5)
+        model = regression.fit(hasher.transform(training))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / rows, tol=1e-5)
-    model = regression.fit(hasher.transform(training))
     scored = model.transform(hasher.transform(held_out))
     return scored.select(*result_columns, vector_to_array("probability")[1].alias(score))
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -11,6 +11,7 @@ from ledgerlake.functions.dates import is_midnight, month_of
 from ledgerlake.functions.measures import or_zero, percentage, total_or_zero
 from ledgerlake.gold.current import BRANCH_COLUMNS
 from ledgerlake.gold.star import DIM_CUSTOMER_COLUMNS
+from ledgerlake.operators.previous import with_previous
 
 
 def dimension_key_conflicts(silver: DataFrame) -> DataFrame:
@@ -41,16 +42,16 @@ def monthly_report_coverage(transactions: DataFrame) -> DataFrame:
 
 def history_integrity(history: DataFrame) -> DataFrame:
     """Per customer, whether there is exactly one open version and each version ends where the next begins."""
-    valid_to, next_from = F.col("valid_to"), F.col("next_from")
-    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    begins, previous_ends = F.col("valid_from"), F.col("previous.valid_to")
+    overlaps = F.isnotnull("previous") & (previous_ends.isNull() | (previous_ends > begins))
     return (
-        history.withColumn("next_from", F.lead("valid_from").over(in_order))
+        with_previous(history, "customer_id", "valid_from", ["valid_to"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("version_count"),
-            F.count_if(valid_to.isNull()).alias("open_versions"),
-            F.count_if(valid_to < next_from).alias("gap_count"),
-            F.count_if(next_from.isNotNull() & (valid_to.isNull() | (valid_to > next_from))).alias("overlap_count"),
+            F.count_if(F.isnull("valid_to")).alias("open_versions"),
+            F.count_if(previous_ends < begins).alias("gap_count"),
+            F.count_if(overlaps).alias("overlap_count"),
         )
         .withColumn("is_sound", F.expr("open_versions = 1 AND gap_count = 0 AND overlap_count = 0"))
     )

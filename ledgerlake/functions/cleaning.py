@@ -88,7 +88,8 @@ def clean_email(raw: Column, strict: bool = False) -> Column:
     """
     address = F.lower(F.trim(raw))
     repaired = F.replace(address, F.lit("_at_"), F.lit("@"))
-    accepted = repaired.like("%@%.%")
+    # A search from position 0, where there is no ``@``, finds nothing.
+    accepted = F.position(F.lit("."), repaired, F.instr(repaired, "@")) > 0
     if not strict:
         accepted |= address.rlike("(?s).at.")
     return F.when(accepted, repaired)

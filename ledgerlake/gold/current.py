@@ -41,19 +41,28 @@ def sightings(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns, *RECENCY)
 
 
+def latest_sighting(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The latest of each entity's ``sightings``, still with the columns that make it the latest."""
+    return latest_per_key(sightings(silver, columns), columns[:1], RECENCY)
+
+
 def latest_state(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return latest_per_key(sightings(silver, columns), columns[:1], RECENCY).select(*columns)
+    """``columns`` of each entity's latest sighting."""
+    return latest_sighting(silver, columns).select(*columns)
 
 
 def in_upper_case(silver: DataFrame, *columns: str) -> DataFrame:
+    """The rows with these columns in upper case, as the reports spell statuses."""
     return silver.withColumns({name: F.upper(name) for name in columns})
 
 
 def customer_current(silver: DataFrame) -> DataFrame:
+    """Each customer's attributes as of their latest transaction."""
     return latest_state(silver, CUSTOMER_COLUMNS)
 
 
 def branch_current(silver: DataFrame) -> DataFrame:
+    """Each branch under its latest name, even if that is null."""
     return latest_state(silver, BRANCH_COLUMNS)
 
 

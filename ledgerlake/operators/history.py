@@ -1,8 +1,4 @@
-"""Type-2 history: one row per key and version, valid from ``valid_from`` until just before ``valid_to``.
-
-A run opens at most one version per key, so a key's versions are bounded by the number of runs and
-not by the size of the ledger. That makes a window over one key's versions safe.
-"""
+"""Type-2 history: one row per key and version, valid from ``valid_from`` until just before ``valid_to``."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.keys import surrogate_key
+from ledgerlake.operators.joins import join_null_safe, join_skewed
 from ledgerlake.operators.latest import latest_per_key, sortable
 
 
@@ -28,18 +25,15 @@ def scd2_snapshot(
     if history is None:
         return candidates
 
-    # Open versions and current rows meet in one shuffle; closed versions don't move.
-    checked, is_candidate, same_key = F.struct(*check_cols), F.col("_is_candidate"), Window.partitionBy(key)
+    # Only open versions are compared; closed ones pass without a shuffle.
+    open_versions, checked, state = history.where(F.isnull("valid_to")), F.struct(*check_cols), [key, *check_cols]
     settled = (
-        history.where(F.isnull("valid_to"))
-        .withColumn("_is_candidate", F.lit(False))
-        .unionByName(candidates.withColumn("_is_candidate", F.lit(True)))
-        .withColumn("valid_to", F.when(F.max(F.when(is_candidate, checked)).over(same_key) != checked, stamp))
-        .withColumn("_still_open", F.bool_or(~is_candidate & F.isnull("valid_to")).over(same_key))
-        .where(~(is_candidate & F.col("_still_open")))
-        .select(*history.columns)
+        join_skewed(open_versions, current.select(key, checked.alias("_now")), [key], "left")
+        .withColumn("valid_to", F.when(F.col("_now") != checked, stamp))
+        .drop("_now")
     )
-    return history.where(F.isnotnull("valid_to")).unionByName(settled)
+    opened = join_null_safe(candidates, open_versions.select(*state).distinct(), state, "left_anti")
+    return history.where(F.isnotnull("valid_to")).unionByName(settled).unionByName(opened)
 
 
 def scd2_backfill(
@@ -47,8 +41,9 @@ def scd2_backfill(
 ) -> DataFrame:
     """The history that one snapshot per value of ``run`` would have built, in a single job.
 
-    Each key is reduced to one row per run. A running maximum then gives the row that each run would
-    have seen as latest, and a version opens wherever its ``check_cols`` change.
+    Each key is reduced to one row per run, so its window is bounded by the number of runs however many
+    rows it has. A running maximum then gives the row that each run would have seen as latest, and a
+    version opens wherever its ``check_cols`` change.
     """
     ranked_by = [*order_by, *[name for name in columns if name != key]]
     in_run_order = Window.partitionBy(key).orderBy("valid_from")

@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.dates import as_utc, utc_now
+from ledgerlake.gold.current import latest_sighting
 from ledgerlake.plans.gold import build_gold, update_history
+from ledgerlake.plans.increments import loaded_after, promote, promoted_until
 from ledgerlake.plans.ingest import ingest_new_files
-from ledgerlake.plans.silver import Verdict, build_silver, check_silver, split_bronze
+from ledgerlake.plans.silver import Verdict, build_silver, check_silver, extend_silver, split_bronze
+from ledgerlake.schema import CUSTOMER_COLUMNS
 from ledgerlake.sources.warehouse import Warehouse
 
 
@@ -27,13 +30,8 @@ def refresh(
     To restart a run that stopped, call this again with the same ``as_of``. Once bronze has a run's
     stamp, further files wait for a later run: the fact only takes rows stamped after its last load.
     """
-    if not isinstance(warehouse, Warehouse):
-        warehouse = Warehouse(spark, warehouse)
-    requested, last = as_utc(as_of or utc_now()), warehouse.bronze.stamp
-    if last is None or last < requested:
-        ingest_new_files(spark, landing, warehouse.bronze, requested)
-    stamp = warehouse.bronze.stamp
-
+    warehouse = _opened(spark, warehouse)
+    stamp = _ingest_once(landing, warehouse, as_of)
     silver = build_silver(warehouse.bronze.read(), warehouse, stamp, dedupe, fold_status_case)
     verdict = check_silver(warehouse)
     if verdict.passed:
@@ -42,6 +40,30 @@ def refresh(
     return verdict
 
 
+def refresh_incrementally(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | Warehouse,
+    as_of: datetime | None = None,
+    fold_status_case: bool = False,
+) -> Verdict:
+    """The verdict and tables of ``refresh``, for a ledger that is too large to clean again every night.
+
+    Only new rows are cleaned, and only those loaded since the last passing run are checked and taken
+    on to the history and gold. Of silver's older rows nothing is read but the id and the load time.
+    So a change of ``fold_status_case`` or of a cleaning rule reaches them only through ``refresh``;
+    the two can take turns on one warehouse. Restarts work as they do there.
+    """
+    warehouse = _opened(spark, warehouse)
+    stamp = _ingest_once(landing, warehouse, as_of)
+    extend_silver(warehouse, fold_status_case)
+    last_pass = promoted_until(warehouse)
+    verdict = check_silver(warehouse, last_pass)
+    if verdict.passed:
+        promote(loaded_after(warehouse.silver, last_pass), warehouse, stamp)
+    return verdict
+
+
 def rebuild(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> Verdict:
     """Replace silver and all of gold from the usable rows of ``bronze``; the others go to the quarantine.
 
@@ -51,4 +73,18 @@ def rebuild(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = No
     verdict = check_silver(warehouse)
     if verdict.passed:
         build_gold(silver, warehouse, stamp, full=True)
+        if warehouse.latest_customer_rows.exists():
+            warehouse.latest_customer_rows.replace(latest_sighting(silver, CUSTOMER_COLUMNS))
     return verdict
+
+
+def _opened(spark: SparkSession, warehouse: str | Warehouse) -> Warehouse:
+    return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
+
+
+def _ingest_once(landing: str, warehouse: Warehouse, as_of: datetime | None) -> datetime:
+    """Ingest, unless bronze already has this run or a later one, and return the stamp to go on with."""
+    requested, last = as_utc(as_of or utc_now()), warehouse.bronze.stamp
+    if last is None or last < requested:
+        ingest_new_files(warehouse.spark, landing, warehouse.bronze, requested)
+    return warehouse.bronze.stamp

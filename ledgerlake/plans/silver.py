@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import time_literal
+from ledgerlake.plans.increments import loaded_after
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
@@ -43,6 +46,14 @@ def build_silver(
     return warehouse.silver.read()
 
 
+def extend_silver(warehouse: Warehouse, fold_status_case: bool = False) -> None:
+    """Clean and append the bronze rows that were loaded since silver was last written."""
+    bronze, silver = warehouse.bronze, warehouse.silver
+    if silver.stamp != bronze.stamp:
+        store = silver.append if silver.stamp else silver.replace
+        store(clean_banking(loaded_after(bronze, silver.stamp), fold_status_case), bronze.stamp)
+
+
 def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> DataFrame:
     """Replace silver with the accepted rows and the quarantine with all others, and return silver."""
     run_together(
@@ -55,9 +66,15 @@ def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None
     return warehouse.silver.read()
 
 
-def check_silver(warehouse: Warehouse) -> Verdict:
-    """Run every check on the stored silver table, store the results and give one verdict."""
-    warehouse.check_results.replace(quality_gate(warehouse.silver.read()), warehouse.silver.stamp)
+def check_silver(warehouse: Warehouse, passed_until: datetime | None = None) -> Verdict:
+    """Run every check on the stored silver table, store the results and give one verdict.
+
+    Rows loaded up to ``passed_until`` have passed before, so only their ids are looked at again.
+    """
+    silver = warehouse.silver
+    earlier = silver.read().where(F.col("loaded_at") <= time_literal(passed_until)) if passed_until else None
+    results = quality_gate(loaded_after(silver, passed_until), passed_before=earlier)
+    warehouse.check_results.replace(results, silver.stamp)
     failed = warehouse.check_results.read().where("NOT passed").collect()
     verdict = Verdict({(row.check_name, row.column_name): row.failures for row in failed})
     log.log(logging.INFO if verdict.passed else logging.WARNING, "silver in %s: %s", warehouse.root, verdict)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import day_of
 from ledgerlake.functions.measures import count_equal, growth, or_zero, percentage, total
+from ledgerlake.operators.previous import with_previous
 from ledgerlake.operators.ranking import rank_in_small_groups, with_rank
 from ledgerlake.reports.credit import is_live
 from ledgerlake.reports.payments import MONTH, with_month
@@ -110,20 +111,18 @@ def branch_scorecard(
 
 def segment_migration(history: DataFrame) -> DataFrame:
     """Per quarter, the moves from one segment to another and the mean change of score that came with them."""
-    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
-    score, day = F.col("credit_score").cast("double"), day_of("valid_from")
+    day = day_of("valid_from")
+    score_change = F.col("credit_score").cast("double") - F.col("previous.credit_score").cast("double")
     return (
-        history.select(
+        with_previous(history, "customer_id", "valid_from", ["customer_segment", "credit_score"])
+        .where("previous IS NOT NULL AND previous.customer_segment IS DISTINCT FROM customer_segment")
+        .groupBy(
             F.year(day).alias("year"),
             F.quarter(day).alias("quarter"),
-            F.lag("customer_segment").over(in_order).alias("from_segment"),
+            F.col("previous.customer_segment").alias("from_segment"),
             F.col("customer_segment").alias("to_segment"),
-            (score - F.lag(score).over(in_order)).alias("score_change"),
-            F.row_number().over(in_order).alias("version"),
         )
-        .where("version > 1 AND from_segment IS DISTINCT FROM to_segment")
-        .groupBy("year", "quarter", "from_segment", "to_segment")
-        .agg(F.count("*").alias("move_count"), F.avg("score_change").alias("average_score_change"))
+        .agg(F.count("*").alias("move_count"), F.avg(score_change).alias("average_score_change"))
     )
 
 

@@ -84,16 +84,25 @@ def missing_values(silver: DataFrame) -> DataFrame:
     return incomplete.select(F.explode(missing).alias("column_name"), "transaction_id", "source_file_name", "loaded_at")
 
 
-def quality_gate(rows: DataFrame, checks: Sequence[Check] = LEDGER_CHECKS) -> DataFrame:
+def quality_gate(
+    rows: DataFrame, checks: Sequence[Check] = LEDGER_CHECKS, passed_before: DataFrame | None = None
+) -> DataFrame:
     """One row per check: ``check_name``, ``column_name``, ``failures`` and ``passed``.
 
     All checks of single rows share one scan. Only the column of a ``Unique`` check is shuffled.
+
+    ``passed_before`` are the table's other rows, known to pass on their own. They are searched only
+    for values that ``rows`` repeat, and the results are still those of the whole table.
     """
     by_row = [check for check in checks if not isinstance(check, Unique)]
     results = [check_results(rows, {check: F.count_if(check.violated()) for check in by_row})] if by_row else []
     for check in checks:
         if isinstance(check, Unique):
-            results.append(check_results(check_unique(rows, check.column), {check: F.count("*")}))
+            values = rows.select(check.column)
+            if passed_before is not None:
+                repeated = passed_before.join(values.distinct(), check.column, "left_semi")
+                values = values.union(repeated.select(check.column))
+            results.append(check_results(check_unique(values, check.column), {check: F.count("*")}))
     return reduce(lambda some, more: some.unionByName(more), results)
 
 

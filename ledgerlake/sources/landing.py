@@ -23,6 +23,7 @@ CSV_OPTIONS = {"escape": '"', "nullValue": r"\N", "emptyValue": r"\N", "mode": "
 
 # A line can begin or end a quoted value only if it has a quote at the edge of a field.
 _QUOTE_AT_FIELD_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
+_QUOTED_VALUE = r'(\A|,)"(?:[^"]++|"")*+"'
 
 
 def read_raw_csv(spark: SparkSession, landing: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -31,9 +32,14 @@ def read_raw_csv(spark: SparkSession, landing: str, schema: StructType = RAW_SCH
     Headers and blank records are dropped, missing fields are null and extra fields are ignored.
     An empty folder gives no rows. Spark hides files whose names start with ``_`` or ``.``.
     """
+    return parse_lines(read_lines(spark, landing), schema)
+
+
+def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The lines of every ``*.csv`` file directly in a folder, for ``parse_lines`` or ``whole_records``."""
     folder = Folder(spark, landing)
     paths = [folder.pattern(FILE_PATTERN)] if folder.has_match(FILE_PATTERN) else []
-    return parse_lines(_with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), folder), schema)
+    return _with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), folder)
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -48,17 +54,35 @@ def stream_lines(spark: SparkSession, landing: str, max_files_per_batch: int | N
 
 def parse_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Turn the lines of whole files into rows of ``schema`` and ``source_file_name``."""
+    return (
+        whole_records(lines)
+        .where("NOT is_header")
+        .select(fields_of("text", schema).alias("fields"), "source_file_name")
+        .select("fields.*", "source_file_name")
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The non-blank records of whole files, unparsed: ``source_file_name``, ``is_header`` and ``text``."""
     record = F.when(F.endswith("text", F.lit("\r")), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
     return (
         _records(lines)
-        .where("NOT is_header")
-        .select("file", record.alias("text"))
+        .select(_decoded(F.col("file")).alias("source_file_name"), "is_header", record.alias("text"))
         .where(F.trim("text") != "")
-        .select(F.from_csv("text", schema.toDDL(), CSV_OPTIONS).alias("fields"), "file")
-        .select("fields.*", _decoded(F.col("file")).alias("source_file_name"))
     )
 
 
+def fields_of(record: str, schema: StructType = RAW_SCHEMA) -> Column:
+    """A record's fields as a struct, bound to ``schema`` by position."""
+    return F.from_csv(record, schema.toDDL(), CSV_OPTIONS)
+
+
+def field_count(record: str) -> Column:
+    """How many fields a record really has. Commas in quoted values don't count."""
+    unquoted = F.regexp_replace(record, _QUOTED_VALUE, "$1")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
 def with_lineage(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Add the load time, by default now, to records that know their file."""
     return records.withColumn("loaded_at", time_literal(loaded_at or utc_now()))

@@ -28,6 +28,8 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 COMPACT_EVERY = 64
 SMALL_WRITE_BYTES = 64 * 2**20
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,6 +43,8 @@ class Commit:
 
 
 class Table:
+    """A Parquet table in a folder of its own."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -65,6 +69,7 @@ class Table:
         return last is not None and last >= batch_id
 
     def read(self) -> DataFrame:
+        """The rows as of now; later writes don't show in them."""
         head = self._head()
         if head.number == 0:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
@@ -78,6 +83,14 @@ class Table:
         head = self._head()
         return self._scan(head.parts[-1:], StructType.fromJson(head.schema))
 
+    def read_written_after(self, stamp: datetime) -> DataFrame:
+        """The rows that runs after ``stamp`` wrote: all that they added, and older ones that they rewrote."""
+        head = earlier = self._head()
+        while earlier.number and not (earlier.stamp and datetime.fromisoformat(earlier.stamp) <= stamp):
+            earlier = self._read_commit(earlier.number - 1)
+        known = set(earlier.parts)
+        return self._scan([part for part in head.parts if part not in known], StructType.fromJson(head.schema))
+
     def touch(self, schema: StructType, stamp: datetime | None = None) -> None:
         """Record a run that adds no rows, creating the table empty if need be."""
         head = self._head()
@@ -120,7 +133,10 @@ class Table:
 
     def _head(self) -> Commit:
         last = self.folder.last_name("_commits/*.json")
-        return Commit(**json.loads(self.folder.read_text(f"_commits/{last}"))) if last else Commit()
+        return self._read_commit(int(last.removesuffix(".json")) if last else 0)
+
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self.folder.read_text(_commit_file(number)))) if number else Commit()
 
     def _head_matching(self, rows: DataFrame) -> Commit:
         head = self._head()
@@ -138,7 +154,7 @@ class Table:
             stamp=as_utc(stamp).isoformat() if stamp else head.stamp,
             batch_id=head.batch_id if batch_id is None else batch_id,
         )
-        self.folder.create_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data-{uuid4().hex}"
@@ -152,6 +168,8 @@ class Table:
         if not parts or head.number % COMPACT_EVERY:
             return list(parts)
         small = {part for part in parts if self.folder.size(part) < SMALL_WRITE_BYTES}
+        if len(small) < 2:
+            return list(parts)
         rows = self._scan(sorted(small), StructType.fromJson(head.schema)).hint("rebalance")
         return [*[part for part in parts if part not in small], self._write(rows)]
 
@@ -188,28 +206,45 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written."""
+        root = Folder(self.spark, self.root)
+        found = [self.table(layer, name) for layer in LAYERS for name in root.names(layer)]
+        return [table for table in found if table.exists()]
+
     @property
     def bronze(self) -> Table:
+        """Every delivered record as text, with its file and load time."""
         return self.table("bronze", "ledger")
 
     @property
     def silver(self) -> Table:
+        """The records cleaned and typed."""
         return self.table("silver", "ledger")
 
     @property
     def quarantine(self) -> Table:
+        """The records that were set aside, as delivered, each with its reason."""
         return self.table("silver", "quarantine")
 
     @property
     def check_results(self) -> Table:
+        """The outcome of each check in the last run."""
         return self.table("silver", "check_results")
 
     @property
     def check_log(self) -> Table:
+        """The outcome of each check in each batch of the continuous load."""
         return self.table("silver", "check_log")
 
+    @property
+    def latest_customer_rows(self) -> Table:
+        """Each customer's latest ledger row, for the loads that look at new rows only."""
+        return self.table("silver", "latest_customer_rows")
+
     @property
     def history(self) -> Table:
+        """The customer versions. They record what each run saw, so no rebuild touches them."""
         return self.table("gold", "customer_snapshot")
 
     def gold(self, name: str) -> Table:
@@ -217,6 +252,7 @@ class Warehouse:
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """A table of the warehouse at ``root``, by layer and name."""
     return Warehouse(spark, root).table(layer, name).read()
 
 
@@ -232,5 +268,9 @@ def publish_view(rows: DataFrame, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

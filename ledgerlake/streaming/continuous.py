@@ -5,17 +5,10 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import as_utc, time_literal, utc_now
-from ledgerlake.gold import star
-from ledgerlake.gold.current import RECENCY, sightings
-from ledgerlake.gold.customers import customer_snapshot
-from ledgerlake.operators.incremental import not_yet_in, upsert_latest
-from ledgerlake.operators.latest import latest_per_key
-from ledgerlake.plans.gold import publish_reports
-from ledgerlake.schema import CUSTOMER_COLUMNS, HISTORY_SCHEMA
+from ledgerlake.plans.increments import promote
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking
@@ -23,7 +16,6 @@ from ledgerlake.silver.quarantine import invalid_rows, valid_rows
 from ledgerlake.sources.landing import parse_lines, stream_lines, with_lineage
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.runner import start
-from ledgerlake.streaming.tables import merge_newest
 
 
 def continuous_refresh(
@@ -48,9 +40,10 @@ def continuous_refresh(
             bronze.append(with_lineage(parse_lines(lines), stamp), stamp, batch_id)
         # A repeated batch goes on from its stored rows and stamp, so it ends as it would have.
         raw, stamp = bronze.read_last_write(), bronze.stamp
-        _promote(_screen(raw, warehouse, stamp, batch_id), warehouse, stamp)
+        promote(_screen(raw, warehouse, stamp, batch_id), warehouse, stamp)
 
-    return start(stream_lines(warehouse.spark, landing, max_files_per_batch), warehouse.bronze.checkpoint, load, every=every)
+    arriving = stream_lines(warehouse.spark, landing, max_files_per_batch)
+    return start(arriving, warehouse.bronze.checkpoint, load, every=every)
 
 
 def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int) -> DataFrame:
@@ -65,38 +58,6 @@ def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int
     return warehouse.silver.read_last_write()
 
 
-def _promote(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
-    """Fold new silver rows into the history and gold. Each step changes nothing when it is repeated."""
-    jobs = [
-        partial(_update_history, rows, warehouse, stamp),
-        partial(merge_newest, star.fact_transaction(rows), warehouse.gold("fact_transaction"), stamp),
-        *[partial(_add_unseen, build(rows), warehouse.gold(name), stamp) for name, build in star.DISTINCT_TABLES.items()],
-    ]
-    run_together(warehouse.spark, jobs)
-    publish_reports(warehouse)
-
-
-def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
-    """Take a snapshot of only the customers in ``rows``, and merge the versions that it closes and opens.
-
-    Each customer's latest row is kept in a table, so that a late row can lose to it without a scan of silver.
-    """
-    latest, history = warehouse.table("silver", "latest_customer_rows"), warehouse.history
-    arrived = latest_per_key(sightings(rows, CUSTOMER_COLUMNS), ["customer_id"], RECENCY)
-    latest.merge(arrived, ["customer_id"], stamp, combine=partial(upsert_latest, order_by=RECENCY))
-
-    history.touch(HISTORY_SCHEMA)
-    touched = rows.select("customer_id").distinct()
-    customers = latest.read().join(touched, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS)
-    open_versions = history.read().where(F.isnull("valid_to")).join(touched, "customer_id", "left_semi")
-    is_changed = F.coalesce("valid_to", "valid_from") == time_literal(stamp)
-    history.merge(customer_snapshot(open_versions, customers, stamp).where(is_changed), ["scd_id"], stamp)
-
-
-def _add_unseen(rows: DataFrame, table: Table, stamp: datetime) -> None:
-    table.append(not_yet_in(rows, table.read()) if table.exists() else rows, stamp)
-
-
 def _later_than(last: datetime | None, now: datetime) -> datetime:
     """Versions are ordered by their stamps, so these must rise even if the clock doesn't."""
     return now if last is None else max(now, last + timedelta(microseconds=1))

@@ -1,16 +1,13 @@
 """Streams that maintain silver, the transaction fact and the customers' current state."""
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.gold.current import RECENCY
-from ledgerlake.gold.star import fact_transaction, latest_transactions
-from ledgerlake.operators.incremental import upsert_latest
+from ledgerlake.gold.star import fact_transaction
 from ledgerlake.operators.latest import sortable
+from ledgerlake.plans.increments import merge_newest
 from ledgerlake.schema import CUSTOMER_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlake.silver.clean import clean_banking
 from ledgerlake.sources.warehouse import Table
@@ -30,12 +27,6 @@ def upsert_transactions(silver: DataFrame, fact: Table, every: str | None = None
     return start(fact_transaction(silver), fact.checkpoint, lambda batch, _: merge_newest(batch, fact), every=every)
 
 
-def merge_newest(transactions: DataFrame, fact: Table, stamp: datetime | None = None) -> None:
-    """Merge versions in any order: one replaces the stored row only if it is the later of the two."""
-    newest = partial(upsert_latest, order_by=["loaded_at"])
-    fact.merge(latest_transactions(transactions), ["transaction_id"], stamp, combine=newest)
-
-
 def track_customers(silver: DataFrame, customers: Table, every: str | None = None) -> StreamingQuery:
     """Keep each customer's latest attributes, row count and last load time.
 

@@ -9,9 +9,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructField, StructType
 
+from ledgerlake.audits.files import landing_file_audit
 from ledgerlake.plans.ingest import ingest_new_files
 from ledgerlake.schema import BRONZE_SCHEMA, TEXT
-from ledgerlake.sources.landing import read_raw_csv
+from ledgerlake.sources.landing import read_lines, read_raw_csv
 from tests.support import deliver, in_order, rows_of
 
 THREE_FIELDS = StructType([StructField(name, TEXT) for name in "abc"])
@@ -122,3 +123,20 @@ def test_a_refused_file_loads_once_it_is_repaired(spark, landing, warehouse):
     deliver(landing, "damaged.csv", {"transaction_id": "T2", "customer_name": '"whole again"'})
     ingest_new_files(spark, landing, warehouse.bronze, MONDAY)
     assert rows_of(warehouse.bronze.read(), "transaction_id", "customer_name") == [("T1", None), ("T2", "whole again")]
+
+
+def test_the_audit_finds_swapped_columns_and_records_of_another_width(spark, landing):
+    files = {
+        "sound.csv": '﻿"A", b ,c\r\n1,"x,\ny",""","""\r\n\r\n,,\r\n2,5" pipe,7" pipe\r\n',
+        "swapped.csv": "a,c,b\n1,2,3\n",
+        "ragged.csv": 'a,b\n1\n"1,2,3"\n1,2,3,\n',
+        "header_only.csv": "a,b,c\n",
+    }
+    for name, content in files.items():
+        (landing / name).write_bytes(content.encode())
+    assert rows_of(landing_file_audit(read_lines(spark, landing), THREE_FIELDS)) == [
+        ("header_only.csv", 0, 0, 0, 0, True),
+        ("ragged.csv", 3, 2, 1, 1, False),
+        ("sound.csv", 3, 0, 0, 0, True),
+        ("swapped.csv", 1, 0, 0, 2, False),
+    ]

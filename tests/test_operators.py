@@ -12,6 +12,7 @@ from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.history import scd2_backfill, scd2_snapshot
 from ledgerlake.operators.incremental import newer_than, not_yet_in, upsert
 from ledgerlake.operators.latest import all_but_latest, latest_per_key, sortable
+from ledgerlake.operators.previous import with_previous
 from ledgerlake.operators.ranking import leading_amounts, with_rank
 from tests.support import assert_same_rows, frame, in_order, rows_of
 
@@ -38,6 +39,20 @@ def test_latest_and_the_rest_make_up_the_input(spark):
     assert rows_of(by_maximum.select("key", "row.value", "row.time")) == in_order(latest)
 
 
+def test_the_previous_row_is_found_within_and_across_days(spark):
+    chance = random.Random(5)
+    moments = {(chance.choice(KEYS), day(0) + timedelta(hours=chance.randrange(500))) for _ in range(300)}
+    rows = [(*moment, chance.choice([1, 2, 3, None])) for moment in in_order(moments)]
+
+    def previous(key, time) -> tuple:
+        return max(((t, value) for k, t, value in rows if k == key and t < time), default=(None, None))
+
+    table = frame(spark, "key string, time timestamp_ntz, value int", rows).repartition(5)
+    found = with_previous(table, "key", "time", ["time", "value"])
+    found = found.selectExpr("key", "time", "value", "previous.time AS last_time", "previous.value AS last_value")
+    assert rows_of(found) == in_order((*row, *previous(*row[:2])) for row in rows)
+
+
 def test_ranks_count_the_greater_amounts(spark):
     chance = random.Random(2)
     amounts = [None, 0, 0, "0.01", "-0.01", "999.99", 1000, "1000.01", -1000, "1e25", *chance.choices(range(-5000, 5000), k=30)]
@@ -124,3 +139,9 @@ def test_upsert_replaces_whole_rows_and_is_repeatable(spark):
     assert rows_of(merged) == [("added", 3), ("kept", 1), ("replaced", None), ("same", None)]
     assert_same_rows(upsert(merged, delta, ["key"]), merged)
     assert rows_of(not_yet_in(delta, target)) == [("added", 3), ("replaced", None)]
+
+
+def test_upsert_refuses_a_delta_that_repeats_a_key(spark):
+    target = frame(spark, "key string, value int", [("a", 1)])
+    with pytest.raises(Exception, match="repeats the key a"):
+        rows_of(upsert(target, frame(spark, target.schema, [("a", 2), ("a", 3)]), ["key"]))

@@ -157,3 +157,12 @@ def test_command_line(spark, landing, warehouse, tmp_path, capsys):
     assert "DEPOSIT" in capsys.readouterr().out
     assert main([warehouse.root, "report", "payment_method_usage", "--output", str(tmp_path / "usage")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "usage"))) == [(None, 3)]
+
+    for command, printed in [
+        (["inspect", str(landing)], "first.csv"),
+        (["query", "load_audit"], "first.csv"),
+        (["sql", "SELECT reason FROM quarantine"], "superseded"),
+        (["unused"], "/silver/ledger/data-"),
+    ]:
+        assert main([warehouse.root, *command]) == 0
+        assert printed in capsys.readouterr().out

@@ -57,6 +57,19 @@ def test_a_repeated_batch_is_appended_once(table, pairs):
     assert rows_of(table.read_last_write()) == [("a", 1)]
 
 
+def test_small_writes_are_compacted_without_losing_track_of_new_rows(table, pairs, monkeypatch):
+    monkeypatch.setattr("ledgerlake.sources.warehouse.COMPACT_EVERY", 3)
+    for day in range(1, 6):
+        table.append(pairs(("a", day)), datetime(2026, 9, day))
+        assert rows_of(table.read_last_write()) == [("a", day)]
+    assert rows_of(table.read()) == [("a", day) for day in range(1, 6)]
+    assert len(table.unused_folders()) == 3
+    assert rows_of(table.read_written_after(datetime(2026, 9, 5))) == []
+    assert rows_of(table.read_written_after(datetime(2026, 9, 4))) == [("a", 5)]
+    assert rows_of(table.read_written_after(datetime(2026, 9, 2))) == rows_of(table.read())
+    assert rows_of(table.read_written_after(datetime(2026, 8, 1))) == rows_of(table.read())
+
+
 def test_rows_of_another_shape_are_refused(table, pairs):
     table.replace(pairs(("a", 1)))
     with pytest.raises(ValueError, match="is not the schema"):
