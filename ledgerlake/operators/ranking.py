@@ -6,7 +6,7 @@ share a rank, and a null group key is a group of its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import or_zero
@@ -18,7 +18,7 @@ BAND_WIDTH = 1000
 
 def rank_in_small_groups(group: Sequence[str], amount: str) -> Column:
     """The rank by a plain window: for groups that fit one task, or when only the top is kept."""
-    return F.rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_first(amount)))
+    return F.rank().over(_greatest_first(group, amount))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -46,24 +46,32 @@ def with_rank(rows: DataFrame, group: Sequence[str], amount: str, name: str) ->
     return join_null_safe(rows, ranks, [*group, amount])
 
 
-def leading_amounts(rows: DataFrame, group: Sequence[str], amount: str, weight: str, n: int, name: str) -> DataFrame:
-    """The distinct amounts of rank ``n`` or better per group, a row counting ``weight`` (>= 1) times.
+def greatest_amounts(rows: DataFrame, group: Sequence[str], amount: str, weight: str, n: int) -> DataFrame:
+    """The ``n`` greatest distinct amounts of each group, each with the summed ``weight`` of its rows.
 
     At most ``n`` rows per group come back, however many rows tie. Joining them to the input selects
     the top rows where they lie, instead of gathering a large tie in one task.
     """
-    greatest_first = Window.partitionBy(*group).orderBy(F.desc_nulls_first(amount))
     return (
         rows.groupBy(*group, amount)
-        .agg(F.sum(weight).alias("_rows"))
-        .withColumn("_place", F.row_number().over(greatest_first))
+        .agg(F.sum(weight).alias(weight))
+        .withColumn("_place", F.row_number().over(_greatest_first(group, amount)))
         .where(F.col("_place") <= n)
-        .select(*group, amount, (_rows_above(group, amount) + 1).alias(name))
-        .where(F.col(name) <= n)
-        .withColumn(name, F.col(name).cast("int"))
+        .drop("_place")
     )
 
 
+def weighted_rank(group: Sequence[str], amount: str, weight: str) -> Column:
+    """As ``rank_in_small_groups``, where a row stands for ``weight`` rows."""
+    order = _greatest_first(group, amount)
+    tied = order.rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum(weight).over(order) - F.sum(weight).over(tied) + 1
+
+
+def _greatest_first(group: Sequence[str], value: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(F.desc_nulls_first(value))
+
+
 def _rows_above(group: Sequence[str], value: str) -> Column:
-    greater = Window.partitionBy(*group).orderBy(F.desc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, -1)
+    greater = _greatest_first(group, value).rowsBetween(Window.unboundedPreceding, -1)
     return or_zero(F.sum("_rows").over(greater))

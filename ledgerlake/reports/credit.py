@@ -11,7 +11,7 @@ from ledgerlake.functions.nulls import all_given
 from ledgerlake.gold.current import LOAN_COLUMNS, RECENCY, in_upper_case, sightings
 from ledgerlake.operators.joins import join_null_safe, join_skewed
 from ledgerlake.operators.latest import latest_per_key
-from ledgerlake.operators.ranking import leading_amounts, rank_in_small_groups
+from ledgerlake.operators.ranking import greatest_amounts, rank_in_small_groups, weighted_rank
 from ledgerlake.schema import MONEY_TOTAL
 
 # The statuses of loans that are still owed, and the score below which a borrower is subprime.
@@ -94,18 +94,24 @@ def top_customers_net_exposure(
     """Per branch name, the live loan rows of rank ``n`` or better by principal less repayments.
 
     A loan row counts once for each row of its customer and of its branch, and one without a principal
-    ranks first. Customers take part in the ranking as a count, and only the winners get their names.
+    ranks first. Only the winners are multiplied like that: customers take part in the ranking as a
+    count, and a branch takes just its ``n`` greatest exposures to each of its names.
     """
-    positions = (
-        _net_of_repayments(loans.where(is_live()), transactions)
-        .join(branches, "branch_id")
-        .withColumn("net_loan_exposure", (F.col("loan_amount") - F.col("total_repayments")).cast(MONEY_TOTAL))
+    exposure = "net_loan_exposure"
+    live = loans.where(is_live() & all_given("customer_id", "branch_id"))
+    positions = _net_of_repayments(live, transactions).withColumn(
+        exposure, (F.col("loan_amount") - F.col("total_repayments")).cast(MONEY_TOTAL)
     )
     customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
-    weighted = join_skewed(positions, customer_rows, ["customer_id"])
-    leading = leading_amounts(weighted, ["branch_name"], "net_loan_exposure", "copies", n, "rank_in_branch")
+    leading = (
+        greatest_amounts(join_skewed(positions, customer_rows, ["customer_id"]), ["branch_id"], exposure, "copies", n)
+        .join(branches, "branch_id")
+        .withColumn("rank", weighted_rank(["branch_name"], exposure, "copies"))
+        .where(F.col("rank") <= n)
+        .withColumn("rank_in_branch", F.col("rank").cast("int"))
+    )
     return (
-        join_null_safe(positions, leading, ["branch_name", "net_loan_exposure"])
+        join_null_safe(positions, leading, ["branch_id", exposure])
         .join(customers, "customer_id")
         .select(
             "branch_name",

@@ -13,7 +13,7 @@ from ledgerlake.operators.history import scd2_backfill, scd2_snapshot
 from ledgerlake.operators.incremental import newer_than, not_yet_in, upsert
 from ledgerlake.operators.latest import all_but_latest, latest_per_key, sortable
 from ledgerlake.operators.previous import with_previous
-from ledgerlake.operators.ranking import leading_amounts, with_rank
+from ledgerlake.operators.ranking import greatest_amounts, weighted_rank, with_rank
 from tests.support import assert_same_rows, frame, in_order, rows_of
 
 KEYS = ["hot", "hot", "hot", "a", "b", "c", "d", None]
@@ -67,7 +67,8 @@ def test_ranks_count_the_greater_amounts(spark):
     assert rows_of(ranked) == in_order((*row, 1 + len(above(*row[:2]))) for row in rows)
 
     weighted = {(key, amount, 1 + sum(above(key, amount))) for key, amount, _ in rows}
-    leading = leading_amounts(table, ["key"], "amount", "weight", 9, "rank")
+    greatest = greatest_amounts(table, ["key"], "amount", "weight", 9)
+    leading = greatest.withColumn("rank", weighted_rank(["key"], "amount", "weight")).where("rank <= 9").drop("weight")
     assert rows_of(leading) == in_order(row for row in weighted if row[2] <= 9)
 
 
