@@ -1,7 +1,8 @@
 """Grouping customers by what they use the bank for."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from ledgerlake.functions.measures import or_zero
 from ledgerlake.functions.nulls import all_given
 from ledgerlake.sources.scratch import Scratch
 
+# How many random starts k-means gets to fill every cluster.
 STARTS = 20
 
 
@@ -17,32 +19,16 @@ def customer_behaviour_clusters(silver: DataFrame, k: int = 4) -> DataFrame:
 
     There are ``k`` clusters, none empty, or one per distinct profile if those are fewer.
     """
-    scratch = Scratch(silver.sparkSession, "clusters")
-    counts = scratch.keep(
-        silver.where(all_given("transaction_id", "customer_id", "transaction_type"))
-        .groupBy("customer_id", "transaction_type")
-        .count()
-    )
-    # The types are a short list of codes; they become the positions of a profile.
-    types = sorted(row.transaction_type for row in counts.select("transaction_type").distinct().collect())
-    shares = [or_zero(F.col("counts")[name]) / F.col("transaction_count") for name in types]
-    customers = scratch.keep(
-        counts.groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("transaction_count"),
-            F.map_from_entries(F.collect_list(F.struct("transaction_type", "count"))).alias("counts"),
-        )
-        .select("customer_id", "transaction_count", F.array(*shares).cast("array<double>").alias("profile"))
-    )
-    profiles = scratch.keep(customers.groupBy("profile").agg(F.count("*").alias("customers")))
-
-    k = profiles.limit(k).count()
-    if k > 1:
-        assigned = _fit(profiles, k).transform(_with_features(customers))
-    else:
-        assigned = customers.withColumn("cluster_id", F.lit(0))
-    mean_profile = F.array(*[F.avg(F.col("profile")[position]) for position in range(len(types))])
-    centres = assigned.groupBy("cluster_id").agg(mean_profile.cast("array<double>").alias("centre"))
+    customers = _profiles(silver)
+    with Scratch(silver.sparkSession, "distinct-profiles") as scratch:
+        profiles = scratch.keep(customers.groupBy("profile").agg(F.count("*").alias("customers")))
+        k = profiles.limit(k).count()
+        if k > 1:
+            assigned = _fit(profiles, k).transform(_with_features(customers))
+        else:
+            assigned = _with_features(customers).withColumn("cluster_id", F.lit(0))
+    # One row per cluster, so at most ``k`` are broadcast.
+    centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, centre: F.pow(share - centre, 2))
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "customer_id",
@@ -52,6 +38,29 @@ def customer_behaviour_clusters(silver: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
+def _profiles(silver: DataFrame) -> DataFrame:
+    """Each customer's ``transaction_count`` and ``profile``, the share of each type in it, as a stored table."""
+    with Scratch(silver.sparkSession, "type-counts") as scratch:
+        counts = scratch.keep(
+            silver.where(all_given("transaction_id", "customer_id", "transaction_type"))
+            .groupBy("customer_id", "transaction_type")
+            .count()
+        )
+        # The types are a short list of codes; they become the positions of a profile.
+        types = sorted(row.transaction_type for row in counts.select("transaction_type").distinct().collect())
+        shares = F.transform(
+            F.lit(types).cast("array<string>"), lambda name: or_zero(F.col("counts")[name]) / F.col("transaction_count")
+        )
+        return Scratch(silver.sparkSession, "profiles").keep(
+            counts.groupBy("customer_id")
+            .agg(
+                F.sum("count").alias("transaction_count"),
+                F.map_from_entries(F.collect_list(F.struct("transaction_type", "count"))).alias("counts"),
+            )
+            .select("customer_id", "transaction_count", shares.alias("profile"))
+        )
+
+
 def _fit(profiles: DataFrame, k: int) -> KMeansModel:
     """Fit on the distinct profiles, weighted by their customers. A start that ends with an empty cluster is redone."""
     for seed in range(STARTS):

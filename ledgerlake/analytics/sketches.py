@@ -27,7 +27,7 @@ def approx_active_customers(silver: DataFrame) -> DataFrame:
     Distinct counts don't add up, but their sketches do, so all four levels come from the finest.
     """
     no_branch, no_month = F.isnull("branch_id"), F.isnull("month_start")
-    level = F.when(no_branch & no_month, "bank").when(no_branch, "month").when(no_month, "branch").otherwise("branch_month")
+    level = F.when(no_branch & no_month, "bank").when(no_branch, "month").when(no_month, "branch")
     return (
         silver.where(all_given("transaction_id", "customer_id", "branch_id", "transaction_date"))
         .groupBy("branch_id", month_of("transaction_date").alias("month_start"), _lane())
@@ -40,7 +40,7 @@ def approx_active_customers(silver: DataFrame) -> DataFrame:
             F.sum("transactions").alias("transaction_count"),
             F.theta_sketch_estimate(F.theta_union_agg("customers", DISTINCT_SKETCH_BITS)).alias("active_customers"),
         )
-        .select(level.alias("level"), "*")
+        .select(level.otherwise("branch_month").alias("level"), "*")
     )
 
 
@@ -48,6 +48,7 @@ def approx_amount_percentiles(silver: DataFrame, percentiles: Sequence[int] = (5
     """Percentiles of the amounts per type and currency. They are sketched in cents, so each is a real amount."""
     group = ["transaction_type", "currency"]
     ranks = F.array(*[F.lit(percentile / 100) for percentile in percentiles])
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
     return (
         silver.where(all_given("transaction_id", "amount"))
         .groupBy(*group, _lane())
@@ -58,7 +59,7 @@ def approx_amount_percentiles(silver: DataFrame, percentiles: Sequence[int] = (5
         .groupBy(*group)
         .agg(
             F.sum("amounts").alias("amount_count"),
-            F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE), ranks).alias("cents"),
+            F.kll_sketch_get_quantile_bigint(merged, ranks).alias("cents"),
         )
         .select(
             *group,
@@ -83,6 +84,7 @@ def approx_activity_concentration(
         raise ValueError(f"a share of {share} is within the error of the sketch")
     tracked = F.lit(TRACKED_VALUES)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (
         silver.unpivot([], list(columns), "column_name", "column_value")
         .where(F.isnotnull("column_value"))
@@ -93,9 +95,9 @@ def approx_activity_concentration(
         )
         .groupBy("column_name")
         .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
-        .select("column_name", "total_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
-        .where(F.col("count") >= F.col("total_rows") * cut)
-        .select("column_name", F.col("item").alias("column_value"), F.col("count").alias("estimated_rows"), "total_rows")
+        .select("column_name", "total_rows", F.inline(estimates).alias("column_value", "estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * cut)
+        .select("column_name", "column_value", "estimated_rows", "total_rows")
     )
 
 

@@ -13,6 +13,9 @@ from ledgerlake.gold.current import BRANCH_COLUMNS
 from ledgerlake.gold.star import DIM_CUSTOMER_COLUMNS
 from ledgerlake.operators.previous import with_previous
 
+# The ids of things that belong to exactly one customer.
+OWNED_IDS = ("account_id", "credit_card_id", "loan_id", "complaint_id")
+
 
 def dimension_key_conflicts(silver: DataFrame) -> DataFrame:
     """Customers and branches with several dimension rows, and the value that reports count again for them."""
@@ -20,6 +23,27 @@ def dimension_key_conflicts(silver: DataFrame) -> DataFrame:
     return customers.unionByName(_conflicts(silver, "branch", BRANCH_COLUMNS))
 
 
+def ownership_conflicts(silver: DataFrame, columns: Sequence[str] = OWNED_IDS) -> DataFrame:
+    """Accounts, cards, loans and complaints that appear under several customers, with the least and greatest of them.
+
+    The exposure report charges such a loan to each of them in full. An id is reduced to one row per
+    customer before the shuffle, and its customers are counted, never listed.
+    """
+    return (
+        silver.where(F.isnotnull("customer_id"))
+        .unpivot("customer_id", list(columns), "column_name", "business_key")
+        .where(F.isnotnull("business_key"))
+        .distinct()
+        .groupBy("column_name", "business_key")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.min("customer_id").alias("first_customer_id"),
+            F.max("customer_id").alias("last_customer_id"),
+        )
+        .where("customer_count > 1")
+    )
+
+
 def fact_orphans(fact: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Per key column, the fact rows whose key is missing from its parent table, so that a join drops them.
 

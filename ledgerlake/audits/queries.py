@@ -29,6 +29,11 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dimension_key_conflicts(silver_ledger(spark, data_dir))
 
 
+def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, cards, loans and complaints that appear under more than one customer."""
+    return dimensions.ownership_conflicts(silver_ledger(spark, data_dir))
+
+
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer's history has one open version and neither gaps nor overlaps."""
     return dimensions.history_integrity(customer_history(spark, data_dir))

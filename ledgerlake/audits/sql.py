@@ -11,7 +11,8 @@ LOAD_AUDIT = f"""
         {how_many("transaction_date::DATE + 2 <= loaded_at::DATE")} AS late_rows, {how_many("resent")} AS resent_rows
     FROM (
         SELECT *, EXISTS (
-            FROM silver_ledger earlier WHERE earlier.transaction_id = s.transaction_id AND earlier.loaded_at < s.loaded_at
+            FROM silver_ledger earlier
+            WHERE earlier.transaction_id = s.transaction_id AND earlier.loaded_at < s.loaded_at
         ) AS resent
         FROM silver_ledger s
     )
@@ -24,7 +25,8 @@ FACT_RECONCILIATION = over(
     SELECT {month_start("if(t.transaction_id IS NULL, s.date_key, t.date_key)")} AS month_start,
         CASE WHEN s.transaction_id IS NULL THEN 'only_stored' WHEN t.transaction_id IS NULL THEN 'only_silver'
             WHEN {_SAME} THEN 'same' ELSE 'different' END AS outcome,
-        count(*) AS transaction_count, coalesce(sum(t.amount), 0) AS stored_amount, coalesce(sum(s.amount), 0) AS silver_amount
+        count(*) AS transaction_count, coalesce(sum(t.amount), 0) AS stored_amount,
+        coalesce(sum(s.amount), 0) AS silver_amount
     FROM stored_transactions t FULL JOIN ({gold.LATEST_VERSIONS}) s ON t.transaction_id = s.transaction_id GROUP BY ALL
     """,
     versions=gold.FACT_TRANSACTION,
@@ -32,14 +34,18 @@ FACT_RECONCILIATION = over(
 
 
 def _branch_months(fact: str) -> str:
-    return f"SELECT branch_id, {month_start('date_key')} AS month_start, count(*) AS n, sum(amount) AS v FROM {fact} GROUP BY ALL"
+    return f"""
+        SELECT branch_id, {month_start("date_key")} AS month_start, count(*) AS n, sum(amount) AS v
+        FROM {fact} GROUP BY ALL
+    """
 
 
 MONTHLY_RESTATEMENT = over(
     """
     SELECT coalesce(b.branch_id, a.branch_id) AS branch_id, coalesce(b.month_start, a.month_start) AS month_start,
         coalesce(b.n, 0) AS count_before, coalesce(a.n, 0) AS count_after,
-        coalesce(b.v, 0) AS amount_before, coalesce(a.v, 0) AS amount_after, amount_after - amount_before AS amount_change
+        coalesce(b.v, 0) AS amount_before, coalesce(a.v, 0) AS amount_after,
+        amount_after - amount_before AS amount_change
     FROM reported b FULL JOIN restated a
         ON b.branch_id IS NOT DISTINCT FROM a.branch_id AND b.month_start IS NOT DISTINCT FROM a.month_start
     WHERE count_before <> count_after OR amount_before <> amount_after
@@ -59,7 +65,18 @@ def _conflicts(dimension: str, rows: str) -> str:
     """
 
 
-DIMENSION_KEY_CONFLICTS = f"{_conflicts('customer', gold.DIM_CUSTOMER)} UNION ALL {_conflicts('branch', gold.DIM_BRANCH)}"
+DIMENSION_KEY_CONFLICTS = f"""
+    {_conflicts("customer", gold.DIM_CUSTOMER)} UNION ALL {_conflicts("branch", gold.DIM_BRANCH)}
+"""
+
+OWNERSHIP_CONFLICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {name} AS business_key, count(DISTINCT customer_id) AS customer_count,
+        min(customer_id) AS first_customer_id, max(customer_id) AS last_customer_id
+    FROM silver_ledger WHERE {name} IS NOT NULL GROUP BY {name} HAVING customer_count > 1
+    """
+    for name in ("account_id", "credit_card_id", "loan_id", "complaint_id")
+)
 
 HISTORY_INTEGRITY = f"""
     SELECT *, (open_versions, gap_count, overlap_count) = (1, 0, 0) AS is_sound FROM (
@@ -105,15 +122,19 @@ MONTHLY_REPORT_COVERAGE = f"""
 LOAD_VOLUME_WATCH = over(
     """
     SELECT *,
-        (
-            SELECT avg(row_count) FROM loads WHERE loads.load_day BETWEEN days.load_day - 14 AND days.load_day - 1
-        ) AS usual_rows,
         CASE WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows / 2 THEN 'low'
             WHEN row_count > usual_rows * 2 THEN 'high' ELSE 'usual' END AS volume
-    FROM days
+    FROM (
+        SELECT *, (
+            SELECT avg(row_count) FROM loads WHERE loads.load_day BETWEEN days.load_day - 14 AND days.load_day - 1
+        ) AS usual_rows
+        FROM days
+    )
     """,
     loads="SELECT loaded_at::DATE AS load_day, count(*) AS row_count FROM silver_ledger GROUP BY ALL",
-    calendar="SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day FROM loads",
+    calendar="""
+        SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day FROM loads
+    """,
     days="SELECT load_day, coalesce(row_count, 0) AS row_count FROM calendar LEFT JOIN loads USING (load_day)",
 )
 

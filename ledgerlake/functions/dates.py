@@ -65,6 +65,7 @@ def clean_date(raw: Column, formats: Iterable[str] = DATE_FORMATS) -> Column:
 
 
 def day_of(column: str) -> Column:
+    """The calendar day of a time."""
     return F.col(column).cast(DAY)
 
 
@@ -89,6 +90,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def utc_now() -> datetime:
+    """The present as the warehouse holds times."""
     return as_utc(datetime.now(timezone.utc))
 
 

@@ -16,10 +16,12 @@ def total(amount: Column | str) -> Column:
 
 
 def total_or_zero(amount: Column | str) -> Column:
+    """The sum of the amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -13,14 +13,17 @@ def percent(part: str, whole: str) -> str:
 
 
 def how_many(condition: str) -> str:
+    """The number of rows that meet a condition, never null."""
     return f"count(*) FILTER (WHERE {condition})"
 
 
 def month_start(time: str) -> str:
+    """The first day of the month."""
     return f"CAST(date_trunc('month', {time}) AS DATE)"
 
 
 def greatest_first(*columns: str) -> str:
+    """A descending order with null highest."""
     return ", ".join(f"{name} DESC NULLS FIRST" for name in columns)
 
 

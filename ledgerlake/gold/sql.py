@@ -3,7 +3,9 @@
 from ledgerlake.functions.sql import greatest_first, over
 
 _DAY = "CAST(transaction_date AS DATE) AS date_key"
-_CUSTOMER = "customer_name customer_segment credit_score kyc_status customer_annual_income customer_city customer_country"
+_CUSTOMER = (
+    "customer_name customer_segment credit_score kyc_status customer_annual_income customer_city customer_country"
+)
 _LOAN = "customer_id branch_id date_key loan_type loan_amount interest_rate tenure_months loan_status"
 _COMPLAINT = "customer_id branch_id date_key complaint_category complaint_priority complaint_status"
 _TRANSACTION = (
@@ -18,7 +20,9 @@ def _listed(columns: str) -> str:
 
 
 def _seen(key: str, columns: str) -> str:
-    return f"SELECT {key}, {_listed(columns)} FROM (SELECT *, {_DAY} FROM silver_ledger) WHERE {key} IS NOT NULL GROUP BY ALL"
+    return f"""
+        SELECT {key}, {_listed(columns)} FROM (SELECT *, {_DAY} FROM silver_ledger) WHERE {key} IS NOT NULL GROUP BY ALL
+    """
 
 
 def _recency(columns: str) -> str:
@@ -56,7 +60,8 @@ FACT_TRANSACTION = f"""
 # Reads a relation named ``versions`` that has the columns of the transaction fact.
 LATEST_VERSIONS = f"""
     SELECT * FROM versions
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {greatest_first("loaded_at", *_TRANSACTION.split())}) = 1
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY {greatest_first("loaded_at", *_TRANSACTION.split())}) = 1
 """
 
 CUSTOMER_CURRENT = _latest("customer_id", _CUSTOMER)

@@ -24,10 +24,12 @@ ACCOUNT_COLUMNS = ("account_id", "branch_id", "customer_id", "account_type", "ac
 
 
 def dim_customer(silver: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """Each combination of name, segment and credit score that a customer was seen with."""
     return _entity(silver, DIM_CUSTOMER_COLUMNS, one_per_key)
 
 
 def dim_branch(silver: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """Each name that a branch was seen with."""
     return _entity(silver, BRANCH_COLUMNS, one_per_key)
 
 
@@ -69,10 +71,12 @@ def new_transactions(silver: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def fact_loan(silver: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """Each loan's terms and status on each day on which it appears."""
     return _entity(silver, LOAN_COLUMNS, one_per_key)
 
 
 def fact_complaint(silver: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """Each complaint's category, priority and status on each day on which it appears."""
     return _entity(silver, COMPLAINT_COLUMNS, one_per_key)
 
 

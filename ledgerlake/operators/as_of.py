@@ -1,7 +1,8 @@
 """Looking up the version that was valid when an event happened.
 
 A range join would pair each of a key's events with each of its versions. Here the history becomes a
-list of changes, which is sorted in among the events and carried forward.
+list of changes, which is sorted in among the events and carried forward. A key may hold any share of
+the events. Its versions do meet in one task: a snapshot opens at most one of them per run.
 """
 
 from collections.abc import Sequence

@@ -43,6 +43,7 @@ def build_gold(silver: DataFrame, warehouse: Warehouse, stamp: datetime | None =
 
 
 def has_gold(warehouse: Warehouse) -> bool:
+    """Whether all six gold tables have been built."""
     return all(warehouse.gold(name).exists() for name in star.TABLE_NAMES)
 
 

@@ -39,12 +39,14 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def table_summary(name: str, table: Table) -> DataFrame:
+    """The summary line of one table."""
     return _line(table.spark, name, "table", table.read_if_exists(), table.stamp)
 
 
 def _line(spark: SparkSession, name: str, kind: str, rows: DataFrame | None, stamp: datetime | None) -> DataFrame:
     rows = spark.range(0) if rows is None else rows
-    money = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType) and field.dataType.scale == 2]
+    decimals = [field for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    money = [field.name for field in decimals if field.dataType.scale == 2]
     return rows.agg(
         F.lit(name).alias("object_name"),
         F.lit(kind).alias("object_kind"),

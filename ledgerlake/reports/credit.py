@@ -20,6 +20,7 @@ SUBPRIME_BELOW = 650
 
 
 def is_live() -> Column:
+    """True for a loan that is still owed."""
     return F.col("loan_status").isin(*LIVE_STATUSES)
 
 
@@ -29,7 +30,7 @@ def is_repayment() -> Column:
 
 
 def in_quarter(column: str, year: int, quarter: int) -> Column:
-    """A range of days, which Parquet statistics can prune by."""
+    """A range of days and not a function of the day, so that Parquet can prune a date column by it."""
     if quarter not in (1, 2, 3, 4):
         raise ValueError(f"a year has no quarter {quarter}")
     next_year, next_month = divmod(year * 12 + quarter * 3, 12)

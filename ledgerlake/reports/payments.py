@@ -25,6 +25,7 @@ def with_month(transactions: DataFrame, dates: DataFrame | None) -> DataFrame:
 
 
 def avg_transaction_amount(transactions: DataFrame) -> DataFrame:
+    """The mean amount per transaction type."""
     return transactions.groupBy("transaction_type").agg(mean("amount").alias("average_transaction_amount"))
 
 

@@ -55,7 +55,8 @@ def _type_figures(group: str) -> str:
     return f"""
         SELECT {group}, count(*) AS total_transactions, sum(amount) AS total_transaction_amount,
             avg(amount) AS average_amount, {_SUCCESSES} AS successful_transaction_count,
-            {how_many("transaction_status = 'FAILED'")} AS failed_transaction_count, {_FRAUDS} AS fraud_transaction_count,
+            {how_many("transaction_status = 'FAILED'")} AS failed_transaction_count,
+            {_FRAUDS} AS fraud_transaction_count,
             sum(if(is_flagged_fraud, amount, 0)) AS fraud_amount, {_share(_SUCCESSES)} AS success_rate
         FROM {_PAYMENTS} GROUP BY ALL
     """
@@ -109,14 +110,20 @@ def _branch_months(payments: str, branches: str) -> str:
     """
 
 
-_RESOLUTION = f"count(*) AS total_complaints, {_RESOLVED} AS resolved_complaints, {_share(_RESOLVED)} AS resolution_rate"
+_RESOLUTION = (
+    f"count(*) AS total_complaints, {_RESOLVED} AS resolved_complaints, {_share(_RESOLVED)} AS resolution_rate"
+)
 _PRIORITY_MIX = ", ".join(
     how_many(f"complaint_priority = '{level.upper()}'") + f" AS {level}_priority_complaints"
     for level in ("critical", "high", "medium", "low")
 )
 
-AVG_TRANSACTION_AMOUNT = f"SELECT transaction_type, avg(amount) AS average_transaction_amount FROM {_PAYMENTS} GROUP BY ALL"
-PAYMENT_METHOD_USAGE = f"SELECT payment_method, count(*) AS transaction_count FROM {_PAYMENTS} GROUP BY ALL ORDER BY 2 DESC"
+AVG_TRANSACTION_AMOUNT = (
+    f"SELECT transaction_type, avg(amount) AS average_transaction_amount FROM {_PAYMENTS} GROUP BY ALL"
+)
+PAYMENT_METHOD_USAGE = (
+    f"SELECT payment_method, count(*) AS transaction_count FROM {_PAYMENTS} GROUP BY ALL ORDER BY 2 DESC"
+)
 TRANSACTION_SUCCESS_RATE = f"""
     SELECT payment_channel, count(*) AS total_transactions, {_SUCCESSES} AS successful_transactions,
         {_share(_SUCCESSES)} AS success_rate
@@ -198,7 +205,8 @@ SEGMENT_VALUE_POINT_IN_TIME = f"""
 """
 SEGMENT_MIGRATION = """
     SELECT year(valid_from)::INT AS year, quarter(valid_from)::INT AS quarter, earlier.segment AS from_segment,
-        customer_segment AS to_segment, count(*) AS move_count, avg(credit_score - earlier.score) AS average_score_change
+        customer_segment AS to_segment, count(*) AS move_count,
+        avg(credit_score - earlier.score) AS average_score_change
     FROM (
         SELECT *, lag({'segment': customer_segment, 'score': credit_score, 'since': valid_from})
             OVER (PARTITION BY customer_id ORDER BY valid_from) AS earlier
@@ -222,7 +230,8 @@ CUSTOMER_OVERVIEW = f"""
 BRANCH_SCORECARD = f"""
     SELECT *, {_rank("true", "total_amount")} AS value_rank
     FROM {_BRANCHES} b,
-        (SELECT count(*) AS transaction_count, coalesce(sum(amount), 0) AS total_amount, {_share(_SUCCESSES)} AS success_rate
+        (SELECT count(*) AS transaction_count, coalesce(sum(amount), 0) AS total_amount,
+            {_share(_SUCCESSES)} AS success_rate
         FROM {_PAYMENTS} own WHERE own.branch_id = b.branch_id),
         (SELECT count(*) AS loan_count, {_share(_DEFAULTS)} AS default_rate
         FROM {_LOANS} own WHERE own.branch_id = b.branch_id),
@@ -252,7 +261,8 @@ LOAN_STATUS_TRANSITIONS = over(
     GROUP BY ALL
     """,
     states=f"""
-        SELECT loan_id, {month_start("transaction_date")} AS month_start, loan_type, loan_amount, upper(loan_status) AS status
+        SELECT loan_id, {month_start("transaction_date")} AS month_start, loan_type, loan_amount,
+            upper(loan_status) AS status
         FROM silver_ledger WHERE loan_id IS NOT NULL AND transaction_date IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY loan_id, month_start ORDER BY {greatest_first(
             "transaction_date", "transaction_id", "loaded_at", "customer_id", "branch_id", "loan_type", "loan_amount",
@@ -294,10 +304,12 @@ LOAN_BALANCE_ROLLFORWARD = over(
             NULL::HUGEINT AS earned, NULL::HUGEINT AS repaid, principal AS closing
         FROM terms
         UNION ALL
-        SELECT r.loan_id, rate, s.month_start, closing, {_INTEREST}, s.repaid, greatest(closing + {_INTEREST} - s.repaid, 0)
+        SELECT r.loan_id, rate, s.month_start, closing, {_INTEREST}, s.repaid,
+            greatest(closing + {_INTEREST} - s.repaid, 0)
         FROM rolled r JOIN schedule s ON s.loan_id = r.loan_id AND s.month_start = r.month_start + INTERVAL 1 MONTH
     )
-    SELECT loan_id, month_start, opening::DECIMAL(28, 0) * 0.01 AS opening_balance, earned::DECIMAL(28, 0) * 0.01 AS interest,
+    SELECT loan_id, month_start, opening::DECIMAL(28, 0) * 0.01 AS opening_balance,
+        earned::DECIMAL(28, 0) * 0.01 AS interest,
         repaid::DECIMAL(28, 0) * 0.01 AS repayments, closing::DECIMAL(28, 0) * 0.01 AS closing_balance
     FROM rolled WHERE opening IS NOT NULL
     """,
@@ -307,13 +319,15 @@ LOAN_BALANCE_ROLLFORWARD = over(
     """,
     schedule=f"""
         SELECT loan_id, month_start, (100 * coalesce(
-            sum(amount) FILTER (WHERE transaction_type = 'REPAYMENT' AND transaction_id IS NOT NULL), 0))::HUGEINT AS repaid
+            sum(amount) FILTER (WHERE transaction_type = 'REPAYMENT' AND transaction_id IS NOT NULL), 0))::HUGEINT
+                AS repaid
         FROM ({_every_month("loan_id")}) LEFT JOIN entries USING (loan_id, month_start) GROUP BY ALL
     """,
     terms=f"""
         SELECT loan_id, (loan_amount::DECIMAL(28, 2) * 100)::HUGEINT AS principal,
             (interest_rate::DECIMAL(18, 4) * 10000)::HUGEINT AS rate, min(month_start) AS first_month
-        FROM {_LOANS} l JOIN schedule USING (loan_id) WHERE loan_amount IS NOT NULL AND interest_rate IS NOT NULL GROUP BY ALL
+        FROM {_LOANS} l JOIN schedule USING (loan_id)
+        WHERE loan_amount IS NOT NULL AND interest_rate IS NOT NULL GROUP BY ALL
     """,
 )
 

@@ -31,7 +31,12 @@ SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("ledgerlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    session = (builder.master(master) if master else builder).getOrCreate()
+    # By default the size of a split follows the number of live executors, and the CSV reader needs its
+    # two scans of a file to split it alike.
+    if session.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        session.conf.set("spark.sql.files.minPartitionNum", session.conf.get("spark.sql.shuffle.partitions"))
+    return session
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:

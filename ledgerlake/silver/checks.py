@@ -47,6 +47,18 @@ class AcceptedValues:
         return ~F.col(self.column).isin(*self.values)
 
 
+@dataclass(frozen=True)
+class Rule:
+    """Fails once for each row in which the SQL ``condition`` is false. Nulls are left to ``NotNull``."""
+
+    name: str
+    column: str
+    condition: str
+
+    def violated(self) -> Column:
+        return ~F.expr(self.condition)
+
+
 @dataclass(frozen=True)
 class Unique:
     """Fails once for each value that occurs in several rows. Nulls are left to ``NotNull``."""
@@ -55,11 +67,25 @@ class Unique:
     name = "unique"
 
 
-Check = NotNull | AcceptedValues | Unique
+Check = NotNull | AcceptedValues | Rule | Unique
 
 STATUS_CHECK = AcceptedValues("transaction_status", ACCEPTED_STATUSES)
 LEDGER_CHECKS: tuple[Check, ...] = (*map(NotNull, REQUIRED_COLUMNS), Unique("transaction_id"), STATUS_CHECK)
 
+# Values that parse and yet can't be right, such as a date read with day and month swapped, or a rate sent
+# in percent. These are warnings: no load stops for them.
+PLAUSIBILITY_CHECKS: tuple[Check, ...] = (
+    Rule("not_after_load", "transaction_date", "transaction_date <= loaded_at"),
+    Rule("not_after_transaction", "customer_dob", "customer_dob <= CAST(transaction_date AS date)"),
+    Rule("not_after_transaction", "account_open_date", "account_open_date <= CAST(transaction_date AS date)"),
+    Rule("in_range", "credit_score", "credit_score BETWEEN 300 AND 850"),
+    Rule("in_range", "interest_rate", "interest_rate BETWEEN 0 AND 1"),
+    Rule("positive", "amount", "amount > 0"),
+    Rule("positive", "loan_amount", "loan_amount > 0"),
+    Rule("positive", "tenure_months", "tenure_months > 0"),
+    Rule("given_for_repayment", "loan_id", "transaction_type != 'REPAYMENT' OR loan_id IS NOT NULL"),
+)
+
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows without a value in ``column``."""

@@ -65,3 +65,8 @@ def check_repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction statuses outside the five accepted ones, with their counts."""
     return checks.check_accepted_values(silver_ledger(spark, data_dir), "transaction_status", checks.ACCEPTED_STATUSES)
+
+
+def check_plausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values parse and yet can't be right, such as a transaction dated after its own load."""
+    return checks.quality_gate(silver_ledger(spark, data_dir), checks.PLAUSIBILITY_CHECKS)

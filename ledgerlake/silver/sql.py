@@ -5,7 +5,8 @@ from ledgerlake.schema import BUSINESS_COLUMNS, DAY, TEXT, TIME
 
 _CODES = "transaction_type currency transaction_status payment_channel payment_method merchant_category card_network"
 _REQUIRED = (
-    "transaction_id transaction_date transaction_type amount currency transaction_status customer_id account_id branch_id"
+    "transaction_id transaction_date transaction_type amount currency transaction_status"
+    " customer_id account_id branch_id"
 ).split()
 _UNACCEPTED = "transaction_status NOT IN ('SUCCESS', 'FAILED', 'REVERSED', 'PENDING', 'DECLINED')"
 _LAYOUTS = {
@@ -109,7 +110,8 @@ def _layouts_found(name: str) -> str:
 DATE_FORMAT_AUDIT = " UNION ALL ".join(map(_layouts_found, _named(TIME, DAY)))
 
 MISSING_VALUES = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, transaction_id, source_file_name, loaded_at FROM silver_ledger WHERE {name} IS NULL"
+    f"SELECT '{name}' AS column_name, transaction_id, source_file_name, loaded_at"
+    f" FROM silver_ledger WHERE {name} IS NULL"
     for name in _REQUIRED
 )
 REPEATED_TRANSACTIONS = """
@@ -119,12 +121,15 @@ REPEATED_TRANSACTIONS = """
 UNACCEPTED_STATUSES = f"""
     SELECT transaction_status, count(*) AS record_count FROM silver_ledger WHERE {_UNACCEPTED} GROUP BY ALL
 """
+_NULL_COUNTS = " UNION ALL ".join(
+    f"SELECT 'not_null', '{name}', count(*) - count({name}) FROM silver_ledger" for name in _REQUIRED
+)
 CHECK_RESULTS = f"""
     SELECT *, failures = 0 AS passed FROM (
         SELECT 'unique' AS check_name, 'transaction_id' AS column_name, count(*) AS failures
         FROM ({REPEATED_TRANSACTIONS})
         UNION ALL SELECT 'accepted_values', 'transaction_status', {how_many(_UNACCEPTED)} FROM silver_ledger
-        {" ".join(f"UNION ALL SELECT 'not_null', '{name}', count(*) - count({name}) FROM silver_ledger" for name in _REQUIRED)}
+        UNION ALL {_NULL_COUNTS}
     )
 """
 
@@ -144,3 +149,20 @@ REJECTED_ROWS = over(
     """,
     judged=_JUDGED,
 )
+
+_IMPLAUSIBLE = {
+    ("not_after_load", "transaction_date"): "transaction_date > loaded_at",
+    ("not_after_transaction", "customer_dob"): "customer_dob > transaction_date",
+    ("not_after_transaction", "account_open_date"): "account_open_date > transaction_date",
+    ("in_range", "credit_score"): "credit_score < 300 OR credit_score > 850",
+    ("in_range", "interest_rate"): "interest_rate < 0 OR interest_rate > 1",
+    ("positive", "amount"): "amount <= 0",
+    ("positive", "loan_amount"): "loan_amount <= 0",
+    ("positive", "tenure_months"): "tenure_months <= 0",
+    ("given_for_repayment", "loan_id"): "transaction_type = 'REPAYMENT' AND loan_id IS NULL",
+}
+PLAUSIBILITY_RESULTS = " UNION ALL ".join(
+    f"""SELECT '{check}' AS check_name, '{column}' AS column_name, count(*) AS failures, count(*) = 0 AS passed
+        FROM silver_ledger WHERE {fault}"""
+    for (check, column), fault in _IMPLAUSIBLE.items()
+)

@@ -105,7 +105,7 @@ def _records(lines: DataFrame) -> DataFrame:
     # An edge is a line on which a quoted value that spans lines begins or ends.
     lines = lines.withColumn("edge", ((quotes % 2 == 1) & text.rlike(_QUOTE_AT_FIELD_EDGE)).cast("int"))
 
-    # The files are scanned twice, and the size of a split can follow the number of executors.
+    # The files are scanned twice. Unless ``get_session`` has pinned it, a split's size follows the cluster's.
     unknown_split = F.raise_error("the cluster changed size while the read was planned; run it again")
     earlier_lines = Window.partitionBy("file", "split").orderBy("line")
     placed = (

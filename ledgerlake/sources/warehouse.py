@@ -128,7 +128,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove between runs."""
-        used = {part.partition("/")[0] for part in self._head().parts}
+        used = set(map(_write_of, self._head().parts))
         return [self.folder / name for name in self.folder.names() if name not in used]
 
     def _head(self) -> Commit:
@@ -165,9 +165,10 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[literal_glob(self.folder / part) for part in parts])
 
     def _compacted(self, head: Commit, parts: Sequence[str]) -> list[str]:
-        if not parts or head.number % COMPACT_EVERY:
+        if head.number % COMPACT_EVERY:
             return list(parts)
-        small = {part for part in parts if self.folder.size(part) < SMALL_WRITE_BYTES}
+        sizes = {write: self.folder.size(write) for write in set(map(_write_of, parts))}
+        small = {part for part in parts if sizes[_write_of(part)] < SMALL_WRITE_BYTES}
         if len(small) < 2:
             return list(parts)
         rows = self._scan(sorted(small), StructType.fromJson(head.schema)).hint("rebalance")
@@ -184,7 +185,7 @@ class Table:
 
     def _parts_without(self, parts: Sequence[str], files: Sequence[str]) -> list[str]:
         """A folder that loses a file is listed by its remaining files from then on."""
-        dropped, split = set(files), {file.partition("/")[0] for file in files}
+        dropped, split = set(files), set(map(_write_of, files))
         kept = []
         for part in parts:
             kept += [f"{part}/{name}" for name in self.folder.names(part)] if part in split else [part]
@@ -268,6 +269,11 @@ def publish_view(rows: DataFrame, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
+def _write_of(part: str) -> str:
+    """The folder of a part, which is either that folder or one file in it."""
+    return part.partition("/")[0]
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"
 

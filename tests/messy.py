@@ -67,8 +67,24 @@ VALUES = {
     "complaint_priority": ["CRITICAL", "HIGH", "MEDIUM", "LOW", "Low", "urgent"],
     "complaint_status": ["RESOLVED", "Resolved", "OPEN"],
 }
-ID_COUNTS = {"transaction_id": 300, "customer_id": 60, "account_id": 20, "branch_id": 6, "loan_id": 60, "complaint_id": 30}
-RAW_DATES = ["2026-3-8 2:30:0", "03/04/2026", "4/4/2026", "13/04/2026", "5-4-2026", "2026-04-05", "2026-02-30", "3/4/26"]
+ID_COUNTS = {
+    "transaction_id": 300,
+    "customer_id": 60,
+    "account_id": 20,
+    "branch_id": 6,
+    "loan_id": 60,
+    "complaint_id": 30,
+}
+RAW_DATES = [
+    "2026-3-8 2:30:0",
+    "03/04/2026",
+    "4/4/2026",
+    "13/04/2026",
+    "5-4-2026",
+    "2026-04-05",
+    "2026-02-30",
+    "3/4/26",
+]
 RAW_NUMBERS = ["10.005", "-10.005", "+1e3", "1.5E-2", ".5", "5.", "1,200", "NaN", "10000", "99999999999999999", "7\t"]
 RAW_VALUES = {
     "customer_gender": ["m", "Male", "FEMALE", "other", "x"],

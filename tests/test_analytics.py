@@ -39,7 +39,12 @@ def test_active_customers_are_within_five_percent(ledger):
         if None not in row:
             _, customer, branch, time = row
             month = time.date().replace(day=1)
-            groups = ("branch_month", branch, month), ("branch", branch, None), ("month", None, month), ("bank", None, None)
+            groups = [
+                ("branch_month", branch, month),
+                ("branch", branch, None),
+                ("month", None, month),
+                ("bank", None, None),
+            ]
             for group in groups:
                 customers[group].add(customer)
                 counts[group] += 1
@@ -93,7 +98,8 @@ def test_fraud_scores_beat_ranking_by_amount(spark):
     later = transactions.where("transaction_id IS NOT NULL AND transaction_date >= TIMESTAMP_NTZ '2026-07-01'")
     scores = queries.fraud_flag_model(spark, data_folder("sf0.1"))
     assert rows_of(scores, "transaction_id", "is_flagged_fraud") == rows_of(later, "transaction_id", "is_flagged_fraud")
-    by_amount = [(flag, -math.inf if a is None else float(a)) for flag, a in rows_of(later, "is_flagged_fraud", "amount")]
+    amounts = rows_of(later, "is_flagged_fraud", "amount")
+    by_amount = [(flag, -math.inf if amount is None else float(amount)) for flag, amount in amounts]
     assert area_under_curve(rows_of(scores, "is_flagged_fraud", "fraud_score")) > area_under_curve(by_amount) + 0.05
 
 
@@ -103,7 +109,8 @@ def test_default_probabilities_beat_the_default_share(spark):
     training = loans.where("md5(loan_id) >= '4'")
     assert len(scored) + training.count() == loans.count()
     share = training.agg(F.avg((F.col("loan_status") == "DEFAULT").cast("int"))).first()[0]
-    assert sum((p - defaulted) ** 2 for _, defaulted, p in scored) < sum((share - defaulted) ** 2 for _, defaulted, _ in scored)
+    error = sum((probability - defaulted) ** 2 for _, defaulted, probability in scored)
+    assert error < sum((share - defaulted) ** 2 for _, defaulted, _ in scored)
 
 
 def test_scores_ignore_the_outcomes_of_the_scored_rows(spark, messy_extracts):

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -141,7 +142,7 @@ def test_every_day_and_month_agrees_with_the_calendar(spark):
         return None
 
     shapes = ("{y}-{a}-{b}", "{a}/{b}/{y}", "{a:02}-{b:02}-{y}")
-    texts = [shape.format(y=y, a=a, b=b) for shape in shapes for y in (1900, 2024) for a in range(33) for b in range(33)]
+    texts = [shape.format(y=y, a=a, b=b) for shape, y, a, b in product(shapes, (1900, 2024), range(33), range(33))]
     assert apply(spark, dates.clean_date, texts) == [read(text) for text in texts]
 
 
@@ -158,7 +159,8 @@ def test_cleaning_options(spark):
     raw = bronze_rows(spark, {"loan_status": " Open", "complaint_status": "Resolved", "customer_email": "nathan"})
     columns = ("loan_status", "complaint_status", "customer_email")
     assert rows_of(clean_banking(raw), *columns) == [("Open", "Resolved", "nathan")]
-    assert rows_of(clean_banking(raw, fold_status_case=True, strict_email=True), *columns) == [("OPEN", "RESOLVED", None)]
+    stricter = clean_banking(raw, fold_status_case=True, strict_email=True)
+    assert rows_of(stricter, *columns) == [("OPEN", "RESOLVED", None)]
 
 
 def test_percentages_round_once(spark):

@@ -29,9 +29,12 @@ def null_highest(*values) -> list:
 
 def test_latest_and_the_rest_make_up_the_input(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(KEYS), chance.choice(["x", "y", None]), chance.choice([1, 2, 3] * 9 + [None])) for _ in range(200)]
+    times = [1, 2, 3] * 9 + [None]
+    rows = [(chance.choice(KEYS), chance.choice(["x", "y", None]), chance.choice(times)) for _ in range(200)]
     table = frame(spark, "key string, value string, time int", rows).repartition(5)
-    latest = [max((row for row in rows if row[0] == key), key=lambda row: null_highest(row[2], row[1])) for key in set(KEYS)]
+    latest = [
+        max((row for row in rows if row[0] == key), key=lambda row: null_highest(row[2], row[1])) for key in set(KEYS)
+    ]
 
     assert rows_of(latest_per_key(table, ["key"], ["time"])) == in_order(latest)
     assert rows_of(all_but_latest(table, ["key"], ["time"])) == in_order((Counter(rows) - Counter(latest)).elements())
@@ -55,9 +58,11 @@ def test_the_previous_row_is_found_within_and_across_days(spark):
 
 def test_ranks_count_the_greater_amounts(spark):
     chance = random.Random(2)
-    amounts = [None, 0, 0, "0.01", "-0.01", "999.99", 1000, "1000.01", -1000, "1e25", *chance.choices(range(-5000, 5000), k=30)]
+    amounts = [None, 0, 0, "0.01", "-0.01", "999.99", 1000, "1000.01", -1000, "1e25"]
+    amounts += chance.choices(range(-5000, 5000), k=30)
     schema = "key string, amount decimal(28,2), weight int"
-    table = frame(spark, schema, [(chance.choice(KEYS), chance.choice(amounts), chance.randint(1, 3)) for _ in range(300)])
+    drawn = [(chance.choice(KEYS), chance.choice(amounts), chance.randint(1, 3)) for _ in range(300)]
+    table = frame(spark, schema, drawn)
     rows = rows_of(table)
 
     def above(key, amount) -> list[int]:
@@ -76,14 +81,16 @@ def test_ranks_count_the_greater_amounts(spark):
 def test_as_of_finds_the_last_begun_version_that_covers_the_time(spark, events_per_slice):
     chance = random.Random(events_per_slice)
     starts = {(chance.choice(KEYS[:-2]), chance.randrange(100)) for _ in range(90)}
-    history = [
-        (key, day(start), chance.choices([day(start + chance.randint(-1, 4)), day(start + 25), None], [20, 3, 1])[0], start)
-        for key, start in sorted(starts)
-    ]
+
+    def some_end(start: int) -> datetime | None:
+        return chance.choices([day(start + chance.randint(-1, 4)), day(start + 25), None], [20, 3, 1])[0]
+
+    history = [(key, day(start), some_end(start), start) for key, start in sorted(starts)]
     events = [(key, day(time)) for key in KEYS for time in [None, *range(-1, 130)]]
 
     def version(key, time) -> int | None:
-        covering = [n for k, begin, end, n in history if k == key and time and begin <= time and (not end or time < end)]
+        begun = [(end, number) for k, begin, end, number in history if k == key and time and begin <= time]
+        covering = [number for end, number in begun if not end or time < end]
         return max(covering, default=None)
 
     joined = as_of_join(
@@ -94,14 +101,16 @@ def test_as_of_finds_the_last_begun_version_that_covers_the_time(spark, events_p
         ["number"],
         events_per_slice,
     )
-    assert rows_of(joined.select("key", "time", "version.number")) == in_order((*event, version(*event)) for event in events)
+    expected = in_order((*event, version(*event)) for event in events)
+    assert rows_of(joined.select("key", "time", "version.number")) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = [f"n{number:03}" for number in range(400)]
     random.Random(3).shuffle(nodes)
     chain, star, ring, (loner,) = nodes[:250], nodes[250:380], nodes[380:399], nodes[399:]
-    links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *zip(ring, ring[1:] + ring[:1]), (loner, loner)]
+    links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star]]
+    links += [*zip(ring, ring[1:] + ring[:1]), (loner, loner)]
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
     assert rows_of(connected_components(frame(spark, "one string, other string", links * 2))) == in_order(expected)
 
@@ -109,7 +118,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_backfill_equals_a_snapshot_per_run(spark, warehouse):
     chance = random.Random(4)
     rows = [
-        (chance.choice(KEYS[:-1]), chance.choice("xy"), chance.choice([1, 2, None]), run * 2 + chance.randrange(6), day(run))
+        (*map(chance.choice, (KEYS[:-1], "xy", [1, 2, None])), run * 2 + chance.randrange(6), day(run))
         for run in range(5)
         for _ in range(12)
     ]

@@ -27,6 +27,7 @@ EXPECTED = {
     silver.check_required_values: silver_sql.MISSING_VALUES,
     silver.check_repeated_transactions: silver_sql.REPEATED_TRANSACTIONS,
     silver.check_status_values: silver_sql.UNACCEPTED_STATUSES,
+    silver.check_plausible_values: silver_sql.PLAUSIBILITY_RESULTS,
     gold.dim_customer: gold_sql.DIM_CUSTOMER,
     gold.dim_branch: gold_sql.DIM_BRANCH,
     gold.dim_date: gold_sql.DIM_DATE,

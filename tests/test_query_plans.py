@@ -12,13 +12,14 @@ from ledgerlake.silver.clean import clean_banking
 from ledgerlake.sources.extracts import bronze_ledger
 from tests.support import public_functions
 
-# These bring one row per day, month, branch or ledger column to one task, and nothing larger.
+# These bring one row per day, month, branch, ledger column or scanning task to one task, and nothing larger.
 GATHERING = {
     "load_volume_watch",
     "mom_transaction_value",
     "mom_value_all_transactions",
     "branch_scorecard",
     "cleaning_loss_profile",
+    "check_plausible_values",
 }
 
 
@@ -36,7 +37,9 @@ def plan(configure, capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [query for module in (reports, audits, silver) for query in public_functions(module)], ids=lambda q: q.__name__
+    "query",
+    [query for module in (reports, audits, silver) for query in public_functions(module)],
+    ids=lambda query: query.__name__,
 )
 def test_no_python_no_pairs_and_no_single_task(spark, plan, sample_extracts, query):
     text = plan(query(spark, sample_extracts))
@@ -61,5 +64,6 @@ def test_a_report_reads_only_its_columns_and_rows(spark, plan, sample_extracts):
 
 
 def test_customers_and_loans_are_never_forced_into_a_broadcast(spark, plan, sample_extracts):
-    for query in (reports.top_customers_net_exposure, reports.customer_overview, reports.customer_months_all_transactions):
+    queries = reports.top_customers_net_exposure, reports.customer_overview, reports.customer_months_all_transactions
+    for query in queries:
         assert "Broadcast" not in plan(query(spark, sample_extracts))

@@ -84,7 +84,8 @@ def test_a_resent_transaction_replaces_its_first_version_only_with_dedupe(spark,
     assert not refresh(spark, landing, after_monday, TUESDAY).passed
     assert refresh(spark, landing, after_monday, TUESDAY, dedupe=True).passed
     fact = after_monday.gold("fact_transaction").read()
-    assert rows_of(fact, "transaction_id", "amount", "loaded_at") == [("T1", 9, TUESDAY), ("T2", 10, MONDAY), ("T3", 10, MONDAY)]
+    expected = [("T1", 9, TUESDAY), ("T2", 10, MONDAY), ("T3", 10, MONDAY)]
+    assert rows_of(fact, "transaction_id", "amount", "loaded_at") == expected
     assert after_monday.bronze.read().count() == 4
 
 

@@ -48,7 +48,12 @@ ANSWERS = {
     "transaction_success_rate": [("ATM", 2, 1, 50), ("WEB", 3, 2, TWO_THIRDS)],
     "transaction_value_by_segment": [("Retail", 4, 1000, 250.0), ("Premium", 1, 50, 50.0)],
     # TX3 is not at midnight, so the three monthly reports miss it.
-    "mom_transaction_value": [(4, 100, None, None), (5, 200, 100, 100), (6, 300, 200, 50), (7, 400, 300, Decimal("33.33"))],
+    "mom_transaction_value": [
+        (4, 100, None, None),
+        (5, 200, 100, 100),
+        (6, 300, 200, 50),
+        (7, 400, 300, Decimal("33.33")),
+    ],
     # The home loan appears on two days and counts twice.
     "estimated_interest_income": [("Home", 2, 2000, 0.1, 12.0, 200.0), ("Auto", 2, 1200, 0.125, 15.0, 120.0)],
     "subprime_default_rate": [("North", "Home", 2, 0, 0), ("South", "Auto", 1, 1, 100)],
@@ -102,7 +107,8 @@ def test_a_day_key_lets_every_transaction_meet_the_date_dimension(spark):
 def test_a_second_score_doubles_a_customer_unless_one_per_key(spark):
     silver = silver_rows(spark, *LEDGER[:4], LEDGER[4] | {"credit_score": 610})
     for one_per_key, retail in ((False, ("Retail", 7, 1700)), (True, ("Retail", 4, 1000))):
-        report = payments.transaction_value_by_segment(star.fact_transaction(silver), star.dim_customer(silver, one_per_key))
+        customers = star.dim_customer(silver, one_per_key)
+        report = payments.transaction_value_by_segment(star.fact_transaction(silver), customers)
         assert rows_of(report)[1][:3] == retail
 
 
@@ -120,7 +126,8 @@ def test_growth_crosses_the_year_end_and_is_null_after_zero(spark):
 
 def test_a_missing_principal_ranks_first_and_ties_at_the_cut_all_stay(spark):
     principals = [None, 900, 800, 700, 600, 600, 500]
-    silver = silver_rows(spark, *[ANN | HOME | {"loan_id": f"L{n}", "loan_amount": p} for n, p in enumerate(principals)])
+    loans = [{"loan_id": f"L{number}", "loan_amount": principal} for number, principal in enumerate(principals)]
+    silver = silver_rows(spark, *[ANN | HOME | loan for loan in loans])
     tables = star.fact_loan(silver), star.fact_transaction(silver), star.dim_customer(silver), star.dim_branch(silver)
     ranks = rows_of(credit.top_customers_net_exposure(*tables), "rank_in_branch", "loan_amount")
     assert ranks == [(1, None), (2, 900), (3, 800), (4, 700), (5, 600), (5, 600)]

@@ -62,7 +62,9 @@ def test_the_fact_keeps_the_newest_version_in_any_order(spark, messy_extracts, s
 def test_customers_keep_their_latest_row(silver, warehouse, replay):
     customers = warehouse.gold("customers")
     replay(lambda stream: tables.track_customers(stream, customers), customers)
-    activity = silver.groupBy("customer_id").agg(F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at"))
+    activity = silver.groupBy("customer_id").agg(
+        F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at")
+    )
     assert_same_rows(customers.read(), customer_current(silver).join(activity, "customer_id"))
 
 
@@ -75,7 +77,9 @@ def test_daily_figures_count_late_rows(silver, warehouse, replay):
 def test_corrections_withdraw_what_was_counted(silver, warehouse, replay):
     totals, counted = warehouse.gold("totals"), warehouse.gold("counted")
     replay(lambda stream: monitors.monitor_monthly_totals(stream, totals, counted), totals, counted)
-    versions = silver.select("transaction_id", "transaction_date", "transaction_type", "amount", "transaction_status", "loaded_at")
+    versions = silver.select(
+        "transaction_id", "transaction_date", "transaction_type", "amount", "transaction_status", "loaded_at"
+    )
     expected = (
         deduplicate_transactions(versions.where("transaction_id IS NOT NULL"))
         .groupBy(month_of("transaction_date").alias("month_start"), "transaction_type")
@@ -104,10 +108,12 @@ def test_a_stream_without_rows_leaves_readable_tables(spark, landing, warehouse)
 
 def test_the_continuous_load_equals_a_rebuild_of_its_valid_rows(spark, landing, warehouse):
     loan = {"loan_id": "L1", "loan_amount": "100", "loan_status": "OPEN"}
+    birthplace = {"transaction_date": "2020-01-01", "customer_city": "Birthplace"}
+    newtown = {"transaction_date": "2026-05-01", "customer_city": "Newtown"}
     files = [
         [{"customer_city": "Oldtown"} | loan, {"transaction_id": "T2", "amount": "junk", "customer_id": "never valid"}],
-        [{"transaction_id": "T3", "transaction_date": "2026-05-01", "customer_city": "Newtown"}, {"amount": "9"} | loan],
-        [{"transaction_id": "T4", "transaction_date": "2020-01-01", "customer_city": "Birthplace", "complaint_id": "X1"}],
+        [{"transaction_id": "T3"} | newtown, {"amount": "9"} | loan],
+        [{"transaction_id": "T4", "complaint_id": "X1"} | birthplace],
     ]
 
     def load() -> None:
