@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import day_of, month_of
 from ledgerlake.functions.measures import percentage
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.schema import TRANSACTION_VALUE_COLUMNS
+from ledgerlake.silver.checks import check_unique
 
 
 def load_volume_watch(silver: DataFrame, days: int = 14, factor: int = 2) -> DataFrame:
@@ -55,9 +57,9 @@ def correction_profile(transactions: DataFrame) -> DataFrame:
     """Per column of the transaction fact, how many of the transactions sent more than once differ in it."""
     count, corrected = F.count("*"), F.count_if("differs")
     return (
-        transactions.groupBy("transaction_id")
-        .agg(count.alias("versions"), *[_differs(name).alias(name) for name in TRANSACTION_VALUE_COLUMNS])
-        .where("versions > 1")
+        join_skewed(transactions, check_unique(transactions, "transaction_id"), ["transaction_id"], "left_semi")
+        .groupBy("transaction_id")
+        .agg(*[_differs(name).alias(name) for name in TRANSACTION_VALUE_COLUMNS])
         .unpivot([], list(TRANSACTION_VALUE_COLUMNS), "column_name", "differs")
         .groupBy("column_name")
         .agg(

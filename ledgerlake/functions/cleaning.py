@@ -1,4 +1,7 @@
-"""Rules that turn one raw text value into a clean one. Bad input gives null and never raises."""
+"""Rules that turn one raw text value into a clean one. Bad input gives null and never raises.
+
+They avoid ``nullif``: Spark computes its argument in a projection of its own, which copies the whole wide row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 GENDER_WORDS = {"M": ("M", "MALE"), "F": ("F", "FEMALE"), "OTHER": ("OTHER",)}
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}'"
+_ALREADY_TITLE = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 _DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A{_DIGITS}\z"
 _SCIENTIFIC_NUMBER = rf"\A({_DIGITS})[eE]([+-]?[0-9]++)\z"
@@ -17,7 +21,8 @@ _SCIENTIFIC_NUMBER = rf"\A({_DIGITS})[eE]([+-]?[0-9]++)\z"
 
 def clean_text(raw: Column) -> Column:
     """Without leading and trailing spaces, null if nothing is left. Tabs and case are kept."""
-    return F.nullif(F.trim(raw), F.lit(""))
+    text = F.trim(raw)
+    return F.when(text != "", text)
 
 
 def clean_code(raw: Column) -> Column:
@@ -37,7 +42,8 @@ def clean_title(raw: Column) -> Column:
 
     words_and_gaps = F.lit(f"[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+")
     pieces = F.regexp_extract_all(clean_text(raw), words_and_gaps, 0)
-    return F.array_join(F.transform(pieces, capitalise), "")
+    # Most values arrive clean, and taking one apart costs far more than recognising it.
+    return F.when(raw.rlike(_ALREADY_TITLE), raw).otherwise(F.array_join(F.transform(pieces, capitalise), ""))
 
 
 def clean_decimal(raw: Column, precision: int = 18, scale: int = 2) -> Column:
@@ -97,4 +103,5 @@ def clean_email(raw: Column, strict: bool = False) -> Column:
 
 def clean_phone(raw: Column) -> Column:
     """Digits only, less the ``.0`` that spreadsheets add; anything else is null."""
-    return F.nullif(F.regexp_extract(F.trim(raw), r"\A([0-9]++)(?:\.0)?\z", 1), F.lit(""))
+    text = F.trim(raw)
+    return F.when(text.rlike(r"\A[0-9]++(?:\.0)?\z"), F.substring_index(text, ".", 1))

@@ -28,6 +28,9 @@ CASES = {
     cleaning.clean_title: {
         "united KINGDOM": "United Kingdom",
         "USA": "Usa",
+        "New Vel-Marissa": "New Vel-Marissa",
+        "Norvenia ": "Norvenia",
+        "McKay": "Mckay",
         "VEL-MARISSA": "Vel-Marissa",
         "isle d'ORSANNE": "Isle D'orsanne",
         "'ALI (north)": "'ali (North)",
@@ -85,6 +88,10 @@ CASES = {
         "nathan": "nathan",
         "jo@example": None,
         "jo.x@example": None,
+        "jo.example": None,
+        "@.": "@.",
+        "zoë@é.fr": "zoë@é.fr",
+        "ééé.x@y": None,
         "pat": None,
     },
     cleaning.clean_phone: {"5550100.0": "5550100", "5550100": "5550100", "007": "007", "+1 555": None, "12.00": None},
