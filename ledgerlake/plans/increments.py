@@ -37,10 +37,14 @@ def promoted_until(warehouse: Warehouse) -> datetime | None:
 
 
 def loaded_after(table: Table, stamp: datetime | None) -> DataFrame:
-    """The rows loaded after ``stamp``, or all without one. Files that were there by then aren't opened."""
+    """The rows loaded after ``stamp``, or all without one.
+
+    Spark doesn't prune Parquet by a time without a zone, so a filter alone would read every old file.
+    """
     if stamp is None:
         return table.read()
-    return table.read_written_after(stamp).where(F.col("loaded_at") > time_literal(stamp))
+    _, written_since = table.read_split_at(stamp)
+    return written_since.where(F.col("loaded_at") > time_literal(stamp))
 
 
 def merge_newest(transactions: DataFrame, fact: Table, stamp: datetime | None = None) -> None:

@@ -50,9 +50,9 @@ def refresh_incrementally(
     """The verdict and tables of ``refresh``, for a ledger that is too large to clean again every night.
 
     Only new rows are cleaned, and only those loaded since the last passing run are checked and taken
-    on to the history and gold. Of silver's older rows nothing is read but the id and the load time.
-    So a change of ``fold_status_case`` or of a cleaning rule reaches them only through ``refresh``;
-    the two can take turns on one warehouse. Restarts work as they do there.
+    on to the history and gold. Of silver's older rows nothing is read but the id. So a change of
+    ``fold_status_case`` or of a cleaning rule reaches them only through ``refresh``; the two can take
+    turns on one warehouse. Restarts work as they do there.
     """
     warehouse = _opened(spark, warehouse)
     stamp = _ingest_once(landing, warehouse, as_of)

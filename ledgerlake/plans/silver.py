@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import time_literal
 from ledgerlake.plans.increments import loaded_after
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
@@ -69,12 +67,11 @@ def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None
 def check_silver(warehouse: Warehouse, passed_until: datetime | None = None) -> Verdict:
     """Run every check on the stored silver table, store the results and give one verdict.
 
-    Rows loaded up to ``passed_until`` have passed before, so only their ids are looked at again.
+    The files that silver had at ``passed_until`` are known to pass, so only their ids are read again.
     """
     silver = warehouse.silver
-    earlier = silver.read().where(F.col("loaded_at") <= time_literal(passed_until)) if passed_until else None
-    results = quality_gate(loaded_after(silver, passed_until), passed_before=earlier)
-    warehouse.check_results.replace(results, silver.stamp)
+    passed, unchecked = silver.read_split_at(passed_until) if passed_until else (None, silver.read())
+    warehouse.check_results.replace(quality_gate(unchecked, passed_before=passed), silver.stamp)
     failed = warehouse.check_results.read().where("NOT passed").collect()
     verdict = Verdict({(row.check_name, row.column_name): row.failures for row in failed})
     log.log(logging.INFO if verdict.passed else logging.WARNING, "silver in %s: %s", warehouse.root, verdict)

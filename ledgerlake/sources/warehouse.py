@@ -83,13 +83,13 @@ class Table:
         head = self._head()
         return self._scan(head.parts[-1:], StructType.fromJson(head.schema))
 
-    def read_written_after(self, stamp: datetime) -> DataFrame:
-        """The rows that runs after ``stamp`` wrote: all that they added, and older ones that they rewrote."""
+    def read_split_at(self, stamp: datetime) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that were there by ``stamp``, and the rows that later runs added or rewrote."""
         head = earlier = self._head()
         while earlier.number and not (earlier.stamp and datetime.fromisoformat(earlier.stamp) <= stamp):
             earlier = self._read_commit(earlier.number - 1)
-        known = set(earlier.parts)
-        return self._scan([part for part in head.parts if part not in known], StructType.fromJson(head.schema))
+        parts, known, schema = set(head.parts), set(earlier.parts), StructType.fromJson(head.schema)
+        return self._scan(sorted(parts & known), schema), self._scan(sorted(parts - known), schema)
 
     def touch(self, schema: StructType, stamp: datetime | None = None) -> None:
         """Record a run that adds no rows, creating the table empty if need be."""

@@ -79,3 +79,7 @@ def test_bad_rows_block_every_run_until_a_rebuild_sets_them_aside(spark, landing
     deliver(landing, "thursday.csv", {"transaction_id": "T3"})
     assert refresh_incrementally(spark, landing, after_monday, datetime(2026, 9, 24)).passed
     assert rows_of(spark.table("fact_transaction"), "transaction_id", "amount") == [("T1", 9), ("T2", 10), ("T3", 10)]
+
+    # A full run brings the bad rows back into silver, where their old load time must not excuse them.
+    full = refresh(spark, landing, after_monday, datetime(2026, 9, 25))
+    assert refresh_incrementally(spark, landing, after_monday, datetime(2026, 9, 26)) == full == verdict

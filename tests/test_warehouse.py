@@ -64,10 +64,12 @@ def test_small_writes_are_compacted_without_losing_track_of_new_rows(table, pair
         assert rows_of(table.read_last_write()) == [("a", day)]
     assert rows_of(table.read()) == [("a", day) for day in range(1, 6)]
     assert len(table.unused_folders()) == 3
-    assert rows_of(table.read_written_after(datetime(2026, 9, 5))) == []
-    assert rows_of(table.read_written_after(datetime(2026, 9, 4))) == [("a", 5)]
-    assert rows_of(table.read_written_after(datetime(2026, 9, 2))) == rows_of(table.read())
-    assert rows_of(table.read_written_after(datetime(2026, 8, 1))) == rows_of(table.read())
+
+    rows = rows_of(table.read())
+    # The first three days were rewritten on the fourth.
+    for stamp, unchanged in [("2026-09-05", 5), ("2026-09-04", 4), ("2026-09-02", 0), ("2026-08-01", 0)]:
+        older, newer = table.read_split_at(datetime.fromisoformat(stamp))
+        assert (rows_of(older), rows_of(newer)) == (rows[:unchanged], rows[unchanged:])
 
 
 def test_rows_of_another_shape_are_refused(table, pairs):
