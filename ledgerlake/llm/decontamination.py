@@ -24,7 +24,7 @@ from ledgerlake.llm.latent import (
     slots_of,
     unfold,
 )
-from ledgerlake.llm.rows import attach, row_key, uniform
+from ledgerlake.llm.rows import attach, row_key, spare_name, uniform
 from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
 from ledgerlake.sources.scratch import Scratch
 

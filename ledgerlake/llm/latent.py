@@ -109,8 +109,8 @@ def fit_latent_space(
     """The leading right singular vectors of the unit-length TF-IDF passages of ``focus`` and ``texts``.
 
     A passage of ``texts`` counts ``text_weight`` times as much as one of ``focus``. The vocabulary is every word of
-    ``focus`` and the ``common_terms`` most frequent others. Coordinates are divided by the singular values,
-    as when folding documents in, so that the function words of a language don't outweigh all else.
+    ``focus`` and the ``common_terms`` most frequent others. Directions that are stronger than one passage of ``focus``
+    are divided by their singular values, so that the function words of a language don't outweigh all else.
     """
     passage_words, idf = focus.halves.shape[1] * 2, inverse_frequencies(frequencies)
     common = np.argsort(-frequencies, kind="stable")[: min(common_terms, np.count_nonzero(frequencies))]
@@ -135,7 +135,7 @@ def fit_latent_space(
         product = multiply(basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[-rank:]
-    vectors = basis @ (rotation[:, leading] / np.sqrt(squares[leading]))
+    vectors = basis @ (rotation[:, leading] / np.sqrt(np.maximum(squares[leading], 1)))
     return LatentSpace(terms, (vectors * idf[vocabulary, None]).astype(np.float32))
 
 
