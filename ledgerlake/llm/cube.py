@@ -38,13 +38,15 @@ def fly(chances: np.ndarray, totals: np.ndarray, leave: int, random: np.random.G
 def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle the few units that a flight left.
 
-    The largest goes first, and all others make up for it. Once no direction keeps both totals, the second
-    is given up, and then the first; by then the units still open are usually small ones.
+    The largest goes first, and all others make up for it. The second total is given up when they have little
+    room left to do so, and the first only for the last unit, which by then is usually a small one.
     """
     chances = chances.copy()
     units = np.argsort(-totals[:, 0], kind="stable")
     while len(units := units[is_open(chances[units])]):
-        direction = _direction(chances[units], totals[units, : len(units) - 1])
+        sizes, others = totals[units, 0], chances[units[1:]]
+        has_room = min(sizes[1:] @ others, sizes[1:] @ (1 - others)) >= 2 * sizes[0]
+        direction = _direction(chances[units], totals[units, : min(2 if has_room else 1, len(others))])
         chances[units] = _move(chances[units][None], direction[None], random)[0]
     return chances
 

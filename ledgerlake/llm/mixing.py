@@ -3,7 +3,8 @@
 A source's target and size give it a rate, such as 1.4. Each of its documents is taken once for every
 whole unit of the rate, and once more with the chance that is left. Independent draws would miss the
 target by the square root of the source's size. The cube method makes the same draws depend on each
-other, so that words and documents both come out within about one document.
+other, so that words and documents both come out within about one document. Where a text is so long
+that the two can't both hold, the number of documents gives way.
 """
 
 import numpy as np
