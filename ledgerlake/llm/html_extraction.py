@@ -78,6 +78,9 @@ class _Path:
     link_chars: int = 0
     punctuation: int = 0
 
+    def is_link_list(self) -> bool:
+        return self.leaf != "h1" and self.link_chars >= 0.6 * self.chars
+
     def ratios(self) -> list[float]:
         """Every block counts as closed by one mark, so that text without punctuation still scores."""
         text, marks = self.chars - self.link_chars + 1, self.punctuation + len(self.blocks)
@@ -109,7 +112,7 @@ def _aggregate(blocks: list[Block], elements: list[Element]) -> list[_Path]:
         path.chars += len(text)
         path.link_chars += link_chars
         path.punctuation += len(_PUNCTUATION.findall(text))
-    return [path for path in paths.values() if path.weight and (path.leaf == "h1" or path.link_chars < 0.6 * path.chars)]
+    return [path for path in paths.values() if path.weight and not path.is_link_list()]
 
 
 def _smooth(paths: list[_Path], smoothing: float) -> list[list[float]]:

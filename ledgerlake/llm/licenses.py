@@ -121,9 +121,8 @@ def scan_licenses(
     of_families = F.slice("chances", 2, len(model.classes))
     shares = F.transform("templates", lambda own: F.try_divide(F.size(F.array_intersect(own, "features")), F.size(own)))
     similarity = F.zeroifnull(F.array_max(shares))
-    notice = F.struct(
-        "paragraph", "family", "chance", similarity.alias("similarity"), (similarity >= min_similarity).alias("confirmed")
-    )
+    is_confirmed = (similarity >= min_similarity).alias("confirmed")
+    notice = F.struct("paragraph", "family", "chance", similarity.alias("similarity"), is_confirmed)
     found = (
         paragraphs.where(F.col("chances")[0] < 0.5)
         .withColumn("chance", F.array_max(of_families))
@@ -184,8 +183,9 @@ def _background(docs: DataFrame, text_col: str, max_rows: int, template_grams: l
     grams = F.array_intersect(_grams(_words(F.col("text"))), F.flatten(templates))
     return (
         bounded_sample(paragraphs, max_rows, max_rows)
-        .select(F.lit(0).alias("label"), F.explode(F.array(grams)).alias("grams"), uniform("text", "text").alias("draw"))
+        .select(F.explode(F.array(grams)).alias("grams"), uniform("text", F.lit("fold")).alias("draw"))
         .where(~resembles)
+        .withColumn("label", F.lit(0))
     )
 
 

@@ -131,7 +131,8 @@ def _of_lines(texts: list[str]) -> dict[str, np.ndarray]:
     tallies = []
     for text in texts:
         lines = [line for line in map(str.strip, text.split("\n")) if line]
-        tallies.append((len(lines), sum(map(len, lines)), len(set(lines)), sum(line[-1] in '.!?"”。' for line in lines)))
+        punctuated = sum(line[-1] in '.!?"”。' for line in lines)
+        tallies.append((len(lines), sum(map(len, lines)), len(set(lines)), punctuated))
     lines, chars, distinct, punctuated = np.array(tallies).T
     return {
         "log_line_length": np.log1p(_share(chars, lines)),

@@ -155,7 +155,7 @@ def _tiles(fingerprints: DataFrame, segment_count: int, tile_size: int) -> DataF
 def _one_bit_apart(segments: DataFrame) -> DataFrame:
     """Pairs of distinct segment values with the same one-wildcard variant. A variant has at most two values."""
     wildcard = F.expr("shiftleft(1L, position)")
-    variants = segments.select("segment", "value", F.explode(F.expr("sequence(0, width - 1)")).alias("position")).select(
+    variants = segments.withColumn("position", F.explode(F.expr("sequence(0, width - 1)"))).select(
         "segment",
         "position",
         F.col("value").bitwiseAND(F.bitwise_not(wildcard)).alias("variant"),

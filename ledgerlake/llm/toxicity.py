@@ -107,9 +107,7 @@ def _sample(
     docs: DataFrame, labels: DataFrame, totals: np.ndarray, max_rows: int, max_chars: int, id_col: str, text_col: str
 ) -> DataFrame:
     """``text``, ``label`` and ``set_aside``. A much copied text counts once, or its words would mark its class."""
-    ordinary, toxic = (
-        bounded_sample(labels.where(F.col("label") == label), max_rows, int(total)) for label, total in enumerate(totals)
-    )
+    ordinary, toxic = (bounded_sample(labels.where(F.col("label") == of), max_rows, int(totals[of])) for of in (0, 1))
     texts = labelled_texts(docs, ordinary.union(toxic), id_col, text_col).withColumn("digest", F.xxhash64("text"))
     fitting = texts.select("id", "label", "digest", F.length("text").alias("chars"))
     one_per_id = (
