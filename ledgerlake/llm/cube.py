@@ -35,15 +35,15 @@ def fly(chances: np.ndarray, totals: np.ndarray, leave: int, random: np.random.G
     return chances
 
 
-def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Settle the few units that a flight left.
+def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator, above: float = -1) -> np.ndarray:
+    """Settle the few units that a flight left, or before a flight the few whose size is ``above`` a bound.
 
     The largest goes first, and all others make up for it. The second total is given up when they have little
     room left to do so, and the first only for the last unit, which by then is usually a small one.
     """
     chances = chances.copy()
     units = np.argsort(-totals[:, 0], kind="stable")
-    while len(units := units[is_open(chances[units])]):
+    while len(units := units[is_open(chances[units])]) and totals[units[0], 0] > above:
         sizes, others = totals[units, 0], chances[units[1:]]
         has_room = min(sizes[1:] @ others, sizes[1:] @ (1 - others)) >= 2 * sizes[0]
         direction = _direction(chances[units], totals[units, : min(2 if has_room else 1, len(others))])

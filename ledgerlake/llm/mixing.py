@@ -17,8 +17,10 @@ from ledgerlake.llm.rows import attach, row_key
 from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.sources.scratch import Scratch
 
-# A flight leaves this many documents open, so that the landing can make up for a very long one.
+# A flight leaves this many documents open, so that the landing can make up for a long one.
 LANDING_UNITS = 200
+# A document of more than so many times the mean size is too long for that, and is settled before the flight.
+GIANT_FACTOR = 20
 
 
 def word_count(text: str | Column) -> Column:
@@ -168,6 +170,7 @@ def _fly_bucket(units: pa.Table) -> pa.Table:
     )
     random = np.random.default_rng([int(order[0]) % (1 << 64), int(buckets[0])])
     totals = np.column_stack([sizes * rows, rows]).astype(float)
+    chances = land(chances, totals, random, above=GIANT_FACTOR * totals[:, 0].mean())
     chances = fly(chances, totals, LANDING_UNITS, random)
     if buckets[0] == 1:
         chances = land(chances, totals, random)

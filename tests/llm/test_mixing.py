@@ -30,6 +30,15 @@ def test_every_unit_keeps_its_chance():
     assert draws.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_a_giant_among_equal_units_is_made_up_for():
+    generator = np.random.default_rng(3)
+    totals = np.column_stack([[20_000, *[100] * 2000], np.ones(2001)])
+    chances = np.full(2001, 0.4)
+    for _ in range(10):
+        flown = fly(land(chances, totals, generator, above=2000), totals, 20, generator)
+        assert abs((land(flown, totals, generator) - chances) @ totals[:, 0]) < 100
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     names = ["B", "a", "s10", "s2", "￿", "\U0001f600", None]
     docs = frame(spark, DOCUMENTS, [(0, "", name) for name in names[::-1] * 2])
