@@ -2,68 +2,30 @@
 
 A range join would pair each of a key's events with each of its versions. Here the history becomes a
 list of changes, which is sorted in among the events and carried forward. A key may hold any share of
-the events. Its versions do meet in one task: a snapshot opens at most one of them per run.
+the events and of the versions: only those of one day meet in a task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.operators.joins import join_null_safe, join_skewed
+from ledgerlake.operators.running import by_day, with_running
+from ledgerlake.sources.scratch import Scratch
 
-EVENTS_PER_SLICE = 250_000
-# Bounds the broadcast. A key outside the busiest this many holds under 1/10,000 of the events.
-MAX_SLICED_KEYS = 10_000
 
-
-def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    key: str,
-    time: str,
-    columns: Sequence[str],
-    events_per_slice: int = EVENTS_PER_SLICE,
-) -> DataFrame:
+def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Every event once, with a struct ``version`` of ``valid_from`` and ``columns``, null without one.
 
-    Where versions overlap, the one that began last wins. The events of a busy key are spread over
-    slices that each get a copy of its changes. An event without a key or time has no version.
+    Where versions overlap, the one that began last wins. An event without a key or time has no version.
     """
-    busy_keys = F.broadcast(
-        events.groupBy(key)
-        .agg(F.ceil(F.count("*") / events_per_slice).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), key)
-        .limit(MAX_SLICED_KEYS)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    # The input partition spreads even equal events; ``rand`` would differ when a task is retried.
-    spread = F.xxhash64(time, F.spark_partition_id())
-    sliced_events = join_null_safe(events, busy_keys, [key], "left").select(
-        *events.columns, F.pmod(spread, slices).alias("_slice")
-    )
-    sliced_changes = (
-        timeline(history.where(F.isnotnull(key)), key, columns)
-        .join(busy_keys, key, "left")
-        .select(
-            key,
-            F.col("since").alias(time),
-            F.struct("version").alias("_change"),
-            F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"),
-        )
-    )
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(F.asc_nulls_first(time), F.isnull("_change"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced_events.unionByName(sliced_changes, allowMissingColumns=True)
-        .withColumn("version", F.last("_change", ignorenulls=True).over(so_far)["version"])
-        .where(F.isnull("_change"))
-        .select(*events.columns, "version")
+    changes = timeline(history.where(F.isnotnull(key)), key, columns).select(
+        key, F.col("since").alias(time), F.struct("since", "version").alias("_change")
     )
+    together = events.unionByName(changes, allowMissingColumns=True).withColumn("_is_event", F.isnull("_change"))
+    carried = with_running(together, [key], by_day(time), {"_change": F.max})
+    return carried.where("_is_event").select(*events.columns, "_change.version")
 
 
 def timeline(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -74,37 +36,31 @@ def timeline(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     A version is entered in the two outermost blocks of each size that lie within it, and a moment reads
     the one block of each size that holds it: n log n rows, where comparing all would take n squared.
     """
-    moments = (
-        history.where(F.isnull("valid_to") | (F.col("valid_to") > F.col("valid_from")))
-        .select(
-            key,
-            F.struct("valid_from", *columns).alias("version"),
-            F.explode(F.array("valid_from", "valid_to")).alias("since"),
-        )
-        .withColumn("moment", F.dense_rank().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("since"))) - 1)
-        .withColumn("moments", F.max("moment").over(Window.partitionBy(key)) + 1)
+    bounds = history.where(F.isnull("valid_to") | (F.col("valid_to") > F.col("valid_from"))).select(
+        key,
+        F.struct("valid_from", *columns).alias("version"),
+        F.posexplode(F.array_compact(F.array("valid_from", "valid_to"))).alias("is_end", "since"),
     )
-    size = F.col("size")
+    ones = bounds.select(key, "since").distinct().withColumn("moment", F.lit(1))
+    numbered = with_running(ones, [key], by_day("since"), {"moment": F.sum})
+    counts = ones.groupBy(key).agg(F.count("*").alias("moments"))
+    moments = Scratch(history.sparkSession, "moments").keep(join_skewed(numbered, counts, [key]))
+
+    size, block = F.col("size"), [key, "size", "block"]
     entries = (
-        moments.groupBy(key, "version")
-        .agg(F.min("moment").alias("first"), F.max("moment").alias("end"))
+        bounds.join(moments, [key, "since"])
+        .groupBy(key, "version")
+        .agg(F.min("moment").alias("first"), F.expr("if(max(is_end) = 1, max(moment), max(moments) + 1) AS `end`"))
         .withColumn("size", F.explode(_block_sizes(F.col("end") - F.col("first"))))
         .withColumns({"left": F.ceil(F.col("first") / size), "right": F.floor(F.col("end") / size) - 1})
         .where(F.col("left") <= F.col("right"))
-        .select(key, "size", F.explode(F.array("left", "right")).alias("block"), "version")
-    )
-    lookups = (
-        moments.where(F.isnotnull("since"))
-        .withColumn("size", F.explode(_block_sizes(F.col("moments"))))
-        .select(key, "size", F.floor(F.col("moment") / size).alias("block"), "since")
-    )
-    return (
-        entries.unionByName(lookups, allowMissingColumns=True)
-        .withColumn("version", F.max("version").over(Window.partitionBy(key, "size", "block")))
-        .where(F.isnotnull("since"))
-        .groupBy(key, "since")
+        .withColumn("block", F.explode(F.array("left", "right")))
+        .groupBy(*block)
         .agg(F.max("version").alias("version"))
     )
+    lookups = moments.withColumn("size", F.explode(_block_sizes(F.col("moments"))))
+    lookups = lookups.select(key, "size", F.floor(F.col("moment") / size).alias("block"), "since")
+    return join_null_safe(lookups, entries, block, "left").groupBy(key, "since").agg(F.max("version").alias("version"))
 
 
 def _block_sizes(length: Column) -> Column:

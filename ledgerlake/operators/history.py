@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.operators.joins import join_null_safe, join_skewed
-from ledgerlake.operators.latest import latest_per_key, sortable
+from ledgerlake.operators.latest import sortable
+from ledgerlake.operators.previous import with_previous
+from ledgerlake.operators.running import by_day, with_running
 
 
 def scd2_snapshot(
@@ -41,23 +43,24 @@ def scd2_backfill(
 ) -> DataFrame:
     """The history that one snapshot per value of ``run`` would have built, in a single job.
 
-    Each key is reduced to one row per run, so its window is bounded by the number of runs however many
-    rows it has. A running maximum then gives the row that each run would have seen as latest, and a
-    version opens wherever its ``check_cols`` change.
+    Each key is reduced to one row per run. A running maximum then gives the row that each run would have
+    seen as latest, and a version opens wherever its ``check_cols`` change. Each step works within a day and
+    then across days, so a key may have any number of rows and of runs.
     """
     ranked_by = [*order_by, *[name for name in columns if name != key]]
-    in_run_order = Window.partitionBy(key).orderBy("valid_from")
-    so_far = in_run_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    checked = F.struct(*check_cols)
-    spans = (
-        latest_per_key(rows.select(key, F.col(run).alias("valid_from"), *ranked_by), [key, "valid_from"], order_by)
-        .withColumn("_seen", F.max(sortable(ranked_by)).over(so_far))
+    per_run = rows.groupBy(key, F.col(run).alias("valid_from")).agg(F.max(sortable(ranked_by)).alias("_seen"))
+    seen = (
+        with_running(per_run, [key], by_day("valid_from"), {"_seen": F.max})
         .select(*[name if name == key else f"_seen.{name}" for name in columns], "valid_from")
-        .withColumn("_unchanged", F.lag(checked).over(in_run_order).eqNullSafe(checked))
-        .where("NOT _unchanged")
-        .select(*columns, "valid_from", F.lead("valid_from").over(in_run_order).alias("valid_to"))
+        .withColumn("_checked", F.struct(*check_cols))
     )
-    return _as_versions(spans, key)
+    opened = (
+        with_previous(seen, key, "valid_from", ["_checked"])
+        .where("NOT previous._checked <=> _checked")
+        .select(*columns, "valid_from")
+    )
+    spans = with_previous(opened, key, "valid_from", ["valid_from"], backwards=True)
+    return _as_versions(spans.select(*opened.columns, F.col("previous.valid_from").alias("valid_to")), key)
 
 
 def _as_versions(spans: DataFrame, key: str) -> DataFrame:

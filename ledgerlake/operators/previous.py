@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import day_of
 
 
-def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str], backwards: bool = False) -> DataFrame:
     """Add a struct ``previous`` with ``columns`` of the key's row just before in ``time``, null for its first row.
 
     A key has at most one row per time, and no time is null. ``lag`` over a key would sort all its rows
     in one task. Here a row looks back within its day, and only the first and last row of each day go
-    on to meet those of the key's other days.
+    on to meet those of the key's other days. ``backwards`` reverses time, and so finds the row just after.
     """
+    order = F.desc(time) if backwards else F.asc(time)
     before = F.lag(F.struct(*columns))
-    same_day = Window.partitionBy(key, "_day").orderBy(time)
+    same_day = Window.partitionBy(key, "_day").orderBy(order)
     is_inside_day = F.isnotnull("previous") & F.isnotnull("_next_time")
-    across_days = Window.partitionBy(key, F.when(is_inside_day, F.col("_day"))).orderBy(time)
+    across_days = Window.partitionBy(key, F.when(is_inside_day, F.col("_day"))).orderBy(order)
     return (
         rows.withColumn("_day", day_of(time))
         .withColumns({"previous": before.over(same_day), "_next_time": F.lead(time).over(same_day)})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import or_zero
 from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.operators.running import with_running
 
 # A band of 1,000.00 holds at most 100,000 different amounts.
 BAND_WIDTH = 1000
@@ -24,41 +25,13 @@ def rank_in_small_groups(group: Sequence[str], amount: str) -> Column:
 def with_rank(rows: DataFrame, group: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add every row's rank as column ``name``, without sorting any group in one task.
 
-    Rows are counted per distinct amount, and the amounts are cut into bands. A rank is the rows in
-    higher bands plus the rows above it in its own band; both windows see bounded input.
+    Rows are counted per distinct amount, so a large tie is one row. The counts are then run up in bands of amounts.
     """
-    band = [*group, "_band"]
-    amounts = (
-        rows.groupBy(*group, amount)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.col(amount) / BAND_WIDTH))
-        .repartition(*band)
-    )
-    bands = (
-        amounts.groupBy(*band)
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*band, _rows_above(group, "_band").alias("_in_higher_bands"))
-    )
-    within_band = amounts.select(*band, amount, _rows_above(band, amount).alias("_in_band"))
-    ranks = join_null_safe(within_band, bands, band).select(
-        *group, amount, (F.col("_in_higher_bands") + F.col("_in_band") + 1).cast("int").alias(name)
-    )
-    return join_null_safe(rows, ranks, [*group, amount])
-
-
-def greatest_amounts(rows: DataFrame, group: Sequence[str], amount: str, weight: str, n: int) -> DataFrame:
-    """The ``n`` greatest distinct amounts of each group, each with the summed ``weight`` of its rows.
-
-    At most ``n`` rows per group come back, however many rows tie. Joining them to the input selects
-    the top rows where they lie, instead of gathering a large tie in one task.
-    """
-    return (
-        rows.groupBy(*group, amount)
-        .agg(F.sum(weight).alias(weight))
-        .withColumn("_place", F.row_number().over(_greatest_first(group, amount)))
-        .where(F.col("_place") <= n)
-        .drop("_place")
-    )
+    band = F.floor(F.col(amount) / BAND_WIDTH)
+    cents_into_band = (F.pmod(amount, F.lit(BAND_WIDTH)) * 100).cast("long")
+    amounts = rows.groupBy(*group, amount).agg(F.count("*").alias(name))
+    above = with_running(amounts, group, (-band, -cents_into_band), {name: F.sum}, strictly_before=True)
+    return join_null_safe(rows, above.withColumn(name, (or_zero(name) + 1).cast("int")), [*group, amount])
 
 
 def weighted_rank(group: Sequence[str], amount: str, weight: str) -> Column:
@@ -70,8 +43,3 @@ def weighted_rank(group: Sequence[str], amount: str, weight: str) -> Column:
 
 def _greatest_first(group: Sequence[str], value: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(F.desc_nulls_first(value))
-
-
-def _rows_above(group: Sequence[str], value: str) -> Column:
-    greater = _greatest_first(group, value).rowsBetween(Window.unboundedPreceding, -1)
-    return or_zero(F.sum("_rows").over(greater))

@@ -9,9 +9,9 @@ from ledgerlake.functions.dates import day_of, month_of
 from ledgerlake.functions.measures import count_equal, mean, or_zero, percentage, total
 from ledgerlake.functions.nulls import all_given
 from ledgerlake.gold.current import LOAN_COLUMNS, RECENCY, in_upper_case, sightings
-from ledgerlake.operators.joins import join_null_safe, join_skewed
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.operators.latest import latest_per_key
-from ledgerlake.operators.ranking import greatest_amounts, rank_in_small_groups, weighted_rank
+from ledgerlake.operators.ranking import rank_in_small_groups, weighted_rank
 from ledgerlake.schema import MONEY_TOTAL
 
 # The statuses of loans that are still owed, and the score below which a borrower is subprime.
@@ -104,15 +104,14 @@ def top_customers_net_exposure(
         exposure, (F.col("loan_amount") - F.col("total_repayments")).cast(MONEY_TOTAL)
     )
     customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
-    leading = (
-        greatest_amounts(join_skewed(positions, customer_rows, ["customer_id"]), ["branch_id"], exposure, "copies", n)
+    return (
+        join_skewed(positions, customer_rows, ["customer_id"])
+        .withColumn("place", rank_in_small_groups(["branch_id"], exposure))
+        .where(F.col("place") <= n)
         .join(branches, "branch_id")
         .withColumn("rank", weighted_rank(["branch_name"], exposure, "copies"))
         .where(F.col("rank") <= n)
         .withColumn("rank_in_branch", F.col("rank").cast("int"))
-    )
-    return (
-        join_null_safe(positions, leading, ["branch_id", exposure])
         .join(customers, "customer_id")
         .select(
             "branch_name",

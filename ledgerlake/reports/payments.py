@@ -64,13 +64,16 @@ def transaction_value_by_segment(transactions: DataFrame, customers: DataFrame)
 
 
 def segment_value_point_in_time(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Count and value by the segment and identity status that the customer had at the time."""
-    events = transactions.select("customer_id", "date_key", "amount")
+    """Count and value by the segment and identity status that the customer had at the time.
+
+    Most times are midnight, so transactions are summed per customer and time before they meet the history.
+    """
+    moments = transactions.groupBy("customer_id", "date_key")
+    events = moments.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     return (
         as_of_join(events, history, "customer_id", "date_key", ["customer_segment", "kyc_status"])
-        .select(F.isnotnull("version").alias("in_history"), "version.customer_segment", "version.kyc_status", "amount")
-        .groupBy("in_history", "customer_segment", "kyc_status")
-        .agg(F.count("*").alias("transaction_count"), total("amount").alias("total_transaction_value"))
+        .groupBy(F.isnotnull("version").alias("in_history"), "version.customer_segment", "version.kyc_status")
+        .agg(F.sum("rows").alias("transaction_count"), total("amount").alias("total_transaction_value"))
     )
 
 

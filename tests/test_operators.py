@@ -13,7 +13,9 @@ from ledgerlake.operators.history import scd2_backfill, scd2_snapshot
 from ledgerlake.operators.incremental import newer_than, not_yet_in, upsert
 from ledgerlake.operators.latest import all_but_latest, latest_per_key, sortable
 from ledgerlake.operators.previous import with_previous
-from ledgerlake.operators.ranking import greatest_amounts, weighted_rank, with_rank
+from ledgerlake.operators.ranking import weighted_rank, with_rank
+from ledgerlake.operators.running import by_day, with_running
+from ledgerlake.sources.scratch import Scratch
 from tests.support import assert_same_rows, frame, in_order, rows_of
 
 KEYS = ["hot", "hot", "hot", "a", "b", "c", "d", None]
@@ -71,15 +73,37 @@ def test_ranks_count_the_greater_amounts(spark):
     ranked = with_rank(table, ["key"], "amount", "rank")
     assert rows_of(ranked) == in_order((*row, 1 + len(above(*row[:2]))) for row in rows)
 
-    weighted = {(key, amount, 1 + sum(above(key, amount))) for key, amount, _ in rows}
-    greatest = greatest_amounts(table, ["key"], "amount", "weight", 9)
-    leading = greatest.withColumn("rank", weighted_rank(["key"], "amount", "weight")).where("rank <= 9").drop("weight")
-    assert rows_of(leading) == in_order(row for row in weighted if row[2] <= 9)
+    weighted = table.withColumn("rank", weighted_rank(["key"], "amount", "weight"))
+    assert rows_of(weighted) == in_order((*row, 1 + sum(above(*row[:2]))) for row in rows)
 
 
-@pytest.mark.parametrize("events_per_slice", [7, 1000])
-def test_as_of_finds_the_last_begun_version_that_covers_the_time(spark, events_per_slice):
-    chance = random.Random(events_per_slice)
+@pytest.mark.parametrize("strictly_before", [False, True])
+def test_running_totals_carry_across_days(spark, strictly_before):
+    chance = random.Random(6)
+    times = [day(0) + timedelta(hours=chance.randrange(300), microseconds=chance.randrange(2)) for _ in range(400)]
+    rows = [(chance.choice(KEYS), time, chance.randrange(1, 9)) for time in times]
+
+    def total(key, time) -> int | None:
+        return sum(n for k, t, n in rows if k == key and (t < time or t == time and not strictly_before)) or None
+
+    table = frame(spark, "key string, time timestamp_ntz, n int", rows)
+    running = with_running(table, ["key"], by_day("time"), {"n": F.sum}, strictly_before)
+    assert rows_of(running) == in_order((key, time, total(key, time)) for key, time, _ in rows)
+
+
+def test_one_key_on_a_hundred_thousand_runs_and_versions(spark):
+    time = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, int(id) * 7)"
+    ledger = spark.range(200_000).selectExpr("'hot' AS key", "id DIV 2 AS score", "id", f"{time} AS time")
+    history = scd2_backfill(ledger, "key", ["key", "score"], ["score"], ["id"], "time")
+    history = Scratch(spark, "test").keep(history)
+    lengths = history.groupBy(F.expr("valid_to - valid_from")).count()
+    assert rows_of(lengths) == [(None, 1), (timedelta(minutes=14), 99_999)]
+    assert as_of_join(ledger, history, "key", "time", ["score"]).where("version.score = score").count() == 200_000
+
+
+@pytest.mark.parametrize("seed", [7, 1000])
+def test_as_of_finds_the_last_begun_version_that_covers_the_time(spark, seed):
+    chance = random.Random(seed)
     starts = {(chance.choice(KEYS[:-2]), chance.randrange(100)) for _ in range(90)}
 
     def some_end(start: int) -> datetime | None:
@@ -99,7 +123,6 @@ def test_as_of_finds_the_last_begun_version_that_covers_the_time(spark, events_p
         "key",
         "time",
         ["number"],
-        events_per_slice,
     )
     expected = in_order((*event, version(*event)) for event in events)
     assert rows_of(joined.select("key", "time", "version.number")) == expected
