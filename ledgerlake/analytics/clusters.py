@@ -1,75 +1,114 @@
-"""Grouping customers by what they use the bank for."""
+"""Grouping customers by what they use the bank for.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+Transaction types are unchecked text, so there may be any number of them. A profile is therefore kept as one
+row per type that it has, and so is a centre. Nothing but a few numbers per cluster is ever collected.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import or_zero
 from ledgerlake.functions.nulls import all_given
+from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
 
-# How many random starts k-means gets to fill every cluster.
-STARTS = 20
+# The first guess is made on profiles whose types are hashed into this many positions.
+SKETCH_WIDTH = 64
+# Squared distances closer than this are a tie, and move no profile.
+_TIE = 1e-12
 
 
-def customer_behaviour_clusters(silver: DataFrame, k: int = 4) -> DataFrame:
+def customer_behaviour_clusters(silver: DataFrame, k: int = 4, settled_share: float = 0.99) -> DataFrame:
     """K-means on each customer's shares of the transaction types, with the distance to the cluster's mean.
 
-    There are ``k`` clusters, none empty, or one per distinct profile if those are fewer.
+    There are ``k`` clusters, none empty, or one per distinct profile if those are fewer. The passes go on until at
+    least ``settled_share`` of the customers have no nearer centre than their own. Each pass lowers the sum of
+    squared distances, so they come to an end.
     """
-    customers = _profiles(silver)
-    with Scratch(silver.sparkSession, "distinct-profiles") as scratch:
-        profiles = scratch.keep(customers.groupBy("profile").agg(F.count("*").alias("customers")))
-        k = profiles.limit(k).count()
-        if k > 1:
-            assigned = _fit(profiles, k).transform(_with_features(customers))
-        else:
-            assigned = _with_features(customers).withColumn("cluster_id", F.lit(0))
-    # One row per cluster, so at most ``k`` are broadcast.
-    centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda share, centre: F.pow(share - centre, 2))
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "customer_id",
-        "transaction_count",
-        "cluster_id",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)).alias("distance"),
-    )
+    results = Scratch(silver.sparkSession, "clusters")
+    with Scratch(silver.sparkSession, "profiles") as scratch, Scratch(silver.sparkSession, "passes") as passes:
+        customers, shares = _profiles(silver, scratch)
+        k = customers.select("profile").distinct().limit(k).count()
+        assigned = _first_guess(shares, k)
+        while assigned is not None:
+            measured = passes.keep_only(_measure(shares, assigned))
+            assigned = _improve(measured, k, settled_share)
+        found = customers.join(measured, "profile").withColumn("distance", F.sqrt("own"))
+        return results.keep(found.select("customer_id", "transaction_count", "cluster_id", "distance"))
 
 
-def _profiles(silver: DataFrame) -> DataFrame:
-    """Each customer's ``transaction_count`` and ``profile``, the share of each type in it, as a stored table."""
-    with Scratch(silver.sparkSession, "type-counts") as scratch:
-        counts = scratch.keep(
-            silver.where(all_given("transaction_id", "customer_id", "transaction_type"))
-            .groupBy("customer_id", "transaction_type")
-            .count()
-        )
-        # The types are a short list of codes; they become the positions of a profile.
-        types = sorted(row.transaction_type for row in counts.select("transaction_type").distinct().collect())
-        shares = F.transform(
-            F.lit(types).cast("array<string>"), lambda name: or_zero(F.col("counts")[name]) / F.col("transaction_count")
-        )
-        return Scratch(silver.sparkSession, "profiles").keep(
-            counts.groupBy("customer_id")
-            .agg(
-                F.sum("count").alias("transaction_count"),
-                F.map_from_entries(F.collect_list(F.struct("transaction_type", "count"))).alias("counts"),
-            )
-            .select("customer_id", "transaction_count", shares.alias("profile"))
-        )
+def _profiles(silver: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``profile``, a 128-bit digest; and each distinct profile's ``share`` per type and ``weight``."""
+    rows = silver.where(all_given("transaction_id", "customer_id", "transaction_type"))
+    counts = scratch.keep(rows.groupBy("customer_id", "transaction_type").count())
+    totals = counts.groupBy("customer_id").agg(F.sum("count").alias("transaction_count"))
+    shares = join_skewed(counts, totals, ["customer_id"]).withColumn("share", F.expr("count / transaction_count"))
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "transaction_type", "share")) for seed in (1, 2)])
+    customers = scratch.keep(shares.groupBy("customer_id", "transaction_count").agg(digest.alias("profile")))
+    examples = customers.groupBy("profile").agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("weight"))
+    distinct = shares.join(examples, "customer_id").select("profile", "weight", "transaction_type", "share")
+    return customers, scratch.keep(distinct)
 
 
-def _fit(profiles: DataFrame, k: int) -> KMeansModel:
-    """Fit on the distinct profiles, weighted by their customers. A start that ends with an empty cluster is redone."""
-    for seed in range(STARTS):
-        kmeans = KMeans(k=k, seed=seed, weightCol="customers", predictionCol="cluster_id", maxIter=50, tol=1e-3)
-        model = kmeans.fit(_with_features(profiles))
-        if len(model.clusterCenters()) == k and all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"k-means left a cluster empty in each of {STARTS} starts")
+def _first_guess(shares: DataFrame, k: int) -> DataFrame:
+    """``profile``, ``weight`` and ``cluster_id`` by MLlib's k-means on sketches. It may leave a cluster empty."""
+    sketches = (
+        shares.groupBy("profile", "weight", F.pmod(F.hash("transaction_type"), F.lit(SKETCH_WIDTH)).alias("position"))
+        .agg(F.sum("share").alias("share"))
+        .groupBy("profile", "weight")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "share"))).alias("sketch"))
+    )
+    if k < 2:
+        return sketches.select("profile", "weight", F.lit(0).alias("cluster_id"))
+    dense = F.transform(F.lit(list(range(SKETCH_WIDTH))), lambda position: or_zero(F.col("sketch")[position]))
+    sketches = sketches.withColumn("features", array_to_vector(dense))
+    model = KMeans(k=k, seed=0, weightCol="weight", predictionCol="cluster_id", tol=1e-3).fit(sketches)
+    return model.transform(sketches).select("profile", "weight", "cluster_id")
+
+
+def _measure(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``assigned`` with the squared distance to the ``own`` centre, and the ``nearest`` (square, cluster_id)."""
+    members = shares.join(assigned.drop("weight"), "profile")
+    # One row per cluster.
+    sizes = F.broadcast(assigned.groupBy("cluster_id").agg(F.sum("weight").alias("size")))
+    centres = (
+        members.groupBy("cluster_id", "transaction_type")
+        .agg(F.expr("sum(share * weight) AS mass"))
+        .join(sizes, "cluster_id")
+        .withColumn("mean", F.col("mass") / F.col("size"))
+    )
+    squares = [F.lit(None).cast("struct<square:double,cluster_id:int>")]
+    for cluster, types, norm in centres.groupBy("cluster_id").agg(F.count("*"), F.sum(F.pow("mean", 2))).collect():
+        mean = F.col("means")[cluster]
+        # The centre's types that a profile lacks add what is left of the centre's squared length.
+        lacking = F.when(F.count(mean) < types, F.greatest(norm - or_zero(F.sum(mean * mean)), F.lit(0.0)))
+        square = F.sum(F.pow(F.col("share") - or_zero(mean), 2)) + or_zero(lacking)
+        squares.append(F.struct(square.alias("square"), F.lit(cluster).alias("cluster_id")))
+    means = F.map_from_entries(F.collect_list(F.struct("cluster_id", "mean"))).alias("means")
+    own = F.filter("squares", lambda each: each["cluster_id"] == F.col("cluster_id"))[0]["square"]
+    return (
+        join_skewed(members, centres.groupBy("transaction_type").agg(means), ["transaction_type"])
+        .groupBy(*assigned.columns)
+        .agg(F.array(*squares).alias("squares"))
+        .select(*assigned.columns, own.alias("own"), F.array_min("squares").alias("nearest"))
+    )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("profile"))
+def _improve(measured: DataFrame, k: int, settled_share: float) -> DataFrame | None:
+    """The next assignment, or None if this one will do. An empty cluster takes the profile that fits worst."""
+    is_settled = F.col("own") <= F.col("nearest.square") + _TIE
+    used, customers, settled, worst = measured.agg(
+        F.collect_set("cluster_id"),
+        or_zero(F.sum("weight")),
+        or_zero(F.sum(F.when(is_settled, F.col("weight")))),
+        F.max(F.struct("own", "profile"))["profile"],
+    ).first()
+    if empty := set(range(k)) - set(used):
+        cluster = F.when(F.col("profile") == F.lit(worst), min(empty))
+    elif settled < settled_share * customers:
+        cluster = F.when(~is_settled, F.col("nearest.cluster_id"))
+    else:
+        return None
+    return measured.select("profile", "weight", cluster.otherwise(F.col("cluster_id")).alias("cluster_id"))

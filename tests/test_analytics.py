@@ -173,6 +173,19 @@ def test_few_profiles_get_a_cluster_each(spark, mixes):
     assert_sound_clusters(silver_rows(spark, *rows))
 
 
+def test_fifty_thousand_transaction_types(spark):
+    """Each of 1,000 customers has 50 types that nobody else uses, and 50 rows of one of four common types."""
+    ledger = spark.range(100_000).selectExpr(
+        "string(id) AS transaction_id",
+        "string(id % 1000) AS customer_id",
+        "if(id < 50000, concat('own', id), concat('common', id % 4)) AS transaction_type",
+    )
+    result = rows_of(clusters.customer_behaviour_clusters(ledger))
+    assert len(result) == 1000
+    assert len({(int(customer) % 4, cluster) for customer, _, cluster, _ in result}) == 4
+    assert [row[3] for row in result] == pytest.approx([math.sqrt(50 * 0.01**2 * 249 / 250)] * 1000)
+
+
 @pytest.mark.parametrize("query", public_functions(queries), ids=lambda query: query.__name__)
 def test_no_rows_give_no_rows(spark, empty_extracts, query):
     assert rows_of(query(spark, empty_extracts)) == []
