@@ -1,13 +1,13 @@
 """Faults in the dimensions and the customer history, and what the reports double or lose through them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions.dates import is_midnight, month_of
+from ledgerlake.functions.dates import day_of, is_midnight, month_of
 from ledgerlake.functions.measures import or_zero, percentage, total_or_zero
 from ledgerlake.gold.current import BRANCH_COLUMNS
 from ledgerlake.gold.star import DIM_CUSTOMER_COLUMNS
@@ -15,6 +15,8 @@ from ledgerlake.operators.previous import with_previous
 
 # The ids of things that belong to exactly one customer.
 OWNED_IDS = ("account_id", "credit_card_id", "loan_id", "complaint_id")
+# The columns by which the transaction fact refers to other tables.
+FACT_KEYS = ("customer_id", "branch_id", "loan_id", "date_key")
 
 
 def dimension_key_conflicts(silver: DataFrame) -> DataFrame:
@@ -44,12 +46,28 @@ def ownership_conflicts(silver: DataFrame, columns: Sequence[str] = OWNED_IDS) -
     )
 
 
-def fact_orphans(fact: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Per key column, the fact rows whose key is missing from its parent table, so that a join drops them.
+def fact_orphans(fact: DataFrame, *parents: DataFrame) -> DataFrame:
+    """Per column of ``FACT_KEYS``, the fact rows whose key is in none of the ``parents``, so that a join drops them.
 
-    ``parents`` maps each column to the table that should hold its values. Null keys refer to nothing.
+    A parent is a table with any of those columns. ``date_key`` is compared by its day, and null keys refer to
+    nothing. Each table is scanned once, and reduced to one row per key before the shuffle.
     """
-    return reduce(DataFrame.unionByName, [_orphans(fact, column, parent) for column, parent in parents.items()])
+    known = [_keys(parent).withColumn("is_known", F.lit(True)) for parent in parents]
+    referred = _keys(fact, "amount").withColumn("is_known", F.lit(False))
+    is_orphan = ~F.col("is_known")
+    return (
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), known, referred)
+        .groupBy("column_name", "key")
+        .agg(F.count_if(is_orphan).alias("rows"), F.sum("amount").alias("amount"), F.max("is_known").alias("is_known"))
+        .where("rows > 0")
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("referring_rows"),
+            F.count_if(is_orphan).alias("missing_keys"),
+            or_zero(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
+            total_or_zero(F.when(is_orphan, F.col("amount"))).alias("orphan_amount"),
+        )
+    )
 
 
 def monthly_report_coverage(transactions: DataFrame) -> DataFrame:
@@ -102,20 +120,8 @@ def _conflicts(silver: DataFrame, dimension: str, columns: Sequence[str]) -> Dat
     )
 
 
-def _orphans(fact: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Both sides are reduced to one row per key before they meet."""
-    known = parent.select(F.col(column).cast(fact.schema[column].dataType), F.lit(True).alias("is_known")).distinct()
-    is_orphan = F.isnull("is_known")
-    return (
-        fact.where(F.isnotnull(column))
-        .groupBy(column)
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-        .join(known, column, "left")
-        .groupBy(F.lit(column).alias("column_name"))
-        .agg(
-            F.sum("rows").alias("referring_rows"),
-            F.count_if(is_orphan).alias("missing_keys"),
-            or_zero(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
-            total_or_zero(F.when(is_orphan, F.col("amount"))).alias("orphan_amount"),
-        )
-    )
+def _keys(table: DataFrame, *kept: str) -> DataFrame:
+    """One row per ``column_name`` and non-null ``key`` of each row, the latter as text."""
+    names = [name for name in FACT_KEYS if name in table.columns]
+    texts = {name: (day_of(name) if name == "date_key" else F.col(name)).cast("string") for name in names}
+    return table.withColumns(texts).unpivot(list(kept), names, "column_name", "key").where(F.isnotnull("key"))

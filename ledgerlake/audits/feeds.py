@@ -1,6 +1,7 @@
 """How far the source systems can be relied on: whether loads come, how late rows are, and what gets corrected."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +13,19 @@ from ledgerlake.schema import TRANSACTION_VALUE_COLUMNS
 from ledgerlake.silver.checks import check_unique
 
 
-def load_volume_watch(silver: DataFrame, days: int = 14, factor: int = 2) -> DataFrame:
-    """Every day from the first load to the last, against the mean of the loads in the ``days`` before it.
+def load_volume_watch(silver: DataFrame, as_of: date, days: int = 14, tolerance: float = 0.35) -> DataFrame:
+    """Every day from the first load to ``as_of`` or the last, against the mean of the loads in the ``days`` before it.
 
-    A day is ``missing``, ``low`` or ``high`` by more than ``factor``, or else ``usual``. The checks pass
-    on a day when no file came at all; this is where such a day shows.
+    A day is ``missing``, ``low`` or ``high`` by more than ``tolerance`` of that mean, or else ``usual``. The default
+    catches a doubled load even on a quiet day. The checks pass on a day when no file came at all; this is where
+    such a day shows.
     """
     # The windows have no partitions, but their input is one row per day.
     in_order = Window.orderBy("load_day")
-    day, rows, usual = F.col("load_day"), F.col("row_count"), F.col("usual_rows")
-    quiet_until = F.coalesce(F.lead(day).over(in_order) - 1, day)
-    volume = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    day, rows = F.col("load_day"), F.col("row_count")
+    quiet_until = F.coalesce(F.lead(day).over(in_order) - 1, F.greatest(day, F.lit(as_of)))
+    change = (rows - F.col("usual_rows")) / F.col("usual_rows")
+    volume = F.when(rows == 0, "missing").when(change < -tolerance, "low").when(change > tolerance, "high")
     return (
         silver.groupBy(day_of("loaded_at").alias("load_day"))
         .agg(F.count("*").alias("row_count"))

@@ -1,8 +1,11 @@
 """The audits, each run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.audits import dimensions, feeds, loads
+from ledgerlake.functions.dates import utc_now
 from ledgerlake.gold import star
 from ledgerlake.sources.extracts import customer_history, silver_ledger, stored_transactions
 
@@ -41,9 +44,8 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored transactions whose customer, branch, loan or day isn't among those that silver now gives."""
-    silver = silver_ledger(spark, data_dir)
-    parents = {"customer_id": silver, "branch_id": silver, "loan_id": silver, "date_key": star.dim_date(silver)}
-    return dimensions.fact_orphans(stored_transactions(spark, data_dir), parents)
+    silver = silver_ledger(spark, data_dir).withColumnRenamed("transaction_date", "date_key")
+    return dimensions.fact_orphans(stored_transactions(spark, data_dir), silver)
 
 
 def monthly_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +53,9 @@ def monthly_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.monthly_report_coverage(star.fact_transaction(silver_ledger(spark, data_dir)))
 
 
-def load_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's loaded rows against the two weeks before, to show missing, short and doubled loads."""
-    return feeds.load_volume_watch(silver_ledger(spark, data_dir))
+def load_volume_watch(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Each day's loaded rows, up to today, against the two weeks before, to show missing, short and doubled loads."""
+    return feeds.load_volume_watch(silver_ledger(spark, data_dir), as_of or utc_now().date())
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def _orphans(column: str, parent: str) -> str:
             coalesce(sum(amount) FILTER (WHERE lost), 0) AS orphan_amount
         FROM (
             SELECT *, NOT EXISTS (FROM ({parent}) p WHERE p.{column} = t.{column}) AS lost
-            FROM stored_transactions t WHERE {column} IS NOT NULL
+            FROM (SELECT * REPLACE (date_key::DATE AS date_key) FROM stored_transactions) t WHERE {column} IS NOT NULL
         )
         HAVING count(*) > 0
     """
@@ -122,8 +122,8 @@ MONTHLY_REPORT_COVERAGE = f"""
 LOAD_VOLUME_WATCH = over(
     """
     SELECT *,
-        CASE WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows / 2 THEN 'low'
-            WHEN row_count > usual_rows * 2 THEN 'high' ELSE 'usual' END AS volume
+        CASE WHEN row_count = 0 THEN 'missing' WHEN (row_count - usual_rows) / usual_rows < -0.35 THEN 'low'
+            WHEN (row_count - usual_rows) / usual_rows > 0.35 THEN 'high' ELSE 'usual' END AS volume
     FROM (
         SELECT *, (
             SELECT avg(row_count) FROM loads WHERE loads.load_day BETWEEN days.load_day - 14 AND days.load_day - 1
@@ -133,7 +133,9 @@ LOAD_VOLUME_WATCH = over(
     """,
     loads="SELECT loaded_at::DATE AS load_day, count(*) AS row_count FROM silver_ledger GROUP BY ALL",
     calendar="""
-        SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day FROM loads
+        SELECT unnest(generate_series(min(load_day), greatest(max(load_day), max(today)), INTERVAL 1 DAY))::DATE
+            AS load_day
+        FROM (SELECT *, make_timestamp(epoch_us(now()))::DATE AS today FROM loads)
     """,
     days="SELECT load_day, coalesce(row_count, 0) AS row_count FROM calendar LEFT JOIN loads USING (load_day)",
 )

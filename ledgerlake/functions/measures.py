@@ -37,15 +37,15 @@ def mean(value: Column | str) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to two places; null if ``whole`` is 0."""
-    return _percent(part.cast(_COUNT), whole.cast(_COUNT)).cast(_SHARE)
+    return percent_of(part.cast(_COUNT), whole.cast(_COUNT)).cast(_SHARE)
 
 
 def growth(current: Column, previous: Column) -> Column:
     """The change between two totals in percent, to two places; null after a zero or null total."""
-    return _percent(current - previous, previous).try_cast(MONEY_TOTAL)
+    return percent_of(current - previous, previous).try_cast(MONEY_TOTAL)
 
 
-def _percent(part: Column, whole: Column) -> Column:
+def percent_of(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded once, half away from zero.
 
     Decimal division rounds its own result, which could lift 0.0049999996 to 0.005 and then to 0.01.

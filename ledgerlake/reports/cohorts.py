@@ -1,53 +1,87 @@
 """Following customers and loans from the time they first appear in the ledger."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_index, month_of
-from ledgerlake.functions.measures import percentage
+from ledgerlake.functions.dates import day_of, month_index, month_of
+from ledgerlake.functions.measures import or_zero, percentage
 from ledgerlake.functions.nulls import all_given
 
 
 def customer_retention(transactions: DataFrame) -> DataFrame:
     """Of the customers whose first transaction fell in a month, how many were active in each later month.
 
-    A customer is reduced to one row per month before any window sees them.
+    Every month up to that of the last transaction has a row, even if nobody was active. A customer is
+    reduced to one row per month before any window sees them.
     """
     age = month_index(F.col("month_start")) - month_index(F.col("cohort_month"))
+    last_age = _last_month(transactions, "date_key") - month_index(F.col("cohort_month"))
     return (
         transactions.where(all_given("customer_id", "date_key"))
         .select("customer_id", month_of("date_key").alias("month_start"))
         .distinct()
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_month", age.alias("months_since_first"))
-        .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .groupBy("cohort_month", age.alias("age"))
+        .count()
+        .groupBy("cohort_month")
+        .agg(_by_age("count").alias("active"))
+        .withColumn("months_since_first", F.sequence(F.lit(0), last_age))
+        .withColumn("months_since_first", F.explode("months_since_first"))
+        .select(
+            "cohort_month",
+            "months_since_first",
+            or_zero(F.col("active")[F.col("months_since_first")]).alias("active_customers"),
+            F.col("active")[0].alias("cohort_size"),
+        )
         .withColumn("retention_rate", percentage(F.col("active_customers"), F.col("cohort_size")))
     )
 
 
 def loan_vintage_defaults(silver: DataFrame) -> DataFrame:
-    """Of the loans first seen in a quarter, the share that had defaulted by each age in months.
+    """Of the sound loans first seen in a quarter, the share that had defaulted by each age in months.
 
-    The ledger has neither issue nor default dates, so first sightings stand in for them. There is a row
-    for each age at which a loan defaulted, and one for age 0 while some haven't. The case of a status
-    doesn't matter.
+    The ledger has neither issue nor default dates, so first sightings stand in for them. A loan that is in
+    default on its first day defaulted at an unknown age: it counts in ``first_seen_in_default`` and nowhere
+    else. There is a row for every age that a loan of the quarter has reached by the ledger's last month. The
+    case of a status doesn't matter.
     """
-    month = month_of("transaction_date")
-    age = month_index(F.min(F.when(F.upper("loan_status") == "DEFAULT", month))) - month_index(F.min(month))
-    vintage = Window.partitionBy("vintage_start")
+    day = day_of("transaction_date")
+    first_day, default_day = F.min(day), F.min(F.when(F.upper("loan_status") == "DEFAULT", day))
+    so_far = Window.partitionBy("vintage_start").orderBy("months_on_book")
     return (
         silver.where(all_given("loan_id", "transaction_date"))
         .groupBy("loan_id")
-        .agg(F.trunc(F.min(month), "quarter").alias("vintage_start"), age.alias("age_at_default"))
-        .groupBy("vintage_start", F.coalesce("age_at_default", F.lit(0)).alias("months_on_book"))
-        .agg(F.count("*").alias("loans"), F.count("age_at_default").alias("new_defaults"))
-        .select(
-            "vintage_start",
-            "months_on_book",
-            F.sum("loans").over(vintage).alias("loan_count"),
-            "new_defaults",
-            F.sum("new_defaults").over(vintage.orderBy("months_on_book")).alias("defaulted_loans"),
+        .agg(
+            first_day.alias("first_day"),
+            default_day.eqNullSafe(first_day).alias("came_in_default"),
+            (month_index(default_day) - month_index(first_day)).alias("age"),
+        )
+        .groupBy(F.trunc("first_day", "quarter").alias("vintage_start"), "age")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.count_if(~F.col("came_in_default")).alias("sound"),
+            F.count_if("came_in_default").alias("unsound"),
+        )
+        .groupBy("vintage_start")
+        .agg(
+            month_index(F.min("first_day")).alias("first_month"),
+            F.sum("sound").alias("loan_count"),
+            F.sum("unsound").alias("first_seen_in_default"),
+            _by_age("sound").alias("defaults"),
         )
+        .withColumn("ages", F.sequence(F.lit(0), _last_month(silver, "transaction_date") - F.col("first_month")))
+        .withColumn("months_on_book", F.explode("ages"))
+        .withColumn("new_defaults", or_zero(F.col("defaults")[F.col("months_on_book")]))
+        .select("vintage_start", "months_on_book", "loan_count", "first_seen_in_default", "new_defaults")
+        .withColumn("defaulted_loans", F.sum("new_defaults").over(so_far))
         .withColumn("default_rate", percentage(F.col("defaulted_loans"), F.col("loan_count")))
     )
+
+
+def _by_age(count: str) -> Column:
+    """A map from each known ``age`` to its count: at most one entry per month of the calendar."""
+    return F.map_from_entries(F.collect_list(F.when(F.isnotnull("age"), F.struct("age", count))))
+
+
+def _last_month(rows: DataFrame, time: str) -> Column:
+    return rows.agg(month_index(F.max(day_of(time)))).scalar()

@@ -5,10 +5,11 @@ complaint once, and transactions at every time of day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import is_midnight
+from ledgerlake.functions.dates import day_of, is_midnight
 from ledgerlake.gold import current, star
-from ledgerlake.reports import balances, cohorts, credit, payments, performance, service
+from ledgerlake.reports import activity, balances, cohorts, credit, payments, performance, service
 from ledgerlake.silver.clean import latest_versions
 from ledgerlake.sources.extracts import customer_history, silver_ledger
 from ledgerlake.sources.warehouse import Warehouse
@@ -219,7 +220,8 @@ def settled_value_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days complaints take to resolve, and the share resolved within 30, by category and priority."""
     silver = silver_ledger(spark, data_dir)
-    return service.complaint_resolution_time(star.fact_complaint(silver), current.complaint_current(silver))
+    last_day = silver.agg(F.max(day_of("transaction_date"))).scalar()
+    return service.complaint_resolution_time(star.fact_complaint(silver), current.complaint_current(silver), last_day)
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +234,16 @@ def loan_vintage_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.loan_vintage_defaults(silver_ledger(spark, data_dir))
 
 
+def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its customer's activity in the 24 hours and 30 days before it."""
+    return activity.transaction_velocity(latest_versions(silver_ledger(spark, data_dir), up_to="customer_id"))
+
+
+def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credit card's monthly charges and declines against its limit."""
+    return activity.card_limit_usage(latest_versions(silver_ledger(spark, data_dir), up_to="card_status"))
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_transaction(silver_ledger(spark, data_dir))
 

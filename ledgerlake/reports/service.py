@@ -27,27 +27,39 @@ def complaint_handling(complaints: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
-def complaint_resolution_time(complaint_days: DataFrame, complaints: DataFrame, target_days: int = 30) -> DataFrame:
+def complaint_resolution_time(
+    complaint_days: DataFrame, complaints: DataFrame, as_of: Column, target_days: int = 30
+) -> DataFrame:
     """By category and priority, the days from a complaint's first sighting to its first one as resolved.
 
+    Two groups have columns of their own and count in no other figure: complaints already resolved on their first
+    day, whose duration is unknown, and open ones that can still meet the target on the day ``as_of``. So
+    ``within_target_rate`` is a share of the timed and the overdue complaints.
+
     ``complaint_days`` is the complaint fact, in any case of status. ``complaints`` has one row per id and
     gives the category and priority. Complaints that are never dated are left out.
     """
     resolved_on = F.min(F.when(F.upper("complaint_status") == "RESOLVED", F.col("date_key")))
-    durations = (
+    spans = (
         complaint_days.where(F.isnotnull("date_key"))
         .groupBy("complaint_id")
-        .agg(F.datediff(resolved_on, F.min("date_key")).alias("days"))
+        .agg(F.datediff(resolved_on, F.min("date_key")).alias("days"), F.min("date_key").alias("first_day"))
+        .withColumn("days_open", F.when(F.isnull("days"), F.datediff(as_of, "first_day")))
     )
+    duration = F.nullifzero("days")
+    timed, overdue = F.count(duration), F.count_if(F.col("days_open") > target_days)
     return (
-        durations.join(complaints, "complaint_id")
+        spans.join(complaints, "complaint_id")
         .groupBy("complaint_category", "complaint_priority")
         .agg(
             F.count("*").alias("total_complaints"),
-            F.count("days").alias("resolved_complaints"),
-            F.avg("days").alias("average_days"),
-            F.max("days").alias("longest_days"),
-            percentage(F.count_if(F.col("days") <= target_days), F.count("*")).alias("within_target_rate"),
+            F.count_if(F.col("days") == 0).alias("first_seen_resolved"),
+            F.count_if(F.col("days_open") <= target_days).alias("open_within_target"),
+            overdue.alias("open_overdue"),
+            timed.alias("timed_complaints"),
+            F.avg(duration).alias("average_days"),
+            F.max(duration).alias("longest_days"),
+            percentage(F.count_if(duration <= target_days), timed + overdue).alias("within_target_rate"),
         )
     )
 

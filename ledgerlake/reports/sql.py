@@ -342,40 +342,102 @@ SETTLED_VALUE_BY_CURRENCY = f"""
         GROUP BY ALL
     )
 """
+_LAST_DAY = "(SELECT max(transaction_date)::DATE FROM silver_ledger)"
 COMPLAINT_RESOLUTION_TIME = over(
     f"""
-    SELECT complaint_category, complaint_priority, count(*) AS total_complaints, count(took) AS resolved_complaints,
-        avg(took) AS average_days, max(took)::INT AS longest_days,
-        {_share(how_many("took <= 30"))} AS within_target_rate
-    FROM {_COMPLAINTS} JOIN spans USING (complaint_id) GROUP BY ALL
+    SELECT complaint_category, complaint_priority, count(*) AS total_complaints,
+        {how_many("took = 0")} AS first_seen_resolved, {how_many("took IS NULL AND age <= 30")} AS open_within_target,
+        {how_many("took IS NULL AND age > 30")} AS open_overdue, {how_many("took > 0")} AS timed_complaints,
+        avg(nullif(took, 0)) AS average_days, max(nullif(took, 0))::INT AS longest_days,
+        {percent(how_many("took BETWEEN 1 AND 30"), "timed_complaints + open_overdue")} AS within_target_rate
+    FROM {_COMPLAINTS} JOIN spans USING (complaint_id) GROUP BY complaint_category, complaint_priority
     """,
     spans=f"""
-        SELECT complaint_id, min(date_key) FILTER (WHERE upper(complaint_status) = 'RESOLVED') - min(date_key) AS took
-        FROM {_COMPLAINT_ROWS} GROUP BY ALL HAVING count(date_key) > 0
+        SELECT complaint_id, min(date_key) FILTER (WHERE upper(complaint_status) = 'RESOLVED') - min(date_key) AS took,
+            {_LAST_DAY} - min(date_key) AS age
+        FROM {_COMPLAINT_ROWS} GROUP BY complaint_id HAVING count(date_key) > 0
     """,
 )
 CUSTOMER_RETENTION = over(
     f"""
-    SELECT cohort_month, date_diff('month', cohort_month, {month_start("date_key")})::INT AS months_since_first,
+    SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since_first,
         count(DISTINCT customer_id) AS active_customers, max(members) AS cohort_size,
         {percent("count(DISTINCT customer_id)", "max(members)")} AS retention_rate
-    FROM {_DATED} JOIN arrivals USING (customer_id) JOIN cohorts USING (cohort_month) GROUP BY ALL
+    FROM cohorts LEFT JOIN visits USING (cohort_month, month) GROUP BY ALL
+    """,
+    arrivals=f"""
+        SELECT customer_id, {month_start("min(date_key)")} AS cohort_month FROM {_DATED}
+        WHERE customer_id IS NOT NULL GROUP BY ALL
+    """,
+    visits=f"SELECT *, {month_start('date_key')} AS month FROM {_DATED} JOIN arrivals USING (customer_id)",
+    cohorts=f"""
+        SELECT *, unnest(generate_series(cohort_month, (SELECT max(date_key) FROM {_DATED}), INTERVAL 1 MONTH))::DATE
+            AS month
+        FROM (SELECT cohort_month, count(*) AS members FROM arrivals GROUP BY ALL)
     """,
-    arrivals=f"SELECT customer_id, {month_start('min(date_key)')} AS cohort_month FROM {_DATED} GROUP BY ALL",
-    cohorts="SELECT cohort_month, count(customer_id) AS members FROM arrivals GROUP BY ALL",
 )
 LOAN_VINTAGE_DEFAULTS = over(
     f"""
-    SELECT vintage_start, months_on_book, count(*) AS loan_count, {how_many("age = months_on_book")} AS new_defaults,
-        {how_many("age <= months_on_book")} AS defaulted_loans,
-        {_share(how_many("age <= months_on_book"))} AS default_rate
-    FROM ages JOIN loans USING (vintage_start) GROUP BY ALL
+    SELECT vintage_start, months_on_book, {how_many("sound")} AS loan_count,
+        {how_many("NOT sound")} AS first_seen_in_default, {how_many("sound AND age = months_on_book")} AS new_defaults,
+        {how_many("sound AND age <= months_on_book")} AS defaulted_loans,
+        {percent("defaulted_loans", "loan_count")} AS default_rate
+    FROM ages JOIN loans USING (vintage_start) GROUP BY vintage_start, months_on_book
+    """,
+    sightings=f"""
+        SELECT min(date_key) AS seen, min(date_key) FILTER (WHERE upper(loan_status) = 'DEFAULT') AS failed
+        FROM {_LOAN_ROWS} WHERE date_key IS NOT NULL GROUP BY loan_id
     """,
-    months=f"SELECT *, {month_start('date_key')} AS seen FROM {_LOAN_ROWS} WHERE date_key IS NOT NULL",
     loans="""
-        SELECT date_trunc('quarter', min(seen))::DATE AS vintage_start,
-            date_diff('month', min(seen), min(seen) FILTER (WHERE upper(loan_status) = 'DEFAULT'))::INT AS age
-        FROM months GROUP BY loan_id
+        SELECT date_trunc('quarter', seen)::DATE AS vintage_start, seen, failed IS DISTINCT FROM seen AS sound,
+            date_diff('month', seen, failed) AS age
+        FROM sightings
+    """,
+    ages=f"""
+        SELECT DISTINCT vintage_start,
+            unnest(generate_series(0, date_diff('month', seen, {_LAST_DAY})))::INT AS months_on_book
+        FROM loans
     """,
-    ages="SELECT DISTINCT vintage_start, coalesce(age, 0) AS months_on_book FROM loans",
 )
+
+_LOOKING_BACK = ", ".join(
+    f"""count(*) OVER (PARTITION BY customer_id {frame}) AS count_{period},
+        coalesce(sum(amount) OVER (PARTITION BY customer_id, currency {frame}), 0) AS amount_{period}"""
+    for period, hours in (("24h", 24), ("30d", 720))
+    for frame in [f"ORDER BY epoch_us(transaction_date) RANGE BETWEEN {hours * 3600 * 10**6} PRECEDING AND 1 PRECEDING"]
+)
+TRANSACTION_VELOCITY = f"""
+    SELECT transaction_id, customer_id, transaction_date, currency, amount,
+        max(transaction_date) OVER (PARTITION BY customer_id ORDER BY epoch_us(transaction_date)
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_transaction_date,
+        {_LOOKING_BACK}
+    FROM ({DEDUPLICATED_LEDGER})
+    WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND transaction_date IS NOT NULL
+"""
+CARD_LIMIT_USAGE = over(
+    f"""
+    SELECT *, if(credit_limit > 0, {percent("charged_amount", "credit_limit::DECIMAL(28, 2)")}, NULL) AS limit_used_pct
+    FROM states JOIN figures USING (credit_card_id, month_start)
+    """,
+    uses=f"""
+        SELECT *, {month_start("transaction_date")} AS month_start FROM ({DEDUPLICATED_LEDGER})
+        WHERE transaction_id IS NOT NULL AND credit_card_id IS NOT NULL AND transaction_date IS NOT NULL
+    """,
+    states="""
+        SELECT DISTINCT ON (credit_card_id, month_start)
+            credit_card_id, month_start, customer_id, card_type, card_status, credit_limit
+        FROM uses ORDER BY transaction_date DESC, transaction_id DESC
+    """,
+    figures=f"""
+        SELECT credit_card_id, month_start, {_SUCCESSES} AS charge_count,
+            {how_many("transaction_status = 'DECLINED'")} AS declined_count,
+            coalesce(sum(amount) FILTER (WHERE transaction_status = 'SUCCESS'), 0) AS charged_amount
+        FROM uses GROUP BY ALL
+    """,
+)
+
+
+def over_fact(sql: str, fact: str) -> str:
+    """A published report's SQL with the relation ``fact`` as its transactions; all else still comes from silver."""
+    on_known_days = f"(FROM {fact} WHERE date_key IN (SELECT date_key FROM ({gold.DIM_DATE})))"
+    return sql.replace(_AT_MIDNIGHT, on_known_days).replace(_PAYMENTS, f"(FROM {fact})")

@@ -21,6 +21,13 @@ GATHERING = {
     "cleaning_loss_profile",
     "check_plausible_values",
 }
+# A global maximum takes one row from each task.
+LOOKING_UP_A_LAST_TIME = {
+    "monthly_restatement",
+    "complaint_resolution_time",
+    "customer_retention",
+    "loan_vintage_defaults",
+}
 
 
 @pytest.fixture
@@ -44,8 +51,7 @@ def plan(configure, capsys):
 def test_no_python_no_pairs_and_no_single_task(spark, plan, sample_extracts, query):
     text = plan(query(spark, sample_extracts))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", text)
-    # The high-water mark is a global maximum: one row from each task.
-    assert query.__name__ in {*GATHERING, "monthly_restatement"} or "SinglePartition" not in text
+    assert query.__name__ in GATHERING | LOOKING_UP_A_LAST_TIME or "SinglePartition" not in text
 
 
 def test_cleaning_needs_no_shuffle(spark, plan, sample_extracts):
@@ -67,3 +73,12 @@ def test_customers_and_loans_are_never_forced_into_a_broadcast(spark, plan, samp
     queries = reports.top_customers_net_exposure, reports.customer_overview, reports.customer_months_all_transactions
     for query in queries:
         assert "Broadcast" not in plan(query(spark, sample_extracts))
+
+
+@pytest.mark.parametrize(
+    "query, scans, exchanges", [(audits.fact_orphans, 2, 2), (reports.top_customers_net_exposure, 5, 16)]
+)
+def test_tables_are_not_read_or_shuffled_again(spark, plan, sample_extracts, query, scans, exchanges):
+    text = plan(query(spark, sample_extracts))
+    assert text.count("FileScan") == scans
+    assert text.count("Exchange") <= exchanges
