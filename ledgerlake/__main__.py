@@ -14,13 +14,15 @@ from ledgerlake.audits import queries as audits
 from ledgerlake.audits.files import landing_file_audit
 from ledgerlake.gold import queries as gold
 from ledgerlake.plans.gold import publish_reports, publish_warehouse
-from ledgerlake.plans.refresh import rebuild, refresh, refresh_incrementally
+from ledgerlake.plans.ingest import held_files
+from ledgerlake.plans.refresh import rebuild, refresh, refresh_incrementally, reload_files
+from ledgerlake.plans.silver import standing_bronze
 from ledgerlake.plans.summary import warehouse_summary
 from ledgerlake.reports import queries as reports
 from ledgerlake.reports.catalog import REPORT_NAMES
 from ledgerlake.session import get_session
 from ledgerlake.silver import queries as silver
-from ledgerlake.sources.landing import read_lines
+from ledgerlake.sources.landing import Delivery
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming.continuous import continuous_refresh
 
@@ -55,6 +57,12 @@ def parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="how often to look, such as '1 minute' (default: load what is there and stop)")
     watch.add_argument("--max-files", type=int, help="work off a backlog in batches of this many files")
 
+    reload = commands.add_parser("reload", parents=[loading], help="load known files again, withdrawing their old rows")
+    reload.add_argument("names", nargs="+", help="the files' names within the landing folder")
+    reload.add_argument("--as-of", type=datetime.fromisoformat, help="the run's stamp in UTC (default: now)")
+
+    commands.add_parser("held", parents=[reading], help="list the files that are held back, and why")
+    commands.add_parser("compact", help="fold each table's corrections into it, so that reading it needs no join")
     commands.add_parser("inspect", parents=[loading, reading], help="check each delivered file's header and widths")
     commands.add_parser("unused", help="list the folders of superseded writes, for a retention job to remove")
     commands.add_parser("rebuild", help="rebuild silver and gold from bronze's usable rows")
@@ -98,12 +106,20 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "refresh":
             verdict = refresh(spark, args.landing, warehouse, args.as_of, args.dedupe, args.fold_status_case)
             return 0 if verdict.passed else 1
+        case "reload":
+            return 0 if reload_files(spark, args.landing, warehouse, args.names, args.as_of).passed else 1
         case "rebuild":
-            return 0 if rebuild(warehouse.bronze.read(), warehouse, warehouse.bronze.stamp).passed else 1
+            return 0 if rebuild(standing_bronze(warehouse), warehouse, warehouse.bronze.stamp).passed else 1
         case "watch":
             continuous_refresh(args.landing, warehouse, args.every, args.max_files).awaitTermination()
         case "inspect":
-            deliver(landing_file_audit(read_lines(spark, args.landing)))
+            with Delivery(spark, args.landing) as delivery:
+                deliver(landing_file_audit(delivery))
+        case "held":
+            deliver(held_files(warehouse.bronze))
+        case "compact":
+            for table in warehouse.tables():
+                table.compact()
         case "unused":
             for table in warehouse.tables():
                 for folder in table.unused_folders():

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.schema import RAW_SCHEMA
-from ledgerlake.sources.landing import field_count, fields_of, whole_records
+from ledgerlake.sources.landing import Delivery, field_count, fields_of, file_names
 
 
-def landing_file_audit(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def landing_file_audit(delivery: Delivery, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Per file: its records, those with too few or too many fields, and the columns that its header misnames.
 
     The load binds fields by position and drops the header unread. A source that swaps two text columns
     therefore passes every check, and this is where it shows. Names compare without case or padding.
+    A file that ``is_cut_off`` inside a quoted value has no counts, as its records can't be told apart.
     """
     is_header, width = F.col("is_header"), len(schema)
     misnamed = [~F.lower(F.trim(F.col("header")[name])).eqNullSafe(name.lower()) for name in schema.names]
-    return (
-        whole_records(lines)
+    readable = (
+        delivery.records()
         .withColumn("fields", F.when(~is_header, field_count("text")))
         .groupBy("source_file_name")
         .agg(
@@ -28,6 +29,9 @@ def landing_file_audit(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> Dat
         )
         .withColumn("header", fields_of("header", schema))
         .withColumn("misnamed_columns", F.size(F.array_remove(F.array(*misnamed), False)))
-        .withColumn("is_sound", F.expr("short_records + long_records + misnamed_columns = 0"))
         .drop("header")
     )
+    cut_off = file_names(readable.sparkSession, delivery.cut_off)
+    return readable.unionByName(cut_off, allowMissingColumns=True).selectExpr(
+        "*", "record_count IS NULL AS is_cut_off", "short_records + long_records + misnamed_columns <=> 0 AS is_sound"
+    )

@@ -67,7 +67,7 @@ def latest_transactions(transactions: DataFrame) -> DataFrame:
 
 def new_transactions(silver: DataFrame, stored: DataFrame) -> DataFrame:
     """What a run merges into the stored fact: the latest of the versions loaded after its last load."""
-    return latest_transactions(newer_than(fact_transaction(silver), stored))
+    return latest_transactions(fact_transaction(newer_than(silver, stored)))
 
 
 def fact_loan(silver: DataFrame, one_per_key: bool = False) -> DataFrame:

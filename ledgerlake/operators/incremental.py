@@ -7,12 +7,13 @@ to broadcast leaves it unshuffled.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.schema import DAY, LOAD_DAY
 
 EMPTY_TARGET_MARK = datetime(1900, 1, 1)
 
@@ -21,26 +22,41 @@ def newer_than(source: DataFrame, target: DataFrame | None, column: str = "loade
     """The source rows strictly later than the target's high-water mark; all of them without a target."""
     if target is None:
         return source
-    mark = target.agg(F.coalesce(F.max(column), time_literal(EMPTY_TARGET_MARK)))
-    return source.where(F.col(column) > mark.scalar())
+    return later_than(source, target.agg(F.coalesce(F.max(column), time_literal(EMPTY_TARGET_MARK))).scalar(), column)
+
+
+def later_than(rows: DataFrame, mark: Column, column: str = "loaded_at") -> DataFrame:
+    """The rows strictly later than ``mark``.
+
+    Spark doesn't prune Parquet by a time without a zone. So if the rows come with their partition column, it
+    is filtered too, and the files of earlier days are never opened.
+    """
+    if column == "loaded_at" and LOAD_DAY in rows.columns:
+        rows = rows.where(F.col(LOAD_DAY) >= mark.cast(DAY)).drop(LOAD_DAY)
+    return rows.where(F.col(column) > mark)
 
 
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
     """``target`` with the rows of ``delta`` replacing those of the same key, or added.
 
     A key that ``delta`` repeats has no single replacement, so the job fails on meeting one.
-    ``upsert_latest`` chooses between such rows instead.
+    ``upsert_in_order`` chooses between such rows instead.
     """
     refusal = F.raise_error(F.concat(F.lit("the delta repeats the key "), F.concat_ws(", ", *keys)))
     replaced = delta.groupBy(*keys).agg(F.when(F.count("*") == 1, True).otherwise(refusal).alias("_once"))
     return join_null_safe(target, replaced.where("_once"), keys, "left_anti").unionByName(delta)
 
 
-def upsert_latest(target: DataFrame, delta: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """For rows that arrive in any order: each key of ``delta`` gets the latest of its stored and new rows."""
-    arrived = delta.select(*keys)
-    contested = join_null_safe(target, arrived, keys, "left_semi").unionByName(delta)
-    return join_null_safe(target, arrived, keys, "left_anti").unionByName(latest_per_key(contested, keys, order_by))
+def upsert_in_order(target: DataFrame, deltas: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """As ``upsert`` of several deltas one after the other: each key gets the latest of its new rows."""
+    untouched = join_null_safe(target, deltas.select(*keys), keys, "left_anti")
+    return untouched.unionByName(latest_per_key(deltas, keys, order_by))
+
+
+def latest_with_stored(target: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The delta for rows that arrive in any order: for each of their keys, the latest of its stored and new rows."""
+    contested = join_null_safe(target, rows.select(*keys).distinct(), keys, "left_semi")
+    return latest_per_key(contested.unionByName(rows), keys, order_by)
 
 
 def not_yet_in(rows: DataFrame, target: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from ledgerlake.gold.current import customer_current
 from ledgerlake.gold.customers import customer_snapshot
 from ledgerlake.reports.catalog import PUBLISHED_REPORTS
 from ledgerlake.session import run_together
-from ledgerlake.sources.warehouse import Table, Warehouse, publish_view
+from ledgerlake.sources.views import publish_live_view, views_renewed_once
+from ledgerlake.sources.warehouse import Table, Warehouse
 
 
 def update_history(silver: DataFrame, history: Table, stamp: datetime) -> None:
@@ -22,7 +23,7 @@ def update_history(silver: DataFrame, history: Table, stamp: datetime) -> None:
 def merge_transactions(silver: DataFrame, fact: Table, stamp: datetime | None = None) -> None:
     """Merge what was loaded after the stored fact's last load, or build the fact if there is none."""
     if fact.exists():
-        fact.merge(star.new_transactions(silver, fact.read()), ["transaction_id"], stamp)
+        fact.append(star.new_transactions(silver, fact.read()), stamp, replacing=["transaction_id"])
     else:
         fact.replace(star.fact_transaction(silver), stamp)
 
@@ -33,13 +34,19 @@ def build_gold(silver: DataFrame, warehouse: Warehouse, stamp: datetime | None =
     ``full`` replaces the transaction fact too.
     """
     fact = warehouse.gold("fact_transaction")
-    jobs = [partial(warehouse.gold(name).replace, build(silver), stamp) for name, build in star.DISTINCT_TABLES.items()]
     if full:
-        jobs.append(partial(fact.replace, star.fact_transaction(silver), stamp))
+        update_fact = partial(fact.replace, star.fact_transaction(silver), stamp)
     else:
-        jobs.append(partial(merge_transactions, silver, fact, stamp))
+        update_fact = partial(merge_transactions, silver, fact, stamp)
+    with views_renewed_once(warehouse.spark):
+        run_together(warehouse.spark, [update_fact, partial(build_distinct_tables, silver, warehouse, stamp)])
+        publish_reports(warehouse)
+
+
+def build_distinct_tables(silver: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> None:
+    """Replace the three dimensions and the loan and complaint facts. Each reads only its own columns."""
+    jobs = [partial(warehouse.gold(name).replace, build(silver), stamp) for name, build in star.DISTINCT_TABLES.items()]
     run_together(warehouse.spark, jobs)
-    publish_reports(warehouse)
 
 
 def has_gold(warehouse: Warehouse) -> bool:
@@ -48,15 +55,13 @@ def has_gold(warehouse: Warehouse) -> bool:
 
 
 def publish_reports(warehouse: Warehouse) -> None:
-    """Give this session the gold tables as they now stand, and the 13 reports over them, as views."""
-    tables = {name: warehouse.gold(name).read() for name in star.TABLE_NAMES}
-    for name, rows in tables.items():
-        publish_view(rows, name)
-
-    def publish(report: Callable[..., DataFrame]) -> None:
-        publish_view(report(*[tables[name] for name in PUBLISHED_REPORTS[report]]), report.__name__)
-
-    run_together(warehouse.spark, [partial(publish, report) for report in PUBLISHED_REPORTS])
+    """Give this session the gold tables and the 13 reports over them as views, which follow every later write."""
+    tables = {name: warehouse.gold(name) for name in star.TABLE_NAMES}
+    with views_renewed_once(warehouse.spark):
+        for name, table in tables.items():
+            _publish(name, [table])
+        for report, inputs in PUBLISHED_REPORTS.items():
+            _publish(report.__name__, [tables[name] for name in inputs], report)
 
 
 def publish_warehouse(warehouse: Warehouse) -> None:
@@ -71,6 +76,11 @@ def publish_warehouse(warehouse: Warehouse) -> None:
     }
     for name, table in tables.items():
         if table.exists():
-            publish_view(table.read(), name)
+            _publish(name, [table])
     if has_gold(warehouse):
         publish_reports(warehouse)
+
+
+def _publish(name: str, tables: list[Table], report: Callable[..., DataFrame] = lambda rows: rows) -> None:
+    paths = {table.folder.path for table in tables}
+    publish_live_view(tables[0].spark, name, paths, lambda: report(*[table.read() for table in tables]))

@@ -1,5 +1,6 @@
 """Folding new silver rows into the history and gold, without building them again from all of silver."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,23 +11,26 @@ from ledgerlake.functions.dates import time_literal
 from ledgerlake.gold import star
 from ledgerlake.gold.current import RECENCY, latest_sighting
 from ledgerlake.gold.customers import customer_snapshot
-from ledgerlake.operators.incremental import not_yet_in, upsert_latest
+from ledgerlake.operators.incremental import later_than, latest_with_stored, not_yet_in
 from ledgerlake.plans.gold import publish_reports
 from ledgerlake.schema import CUSTOMER_COLUMNS, HISTORY_SCHEMA
 from ledgerlake.session import run_together
+from ledgerlake.sources.views import views_renewed_once
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
 def promote(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
-    """Bring the history, gold and the views up to date with ``rows``. Repeating a step changes nothing."""
+    """Bring the history, gold and the views up to date with the latest loads. Repeating a step changes nothing."""
+    transactions = star.latest_transactions(star.fact_transaction(rows))
     jobs = [
         partial(_update_history, rows, warehouse, stamp),
-        partial(merge_newest, star.fact_transaction(rows), warehouse.gold("fact_transaction"), stamp),
+        partial(warehouse.gold("fact_transaction").append, transactions, stamp, replacing=["transaction_id"]),
     ]
     for name, build in star.DISTINCT_TABLES.items():
         jobs.append(partial(_add_unseen, build(rows), warehouse.gold(name), stamp))
-    run_together(warehouse.spark, jobs)
-    publish_reports(warehouse)
+    with views_renewed_once(warehouse.spark):
+        run_together(warehouse.spark, jobs)
+        publish_reports(warehouse)
 
 
 def promoted_until(warehouse: Warehouse) -> datetime | None:
@@ -37,20 +41,16 @@ def promoted_until(warehouse: Warehouse) -> datetime | None:
 
 
 def loaded_after(table: Table, stamp: datetime | None) -> DataFrame:
-    """The rows loaded after ``stamp``, or all without one.
-
-    Spark doesn't prune Parquet by a time without a zone, so a filter alone would read every old file.
-    """
-    if stamp is None:
-        return table.read()
-    _, written_since = table.read_split_at(stamp)
-    return written_since.where(F.col("loaded_at") > time_literal(stamp))
+    """The rows loaded after ``stamp``, or all without one."""
+    return later_than(table.read(with_load_day=True), time_literal(stamp)) if stamp else table.read()
 
 
-def merge_newest(transactions: DataFrame, fact: Table, stamp: datetime | None = None) -> None:
-    """Merge versions in any order: one replaces the stored row only if it is the later of the two."""
-    newest = partial(upsert_latest, order_by=["loaded_at"])
-    fact.merge(star.latest_transactions(transactions), ["transaction_id"], stamp, combine=newest)
+def merge_newest(
+    rows: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[str], stamp: datetime | None = None
+) -> None:
+    """Merge versions in any order: one replaces the stored row of its key only if it is the later of the two."""
+    table.touch(rows.schema)
+    table.append(latest_with_stored(table.read(), rows, keys, order_by), stamp, replacing=keys)
 
 
 def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:
@@ -59,15 +59,14 @@ def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> N
     Each customer's latest row is kept in a table, so that a late row can lose to it without a scan of silver.
     """
     latest, history = warehouse.latest_customer_rows, warehouse.history
-    arrived = latest_sighting(rows, CUSTOMER_COLUMNS)
-    latest.merge(arrived, ["customer_id"], stamp, combine=partial(upsert_latest, order_by=RECENCY))
+    merge_newest(latest_sighting(rows, CUSTOMER_COLUMNS), latest, ["customer_id"], RECENCY, stamp)
 
     history.touch(HISTORY_SCHEMA)
     touched = rows.select("customer_id").distinct()
     customers = latest.read().join(touched, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS)
     open_versions = history.read().where(F.isnull("valid_to")).join(touched, "customer_id", "left_semi")
     is_changed = F.coalesce("valid_to", "valid_from") == time_literal(stamp)
-    history.merge(customer_snapshot(open_versions, customers, stamp).where(is_changed), ["scd_id"], stamp)
+    history.append(customer_snapshot(open_versions, customers, stamp).where(is_changed), stamp, replacing=["scd_id"])
 
 
 def _add_unseen(rows: DataFrame, table: Table, stamp: datetime) -> None:

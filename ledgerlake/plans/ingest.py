@@ -1,27 +1,84 @@
-"""Loading delivered files into bronze, each exactly once."""
+"""Loading delivered files into bronze, each exactly once.
 
+Beside bronze lies a log with a row for each load of a file, and for each file that is held back. A batch is
+logged first and appended to bronze second, and its log rows count only once bronze has it. So a load that
+stops anywhere is neither lost nor doubled.
+"""
+
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import as_utc, utc_now
-from ledgerlake.schema import BRONZE_SCHEMA
-from ledgerlake.sources.landing import parse_lines, stream_lines, with_lineage
+from ledgerlake.functions.dates import as_utc, time_literal, utc_now
+from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.schema import BRONZE_SCHEMA, FILE_LOG_SCHEMA
+from ledgerlake.sources.landing import Delivery, file_names, list_files, with_lineage
 from ledgerlake.sources.warehouse import Table
-from ledgerlake.streaming.runner import start
+
+log = logging.getLogger(__name__)
+
+CUT_OFF = "the file ends inside a quoted value"
 
 
 def ingest_new_files(spark: SparkSession, landing: str, bronze: Table, loaded_at: datetime | None = None) -> None:
     """Append the files of ``landing`` that weren't loaded before. A known name is never loaded again.
 
-    The stream's checkpoint remembers the names and the table remembers its last batch, so a load that
-    stops between the two is neither lost nor doubled.
+    A cut-off file is held back whole while the others load, and every later run tries it again.
     """
-    stamp = as_utc(loaded_at or utc_now())
+    load_files(landing, not_yet_loaded(list_files(spark, landing), bronze), bronze, as_utc(loaded_at or utc_now()))
 
-    def append(lines: DataFrame, batch_id: int) -> None:
-        bronze.append(with_lineage(parse_lines(lines), stamp), stamp, batch_id)
 
-    start(stream_lines(spark, landing), bronze.checkpoint, append).awaitTermination()
-    if bronze.stamp != stamp:
+def load_files(landing: str, names: Sequence[str], bronze: Table, stamp: datetime, batch_id: int | None = None) -> None:
+    """Append the named files as one batch, known or not. No other file is read."""
+    if not names and batch_id is None:
         bronze.touch(BRONZE_SCHEMA, stamp)
+        return
+    spark, batch_id = bronze.spark, bronze.next_batch_id if batch_id is None else batch_id
+    with Delivery(spark, landing, names) as delivery:
+        for name in delivery.cut_off:
+            log.warning("%s is held back: %s", name, CUT_OFF)
+        entries = file_names(spark, names).select(
+            "source_file_name",
+            time_literal(stamp).alias("loaded_at"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.when(F.col("source_file_name").isin(delivery.cut_off), CUT_OFF).alias("held_because"),
+        )
+        earlier = file_log(bronze).where(F.isnull("held_because") | ~F.col("source_file_name").isin(list(names)))
+        _log_table(bronze).replace(earlier.union(entries).coalesce(1), stamp)
+        bronze.append(with_lineage(delivery.rows(), stamp), stamp, batch_id, by_load_day=True)
+
+
+def file_log(bronze: Table) -> DataFrame:
+    """``source_file_name``, ``loaded_at`` and ``batch_id`` of every load, and ``held_because`` if it didn't happen."""
+    table = _log_table(bronze)
+    entries = table.read() if table.exists() else bronze.spark.read.schema(FILE_LOG_SCHEMA).parquet()
+    return entries.where(F.col("batch_id") < bronze.next_batch_id)
+
+
+def loads(bronze: Table) -> DataFrame:
+    """``source_file_name`` and ``loaded_at`` of each file that bronze has, even if it had no records."""
+    return file_log(bronze).where(F.isnull("held_because")).select("source_file_name", "loaded_at")
+
+
+def held_files(bronze: Table) -> DataFrame:
+    """The files that wait for a repair: ``source_file_name``, the ``reason`` and when each was last ``tried_at``."""
+    held = file_log(bronze).where(F.isnotnull("held_because"))
+    return held.selectExpr("source_file_name", "held_because AS reason", "loaded_at AS tried_at")
+
+
+def replaced_loads(bronze: Table) -> DataFrame:
+    """The ``loads`` of files that were loaded again later."""
+    return loads(bronze).exceptAll(latest_per_key(loads(bronze), ["source_file_name"], ["loaded_at"]))
+
+
+def not_yet_loaded(files: DataFrame, bronze: Table, since: datetime | None = None) -> list[str]:
+    """The names in ``files`` that bronze doesn't have, or didn't get at or after ``since``."""
+    known = loads(bronze).where(F.col("loaded_at") >= time_literal(since)) if since else loads(bronze)
+    return sorted({row.source_file_name for row in files.join(known, "source_file_name", "left_anti").collect()})
+
+
+def _log_table(bronze: Table) -> Table:
+    return Table(bronze.spark, f"{bronze.folder.path}_files")

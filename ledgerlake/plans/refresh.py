@@ -1,5 +1,6 @@
-"""The daily load from end to end, and starting over from bronze."""
+"""The daily load from end to end, reloading files, and starting over from bronze."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from ledgerlake.functions.dates import as_utc, utc_now
 from ledgerlake.gold.current import latest_sighting
 from ledgerlake.plans.gold import build_gold, update_history
 from ledgerlake.plans.increments import loaded_after, promote, promoted_until
-from ledgerlake.plans.ingest import ingest_new_files
-from ledgerlake.plans.silver import Verdict, build_silver, check_silver, extend_silver, split_bronze
+from ledgerlake.plans.ingest import ingest_new_files, load_files, not_yet_loaded, replaced_loads
+from ledgerlake.plans.silver import Verdict, build_silver, check_silver, extend_silver, split_bronze, standing_bronze
 from ledgerlake.schema import CUSTOMER_COLUMNS
+from ledgerlake.sources.landing import file_names
 from ledgerlake.sources.warehouse import Warehouse
 
 
@@ -32,7 +34,7 @@ def refresh(
     """
     warehouse = _opened(spark, warehouse)
     stamp = _ingest_once(landing, warehouse, as_of)
-    silver = build_silver(warehouse.bronze.read(), warehouse, stamp, dedupe, fold_status_case)
+    silver = build_silver(standing_bronze(warehouse, with_load_day=True), warehouse, stamp, dedupe, fold_status_case)
     verdict = check_silver(warehouse)
     if verdict.passed:
         update_history(silver, warehouse.history, stamp)
@@ -64,6 +66,26 @@ def refresh_incrementally(
     return verdict
 
 
+def reload_files(
+    spark: SparkSession, landing: str, warehouse: str | Warehouse, names: Sequence[str], as_of: datetime | None = None
+) -> Verdict:
+    """Load the named files again, and withdraw their earlier content from silver and gold.
+
+    Bronze keeps both loads. A withdrawn row may have superseded a version in any other file, so silver and
+    gold are rebuilt as by ``rebuild``. A cut-off file is held back and replaces nothing. To restart or repeat a
+    reload, call this again with the same ``as_of``, which must be later than the loads that it replaces.
+    """
+    warehouse, stamp = _opened(spark, warehouse), as_utc(as_of or utc_now())
+    bronze = warehouse.bronze
+    if bronze.stamp and stamp < bronze.stamp:
+        raise ValueError(f"bronze already has a load stamped {bronze.stamp}, which is after {stamp}")
+    if any("/" in name for name in names):
+        raise ValueError("only files directly in the landing folder can be loaded")
+    load_files(landing, not_yet_loaded(file_names(spark, names), bronze, since=stamp), bronze, stamp)
+    warehouse.withdrawn_loads.replace(replaced_loads(bronze), stamp)
+    return rebuild(standing_bronze(warehouse), warehouse, stamp)
+
+
 def rebuild(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> Verdict:
     """Replace silver and all of gold from the usable rows of ``bronze``; the others go to the quarantine.
 

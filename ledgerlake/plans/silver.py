@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import time_literal
 from ledgerlake.plans.increments import loaded_after
+from ledgerlake.schema import LINEAGE_COLUMNS, LOAD_DAY
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
@@ -38,10 +41,23 @@ def build_silver(
     dedupe: bool = False,
     fold_status_case: bool = False,
 ) -> DataFrame:
-    """Replace silver with all of ``bronze`` cleaned, and return it as stored."""
-    silver = clean_banking(bronze, fold_status_case)
-    warehouse.silver.replace(deduplicate_transactions(silver) if dedupe else silver, stamp)
-    return warehouse.silver.read()
+    """Replace silver with all of ``bronze`` cleaned, and return it as stored.
+
+    If ``bronze`` comes with its partition column, silver is partitioned alike and returned with it. ``dedupe``
+    shuffles the rows of all days together, so that partitions would only make many small files.
+    """
+    silver = clean_banking(bronze.drop(LOAD_DAY), fold_status_case)
+    by_load_day = LOAD_DAY in bronze.columns and not dedupe
+    warehouse.silver.replace(deduplicate_transactions(silver) if dedupe else silver, stamp, by_load_day=by_load_day)
+    return warehouse.silver.read(with_load_day=True)
+
+
+def standing_bronze(warehouse: Warehouse, with_load_day: bool = False) -> DataFrame:
+    """Bronze without the rows of loads that a reload has withdrawn."""
+    bronze, withdrawn = warehouse.bronze.read(with_load_day), warehouse.withdrawn_loads
+    if not withdrawn.exists():
+        return bronze
+    return bronze.join(withdrawn.read(), list(LINEAGE_COLUMNS), "left_anti").select(*bronze.columns)
 
 
 def extend_silver(warehouse: Warehouse, fold_status_case: bool = False) -> None:
@@ -49,7 +65,7 @@ def extend_silver(warehouse: Warehouse, fold_status_case: bool = False) -> None:
     bronze, silver = warehouse.bronze, warehouse.silver
     if silver.stamp != bronze.stamp:
         store = silver.append if silver.stamp else silver.replace
-        store(clean_banking(loaded_after(bronze, silver.stamp), fold_status_case), bronze.stamp)
+        store(clean_banking(loaded_after(bronze, silver.stamp), fold_status_case), bronze.stamp, by_load_day=True)
 
 
 def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> DataFrame:
@@ -67,10 +83,15 @@ def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None
 def check_silver(warehouse: Warehouse, passed_until: datetime | None = None) -> Verdict:
     """Run every check on the stored silver table, store the results and give one verdict.
 
-    The files that silver had at ``passed_until`` are known to pass, so only their ids are read again.
+    If silver was only added to since ``passed_until``, the rows it had then are known to pass, and just their
+    ids are read again.
     """
     silver = warehouse.silver
-    passed, unchecked = silver.read_split_at(passed_until) if passed_until else (None, silver.read())
+    if passed_until and (silver.replaced_at or passed_until) < passed_until:
+        passed = silver.read().where(F.col("loaded_at") <= time_literal(passed_until))
+        unchecked = loaded_after(silver, passed_until)
+    else:
+        passed, unchecked = None, silver.read()
     warehouse.check_results.replace(quality_gate(unchecked, passed_before=passed), silver.stamp)
     failed = warehouse.check_results.read().where("NOT passed").collect()
     verdict = Verdict({(row.check_name, row.column_name): row.failures for row in failed})

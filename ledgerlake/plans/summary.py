@@ -26,12 +26,17 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
     if has_gold(warehouse):
         publish_reports(warehouse)
         stamp = min((table.stamp for table in tables.values() if table.stamp), default=None)
-        lines += [_line(spark, name, "view", spark.table(name), stamp) for name in REPORT_NAMES]
+        lines.append(report_summary(spark, stamp))
     else:
         lines += [_line(spark, name, "view", None, None) for name in REPORT_NAMES]
     return _stacked(lines)
 
 
+def report_summary(spark: SparkSession, stamp: datetime | None = None) -> DataFrame:
+    """The summary lines of the 13 views, as this session sees them now."""
+    return _stacked([_line(spark, name, "view", spark.table(name), stamp) for name in REPORT_NAMES])
+
+
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """``gold_summary`` together with bronze, silver and the customer history."""
     tables = {"bronze": warehouse.bronze, "silver": warehouse.silver, "customer_snapshot": warehouse.history}

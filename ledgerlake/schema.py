@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -68,6 +69,8 @@ BUSINESS_COLUMNS = {
     "complaint_status": TEXT,
 }
 LINEAGE_COLUMNS = {"source_file_name": TEXT, "loaded_at": TIME}
+# The partition column of bronze and silver: the day of ``loaded_at``.
+LOAD_DAY = "load_day"
 
 TRANSACTION_COLUMNS = (
     "transaction_id",
@@ -109,3 +112,4 @@ BRONZE_SCHEMA = StructType([*RAW_SCHEMA, *_typed(*LINEAGE_COLUMNS)])
 SILVER_SCHEMA = _typed(*BUSINESS_COLUMNS, *LINEAGE_COLUMNS)
 TRANSACTION_SCHEMA = _typed(*TRANSACTION_COLUMNS)
 HISTORY_SCHEMA = _typed(*CUSTOMER_COLUMNS, *VERSION_COLUMNS)
+FILE_LOG_SCHEMA = _typed(*LINEAGE_COLUMNS).add("batch_id", LongType()).add("held_because", TEXT)

@@ -13,13 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # State with a row per customer or transaction id doesn't fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A task's rows are of few load days, so it can write them without sorting them by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # One load generates several hundred classes. Keep them all, and let the sessions of streams share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -31,12 +26,7 @@ SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("ledgerlake").config(map={**SETTINGS, **(settings or {})})
-    session = (builder.master(master) if master else builder).getOrCreate()
-    # By default the size of a split follows the number of live executors, and the CSV reader needs its
-    # two scans of a file to split it alike.
-    if session.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        session.conf.set("spark.sql.files.minPartitionNum", session.conf.get("spark.sql.shuffle.partitions"))
-    return session
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark is configured for."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,30 +42,23 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(self / subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, glob: str) -> str | None:
-        """The greatest name that matches. Hadoop sorts the matches, so only one of them leaves the JVM."""
-        matches = self._fs.globStatus(self._path(self.pattern(glob)))
-        return matches[-1].getPath().getName() if matches else None
+    def reading(self, name: str) -> closing:
+        """The file as a JVM stream, to be used in a ``with`` statement."""
+        return closing(self._fs.open(self._path(self / name)))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a subfolder."""
-        return self._fs.getContentSummary(self._path(self / name)).getLength()
+    def writing(self, name: str) -> closing:
+        """A new file as a JVM stream, to be used in a ``with`` statement."""
+        return closing(self._fs.create(self._path(self / name), False))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(self / name))
-        try:
+        with self.reading(name) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
         draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create(self._path(self / draft), False)
-        try:
+        with self.writing(draft) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:

@@ -1,80 +1,120 @@
-"""Reading delivered CSV files, of any size, by position.
-
-A quoted value may hold line feeds. Spark's ``multiLine`` reader allows for that by giving a whole
-file to one task, which won't do for a bank that exports everything as one file. Here files are read
-as lines, in splits like any text, and the few records that span lines are put together again: a line
-lies inside a quoted value if an odd number of quotes come before it in the file.
-"""
+"""Reading delivered CSV files, of any size, by position."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.dates import time_literal, utc_now
-from ledgerlake.functions.measures import or_zero
 from ledgerlake.schema import RAW_SCHEMA
-from ledgerlake.sources.files import Folder
+from ledgerlake.sources.csv_records import Records
+from ledgerlake.sources.files import Folder, literal_glob
+from ledgerlake.sources.scratch import Scratch
 
 FILE_PATTERN = "*.csv"
 # The feed's dialect: a quote is escaped by doubling it, and both empty fields and \N mean null.
 CSV_OPTIONS = {"escape": '"', "nullValue": r"\N", "emptyValue": r"\N", "mode": "PERMISSIVE"}
 
-# A line can begin or end a quoted value only if it has a quote at the edge of a field.
-_QUOTE_AT_FIELD_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
 _QUOTED_VALUE = r'(\A|,)"(?:[^"]++|"")*+"'
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+class Delivery:
+    """The ``*.csv`` files directly in a folder, or just those in ``names``.
+
+    ``cut_off`` names the files that end inside a quoted value; they give no records. As a context manager
+    it frees its working table on leaving, after which its DataFrames can't be read.
+    """
+
+    def __init__(self, spark: SparkSession, landing: str, names: Sequence[str] | None = None):
+        _pin_splits(spark)
+        folder = Folder(spark, landing)
+        if names is None:
+            names = [row.source_file_name for row in list_files(spark, landing).collect()]
+        lines = spark.read.text([literal_glob(folder / name) for name in names], lineSep="\n").selectExpr(
+            "_metadata.file_name AS file", "_metadata.file_block_start AS split", "value AS text"
+        )
+        self._scratch = Scratch(spark, "splits")
+        self._records = Records(lines, self._scratch)
+        self.cut_off = [unquote(name) for name in self._records.cut_off]
+
+    def __enter__(self) -> "Delivery":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._scratch.__exit__(*failure)
+
+    def records(self) -> DataFrame:
+        """The non-blank records, unparsed: ``source_file_name``, ``is_header`` and ``text``."""
+        text = F.when(F.endswith("text", F.lit("\r")), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
+        return (
+            self._records.read()
+            .select(_decoded(F.col("file")).alias("source_file_name"), "is_header", text.alias("text"))
+            .where(F.trim("text") != "")
+        )
+
+    def rows(self, schema: StructType = RAW_SCHEMA) -> DataFrame:
+        """The records after each header as rows of ``schema``, with their ``source_file_name``."""
+        parsed = self.records().where("NOT is_header").withColumn("fields", fields_of("text", schema))
+        return parsed.select("fields.*", "source_file_name")
 
 
 def read_raw_csv(spark: SparkSession, landing: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """The records of the ``*.csv`` files directly in a folder, with their ``source_file_name``.
 
     Headers and blank records are dropped, missing fields are null and extra fields are ignored.
-    An empty folder gives no rows. Spark hides files whose names start with ``_`` or ``.``.
+    An empty folder gives no rows, and a cut-off file is refused by name. Spark hides files whose names
+    start with ``_`` or ``.``.
     """
-    return parse_lines(read_lines(spark, landing), schema)
+    delivery = Delivery(spark, landing)
+    if delivery.cut_off:
+        raise ValueError(f"a quoted value is never closed in {', '.join(delivery.cut_off)}")
+    return delivery.rows(schema)
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of every ``*.csv`` file directly in a folder, for ``parse_lines`` or ``whole_records``."""
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``source_file_name`` of each ``*.csv`` file directly in a folder that has any bytes. None is opened."""
     folder = Folder(spark, landing)
     paths = [folder.pattern(FILE_PATTERN)] if folder.has_match(FILE_PATTERN) else []
-    return _with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), folder)
+    return _names(folder, spark.read.load(paths, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, landing: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of each file that the stream hasn't seen by that name before, for ``parse_lines``."""
+def stream_files(spark: SparkSession, landing: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """As ``list_files``, each name once, as the files arrive."""
     folder = Folder(spark, landing)
     # By default Spark skips a new file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge=f"{2**63 - 1}ms", recursiveFileLookup=True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_origin(reader.text(folder.pattern(FILE_PATTERN), lineSep="\n", recursiveFileLookup=True), folder)
-
-
-def parse_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Turn the lines of whole files into rows of ``schema`` and ``source_file_name``."""
-    return (
-        whole_records(lines)
-        .where("NOT is_header")
-        .select(fields_of("text", schema).alias("fields"), "source_file_name")
-        .select("fields.*", "source_file_name")
-    )
+    return _names(folder, reader.load(folder.pattern(FILE_PATTERN), "binaryFile", _LISTING_SCHEMA))
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """The non-blank records of whole files, unparsed: ``source_file_name``, ``is_header`` and ``text``."""
-    record = F.when(F.endswith("text", F.lit("\r")), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
-    return (
-        _records(lines)
-        .select(_decoded(F.col("file")).alias("source_file_name"), "is_header", record.alias("text"))
-        .where(F.trim("text") != "")
-    )
+def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The names as the column ``source_file_name``. They travel as one text, since no name has a slash."""
+    listed = F.array_remove(F.split(F.lit("/".join(names)), "/"), "")
+    return spark.range(0, 1, 1, 1).select(F.explode(listed).alias("source_file_name"))
 
 
 def fields_of(record: str, schema: StructType = RAW_SCHEMA) -> Column:
-    """A record's fields as a struct, bound to ``schema`` by position."""
-    return F.from_csv(record, schema.toDDL(), CSV_OPTIONS)
+    """A record's fields as a struct, bound to ``schema`` by position.
+
+    Spark's parser takes U+FFFF for the end of its input and carries the rest over into the next record, so
+    records with that character are split by a pattern instead.
+    """
+    by_pattern = F.expr(
+        rf"""transform(
+            array(transform(
+                regexp_extract_all(`{record}` || ',', r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'),
+                field -> if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)
+            )),
+            fields -> struct({", ".join(rf"nullif(nullif(get(fields, {n}), ''), r'\N')" for n in range(len(schema)))})
+        )[0]"""
+    )
+    parsed = F.from_csv(record, schema.toDDL(), CSV_OPTIONS)
+    return F.when(F.col(record).contains("\uffff"), by_pattern.try_cast(schema)).otherwise(parsed)
 
 
 def field_count(record: str) -> Column:
@@ -88,63 +128,20 @@ def with_lineage(records: DataFrame, loaded_at: datetime | None = None) -> DataF
     return records.withColumn("loaded_at", time_literal(loaded_at or utc_now()))
 
 
-def _with_origin(lines: DataFrame, folder: Folder) -> DataFrame:
-    """Name each line's file and split. A subfolder named like a CSV file is pruned before it is read."""
-    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    return lines.where(F.regexp_count(path, F.lit("/")) == folder.depth + 1).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
-    )
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per CSV record. No window is larger than a split, and no group larger than a record."""
-    text = F.col("text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    # An edge is a line on which a quoted value that spans lines begins or ends.
-    lines = lines.withColumn("edge", ((quotes % 2 == 1) & text.rlike(_QUOTE_AT_FIELD_EDGE)).cast("int"))
-
-    # The files are scanned twice. Unless ``get_session`` has pinned it, a split's size follows the cluster's.
-    unknown_split = F.raise_error("the cluster changed size while the read was planned; run it again")
-    earlier_lines = Window.partitionBy("file", "split").orderBy("line")
-    placed = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(_edges_before_splits(lines), ["file", "split"], "left")
-        .withColumns(
-            {
-                "edges_before": F.coalesce("edges_before", unknown_split) + _sum_before("edge", earlier_lines),
-                "is_header": (F.col("split") == 0) & (F.row_number().over(earlier_lines) == 1),
-            }
-        )
-    )
-    is_piece = (F.col("edge") == 1) | (F.col("edges_before") % 2 == 1)
-    pieces_in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    joined = (
-        placed.where(is_piece)
-        .groupBy("file", F.floor(F.col("edges_before") / 2))
-        .agg(F.array_join(pieces_in_order["text"], "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
-    )
-    columns = ["file", "text", "is_header"]
-    return placed.where(~is_piece).select(*columns).unionByName(joined.select(*columns))
-
-
-def _edges_before_splits(lines: DataFrame) -> DataFrame:
-    """One row per split. A file whose quotes don't pair up is refused: guessing would swallow records."""
-    splits = Window.partitionBy("file")
-    refusal = F.raise_error(F.concat(F.lit("a quoted value is never closed in "), _decoded(F.col("file"))))
-    before = F.when(F.sum("edge").over(splits) % 2 == 0, _sum_before("edge", splits.orderBy("split")))
-    return (
-        lines.groupBy("file", "split")
-        .agg(F.sum("edge").alias("edge"))
-        .select("file", "split", before.otherwise(refusal).alias("edges_before"))
-    )
+def _pin_splits(spark: SparkSession) -> None:
+    """By default the size of a split follows the number of live executors, and both scans must split alike."""
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
 
 
-def _sum_before(column: str, order: WindowSpec) -> Column:
-    return or_zero(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+def _names(folder: Folder, files: DataFrame) -> DataFrame:
+    """Leaves out what lies in a subfolder that is named like a CSV file."""
+    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    direct = files.where(F.regexp_count(path, F.lit("/")) == folder.depth + 1)
+    return direct.select(_decoded(F.col("_metadata.file_name")).alias("source_file_name"))
 
 
 def _decoded(file_name: Column) -> Column:
     """Spark gives file names percent-encoded, and ``url_decode`` would take a plus sign for a space."""
-    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.when(file_name.contains("%"), decoded).otherwise(file_name)

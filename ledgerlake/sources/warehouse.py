@@ -1,45 +1,45 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's ``overwrite`` empties a folder before it writes, and can't write a table that it is reading.
-So every write here goes to a new folder, and a small numbered file in ``_commits`` then says which
-folders and files make up the table. A write that stops midway is never seen, and a reader keeps the
-version it began with. A table takes one writer at a time.
+So every write here goes to a new folder, and a small numbered pointer file then says which folders
+make up the table. A write that stops midway is never seen. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.dates import as_utc
-from ledgerlake.operators.incremental import upsert
-from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.functions.dates import as_utc, day_of
+from ledgerlake.operators.incremental import upsert_in_order
+from ledgerlake.schema import DAY, LOAD_DAY, TEXT
 from ledgerlake.sources.files import Folder, literal_glob
 from ledgerlake.sources.scratch import new_folder
-
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
-# Every so many commits, the small writes that appends and merges left behind are rewritten as one.
-COMPACT_EVERY = 64
-SMALL_WRITE_BYTES = 64 * 2**20
+from ledgerlake.sources.views import table_changed
 
 LAYERS = ("bronze", "silver", "gold")
+# Each write's folder is named like a partition, so that Spark can tell which of two rows was written later.
+_WRITE = "write_id"
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One state of a table. ``stamp`` and ``batch_id`` say which run or micro-batch left it."""
+class _Pointer:
+    """The live folders of a table. Rows of ``corrections`` replace earlier ones with the same ``keys``."""
 
     number: int = 0
-    parts: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    corrections: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    by_load_day: bool = False
     schema: dict | None = None
     stamp: str | None = None
-    batch_id: int | None = None
+    replaced_at: str | None = None
+    batch_id: int = -1
 
 
 class Table:
@@ -57,139 +57,122 @@ class Table:
     @property
     def stamp(self) -> datetime | None:
         """The stamp of the last run that wrote the table."""
-        stamp = self._head().stamp
-        return datetime.fromisoformat(stamp) if stamp else None
+        return _as_time(self._pointer().stamp)
+
+    @property
+    def replaced_at(self) -> datetime | None:
+        """The stamp of the last run that replaced the table; later ones only added to it."""
+        return _as_time(self._pointer().replaced_at)
+
+    @property
+    def next_batch_id(self) -> int:
+        return self._pointer().batch_id + 1
 
     def exists(self) -> bool:
-        return self._head().number > 0
+        return self.folder.exists(_pointer_file(1))
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch is already in the table, as when Spark repeats it after a restart."""
-        last = self._head().batch_id
-        return last is not None and last >= batch_id
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes don't show in them."""
-        head = self._head()
-        if head.number == 0:
+        """Whether a batch is already in the table, as when Spark repeats it after a restart."""
+        return batch_id < self.next_batch_id
+
+    def read(self, with_load_day: bool = False) -> DataFrame:
+        """The rows as of now; later writes don't show in them.
+
+        ``with_load_day`` keeps the partition column of a table that has it, for filters that skip whole days.
+        """
+        live = self._pointer()
+        if not live.number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return self._scan(head.parts, StructType.fromJson(head.schema))
+        rows = self._scan(live, live.folders)
+        if live.corrections:
+            rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
+        return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day and not with_load_day else rows.drop(_WRITE)
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the last ``append`` added."""
-        head = self._head()
-        return self._scan(head.parts[-1:], StructType.fromJson(head.schema))
-
-    def read_split_at(self, stamp: datetime) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that were there by ``stamp``, and the rows that later runs added or rewrote."""
-        head = earlier = self._head()
-        while earlier.number and not (earlier.stamp and datetime.fromisoformat(earlier.stamp) <= stamp):
-            earlier = self._read_commit(earlier.number - 1)
-        parts, known, schema = set(head.parts), set(earlier.parts), StructType.fromJson(head.schema)
-        return self._scan(sorted(parts & known), schema), self._scan(sorted(parts - known), schema)
-
     def touch(self, schema: StructType, stamp: datetime | None = None) -> None:
         """Record a run that adds no rows, creating the table empty if need be."""
-        head = self._head()
-        if head.number == 0 or stamp:
-            self._commit(head, head.parts, schema, stamp, None)
-
-    def replace(self, rows: DataFrame, stamp: datetime | None = None, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(self._head(), [self._write(rows)], rows.schema, stamp, batch_id)
-
-    def append(self, rows: DataFrame, stamp: datetime | None = None, batch_id: int | None = None) -> None:
-        """Add ``rows``, unless they are a micro-batch that the table already has."""
-        if batch_id is None or not self.has_batch(batch_id):
-            head = self._head_matching(rows)
-            parts = [*self._compacted(head, head.parts), self._write(rows)]
-            self._commit(head, parts, rows.schema, stamp, batch_id)
-
-    def merge(
-        self, delta: DataFrame, keys: Sequence[str], stamp: datetime | None = None, combine: Combine = upsert
+        if stamp or not self.exists():
+            self._commit(self._pointer(), schema, stamp, None)
+
+    def replace(
+        self, rows: DataFrame, stamp: datetime | None = None, batch_id: int | None = None, by_load_day: bool = False
     ) -> None:
-        """Merge ``delta``, which has one row per key, rewriting only the files that hold one of its keys.
+        """Make ``rows`` the whole table. They may be computed from the table itself.
 
-        ``combine(rows of those files, delta, keys)`` gives their replacement. When no key is stored
-        yet, the merge is an append.
+        ``by_load_day`` partitions it by the day of ``loaded_at``, which suits rows that already lie together by load.
         """
-        head, schema = self._head_matching(delta), delta.schema
-        written = self._write(delta)
-        delta = self._scan([written], schema)
-        touched = self._files_holding(delta, keys, head.parts)
-        if touched:
-            staged, written = written, self._write(combine(self._scan(touched, schema), delta, keys))
-            self.folder.discard(staged)
-        untouched = self._compacted(head, self._parts_without(head.parts, touched))
-        self._commit(head, [*untouched, written], schema, stamp, None)
+        live = self._pointer()
+        layout = {"folders": [self._write(live, rows, by_load_day)], "corrections": [], "by_load_day": by_load_day}
+        self._commit(live, rows.schema, stamp, batch_id, replaced_at=_as_text(stamp) or live.stamp, **layout)
+
+    def append(
+        self,
+        rows: DataFrame,
+        stamp: datetime | None = None,
+        batch_id: int | None = None,
+        by_load_day: bool = False,
+        replacing: Sequence[str] = (),
+    ) -> None:
+        """Add ``rows``, unless they are a batch that the table already has. The first write decides the partitioning.
+
+        With ``replacing``, the table's key, there is one row per key and readers get it instead of earlier ones.
+        Nothing stored is read or rewritten for that, but every read pays a join until ``compact`` is run.
+        """
+        live = self._pointer()
+        if live.schema and _column_types(StructType.fromJson(live.schema)) != _column_types(rows.schema):
+            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder.path}")
+        if batch_id is not None and batch_id <= live.batch_id:
+            return
+        by_load_day = live.by_load_day if live.folders else by_load_day
+        written = self._write(live, rows, by_load_day)
+        if replacing and live.folders:
+            self._commit(live, rows.schema, stamp, batch_id, corrections=[*live.corrections, written], keys=replacing)
+        else:
+            self._commit(live, rows.schema, stamp, batch_id, folders=[*live.folders, written], by_load_day=by_load_day)
+
+    def compact(self) -> None:
+        """Fold in the corrections, if there are any, by writing the table anew. No load does this by itself."""
+        live = self._pointer()
+        if live.corrections:
+            self.replace(self.read(), by_load_day=live.by_load_day)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove between runs."""
-        used = set(map(_write_of, self._head().parts))
-        return [self.folder / name for name in self.folder.names() if name not in used]
-
-    def _head(self) -> Commit:
-        last = self.folder.last_name("_commits/*.json")
-        return self._read_commit(int(last.removesuffix(".json")) if last else 0)
-
-    def _read_commit(self, number: int) -> Commit:
-        return Commit(**json.loads(self.folder.read_text(_commit_file(number)))) if number else Commit()
-
-    def _head_matching(self, rows: DataFrame) -> Commit:
-        head = self._head()
-        if head.schema and _column_types(StructType.fromJson(head.schema)) != _column_types(rows.schema):
-            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder.path}")
-        return head
+        live = self._pointer()
+        return [self.folder / name for name in sorted({*self.folder.names()} - {*live.folders, *live.corrections})]
+
+    def _pointer(self) -> _Pointer:
+        """The last pointer file. They are numbered without gaps, so a search finds it without listing them."""
+        beyond = 1
+        while self.folder.exists(_pointer_file(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        last = beyond // 2 + bisect_left(unsure, True, key=lambda number: not self.folder.exists(_pointer_file(number)))
+        return _Pointer(**json.loads(self.folder.read_text(_pointer_file(last)))) if last else _Pointer()
 
     def _commit(
-        self, head: Commit, parts: Sequence[str], schema: StructType, stamp: datetime | None, batch_id: int | None
+        self, live: _Pointer, schema: StructType, stamp: datetime | None, batch_id: int | None, **layout: object
     ) -> None:
-        commit = Commit(
-            number=head.number + 1,
-            parts=parts,
-            schema=schema.jsonValue(),
-            stamp=as_utc(stamp).isoformat() if stamp else head.stamp,
-            batch_id=head.batch_id if batch_id is None else batch_id,
-        )
-        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
-
-    def _write(self, rows: DataFrame) -> str:
-        part = f"data-{uuid4().hex}"
-        rows.write.parquet(self.folder / part)
-        return part
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[literal_glob(self.folder / part) for part in parts])
-
-    def _compacted(self, head: Commit, parts: Sequence[str]) -> list[str]:
-        if head.number % COMPACT_EVERY:
-            return list(parts)
-        sizes = {write: self.folder.size(write) for write in set(map(_write_of, parts))}
-        small = {part for part in parts if sizes[_write_of(part)] < SMALL_WRITE_BYTES}
-        if len(small) < 2:
-            return list(parts)
-        rows = self._scan(sorted(small), StructType.fromJson(head.schema)).hint("rebalance")
-        return [*[part for part in parts if part not in small], self._write(rows)]
-
-    def _files_holding(self, delta: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> list[str]:
-        """Reads only the key columns, and brings back one name per file."""
-        if not parts:
-            return []
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = self._scan(parts, delta.schema).select(*keys, file)
-        matches = join_null_safe(stored, delta.select(*keys), keys, "left_semi")
-        return [row["_file"] for row in matches.select("_file").distinct().collect()]
-
-    def _parts_without(self, parts: Sequence[str], files: Sequence[str]) -> list[str]:
-        """A folder that loses a file is listed by its remaining files from then on."""
-        dropped, split = set(files), set(map(_write_of, files))
-        kept = []
-        for part in parts:
-            kept += [f"{part}/{name}" for name in self.folder.names(part)] if part in split else [part]
-        return [part for part in kept if part not in dropped]
+        pointer = asdict(live) | layout
+        pointer |= {"number": live.number + 1, "schema": schema.jsonValue(), "stamp": _as_text(stamp) or live.stamp}
+        pointer |= {} if batch_id is None else {"batch_id": batch_id}
+        self.folder.create_text(_pointer_file(live.number + 1), json.dumps(pointer))
+        table_changed(self.spark, self.folder.path)
+
+    def _write(self, live: _Pointer, rows: DataFrame, by_load_day: bool) -> str:
+        name = f"{_WRITE}={live.number + 1:010d}-{uuid4().hex}"
+        if by_load_day:
+            rows.withColumn(LOAD_DAY, day_of("loaded_at")).write.partitionBy(LOAD_DAY).parquet(self.folder / name)
+        else:
+            rows.write.parquet(self.folder / name)
+        return name
+
+    def _scan(self, live: _Pointer, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(live.schema).add(_WRITE, TEXT)
+        reader = self.spark.read.schema(schema.add(LOAD_DAY, DAY) if live.by_load_day else schema)
+        return reader.option("basePath", self.folder.path).parquet(*[literal_glob(self.folder / n) for n in names])
 
 
 class Warehouse:
@@ -218,6 +201,11 @@ class Warehouse:
         """Every delivered record as text, with its file and load time."""
         return self.table("bronze", "ledger")
 
+    @property
+    def withdrawn_loads(self) -> Table:
+        """The loads whose files were loaded again. Bronze keeps their rows, and no later layer takes them."""
+        return self.table("bronze", "withdrawn_loads")
+
     @property
     def silver(self) -> Table:
         """The records cleaned and typed."""
@@ -264,18 +252,16 @@ def write_table(rows: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return table.read()
 
 
-def publish_view(rows: DataFrame, name: str) -> None:
-    """Make ``rows`` available to ``spark.sql`` under a name. They are computed when the view is read."""
-    rows.createOrReplaceTempView(name)
+def _pointer_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
 
 
-def _write_of(part: str) -> str:
-    """The folder of a part, which is either that folder or one file in it."""
-    return part.partition("/")[0]
+def _as_text(stamp: datetime | None) -> str | None:
+    return stamp and as_utc(stamp).isoformat()
 
 
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:010d}.json"
+def _as_time(text: str | None) -> datetime | None:
+    return datetime.fromisoformat(text) if text else None
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

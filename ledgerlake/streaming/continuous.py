@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import as_utc, time_literal, utc_now
-from ledgerlake.plans.increments import promote
+from ledgerlake.plans.increments import loaded_after, promote
+from ledgerlake.plans.ingest import held_files, load_files, not_yet_loaded
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking
 from ledgerlake.silver.quarantine import invalid_rows, valid_rows
-from ledgerlake.sources.landing import parse_lines, stream_lines, with_lineage
-from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.sources.landing import list_files, stream_files
+from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.runner import start
 
+_TICK = timedelta(microseconds=1)
+
 
 def continuous_refresh(
     landing: str,
@@ -30,34 +33,39 @@ def continuous_refresh(
     The daily load rebuilds silver and stops for good at one bad row. A load that runs all day can do
     neither. Here only the new rows are cleaned, a row that fails a check goes to the quarantine and
     no further, and a transaction that is sent again replaces its earlier version in the fact. Each
-    batch's check results are added to ``silver/check_log``. Give this job a warehouse of its own.
+    batch's check results are added to ``silver/check_log``. A cut-off file is held back, and tried again
+    whenever other files arrive. Give this job a warehouse of its own.
     """
 
-    def load(lines: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
         bronze = warehouse.bronze
         if not bronze.has_batch(batch_id):
+            waiting = list_files(bronze.spark, landing).join(held_files(bronze), "source_file_name", "left_semi")
             stamp = _later_than(bronze.stamp, as_utc(clock()))
-            bronze.append(with_lineage(parse_lines(lines), stamp), stamp, batch_id)
+            load_files(landing, not_yet_loaded(arrived.union(waiting), bronze), bronze, stamp, batch_id)
         # A repeated batch goes on from its stored rows and stamp, so it ends as it would have.
-        raw, stamp = bronze.read_last_write(), bronze.stamp
-        promote(_screen(raw, warehouse, stamp, batch_id), warehouse, stamp)
+        promote(_screen(_last_load(bronze), warehouse, bronze.stamp, batch_id), warehouse, bronze.stamp)
 
-    arriving = stream_lines(warehouse.spark, landing, max_files_per_batch)
+    arriving = stream_files(warehouse.spark, landing, max_files_per_batch)
     return start(arriving, warehouse.bronze.checkpoint, load, every=every)
 
 
 def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int) -> DataFrame:
     """Store the batch's check results, its invalid rows and its valid ones, and return the latter."""
     results = quality_gate(clean_banking(raw)).withColumn("loaded_at", time_literal(stamp))
-    writes = {
-        warehouse.check_log: results,
-        warehouse.quarantine: invalid_rows(raw),
-        warehouse.silver: valid_rows(raw),
-    }
-    run_together(warehouse.spark, [partial(table.append, rows, stamp, batch_id) for table, rows in writes.items()])
-    return warehouse.silver.read_last_write()
+    writes = [
+        partial(warehouse.check_log.append, results, stamp, batch_id),
+        partial(warehouse.quarantine.append, invalid_rows(raw), stamp, batch_id),
+        partial(warehouse.silver.append, valid_rows(raw), stamp, batch_id, by_load_day=True),
+    ]
+    run_together(warehouse.spark, writes)
+    return _last_load(warehouse.silver)
+
+
+def _last_load(table: Table) -> DataFrame:
+    return loaded_after(table, table.stamp - _TICK)
 
 
 def _later_than(last: datetime | None, now: datetime) -> datetime:
     """Versions are ordered by their stamps, so these must rise even if the clock doesn't."""
-    return now if last is None else max(now, last + timedelta(microseconds=1))
+    return now if last is None else max(now, last + _TICK)

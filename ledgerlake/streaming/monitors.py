@@ -46,7 +46,7 @@ def monitor_monthly_totals(
             if not totals.has_batch(batch_id):
                 changes = _contributions(newest, 1).unionByName(_contributions(withdrawn, -1))
                 totals.replace(_summed(totals.read().unionByName(changes)), batch_id=batch_id)
-            counted.merge(newest, ["transaction_id"])
+            counted.append(newest, replacing=["transaction_id"])
 
     return start(versions, totals.checkpoint, apply, every=every)
 
@@ -75,7 +75,7 @@ def monitor_quality(
         results.replace(check_results(violations.read(), {check: _failures(check) for check in checks}))
 
     def apply(changed: DataFrame, _: int) -> None:
-        violations.merge(changed, ["check_name", "column_name", "value"])
+        violations.append(changed, replacing=["check_name", "column_name", "value"])
         publish()
 
     violations.touch(counters.schema)

@@ -5,6 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# State with a row per customer or transaction id doesn't fit the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(
     stream: DataFrame,
@@ -16,7 +26,16 @@ def start(
     """Run a batch ``every`` so often, such as ``"1 minute"``, or else work off what is there and stop.
 
     After a stop Spark repeats the unfinished batch, so ``write_batch`` must be safe to repeat.
+    The stream gets those of ``STATE_SETTINGS`` that the session doesn't set itself.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(write_batch).start()
+    settings = stream.sparkSession.conf
+    lent = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+    for key in lent:
+        settings.set(key, STATE_SETTINGS[key])
+    try:
+        return writer.foreachBatch(write_batch).start()
+    finally:
+        for key in lent:
+            settings.unset(key)

@@ -23,8 +23,12 @@ def append_silver(bronze: DataFrame, silver: Table, every: str | None = None) ->
 
 def upsert_transactions(silver: DataFrame, fact: Table, every: str | None = None) -> StreamingQuery:
     """Keep the newest version of each transaction in the fact, even if an older one arrives after it."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_newest(batch, fact, ["transaction_id"], ["loaded_at"])
+
     fact.touch(TRANSACTION_SCHEMA)
-    return start(fact_transaction(silver), fact.checkpoint, lambda batch, _: merge_newest(batch, fact), every=every)
+    return start(fact_transaction(silver), fact.checkpoint, merge, every=every)
 
 
 def track_customers(silver: DataFrame, customers: Table, every: str | None = None) -> StreamingQuery:
@@ -43,5 +47,9 @@ def track_customers(silver: DataFrame, customers: Table, every: str | None = Non
         )
         .select(key, *[f"latest.{name}" for name in attributes], "row_count", "last_loaded_at")
     )
+
+    def merge(changed: DataFrame, _: int) -> None:
+        customers.append(changed, replacing=[key])
+
     customers.touch(state.schema)
-    return start(state, customers.checkpoint, lambda changed, _: customers.merge(changed, [key]), "update", every)
+    return start(state, customers.checkpoint, merge, "update", every)

@@ -123,6 +123,20 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result`` and count the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each extract in ``data_dir`` as a view."""
     with duckdb.connect() as connection:

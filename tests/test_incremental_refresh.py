@@ -1,14 +1,19 @@
 """The incremental daily load ends where the full one does, on made-up files."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from ledgerlake.__main__ import main
 from ledgerlake.gold import star
 from ledgerlake.gold.customers import backfilled_history
+from ledgerlake.plans.gold import merge_transactions
 from ledgerlake.plans.increments import loaded_after, promoted_until
+from ledgerlake.plans.ingest import ingest_new_files
 from ledgerlake.plans.refresh import rebuild, refresh, refresh_incrementally
+from ledgerlake.plans.silver import build_silver
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking
 from ledgerlake.sources.warehouse import Warehouse
@@ -56,7 +61,25 @@ def test_a_stopped_run_ends_as_a_full_one_and_leaves_old_files_alone(spark, land
 
     assert_as_if_built_in_full(after_monday)
     assert old_files < set(silver.read().inputFiles())
-    assert old_files.isdisjoint(loaded_after(silver, MONDAY).inputFiles())
+
+
+def test_the_load_mark_opens_no_file_of_an_earlier_day(spark, landing, after_monday, capsys):
+    deliver(landing, "tuesday.csv", *TUESDAY_FILE)
+    assert refresh(spark, landing, after_monday, TUESDAY).passed
+    deliver(landing, "wednesday.csv", *WEDNESDAY_FILE)
+    ingest_new_files(spark, landing, after_monday.bronze, WEDNESDAY)
+    silver = build_silver(after_monday.bronze.read(with_load_day=True), after_monday, WEDNESDAY)
+    mondays = list(Path(after_monday.root).glob("silver/ledger/*/load_day=2026-09-21/*.parquet"))
+    assert mondays
+    for file in mondays:
+        file.write_bytes(b"damaged on purpose")
+
+    fact = after_monday.gold("fact_transaction")
+    star.new_transactions(silver, fact.read()).explain("formatted")
+    assert re.search(r"PartitionFilters: .*load_day#\d+ >=", capsys.readouterr().out)
+    merge_transactions(silver, fact)
+    assert fact.read().count() == 6
+    assert loaded_after(after_monday.silver, TUESDAY).count() == 2
 
 
 def test_full_and_incremental_runs_can_take_turns(spark, landing, after_monday):

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.audits.files import landing_file_audit
-from ledgerlake.plans.ingest import ingest_new_files
+from ledgerlake.plans.ingest import held_files, ingest_new_files
 from ledgerlake.schema import BRONZE_SCHEMA, TEXT
-from ledgerlake.sources.landing import read_lines, read_raw_csv
-from tests.support import deliver, in_order, rows_of
+from ledgerlake.sources.landing import Delivery, read_raw_csv
+from tests.support import deliver, in_order, rows_of, shuffled_rows, stopping_at
 
 THREE_FIELDS = StructType([StructField(name, TEXT) for name in "abc"])
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 9, day) for day in (21, 22, 23))
@@ -40,6 +40,10 @@ def test_dialect(spark, landing):
         '12,5" pipe,#c': ("12", '5" pipe', "#c"),
         "#13,\t,é\U0001f600": ("#13", "\t", "é\U0001f600"),
         '14,"""",""""""': ("14", '"', '""'),
+        "15,x\uffffy,z": ("15", "x\uffffy", "z"),
+        '16,"\uffff,""\n",\\N,extra': ("16", '\uffff,"\n', None),
+        '17,TV 55",c': ("17", 'TV 55"', "c"),
+        '18",b,"two\nlines"': ('18"', "b", "two\nlines"),
         ",,": (None, None, None),
     }
     content = "\n".join(['﻿"the\nheader",b,c', *records, "", "\r", "  ", "6,short"])
@@ -57,6 +61,24 @@ def test_records_survive_any_split_of_the_file(spark, configure, landing, split_
     assert read(spark, landing, content.getvalue()) == in_order(records)
 
 
+@pytest.mark.parametrize("split_bytes, broadcast_lines", [(97, 10_000), (2000, 0), (2**27, 10_000)])
+def test_stray_quotes_lose_no_record(spark, configure, landing, monkeypatch, split_bytes, broadcast_lines):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.openCostInBytes", 0)
+    monkeypatch.setattr("ledgerlake.sources.csv_records.MAX_BROADCAST_LINES", broadcast_lines)
+    chance = random.Random(split_bytes)
+    values = {'TV 55"': 'TV 55"', 'a""b': 'a""b', "c": "c", '",\n"",""\n"': ',\n","\n', '"\n\n,"': "\n\n,"}
+    records = [(str(number), *chance.choices(list(values), [3, 1, 9, 1, 1], k=2)) for number in range(1000)]
+    content = "".join(",".join(record) + "\n" for record in ["abc", *records])
+    assert read(spark, landing, content) == in_order((number, values[b], values[c]) for number, b, c in records)
+
+
+def test_only_records_that_span_lines_are_shuffled(spark, landing):
+    names = ['"Ann, B."'] * 5000 + ['"two\nlines"'] * 10
+    deliver(landing, "big.csv", *[{"customer_name": name} for name in names])
+    assert 10 <= shuffled_rows(read_raw_csv(spark, landing)) < 100
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, configure, landing):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.sql.adaptive.enabled", False)
@@ -97,7 +119,7 @@ def test_no_records_is_no_error(spark, landing, warehouse):
 
 def test_each_name_is_loaded_once_however_old_the_file(spark, landing, warehouse):
     deliver(landing, "first.csv", {"transaction_id": "T1"}, {"transaction_id": "T1"})
-    deliver(landing, "holiday.csv")
+    os.utime(deliver(landing, "holiday.csv"), (0, datetime(2100, 1, 1).timestamp()))
     ingest_new_files(spark, landing, warehouse.bronze, MONDAY)
 
     deliver(landing, "first.csv", {"transaction_id": "edited"})
@@ -113,16 +135,31 @@ def test_each_name_is_loaded_once_however_old_the_file(spark, landing, warehouse
     ]
 
 
-def test_a_refused_file_loads_once_it_is_repaired(spark, landing, warehouse):
+def test_a_cut_off_file_waits_for_its_repair_while_the_others_load(spark, landing, warehouse):
+    bronze = warehouse.bronze
     deliver(landing, "good.csv", {"transaction_id": "T1"})
-    deliver(landing, "damaged.csv", {"transaction_id": "T2", "customer_name": '"cut off'})
-    with pytest.raises(Exception, match="never closed in damaged.csv"):
+    deliver(landing, "cut+off 1.csv", {"transaction_id": "T2"}, {"transaction_id": "T3", "customer_name": '"cut'})
+    for stamp in (MONDAY, TUESDAY):
+        ingest_new_files(spark, landing, bronze, stamp)
+    assert rows_of(held_files(bronze)) == [("cut+off 1.csv", "the file ends inside a quoted value", TUESDAY)]
+
+    deliver(landing, "cut+off 1.csv", {"transaction_id": "T2"}, {"transaction_id": "T3", "customer_name": '"whole"'})
+    with stopping_at(bronze, after_commit=False):
+        ingest_new_files(spark, landing, bronze, WEDNESDAY)
+    for _ in range(2):
+        ingest_new_files(spark, landing, bronze, WEDNESDAY)
+    loaded = rows_of(bronze.read(), "transaction_id", "loaded_at")
+    assert loaded == [("T1", MONDAY), ("T2", WEDNESDAY), ("T3", WEDNESDAY)]
+    assert rows_of(held_files(bronze)) == []
+
+
+def test_a_file_logged_by_a_stopped_run_is_not_taken_for_loaded(spark, landing, warehouse, tmp_path):
+    deliver(landing, "first.csv", {})
+    with stopping_at(warehouse.bronze, after_commit=False):
         ingest_new_files(spark, landing, warehouse.bronze, MONDAY)
-    assert not warehouse.bronze.exists()
-
-    deliver(landing, "damaged.csv", {"transaction_id": "T2", "customer_name": '"whole again"'})
-    ingest_new_files(spark, landing, warehouse.bronze, MONDAY)
-    assert rows_of(warehouse.bronze.read(), "transaction_id", "customer_name") == [("T1", None), ("T2", "whole again")]
+    ingest_new_files(spark, tmp_path / "empty", warehouse.bronze, TUESDAY)
+    ingest_new_files(spark, landing, warehouse.bronze, WEDNESDAY)
+    assert rows_of(warehouse.bronze.read(), "loaded_at") == [(WEDNESDAY,)]
 
 
 def test_the_audit_finds_swapped_columns_and_records_of_another_width(spark, landing):
@@ -131,12 +168,14 @@ def test_the_audit_finds_swapped_columns_and_records_of_another_width(spark, lan
         "swapped.csv": "a,c,b\n1,2,3\n",
         "ragged.csv": 'a,b\n1\n"1,2,3"\n1,2,3,\n',
         "header_only.csv": "a,b,c\n",
+        "cut off.csv": 'a,b,c\n1,2,3\n4,"five',
     }
     for name, content in files.items():
         (landing / name).write_bytes(content.encode())
-    assert rows_of(landing_file_audit(read_lines(spark, landing), THREE_FIELDS)) == [
-        ("header_only.csv", 0, 0, 0, 0, True),
-        ("ragged.csv", 3, 2, 1, 1, False),
-        ("sound.csv", 3, 0, 0, 0, True),
-        ("swapped.csv", 1, 0, 0, 2, False),
+    assert rows_of(landing_file_audit(Delivery(spark, landing), THREE_FIELDS)) == [
+        ("cut off.csv", None, None, None, None, True, False),
+        ("header_only.csv", 0, 0, 0, 0, False, True),
+        ("ragged.csv", 3, 2, 1, 1, False, False),
+        ("sound.csv", 3, 0, 0, 0, False, True),
+        ("swapped.csv", 1, 0, 0, 2, False, False),
     ]

@@ -7,7 +7,7 @@ import pytest
 from ledgerlake.__main__ import main
 from ledgerlake.gold.star import TABLE_NAMES
 from ledgerlake.plans.gold import build_gold
-from ledgerlake.plans.refresh import rebuild, refresh
+from ledgerlake.plans.refresh import rebuild, refresh, reload_files
 from ledgerlake.plans.silver import check_silver, split_bronze
 from ledgerlake.plans.summary import gold_summary, warehouse_summary
 from ledgerlake.silver.checks import AcceptedValues, NotNull, Unique, check_not_null, quality_gate
@@ -131,6 +131,32 @@ def test_a_rebuild_forgets_what_the_warehouse_held(spark, warehouse):
     ]
 
 
+def test_a_reload_withdraws_what_the_files_held_before(spark, landing, after_monday):
+    thursday, friday = datetime(2026, 9, 24), datetime(2026, 9, 25)
+    deliver(landing, "wrong.csv", FIRST_FILE[0] | {"amount": "99"}, {"transaction_id": "T8", "customer_id": "gone"})
+    deliver(landing, "fixed.csv", {"transaction_id": "T9", "amount": "1"})
+    assert refresh(spark, landing, after_monday, TUESDAY, dedupe=True).passed
+
+    deliver(landing, "wrong.csv")
+    deliver(landing, "fixed.csv", {"transaction_id": "T9", "amount": "2"})
+    deliver(landing, "first.csv", {"customer_name": '"cut off'})
+    deliver(landing, "not_named.csv", {"transaction_id": "T7"})
+    names = ["wrong.csv", "fixed.csv", "first.csv"]
+    with stopping_at(after_monday.bronze, after_commit=True):
+        reload_files(spark, landing, after_monday, names, WEDNESDAY)
+    assert main([after_monday.root, "reload", str(landing), *names, "--as-of", WEDNESDAY.isoformat()]) == 0
+
+    standing = [("T1", 10, MONDAY), ("T2", 10, MONDAY), ("T3", 10, MONDAY), ("T9", 2, WEDNESDAY)]
+    assert rows_of(spark.table("fact_transaction"), "transaction_id", "amount", "loaded_at") == standing
+    assert ("gone",) not in rows_of(spark.table("dim_customer"), "customer_id")
+    assert after_monday.bronze.read().count() == 7
+
+    assert refresh(spark, landing, after_monday, friday).passed
+    assert after_monday.silver.read().count() == 5
+    with pytest.raises(ValueError, match="already has a load"):
+        reload_files(spark, landing, after_monday, names, thursday)
+
+
 def test_accepted_and_rejected_rows_make_up_bronze(spark, warehouse, messy_extracts):
     bronze = extracts.bronze_ledger(spark, messy_extracts)
     silver = split_bronze(bronze, warehouse)
@@ -163,7 +189,9 @@ def test_command_line(spark, landing, warehouse, tmp_path, capsys):
         (["inspect", str(landing)], "first.csv"),
         (["query", "load_audit"], "first.csv"),
         (["sql", "SELECT reason FROM quarantine"], "superseded"),
-        (["unused"], "/silver/ledger/data-"),
+        (["unused"], "/silver/ledger/write_id="),
+        (["held"], "reason"),
+        (["compact"], ""),
     ]:
         assert main([warehouse.root, *command]) == 0
         assert printed in capsys.readouterr().out

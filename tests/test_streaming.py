@@ -1,5 +1,6 @@
 """Each stream ends where the batch job does, though it is stopped on both sides of its commits."""
 
+import os
 import time
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from ledgerlake.functions.measures import count_equal, total_or_zero
 from ledgerlake.gold import star
 from ledgerlake.gold.current import customer_current
 from ledgerlake.gold.customers import backfilled_history
+from ledgerlake.plans.gold import build_gold, merge_transactions
 from ledgerlake.reports.payments import daily_channel_success
 from ledgerlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from ledgerlake.silver.checks import quality_gate
@@ -20,7 +22,7 @@ from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
 from ledgerlake.sources import extracts
 from ledgerlake.streaming import monitors, tables
 from ledgerlake.streaming.continuous import continuous_refresh
-from tests.support import assert_same_rows, deliver, rows_of, stopping_at
+from tests.support import assert_same_rows, deliver, rows_of, silver_rows, stopping_at
 
 
 @pytest.fixture
@@ -59,6 +61,17 @@ def test_the_fact_keeps_the_newest_version_in_any_order(spark, messy_extracts, s
     assert_same_rows(fact.read(), star.latest_transactions(stored.unionByName(star.fact_transaction(silver))))
 
 
+def test_published_reports_follow_batch_and_streamed_corrections(spark, landing, warehouse):
+    fact = warehouse.gold("fact_transaction")
+    build_gold(silver_rows(spark, {"amount": 10}), warehouse)
+    merge_transactions(silver_rows(spark, {"amount": 99, "loaded_at": "2026-09-02"}), fact)
+    assert rows_of(spark.table("avg_transaction_amount")) == [("DEPOSIT", 99)]
+
+    silver_rows(spark, {"amount": 7, "loaded_at": "2026-09-03"}).write.mode("append").parquet(str(landing))
+    tables.upsert_transactions(spark.readStream.schema(SILVER_SCHEMA).parquet(str(landing)), fact).awaitTermination()
+    assert rows_of(spark.sql("SELECT * FROM avg_transaction_amount")) == [("DEPOSIT", 7)]
+
+
 def test_customers_keep_their_latest_row(silver, warehouse, replay):
     customers = warehouse.gold("customers")
     replay(lambda stream: tables.track_customers(stream, customers), customers)
@@ -96,6 +109,7 @@ def test_checks_see_repeats_across_batches(silver, warehouse, replay):
     results, violations = warehouse.check_results, warehouse.gold("violations")
     replay(lambda stream: monitors.monitor_quality(stream, results, violations), violations, results)
     assert_same_rows(results.read(), quality_gate(silver))
+    assert "RocksDB" in violations.folder.read_text("_checkpoint/offsets/0")
 
 
 def test_a_stream_without_rows_leaves_readable_tables(spark, landing, warehouse):
@@ -120,7 +134,8 @@ def test_the_continuous_load_equals_a_rebuild_of_its_valid_rows(spark, landing,
         continuous_refresh(landing, warehouse, clock=lambda: datetime(2026, 9, 21)).awaitTermination()
 
     for number, (records, stop) in enumerate(zip(files, [warehouse.bronze, warehouse.history, warehouse.silver])):
-        deliver(landing, f"{number}.csv", *records)
+        # Each file is dated long before the one that came before it.
+        os.utime(deliver(landing, f"{number}.csv", *records), (0, datetime(2200 - 110 * number, 1, 1).timestamp()))
         with stopping_at(stop, after_commit=True):
             load()
         load()

@@ -4,13 +4,15 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.files import Folder
 from ledgerlake.sources.scratch import Scratch, shared_folder
-from ledgerlake.sources.warehouse import Table, publish_view, read_table, write_table
-from tests.support import frame, rows_of, stopping_at
+from ledgerlake.sources.views import publish_live_view, publish_view
+from ledgerlake.sources.warehouse import Table, read_table, write_table
+from tests.support import frame, in_order, rows_of, stopping_at
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def test_a_failed_write_is_never_seen(spark, table, pairs):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(last_task_fails)
     with stopping_at(table, after_commit=False):
-        table.merge(pairs(("a", 2), ("b", 2)), ["key"])
+        table.append(pairs(("a", 2), ("b", 2)), replacing=["key"])
     assert rows_of(table.read()) == [("a", 1)]
 
 
@@ -54,22 +56,24 @@ def test_a_repeated_batch_is_appended_once(table, pairs):
     for batch_id in (0, 0, 1, 1):
         table.append(pairs(("a", batch_id)), batch_id=batch_id)
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
-    assert rows_of(table.read_last_write()) == [("a", 1)]
 
 
-def test_small_writes_are_compacted_without_losing_track_of_new_rows(table, pairs, monkeypatch):
-    monkeypatch.setattr("ledgerlake.sources.warehouse.COMPACT_EVERY", 3)
-    for day in range(1, 6):
-        table.append(pairs(("a", day)), datetime(2026, 9, day))
-        assert rows_of(table.read_last_write()) == [("a", day)]
-    assert rows_of(table.read()) == [("a", day) for day in range(1, 6)]
-    assert len(table.unused_folders()) == 3
+def test_the_last_of_many_commits_is_found(table, pairs):
+    for day in range(1, 20):
+        table.touch(pairs().schema, datetime(2026, 9, day))
+        assert table.stamp == datetime(2026, 9, day)
 
-    rows = rows_of(table.read())
-    # The first three days were rewritten on the fourth.
-    for stamp, unchanged in [("2026-09-05", 5), ("2026-09-04", 4), ("2026-09-02", 0), ("2026-08-01", 0)]:
-        older, newer = table.read_split_at(datetime.fromisoformat(stamp))
-        assert (rows_of(older), rows_of(newer)) == (rows[:unchanged], rows[unchanged:])
+
+def test_a_live_view_follows_writes_from_any_session_until_it_is_replaced(spark, table, pairs):
+    reader = spark.newSession()
+    table.replace(pairs(("a", 1)))
+    publish_live_view(reader, "pairs", [table.folder.path], Table(reader, table.folder.path).read)
+    table.append(pairs(("a", 2)), replacing=["key"])
+    assert rows_of(reader.table("pairs")) == [("a", 2)]
+
+    publish_view(reader.range(1), "pairs")
+    table.replace(pairs(("a", 3)))
+    assert rows_of(reader.table("pairs")) == [(0,)]
 
 
 def test_rows_of_another_shape_are_refused(table, pairs):
@@ -78,20 +82,27 @@ def test_rows_of_another_shape_are_refused(table, pairs):
         table.append(pairs(("a", 1)).withColumn("value", F.lit("text")))
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, pairs):
+def test_later_corrections_win_and_compaction_changes_no_row(table, pairs):
     table.replace(pairs(*[(f"k{number}", number) for number in range(8)], (None, 8)).repartition(4))
-    files = set(table.read().inputFiles())
+    for delta in [("new", 99)], [("k3", None)], [(None, 0), ("k5", 50), ("new", 90)]:
+        table.append(pairs(*delta), replacing=["key"])
+    expected = {f"k{number}": number for number in range(8)} | {"k3": None, "k5": 50, None: 0, "new": 90}
+    assert rows_of(table.read()) == in_order(expected.items())
+    assert table.unused_folders() == []
 
-    table.merge(pairs(("new", 9)), ["key"])
-    assert files < set(table.read().inputFiles())
+    table.compact()
+    assert rows_of(table.read()) == in_order(expected.items())
+    assert len(table.unused_folders()) == 4
 
-    table.merge(pairs(("k3", None)), ["key"])
-    assert len(files - set(table.read().inputFiles())) == 1
 
-    table.merge(pairs((None, 0), ("k5", 50), ("new", 90)), ["key"])
-    expected = {f"k{number}": number for number in range(8)} | {"k3": None, "k5": 50, None: 0, "new": 90}
-    assert len(rows_of(table.read())) == len(expected)
-    assert dict(rows_of(table.read())) == expected
+def test_scattered_corrections_write_only_their_own_rows(spark, table):
+    table.replace(spark.range(0, 16_000, 1, 16).selectExpr("id AS key", "0 AS value"))
+    files = set(table.read().inputFiles())
+    table.append(spark.range(0, 16_000, 100).selectExpr("id AS key", "1 AS value"), replacing=["key"])
+    stored = Path(table.folder.path.removeprefix("file:")).rglob("*.parquet")
+    assert files < set(table.read().inputFiles())
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == 16_160
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 15_840), (1, 160)]
 
 
 def test_superseded_folders_are_listed_and_kept(table, pairs):
@@ -102,15 +113,17 @@ def test_superseded_folders_are_listed_and_kept(table, pairs):
     assert not any(Path(unused).name in file for file in table.read().inputFiles())
 
 
-def test_of_two_writers_the_slower_one_fails(spark, table, pairs):
+def test_of_two_writers_the_slower_one_fails(spark, table, pairs, monkeypatch):
     table.replace(pairs(("a", 1)))
+    commit = table.folder.create_text
 
-    def overtaken(stored, delta, keys):
+    def overtaken(name: str, text: str) -> None:
         Table(spark, table.folder.path).append(pairs(("other writer", 1)))
-        return delta
+        commit(name, text)
 
+    monkeypatch.setattr(table.folder, "create_text", overtaken)
     with pytest.raises(FileExistsError):
-        table.merge(pairs(("a", 2)), ["key"], combine=overtaken)
+        table.append(pairs(("a", 2)), replacing=["key"])
     assert rows_of(table.read()) == [("a", 1), ("other writer", 1)]
 
 
