@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.rows import attach, row_key, spare_name
+from ledgerlake.llm.rows import row_key, spare_name
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
@@ -66,11 +66,12 @@ def drop_near_duplicates(
     Null ids come last. Among rows with the same id the choice depends only on their values.
     """
     _, groups = _group(docs, shingle_words, max_distance, id_col, text_col)
-    key, place = row_key(id_col, text_col), spare_name(docs, "_place")
-    other_values = F.to_json(F.struct("*").dropFields(text_col))
-    unrepeated = docs.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(other_values)))
-    firsts = groups.select(F.col("first").alias("key"), "root")
-    return attach(unrepeated.where(F.col(place) == 1).drop(place), key, firsts, lambda _: {}, how="inner")
+    key, place = spare_name(docs, "_key"), spare_name(docs, "_place")
+    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields(text_col)))
+    # Repeated rows are cut to one before the shuffle as well as after it, and the join reuses that shuffle.
+    keyed = docs.withColumn(key, row_key(id_col, text_col)).withColumn(place, F.row_number().over(repeats))
+    firsts = groups.select(F.col("first").alias(key))
+    return keyed.where(F.col(place) == 1).join(firsts, key, "left_semi").drop(key, place)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, tile_size: int = 512) -> DataFrame:
