@@ -72,6 +72,10 @@ class Folder:
         """Remove an entry that the caller itself wrote earlier in this run."""
         self._fs.delete(self._path(self / name), True)
 
+    def discard_at_exit(self, name: str) -> None:
+        """As ``discard``, when the application ends."""
+        self._fs.deleteOnExit(self._path(self / name))
+
 
 def literal_glob(path: str) -> str:
     """``path`` as Spark's readers need it, since they take every path for a glob."""

@@ -28,7 +28,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 class Scratch:
     """Cuts lineage by writing tables. Unlike a checkpoint, they have true sizes for planning joins.
 
-    As a context manager it frees its tables on leaving.
+    As a context manager it frees its tables on leaving. Otherwise they last until the application ends, since
+    a returned DataFrame may still read them.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -47,6 +48,7 @@ class Scratch:
         """Compute ``rows`` now and return them as stored."""
         name = f"{self._name}/{uuid4().hex}"
         rows.write.parquet(self._folder / name)
+        self._folder.discard_at_exit(self._name)
         self._tables.append(name)
         return self._spark.read.schema(rows.schema).parquet(literal_glob(self._folder / name))
 
