@@ -157,9 +157,10 @@ def _add_gram_product(
 
 
 def sum_over_tasks(
-    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...], parts: int = 64
+    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of one array per partition. The arrays are shuffled in ``parts``, and added up as they stream by."""
+    """The sum of one array per partition. Each reducer gets a part of every array, and adds them as they stream by."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.linspace(0, np.prod(shape), parts + 1).astype(int)
     schema = "part int, values array<double>"
 

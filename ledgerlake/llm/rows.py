@@ -35,11 +35,12 @@ def attach(
 ) -> DataFrame:
     """``rows`` with ``columns`` added or replaced.
 
-    ``findings`` has at most one row per ``key``. ``columns`` gets that row as a struct, or null.
+    ``findings`` has at most one row per ``key``. ``columns`` gets that row as a struct, or null. The join is
+    null-safe for the reason given at ``join_skewed``: it lets Spark split a much repeated row over many tasks.
     """
     own_key, found_key, found = (spare_name(rows, name) for name in ("_key", "_found_key", "_found"))
     packed = findings.select(F.col("key").alias(found_key), F.struct(*findings.drop("key").columns).alias(found))
-    joined = rows.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(found_key), how)
+    joined = rows.withColumn(own_key, key).join(packed, F.col(own_key).eqNullSafe(F.col(found_key)), how)
     return joined.withColumns(dict(columns(F.col(found)))).drop(own_key, found_key, found)
 
 
