@@ -12,6 +12,7 @@ import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +31,12 @@ FURNITURE_NAMES = frozenset(
 # A header is furniture too, unless it is the article's own.
 HEADER_NAMES = frozenset("head header topbar".split())
 CONTAINER_TAGS = frozenset("article body div main section td".split())
-# The weight of text outside the element that a page marks as its article.
+# The weight of text outside the element that a page marks as its article or, if it marks none, outside the
+# smallest element with the headline and two blocks of a paragraph's length.
 OUTSIDE_WEIGHT = 0.02
+PARAGRAPH_CHARS = 120
+# A heading further ahead of the text than this many blocks is the site's name, not the headline.
+MAX_LEAD_BLOCKS = 4
 
 _PUNCTUATION = re.compile("[.,;:!?。，、！？]")
 
@@ -118,18 +123,16 @@ def _aggregate(blocks: list[Block], elements: list[Element]) -> list[_Path]:
 def _smooth(paths: list[_Path], smoothing: float) -> list[list[float]]:
     """Each path's ratios, drawn towards the highest in its container.
 
-    The strongest container also takes in the headline before it, and whatever lies between its own blocks.
+    The strongest container also takes in whatever lies between its own blocks, and between them and the headline.
     """
     own = [path.ratios() for path in paths]
     strongest = max(zip(paths, own), key=lambda pair: math.prod(pair[1]))[0].container
     span = [number for path in paths if path.container == strongest for number in path.blocks]
     first, last = min(span), max(span)
     headlines = (number for path in paths if path.leaf == "h1" and path.weight == 1 for number in path.blocks)
-    headline = max((number for number in headlines if number <= last), default=None)
-    homes = [
-        strongest if path.blocks == [headline] or first < path.blocks[0] and path.blocks[-1] < last else path.container
-        for path in paths
-    ]
+    headline = max((number for number in headlines if first - MAX_LEAD_BLOCKS <= number <= last), default=first)
+    first = min(first, headline)
+    homes = [strongest if first <= path.blocks[0] and path.blocks[-1] <= last else path.container for path in paths]
     peaks = defaultdict(lambda: [0.0] * len(own[0]))
     for home, ratios in zip(homes, own):
         peaks[home] = list(map(max, peaks[home], ratios))
@@ -141,14 +144,13 @@ def _smooth(paths: list[_Path], smoothing: float) -> list[list[float]]:
 
 def _weights(blocks: list[Block], elements: list[Element]) -> tuple[dict[Element, float], Element | None]:
     """What the page's own markup says of each element, from 0 for furniture to 1, and its article if it marks one."""
-    chars_before = [0]
-    for block in blocks:
-        chars_before.append(chars_before[-1] + len(block.text) - block.link_chars)
+    lengths = [len(block.text) - block.link_chars for block in blocks]
+    chars_before = [0, *accumulate(lengths)]
+    paragraphs_before = [0, *accumulate(length >= PARAGRAPH_CHARS for length in lengths)]
 
     def chars(element: Element) -> int:
         return chars_before[element.last] - chars_before[element.first]
 
-    # A form or a "with-sidebar" around the headline and most of the text is layout, whatever it is called.
     around_headline = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements):
         if element in around_headline:
@@ -160,19 +162,29 @@ def _weights(blocks: list[Block], elements: list[Element]) -> tuple[dict[Element
             in_article.add(element)
         is_header = element.tag == "header" or not HEADER_NAMES.isdisjoint(element.names)
         is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
-        is_layout = element in around_headline and 2 * chars(element) > chars_before[-1]
+        # A form or a "with-sidebar" around the headline and most of the text is layout, whatever it is called.
+        is_layout = element in around_headline and (_is_landmark(element) or 2 * chars(element) > chars_before[-1])
         if element.parent in furniture or (is_marked or is_header and element not in in_article) and not is_layout:
             furniture.add(element)
 
     def claim(element: Element) -> tuple:
         return element in around_headline, element.tag == "article", chars(element)
 
-    landmarks = [element for element in elements if _is_landmark(element) and element not in furniture]
-    article = max(landmarks, key=claim, default=None)
-    # A teaser is often marked as an article as well.
-    if article and article not in around_headline and 5 * chars(article) < chars_before[-1]:
-        article = None
-    weights = {element: 1 if not article or _encloses(article, element) else OUTSIDE_WEIGHT for element in elements}
+    # A teaser is often marked as an article as well, but is short and has no headline.
+    readable = sum(length for length, block in zip(lengths, blocks) if block.element not in furniture)
+    candidates = [
+        element
+        for element in elements
+        if element not in furniture and (element in around_headline or 5 * chars(element) >= readable)
+    ]
+    article = max(filter(_is_landmark, candidates), key=claim, default=None)
+    headed = [
+        element
+        for element in candidates
+        if element in around_headline and paragraphs_before[element.last] - paragraphs_before[element.first] >= 2
+    ]
+    favoured = article or (headed or elements[:1])[-1]
+    weights = {element: 1 if _encloses(favoured, element) else OUTSIDE_WEIGHT for element in elements}
     return weights | dict.fromkeys(furniture, 0), article
 
 

@@ -14,6 +14,8 @@ TITLE, PARAGRAPHS = "A short title", [prose(1, 60), "Yes.", prose(2, 90), "1 < 2
 PARTS = {
     "title": TITLE,
     "body": "".join(f"<p>{escape(text)}</p>" for text in PARAGRAPHS),
+    "lead": PARAGRAPHS[0],
+    "rest": "".join(f"<p>{escape(text)}</p>" for text in PARAGRAPHS[1:]),
     "unclosed": "".join(f"<p><b>{escape(text)}<br>" for text in PARAGRAPHS),
     "divs": "".join(f"<div>{escape(text)}</div>" for text in PARAGRAPHS),
     "wrapped": "".join(f"<div><p>{escape(text)}</p></div>" for text in PARAGRAPHS),
@@ -32,6 +34,12 @@ LAYOUTS = {
     "<div class=sidebar><p>{blurb}</div></div>",
     "bare": "<div><div>{menu}</div><div><p>{blurb}</p></div><div><h2>{title}</h2>{body}</div><div>{remarks}</div>"
     "<div>{blurb}</div></div>",
+    "long remarks": "<div><div><h1>Site</h1>{menu}</div><div><h1>{title}</h1>{body}</div>"
+    "<div><p>{rant}<p>{rant}</div></div>",
+    "tagged": "<article class='post tag-social'><h1>{title}</h1>{body}</article><div class=comments>{rant}</div>",
+    "lead apart": "<div>{menu}</div><div><div><h1>{title}</h1><p>{lead}</div><div>{rest}</div></div><div>{blurb}</div>",
+    "site name": "<div><h1>Site</h1>{menu}</div><div><h2>{title}</h2>{body}</div>",
+    "teaser": "<div><h2>{title}</h2>{body}</div><article><p>{blurb}</article>",
     "obscure": "<div class=q1>{menu}</div><div class=z7><h1>{title}</h1><div class=k2>{divs}</div></div>"
     "<div class=x9>{blurb}</div>",
     "wrapped": "<div>{menu}</div><div><h1>{title}</h1>{wrapped}{menu}</div><div>{blurb}</div>",
