@@ -101,9 +101,10 @@ def find_leaks(
             weight = len(block.passages.owners) / fit_passages
             space = fit_latent_space(sample, block.passages, frequencies, weight, search.rank)
             found.append(results.keep(texts.mapInArrow(partial(block.find_in, space=space), schema)))
-    leaks = reduce(DataFrame.union, found).groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    found = reduce(DataFrame.union, found)
+    leaks = found.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     none = F.array().cast(f"array<{LEAK_TYPE}>")
-    return attach(docs, key, leaks, lambda row: {leaks_col: F.coalesce(row["leaks"], none)})
+    return attach(docs, key, leaks, lambda row: {leaks_col: F.coalesce(row["leaks"], none)}, count=found.count())
 
 
 def drop_contaminated(

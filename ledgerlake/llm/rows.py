@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_FINDINGS = 200_000
+
 
 def row_key(id_col: str, *content: str | Column) -> Column:
     """Identifies a row even if its id is null or repeated. Rows share a key only if ``content`` agrees too.
@@ -32,14 +34,19 @@ def attach(
     findings: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]],
     how: str = "left",
+    count: int | None = None,
 ) -> DataFrame:
     """``rows`` with ``columns`` added or replaced.
 
     ``findings`` has at most one row per ``key``. ``columns`` gets that row as a struct, or null. The join is
     null-safe for the reason given at ``join_skewed``: it lets Spark split a much repeated row over many tasks.
+
+    Findings are broadcast if their ``count`` is given and small. Otherwise ``rows`` are shuffled, but joined by
+    hash, so that texts are never sorted.
     """
     own_key, found_key, found = (spare_name(rows, name) for name in ("_key", "_found_key", "_found"))
     packed = findings.select(F.col("key").alias(found_key), F.struct(*findings.drop("key").columns).alias(found))
+    packed = packed.hint("broadcast" if count is not None and count <= MAX_BROADCAST_FINDINGS else "shuffle_hash")
     joined = rows.withColumn(own_key, key).join(packed, F.col(own_key).eqNullSafe(F.col(found_key)), how)
     return joined.withColumns(dict(columns(F.col(found)))).drop(own_key, found_key, found)
 
