@@ -58,7 +58,7 @@ def fit_quality_model(
     texts = labelled_texts(docs, bounded_sample(labels, max_rows, labels.count()), id_col, text_col)
     measured = texts.select(measures("text").alias("measures"), "label").distinct()
     # The second cut holds the bound even if one id has many texts, and fixes the order of the rows.
-    sample = bounded_sample(measured, max_rows, max_rows).toArrow()
+    sample = measured.orderBy(F.xxhash64("measures", "label")).limit(max_rows).toArrow()
     rows = sample["measures"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(np.asfortranarray(rows), sample["label"].to_numpy())
 
