@@ -51,7 +51,7 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    bucket_units: int = 50_000,
+    bucket_units: int = 4_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -81,7 +81,7 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    bucket_units: int = 50_000,
+    bucket_units: int = 4_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
