@@ -5,7 +5,9 @@ password beside an address opens a door. So every part gets a role, and a weak p
 complementary one lies near it in the same scope. Everything here is a built-in Spark expression.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +20,17 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class PartKind:
-    """A pattern, matched leftmost without overlaps. Matches in which ``check`` finds nothing are then dropped."""
+    """A pattern, matched leftmost without overlaps. Matches in which ``check`` finds nothing are then dropped.
+
+    Every match contains one of ``needs``, so a text without any is spared the pattern.
+    """
 
     name: str
     role: str | None
     pattern: str
     strong: bool = False
     check: str | None = None
+    needs: tuple[str, ...] = (":", "=")
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
@@ -40,8 +46,8 @@ KINDS = (
         strong=True,
         check=rf"\A[A-Za-z_]+{_IS}{_TOKEN}{{12}}",
     ),
-    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
-    PartKind("hex", SECRET, "[0-9a-f]{16,}", strong=True),
+    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True, needs=("AKIA",)),
+    PartKind("hex", SECRET, "[0-9a-f]{16,}", strong=True, needs=("",)),
     PartKind(
         "password",
         SECRET,
@@ -54,8 +60,9 @@ KINDS = (
         SECRET,
         "[A-Za-z0-9+/]{30,}={0,2}",
         check=r"\A(?=.{30,100}\z)(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])",
+        needs=("",),
     ),
-    PartKind("url_login", SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)"),
+    PartKind("url_login", SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)", needs=("://",)),
     PartKind(
         "user",
         IDENTIFIER,
@@ -70,7 +77,7 @@ KINDS = (
 )
 
 # A scope ends at a blank line, at a section header such as [staging], or at a line of dashes.
-_SCOPE_BREAK = PartKind("break", None, r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,80}\][ \t\r]*\n|---)")
+_SCOPE_BREAK = PartKind("break", None, r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,80}\][ \t\r]*\n|---)", needs=("\n",))
 
 SPANS_TYPE = "array<struct<kind:string,role:string,start:bigint,end:bigint,strong:boolean,linked:boolean>>"
 
@@ -119,7 +126,8 @@ def _describe(span: Column) -> Column:
 
 
 def _matches(kind: PartKind) -> Column:
-    return F.regexp_extract_all("text", F.lit(kind.pattern), 0)
+    can_match = reduce(operator.or_, map(F.col("text").contains, kind.needs))
+    return F.when(can_match, F.regexp_extract_all("text", F.lit(kind.pattern), 0)).otherwise(F.array())
 
 
 def _steps(number: int, kind: PartKind, matches: Column) -> Column:
