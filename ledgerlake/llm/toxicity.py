@@ -6,14 +6,17 @@ seen other ones. So an expression keeps counts of its own class only where the c
 everywhere else both models discount and back off with the same, shared counts.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.expressions import literal_table
 from ledgerlake.llm.logistic import fit_platt, sigmoid
 from ledgerlake.llm.rows import bounded_sample, labelled_texts, usable_labels
 from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
@@ -109,20 +112,15 @@ def _sample(
     """``text``, ``label`` and ``set_aside``. A much copied text counts once, or its words would mark its class."""
     ordinary, toxic = (bounded_sample(labels.where(F.col("label") == of), max_rows, int(totals[of])) for of in (0, 1))
     texts = labelled_texts(docs, ordinary.union(toxic), id_col, text_col).withColumn("digest", F.xxhash64("text"))
-    fitting = texts.select("id", "label", "digest", F.length("text").alias("chars"))
-    one_per_id = (
-        fitting.where(F.col("chars").between(1, max_chars))
-        .groupBy("id", "label")
-        .agg(F.min("digest").alias("digest"), F.min_by("chars", "digest").alias("chars"))
-    )
-    in_class = Window.partitionBy("label").orderBy("digest")
-    chosen = (
-        one_per_id.groupBy("label", "digest", "chars")
-        .agg(F.min("id").alias("id"))
-        .withColumns({"used": F.sum("chars").over(in_class), "set_aside": F.row_number().over(in_class) % 5 == 2})
-        .where(F.col("used") <= max_chars)
-    )
-    return texts.join(F.broadcast(chosen), ["id", "label", "digest"]).select("text", "label", "set_aside").distinct()
+    # One short row per sampled id.
+    sizes = texts.groupBy("id", "label").agg(F.min(F.struct("digest", F.length("text")))).collect()
+    chosen = []
+    for label in (0, 1):
+        fitting = sorted({size for _, own, size in sizes if own == label and 0 < size[1] <= max_chars})
+        within = bisect_right(list(accumulate(chars for _, chars in fitting)), max_chars)
+        chosen += [(label, digest, place % 5 == 1) for place, (digest, _) in enumerate(fitting[:within])]
+    chosen = literal_table(docs.sparkSession, chosen, "label int, digest long, set_aside boolean")
+    return texts.join(F.broadcast(chosen), ["label", "digest"]).select("text", "label", "set_aside").distinct()
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
