@@ -68,10 +68,12 @@ def drop_near_duplicates(
     _, groups = _group(docs, shingle_words, max_distance, id_col, text_col)
     key, place = spare_name(docs, "_key"), spare_name(docs, "_place")
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields(text_col)))
-    # Repeated rows are cut to one before the shuffle as well as after it, and the join reuses that shuffle.
-    keyed = docs.withColumn(key, row_key(id_col, text_col)).withColumn(place, F.row_number().over(repeats))
     firsts = groups.select(F.col("first").alias(key))
-    return keyed.where(F.col(place) == 1).join(firsts, key, "left_semi").drop(key, place)
+    # Repeated rows are cut to one before the shuffle as well as after it. The join reuses that shuffle only if
+    # the keys have the very same type, and if it is no semi join, which Spark would push below the window.
+    keyed = docs.withColumn(key, row_key(id_col, text_col).cast(firsts.schema[key].dataType))
+    unrepeated = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    return unrepeated.join(firsts, key).drop(key, place)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, tile_size: int = 512) -> DataFrame:
