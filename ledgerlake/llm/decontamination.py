@@ -24,7 +24,7 @@ from ledgerlake.llm.latent import (
     slots_of,
     unfold,
 )
-from ledgerlake.llm.rows import attach, row_key, spare_name, uniform
+from ledgerlake.llm.rows import attach, in_small_batches, row_key, spare_name, uniform
 from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
 from ledgerlake.sources.scratch import Scratch
 
@@ -85,7 +85,7 @@ def find_leaks(
     blocks = math.ceil(chars / search.block_chars)
 
     key = row_key(id_col, text_col)
-    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(key.alias("key"), F.col(text_col).alias("text"))
     schema = texts.select("key", F.lit(None).cast(LEAK_TYPE).alias("leak")).schema
     frequencies = passage_frequencies(texts.select("text"), search.passage_words)
     fit_passages = max(min(search.fit_passages, frequencies[0]), 1)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.html_blocks import Block, Element, read_blocks
+from ledgerlake.llm.rows import in_small_batches
 
 # The tags, and the words in a class, id or role, by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -58,7 +59,7 @@ def extract_main_text(
     def main_texts(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "", threshold, smoothing) for page in html], pa.string())
 
-    return pages.withColumn(text_col, main_texts(html_col))
+    return in_small_batches(pages).withColumn(text_col, main_texts(html_col))
 
 
 def main_text(html: str, threshold: float = 0.6, smoothing: float = 0.8) -> str:

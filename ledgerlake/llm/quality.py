@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.additive import AdditiveModel, fit_additive_model
-from ledgerlake.llm.rows import bounded_sample, labelled_texts, usable_labels
+from ledgerlake.llm.rows import bounded_sample, in_small_batches, labelled_texts, usable_labels
 from ledgerlake.llm.words import DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, Words, in_chunks, mix, pair_hash
 
 # A term of a fitted model names its features by their positions here.
@@ -71,7 +71,7 @@ def score_quality(
     The text alone decides, so equal texts score alike, and null scores as the empty text. There is no shuffle.
     """
     chance = F.arrow_udf(lambda texts: pa.array(model.chances(measure(texts))), "double")
-    return docs.withColumn(score_col, chance(text_col))
+    return in_small_batches(docs).withColumn(score_col, chance(text_col))
 
 
 def measure(texts: pa.Array) -> np.ndarray:

@@ -51,6 +51,17 @@ def attach(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own_key, found_key, found)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that hands Python a few MB at a time unless it has a limit of its own.
+
+    Spark's default is 64 MB, and both the JVM and the worker of every core keep buffers of that size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if rows.sparkSession.conf.get(setting, None) is None:
+        rows.sparkSession.conf.set(setting, "4m")
+    return rows
+
+
 def uniform(*columns: str | Column) -> Column:
     """A number in [0, 1) that looks random but depends only on ``columns``, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
@@ -76,5 +87,5 @@ def labelled_texts(docs: DataFrame, sample: DataFrame, id_col: str, text_col: st
 
     Its bound makes it safe to broadcast, so the corpus is scanned but not shuffled.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return texts.join(F.broadcast(sample), "id")

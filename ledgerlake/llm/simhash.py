@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.rows import row_key, spare_name
+from ledgerlake.llm.rows import in_small_batches, row_key, spare_name
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
@@ -118,7 +118,7 @@ def _group(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key``, ``fingerprint`` and ``root``, and each root's ``first`` key."""
-    scratch = Scratch(docs.sparkSession, "simhash")
+    docs, scratch = in_small_batches(docs), Scratch(docs.sparkSession, "simhash")
     prints = scratch.keep(
         docs.select(row_key(id_col, text_col).alias("key"), simhash(text_col, shingle_words).alias("fingerprint"))
     )

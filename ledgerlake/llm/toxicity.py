@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.expressions import literal_table
 from ledgerlake.llm.logistic import fit_platt, sigmoid
-from ledgerlake.llm.rows import bounded_sample, labelled_texts, usable_labels
+from ledgerlake.llm.rows import bounded_sample, in_small_batches, labelled_texts, usable_labels
 from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
 from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
@@ -99,7 +99,8 @@ def score_toxicity(
 
     The text alone decides, so equal texts score alike. Null and wordless texts score 0. There is no shuffle.
     """
-    return docs.withColumn(score_col, F.arrow_udf(lambda texts: pa.array(model.chances(texts)), "double")(text_col))
+    chance = F.arrow_udf(lambda texts: pa.array(model.chances(texts)), "double")
+    return in_small_batches(docs).withColumn(score_col, chance(text_col))
 
 
 def _compress(ratios: np.ndarray) -> np.ndarray:
