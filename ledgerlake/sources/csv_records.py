@@ -8,7 +8,11 @@ record where it lies, and moves only the lines of records that span several.
 Only a quote at the start of a field opens a value. Anywhere else it is plain text.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import json
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.scratch import Scratch
@@ -16,11 +20,13 @@ from ledgerlake.sources.scratch import Scratch
 # The line numbers of records that span lines are broadcast up to this many, and shuffled beyond.
 MAX_BROADCAST_LINES = 4_000_000
 
-_REST_OF_VALUE = r'(?:[^"]++|"")*+'
-_FIELDS_THEN_OPEN_VALUE = rf'(?:(?:"{_REST_OF_VALUE}"|(?!"))[^,]*+,)*+"{_REST_OF_VALUE}'
+_REST_OF_VALUE = r'[^"]*+(?:""[^"]*+)*+'
+# From outside a value: plain text, whole values and stray quotes, up to a value that stays open.
+_UP_TO_OPEN_VALUE = rf'[^"]*+(?:(?:(?<=[^,])"|"{_REST_OF_VALUE}")[^"]*+)*+"'
 # Whether a line ends inside a value, if it begins outside one and if it begins inside one.
-_OPENS = rf"\A{_FIELDS_THEN_OPEN_VALUE}\z"
-_STAYS_OPEN = rf'\A{_REST_OF_VALUE}(?:"[^,]*+,{_FIELDS_THEN_OPEN_VALUE})?\z'
+_OPENS = rf"\A{_UP_TO_OPEN_VALUE}"
+_STAYS_OPEN = rf'\A{_REST_OF_VALUE}(?:\z|"{_UP_TO_OPEN_VALUE})'
+_STARTS = "array<struct<place:bigint,first:bigint,last:bigint,opened_before:bigint,is_cut_off:boolean>>"
 
 
 class Records:
@@ -31,133 +37,103 @@ class Records:
     """
 
     def __init__(self, lines: DataFrame, scratch: Scratch):
-        self._lines = lines.withColumn("line", F.monotonically_increasing_id())
+        self._lines = lines.selectExpr("*", "xxhash64(file, split) AS place", "monotonically_increasing_id() AS line")
         self._splits = scratch.keep(_survey(self._lines))
-        self._starts = _starts(self._splits)
-        summary = self._starts.agg(
-            F.collect_set(F.when(F.col("is_cut_off"), F.col("file"))),
-            F.sum(F.when(~F.col("is_cut_off"), F.col("spanning_lines"))),
-        ).first()
-        self.cut_off: list[str] = sorted(summary[0])
-        self._spanning_lines: int = summary[1] or 0
+        self.cut_off: list[str] = []
+        self._spanning_lines, starts = 0, []
+        # One short row per split, like the list of splits that Spark itself keeps to plan the scan.
+        outlines = sorted(self._splits.drop("marks").collect())
+        for file, splits in groupby(outlines, lambda split: split.file):
+            starts += self._follow_splits(file, splits)
+        listed = F.from_json(F.lit(json.dumps(starts)), _STARTS)
+        self._starts = F.broadcast(lines.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
 
     def read(self) -> DataFrame:
         """One row per record: ``file``, ``is_header`` and ``text``."""
-        # One row per split, like the list of tasks that Spark itself keeps.
-        starts = F.broadcast(self._starts.select("file", "split", "first", "last", "is_cut_off"))
-        moved = F.raise_error("the files or their splits changed while they were read; read them again")
+        moved = "raise_error('the files or their splits changed while they were read; read them again')"
         lines = (
-            self._lines.join(starts, ["file", "split"], "left")
-            .where(F.when(F.col("line").between(F.col("first"), F.col("last")), ~F.col("is_cut_off")).otherwise(moved))
-            .withColumn("is_header", F.expr("split = 0 AND line = first"))
+            self._lines.join(self._starts, "place", "left")
+            .where(f"if(line >= first AND line <= last, NOT is_cut_off, {moved})")
+            .selectExpr("file", "split", "line", "split = 0 AND line = first AS is_header", "text")
         )
-        columns = ["file", "is_header", "text"]
         if not self._spanning_lines:
-            return lines.select(*columns)
-        pieces = _pieces(self._splits, self._starts)
-        pieces = F.broadcast(pieces) if self._spanning_lines <= MAX_BROADCAST_LINES else pieces.hint("shuffle_hash")
-        in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-        joined = (
-            lines.join(pieces, "line")
-            .groupBy("file", "opened_at")
-            .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order["text"], "\n").alias("text"))
-        )
-        whole = lines.join(pieces, "line", "left").where(F.isnull("opened_at"))
-        return whole.select(*columns).union(joined.select(*columns))
+            return lines.drop("split", "line")
+        pieces = _pieces(self._splits.drop("first", "last").join(self._starts, "place"))
+        pieces = pieces.hint("broadcast" if self._spanning_lines <= MAX_BROADCAST_LINES else "shuffle_hash")
+        text = "array_join(sort_array(collect_list(struct(split, line, text))).text, chr(10)) AS text"
+        joined = lines.join(pieces, "line").groupBy("file", "opened_at").agg(F.bool_or("is_header"), F.expr(text))
+        whole = lines.join(pieces, "line", "left").where("opened_at IS NULL").select("file", "is_header", "text")
+        return whole.union(joined.drop("opened_at"))
+
+    def _follow_splits(self, file: str, splits: Iterable[Row]) -> list[dict]:
+        """For each split of a file, the line at which the record that it starts in was ``opened_before``, if any."""
+        starts, opened_at, spanning_lines = [], None, 0
+        for split in splits:
+            starts.append({"place": split.place, "first": split.first, "last": split.last, "opened_before": opened_at})
+            course = split.from_outside if opened_at is None else split.from_inside
+            spanning_lines += course.lines
+            if not course.inside:
+                opened_at = None
+            elif course.opened_at is not None:
+                opened_at = course.opened_at
+        if opened_at is None:
+            self._spanning_lines += spanning_lines
+        else:
+            self.cut_off.append(file)
+        return [start | {"is_cut_off": opened_at is not None} for start in starts]
 
 
 def _survey(lines: DataFrame) -> DataFrame:
     """Per split: its ``first`` and ``last`` line, its ``marks``, and how it ends for either way it can begin."""
     text = F.col("text")
     effect = F.struct("line", text.rlike(_OPENS).alias("opens"), text.rlike(_STAYS_OPEN).alias("stays_open"))
+    marks = "sort_array(collect_list(mark) FILTER (WHERE mark.opens OR NOT mark.stays_open)) AS marks"
     return (
         lines.withColumn("mark", F.when(text.contains('"'), effect))
-        .groupBy("file", "split")
-        .agg(
-            F.min("line").alias("first"),
-            F.max("line").alias("last"),
-            F.expr("sort_array(collect_list(mark) FILTER (WHERE mark.opens OR NOT mark.stays_open))").alias("marks"),
-        )
+        .groupBy("file", "split", "place")
+        .agg(F.expr("min(line) AS first"), F.expr("max(line) AS last"), F.expr(marks))
         # Of several marks in a row that can only close a value, the first is enough.
         .withColumn("marks", F.expr("filter(marks, (mark, n) -> n = 0 OR mark.opens OR get(marks, n - 1).opens)"))
-        .withColumns({"from_outside": _follow_marks(False), "from_inside": _follow_marks(True)})
+        .selectExpr("*", f"{_follow_marks(False)} AS from_outside", f"{_follow_marks(True)} AS from_inside")
     )
 
 
-def _follow_marks(inside: bool) -> Column:
+def _follow_marks(inside: bool) -> str:
     """Whether the split ends ``inside`` a value, where it last ``opened_at`` a record, and how many lines such have."""
-    return F.expr(
-        f"""aggregate(
-            marks,
-            struct({inside} AS inside, CAST(NULL AS bigint) AS opened_at, 0L AS lines),
-            (state, mark) -> CASE
-                WHEN NOT state.inside AND mark.opens THEN struct(true AS inside, mark.line AS opened_at, state.lines)
-                WHEN state.inside AND NOT mark.stays_open THEN struct(
-                    false AS inside, state.opened_at, state.lines + mark.line - nvl(state.opened_at, first) + 1 AS lines
-                )
-                ELSE state END,
-            state -> struct(
-                state.inside, state.opened_at,
-                state.lines + if(state.inside, last - nvl(state.opened_at, first) + 1, 0) AS lines
+    return f"""aggregate(
+        marks,
+        struct({inside} AS inside, CAST(NULL AS bigint) AS opened_at, 0L AS lines),
+        (state, mark) -> CASE
+            WHEN NOT state.inside AND mark.opens THEN struct(true AS inside, mark.line AS opened_at, state.lines)
+            WHEN state.inside AND NOT mark.stays_open THEN struct(
+                false AS inside, state.opened_at, state.lines + mark.line - nvl(state.opened_at, first) + 1 AS lines
             )
-        )"""
-    )
-
-
-def _starts(splits: DataFrame) -> DataFrame:
-    """Per split: whether it ``starts_inside`` a value, where that record was ``opened_before``, and its file's fate."""
-    file = Window.partitionBy("file")
-    in_order = file.orderBy("split")
-    # Without their marks the rows are small, and one partition spares the windows a shuffle.
-    steps = splits.drop("marks").coalesce(1)
-    steps = steps.withColumns({"opens": F.col("from_outside.inside"), "stays_open": F.col("from_inside.inside")})
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    course = F.when(F.col("was_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    return _with_states(steps, in_order).select(
-        "file",
-        "split",
-        "first",
-        "last",
-        F.col("was_inside").alias("starts_inside"),
-        F.last(course["opened_at"], ignorenulls=True).over(earlier).alias("opened_before"),
-        course["lines"].alias("spanning_lines"),
-        F.max_by("is_inside", "split").over(file).alias("is_cut_off"),
-    )
-
-
-def _pieces(splits: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``line`` of a record that spans lines, with the line that the record was ``opened_at``."""
-    wanted = starts.where("spanning_lines > 0 AND NOT is_cut_off").select("first", "starts_inside", "opened_before")
-    in_order = Window.partitionBy("first").orderBy("line")
-    # A split that starts inside a value gets a mark that opens one just before its first line.
-    entry = F.expr("struct(first - 1 AS line, starts_inside AS opens, true AS stays_open)")
-    marks = splits.join(F.broadcast(wanted), "first").select(
-        "first", "last", "opened_before", F.inline(F.array_prepend("marks", entry))
-    )
-    return (
-        _with_states(marks, in_order)
-        .where("is_inside != was_inside")
-        .withColumn("closed_at", F.coalesce(F.lead("line").over(in_order), "last"))
-        .where("is_inside")
-        .selectExpr(
-            "explode(sequence(greatest(line, first), closed_at)) AS piece",
-            "if(line < first, opened_before, line) AS opened_at",
+            ELSE state END,
+        state -> struct(
+            state.inside, state.opened_at,
+            state.lines + if(state.inside, last - nvl(state.opened_at, first) + 1, 0) AS lines
         )
-        .withColumnRenamed("piece", "line")
-    )
+    )"""
 
 
-def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add ``was_inside`` and ``is_inside``: the state before and after each step, starting outside.
+def _pieces(splits: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that spans lines, with the line that the record was ``opened_at``.
 
-    A step with ``opens`` equal to ``stays_open`` sets the state, and any other keeps or flips it. So the state is
-    the last one set, flipped as often as there were flips since.
+    A mark with ``opens`` equal to ``stays_open`` sets the state, and any other keeps or flips it. So the state is the
+    last one set, flipped as often as there were flips since. A mark before the first line sets how the split begins.
     """
-    is_flipped = F.count_if(F.col("opens") & ~F.col("stays_open")).over(in_order) % 2 == 1
-    unflipped = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("is_flipped"))
-    last_set = F.coalesce(F.last(unflipped, ignorenulls=True).over(in_order), F.lit(False))
+    entry = "struct(first - 1 AS line, isnotnull(opened_before) AS opens, isnotnull(opened_before) AS stays_open)"
+    so_far = "OVER (PARTITION BY first ORDER BY line)"
+    last_set = f"last(if(opens = stays_open, opens != is_flipped, NULL), true) {so_far}"
     return (
-        steps.withColumn("is_flipped", is_flipped)
-        .withColumn("is_inside", last_set != F.col("is_flipped"))
-        .withColumn("was_inside", F.lag("is_inside", 1, False).over(in_order))
+        splits.where("NOT is_cut_off")
+        .selectExpr("first", "last", "opened_before", f"inline(concat(array({entry}), marks))")
+        .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} % 2 = 1 AS is_flipped")
+        .selectExpr("*", f"{last_set} != is_flipped AS is_inside")
+        .selectExpr("*", f"lag(is_inside, 1, false) {so_far} AS was_inside")
+        .where("is_inside != was_inside")
+        .selectExpr("*", f"nvl(lead(line) {so_far}, last) AS closed_at")
+        .where("is_inside")
+        .selectExpr("explode(sequence(greatest(line, first), closed_at))", "if(line < first, opened_before, line)")
+        .toDF("line", "opened_at")
     )

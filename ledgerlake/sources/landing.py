@@ -104,17 +104,13 @@ def fields_of(record: str, schema: StructType = RAW_SCHEMA) -> Column:
     Spark's parser takes U+FFFF for the end of its input and carries the rest over into the next record, so
     records with that character are split by a pattern instead.
     """
-    by_pattern = F.expr(
-        rf"""transform(
-            array(transform(
-                regexp_extract_all(`{record}` || ',', r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'),
-                field -> if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)
-            )),
-            fields -> struct({", ".join(rf"nullif(nullif(get(fields, {n}), ''), r'\N')" for n in range(len(schema)))})
-        )[0]"""
-    )
+    value = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = rf"""regexp_extract_all(`{record}` || ',', r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),')"""
+    values = rf"transform({fields}, field -> nullif(nullif({value}, ''), r'\N'))"
+    by_position = ", ".join(f"get(fields, {number}) AS `{name}`" for number, name in enumerate(schema.names))
+    by_pattern = F.expr(f"transform(array({values}), fields -> struct({by_position}))[0]")
     parsed = F.from_csv(record, schema.toDDL(), CSV_OPTIONS)
-    return F.when(F.col(record).contains("\uffff"), by_pattern.try_cast(schema)).otherwise(parsed)
+    return F.when(F.col(record).contains("\uffff"), by_pattern).otherwise(parsed)
 
 
 def field_count(record: str) -> Column:

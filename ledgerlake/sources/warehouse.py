@@ -48,6 +48,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._last_read: tuple[_Pointer, DataFrame | None] = _Pointer(), None
 
     @property
     def checkpoint(self) -> str:
@@ -83,9 +84,12 @@ class Table:
         live = self._pointer()
         if not live.number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        rows = self._scan(live, live.folders)
-        if live.corrections:
-            rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
+        known, rows = self._last_read
+        if live != known:
+            rows = self._scan(live, live.folders)
+            if live.corrections:
+                rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
+            self._last_read = live, rows
         return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day and not with_load_day else rows.drop(_WRITE)
 
     def read_if_exists(self) -> DataFrame | None:
