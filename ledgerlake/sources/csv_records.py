@@ -86,14 +86,17 @@ class Records:
 def _survey(lines: DataFrame) -> DataFrame:
     """Per split: its ``first`` and ``last`` line, its ``marks``, and how it ends for either way it can begin."""
     text = F.col("text")
-    effect = F.struct("line", text.rlike(_OPENS).alias("opens"), text.rlike(_STAYS_OPEN).alias("stays_open"))
-    marks = "sort_array(collect_list(mark) FILTER (WHERE mark.opens OR NOT mark.stays_open)) AS marks"
+    # Until the marks are thinned, each is one number: its line, then a bit each for ``opens`` and ``stays_open``.
+    packed = F.col("line") * 4 + text.rlike(_OPENS).cast("int") * 2 + text.rlike(_STAYS_OPEN).cast("int")
+    marks = "sort_array(collect_list(mark) FILTER (WHERE mark % 4 != 1)) AS marks"
+    # Of several marks in a row that can only close a value, the first is enough.
+    thinned = "filter(marks, (mark, n) -> n = 0 OR mark % 4 > 0 OR get(marks, n - 1) % 4 > 0)"
+    unpacked = "struct(mark DIV 4 AS line, mark % 4 >= 2 AS opens, mark % 2 = 1 AS stays_open)"
     return (
-        lines.withColumn("mark", F.when(text.contains('"'), effect))
+        lines.withColumn("mark", F.when(text.contains('"'), packed))
         .groupBy("file", "split", "place")
         .agg(F.expr("min(line) AS first"), F.expr("max(line) AS last"), F.expr(marks))
-        # Of several marks in a row that can only close a value, the first is enough.
-        .withColumn("marks", F.expr("filter(marks, (mark, n) -> n = 0 OR mark.opens OR get(marks, n - 1).opens)"))
+        .withColumn("marks", F.expr(f"transform({thinned}, mark -> {unpacked})"))
         .selectExpr("*", f"{_follow_marks(False)} AS from_outside", f"{_follow_marks(True)} AS from_inside")
     )
 

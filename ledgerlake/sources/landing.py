@@ -58,8 +58,8 @@ class Delivery:
 
     def rows(self, schema: StructType = RAW_SCHEMA) -> DataFrame:
         """The records after each header as rows of ``schema``, with their ``source_file_name``."""
-        parsed = self.records().where("NOT is_header").withColumn("fields", fields_of("text", schema))
-        return parsed.select("fields.*", "source_file_name")
+        fields = F.inline(F.array(fields_of("text", schema)))
+        return self.records().where("NOT is_header").select(fields, "source_file_name")
 
 
 def read_raw_csv(spark: SparkSession, landing: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
