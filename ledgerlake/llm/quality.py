@@ -55,7 +55,7 @@ def fit_quality_model(
         return pa.array(list(measure(texts)), pa.list_(pa.float64()))
 
     labels = usable_labels(labels, id_col, label_col)
-    texts = labelled_texts(docs, bounded_sample(labels, max_rows, labels.count()), id_col, text_col)
+    texts = labelled_texts(docs, bounded_sample(labels, max_rows, labels.count()), max_rows, id_col, text_col)
     measured = texts.select(measures("text").alias("measures"), "label").distinct()
     # The second cut holds the bound even if one id has many texts, and fixes the order of the rows.
     sample = measured.orderBy(F.xxhash64("measures", "label")).limit(max_rows).toArrow()

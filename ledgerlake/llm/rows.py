@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_FINDINGS = 200_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def row_key(id_col: str, *content: str | Column) -> Column:
@@ -28,6 +29,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def for_joining(rows: DataFrame, count: int | None, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The smaller side of a join: broadcast if its ``count`` is known and within ``limit``, else shuffled."""
+    return rows.hint("broadcast" if count is not None and count <= limit else "shuffle_hash")
+
+
 def attach(
     rows: DataFrame,
     key: Column,
@@ -46,7 +52,7 @@ def attach(
     """
     own_key, found_key, found = (spare_name(rows, name) for name in ("_key", "_found_key", "_found"))
     packed = findings.select(F.col("key").alias(found_key), F.struct(*findings.drop("key").columns).alias(found))
-    packed = packed.hint("broadcast" if count is not None and count <= MAX_BROADCAST_FINDINGS else "shuffle_hash")
+    packed = for_joining(packed, count, MAX_BROADCAST_FINDINGS)
     joined = rows.withColumn(own_key, key).join(packed, F.col(own_key).eqNullSafe(F.col(found_key)), how)
     return joined.withColumns(dict(columns(F.col(found)))).drop(own_key, found_key, found)
 
@@ -82,10 +88,10 @@ def usable_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return given.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
 
 
-def labelled_texts(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text`` and ``label`` of the documents in ``sample``, which comes from ``bounded_sample``.
+def labelled_texts(docs: DataFrame, labels: DataFrame, count: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``label`` of the documents in ``labels``, which has at most ``count`` rows.
 
-    Its bound makes it safe to broadcast, so the corpus is scanned but not shuffled.
+    If they are few, the corpus is scanned but not shuffled.
     """
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.join(F.broadcast(sample), "id")
+    return texts.join(for_joining(labels, count), "id")

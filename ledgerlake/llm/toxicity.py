@@ -1,242 +1,188 @@
-"""Toxicity from two class-conditional bigram language models with interpolated Kneser-Ney smoothing.
+"""Toxicity from two class-conditional Kneser-Ney language models.
 
-A text is toxic if, per word, the model of toxic texts finds it likelier than the model of ordinary ones.
-Two independent models would mostly differ by chance, since most expressions are rare and each class has
-seen other ones. So an expression keeps counts of its own class only where the classes clearly differ;
-everywhere else both models discount and back off with the same, shared counts.
+A text is toxic if, per word, the model of toxic texts finds it likelier than the model of ordinary ones. The models
+are counted over all labelled texts and stay in stored tables, so they grow with the corpus. Scoring sends them to
+the executors while they are small, and joins the texts' words to them beyond that. Both ways give the same scores.
 """
 
-from bisect import bisect_right
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.expressions import literal_table
-from ledgerlake.llm.logistic import fit_platt, sigmoid
-from ledgerlake.llm.rows import bounded_sample, in_small_batches, labelled_texts, usable_labels
-from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
+from ledgerlake.llm.bigrams import BIGRAM, bigram_ids, word_ids
+from ledgerlake.llm.kneser_ney import Estimates, estimate
+from ledgerlake.llm.logistic import fit_platt
+from ledgerlake.llm.rows import attach, for_joining, in_small_batches, labelled_texts, row_key, usable_labels
+from ledgerlake.llm.words import Words, in_chunks, look_up
 from ledgerlake.operators.joins import join_skewed
 from ledgerlake.sources.scratch import Scratch
 
-CLASSES = ("ordinary", "toxic")
+# A row of the models takes 12 bytes on an executor.
+MAX_BROADCAST_ROWS = 4_000_000
 # Ratios are compressed beyond this many nats per word, so that a three-word insult doesn't set the scale.
 _RATIO_SCALE = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models in back-off form. Scoring needs only their difference, toxic minus ordinary, of each logarithm.
+    """Both language models, and the line that turns their compressed log ratio into log-odds."""
 
-    ``words`` and ``bigrams`` are sorted hashes. Each array of differences has one more entry, for the unseen.
-    """
-
-    words: np.ndarray
-    word_ratios: np.ndarray
-    backoff_ratios: np.ndarray
-    bigrams: np.ndarray
-    bigram_ratios: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic minus ordinary log-likelihood, per word; NaN if it has no words."""
-        means = [np.zeros(0)]
-        for words in map(Words, in_chunks(texts)):
-            word = look_up(self.words, words.hashes)
-            bigram = look_up(self.bigrams, pair_hash(words.before(words.hashes), words.hashes))
-            backed_off = words.before(self.backoff_ratios[word]) + self.word_ratios[word]
-            sums = words.total(np.where(bigram < len(self.bigrams), self.bigram_ratios[bigram], backed_off))
-            means.append(sums / np.where(words.counts, words.counts, np.nan))
-        return np.concatenate(means)
-
-    def chances(self, texts: pa.Array) -> np.ndarray:
-        return np.nan_to_num(sigmoid(self.slope * _compress(self.log_ratios(texts)) + self.intercept))
+    estimates: Estimates
+    slope: float
+    intercept: float
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_class_rows: int = 5_000,
-    max_class_chars: int = 10_000_000,
+    max_calibration_rows: int = 2_000,
     discount: float = 0.75,
     min_evidence: float = 10.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Count and smooth both models in Spark, on a sample of the labelled documents.
+    """Count and smooth both models in Spark, using every labelled text whole.
 
-    The sample has at most ``max_class_rows`` whole, distinct texts and ``max_class_chars`` characters per class.
-    A word takes at least one character, so the latter also bounds the model that is sent to the executors.
-    A fifth of the sample is set aside to turn ratios into chances. ``min_evidence`` is the G statistic from which
-    an expression counts as differing between the classes.
+    A fifth of each class, but at most ``max_calibration_rows``, is set aside to turn ratios into chances; all others
+    are counted. ``min_evidence`` is the G statistic from which an expression counts as differing between the classes.
 
-    Rows without an id, a label or a text are ignored. If a class is missing, every text gets the smoothed share
-    of toxic labels, which is 0.5 without any label.
+    Rows without an id, a label or a text are ignored, and copies of a text count once per class. If a class is
+    missing, every text gets the smoothed share of toxic labels, which is 0.5 without any label.
     """
-    labels = usable_labels(labels, id_col, label_col)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        labels = scratch.keep(labels)
-        totals = np.array(labels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
-        sample = scratch.keep(_sample(docs, labels, totals, max_class_rows, max_class_chars, id_col, text_col))
-        model = _estimate(scratch.keep(_count(sample.where("NOT set_aside"))), discount, min_evidence, scratch)
-        log_ratio = F.arrow_udf(lambda texts: pa.array(model.log_ratios(texts)), "double")
-        checked = sample.where("set_aside").select(log_ratio("text").alias("ratio"), "label").toArrow()
-    ratios, classes = (column.to_numpy() for column in checked.sort_by("ratio").columns)
-    slope, intercept = fit_platt(_compress(ratios[~np.isnan(ratios)]), classes[~np.isnan(ratios)], totals)
-    return replace(model, slope=slope, intercept=intercept)
+        labels = scratch.keep(usable_labels(labels, id_col, label_col))
+        totals = np.array(labels.agg(*_class_sizes()).first())
+        texts = labelled_texts(docs, labels, int(totals.sum()), id_col, text_col)
+        texts = scratch.keep(_distinct(texts.select("label", "text").where("text != ''"), scratch))
+        chars, *sizes = texts.agg(F.sum("chars"), *_class_sizes()).first()
+        is_set_aside = _set_aside(texts, [min((size + 3) // 5, max_calibration_rows) for size in sizes])
+        estimates = estimate(texts.where(~is_set_aside).select("label", "text"), chars or 0, discount, min_evidence)
+        checked = log_ratios(texts.where(is_set_aside), estimates, id_col="digest").where("log_ratio IS NOT NULL")
+        checked = checked.select(_compress("log_ratio").alias("ratio"), "label").toArrow().sort_by("ratio")
+    return ToxicityModel(estimates, *map(float, fit_platt(*(column.to_numpy() for column in checked.columns), totals)))
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity"
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", score_col: str = "toxicity"
 ) -> DataFrame:
     """Every row of ``docs`` with the chance that its whole text is toxic, replacing any column ``score_col``.
 
-    The text alone decides, so equal texts score alike. Null and wordless texts score 0. There is no shuffle.
+    The text alone decides, so equal texts score alike. Null and wordless texts score 0.
     """
-    chance = F.arrow_udf(lambda texts: pa.array(model.chances(texts)), "double")
-    return in_small_batches(docs).withColumn(score_col, chance(text_col))
+    log_odds = model.slope * _compress(score_col) + model.intercept
+    scored = log_ratios(docs, model.estimates, id_col, text_col, score_col)
+    return scored.withColumn(score_col, F.zeroifnull(1 / (1 + F.exp(-log_odds))))
 
 
-def _compress(ratios: np.ndarray) -> np.ndarray:
-    return np.arcsinh(ratios / _RATIO_SCALE)
+def log_ratios(
+    docs: DataFrame,
+    estimates: Estimates,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    ratio_col: str = "log_ratio",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Every row of ``docs`` with its toxic minus ordinary log-likelihood per word; null if it has no words.
 
+    Models of up to ``max_broadcast_rows`` need no shuffle. With larger ones the id, which may be null or repeated,
+    serves only to spread the copies of a text.
+    """
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, totals: np.ndarray, max_rows: int, max_chars: int, id_col: str, text_col: str
-) -> DataFrame:
-    """``text``, ``label`` and ``set_aside``. A much copied text counts once, or its words would mark its class."""
-    ordinary, toxic = (bounded_sample(labels.where(F.col("label") == of), max_rows, int(totals[of])) for of in (0, 1))
-    texts = labelled_texts(docs, ordinary.union(toxic), id_col, text_col).withColumn("digest", F.xxhash64("text"))
-    # One short row per sampled id.
-    sizes = texts.groupBy("id", "label").agg(F.min(F.struct("digest", F.length("text")))).collect()
-    chosen = []
-    for label in (0, 1):
-        fitting = sorted({size for _, own, size in sizes if own == label and 0 < size[1] <= max_chars})
-        within = bisect_right(list(accumulate(chars for _, chars in fitting)), max_chars)
-        chosen += [(label, digest, place % 5 == 1) for place, (digest, _) in enumerate(fitting[:within])]
-    chosen = literal_table(docs.sparkSession, chosen, "label int, digest long, set_aside boolean")
-    return texts.join(F.broadcast(chosen), ["label", "digest"]).select("text", "label", "set_aside").distinct()
-
-
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's hash, with those of the two before it; zero before the start of a text."""
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        for words in map(Words, in_chunks(batch["text"])):
-            own, labels = np.split(labels, [len(words.counts)])
-            previous = words.before(words.hashes)
-            hashes = [column.view(np.int64) for column in (words.before(previous), previous, words.hashes)]
-            yield pa.record_batch([own[words.owners], *hashes], names=["label", "earlier", "previous", "word"])
+    def ratio(measure: str) -> Column:
+        return F.log(F.col(f"toxic_{measure}") / F.col(f"ordinary_{measure}")).cast("float")
 
+    tables = (
+        estimates.words.select("word", ratio("chance").alias("of_word")),
+        estimates.bigrams.select(*BIGRAM, ratio("chance").alias("of_bigram")),
+        estimates.contexts.select("previous", ratio("backoff").alias("of_backoff"), ratio("rest").alias("of_rest")),
+    )
+    unseen = math.log(estimates.unseen_rest["toxic"] / estimates.unseen_rest["ordinary"])
+    docs = in_small_batches(docs)
+    if sum(table.count() for table in tables) <= max_broadcast_rows:
+        return docs.withColumn(ratio_col, _by_lookup(F.col(text_col), *tables, unseen))
+    key = row_key(id_col, text_col)
+    means = _by_join(docs.select(key.alias("key"), F.col(text_col).alias("text")), *tables, unseen)
+    return attach(docs, key, means, lambda row: {ratio_col: row["mean"]})
+
+
+def _by_lookup(text: Column, words: DataFrame, bigrams: DataFrame, contexts: DataFrame, unseen: float) -> Column:
+    word_keys, of_word = _as_arrays(words, ["word"], np.nan)
+    *pairs, of_bigram = _as_arrays(bigrams, BIGRAM, np.nan)
+    context_keys, of_backoff, of_rest = _as_arrays(contexts, ["previous"], 0, unseen)
+    bigram_keys = bigram_ids(*pairs)
+
+    @F.arrow_udf("double")
+    def mean_ratios(texts: pa.Array) -> pa.Array:
+        means = [np.zeros(0)]
+        for chunk in map(Words, in_chunks(texts)):
+            word = word_ids(chunk)
+            previous = chunk.before(word)
+            context = look_up(context_keys, previous)
+            ratios = of_bigram[look_up(bigram_keys, bigram_ids(previous, word))]
+            for otherwise in (of_backoff[context] + of_word[look_up(word_keys, word)], of_rest[context]):
+                ratios = np.where(np.isnan(ratios), otherwise, ratios)
+            means.append(chunk.total(ratios) / np.where(chunk.counts, chunk.counts, np.nan))
+        return pa.array(np.concatenate(means), from_pandas=True)
 
-def _count(sample: DataFrame) -> DataFrame:
-    """For each bigram and class, its occurrences and the number of different words that it follows."""
-    trigrams = sample.mapInArrow(_trigrams, "label int, earlier long, previous long, word long")
-    counts = []
-    for label, name in enumerate(CLASSES):
-        is_own = F.col("label") == label
-        counts += [F.sum(is_own.cast("int") * F.col("count")).alias(name), F.count_if(is_own).alias(f"{name}_contexts")]
-    return trigrams.groupBy(*trigrams.columns).count().groupBy("previous", "word").agg(*counts)
+    return mean_ratios(text)
 
 
-def _evidence(suffix: str, toxic_share: float) -> Column:
-    """The G statistic of two counts against the classes' shares, positive if they lean towards toxic."""
-    ordinary, toxic = (F.col(name + suffix) for name in CLASSES)
-    terms = [
-        F.when(count > 0, count * F.log(count / ((ordinary + toxic) * share))).otherwise(0.0)
-        for count, share in ((ordinary, 1 - toxic_share), (toxic, toxic_share))
-    ]
-    return 2 * (terms[0] + terms[1]) * F.signum(toxic - (ordinary + toxic) * toxic_share)
+def _as_arrays(table: DataFrame, keys: list[str], *defaults: float) -> list[np.ndarray]:
+    """The columns, sorted by ``keys``. Each of the others ends in its default, for whatever isn't found."""
+    rows = table.toArrow().sort_by([(key, "ascending") for key in keys])
+    values = zip(rows.drop_columns(keys).columns, defaults, strict=True)
+    return [rows[key].to_numpy() for key in keys] + [np.append(column, np.float32(last)) for column, last in values]
 
 
-def _differs(toxic_share: float, min_evidence: float) -> Column:
-    """One class uses the expression several times as much, both in all and in different contexts.
+def _by_join(texts: DataFrame, words: DataFrame, bigrams: DataFrame, contexts: DataFrame, unseen: float) -> DataFrame:
+    """The ``mean`` ratio of each ``key``. A repeated row repeats all its words, which leaves the mean as it is."""
+    pairs = texts.mapInArrow(_keyed_bigrams, texts.select("key", *(F.lit(0).alias(name) for name in BIGRAM)).schema)
+    for table, keys in ((words, ["word"]), (bigrams, BIGRAM), (contexts, ["previous"])):
+        pairs = join_skewed(pairs, table, keys, "left")
+    ratio = F.coalesce("of_bigram", F.zeroifnull("of_backoff") + F.col("of_word"), "of_rest", F.lit(unseen))
+    return pairs.groupBy("key").agg(F.avg(ratio).alias("mean"))
 
-    Contexts alone don't grow with repetition, which is how near copies and stuttering texts are discounted.
-    """
-    ordinary, toxic = F.col("ordinary") / (1 - toxic_share), F.col("toxic") / toxic_share
-    evidence = _evidence("", toxic_share), _evidence("_contexts", toxic_share)
-    leans_toxic = (F.least(*evidence) >= min_evidence) & (toxic > 4 * ordinary)
-    return leans_toxic | (F.greatest(*evidence) <= -min_evidence) & (ordinary > 4 * toxic)
 
+def _keyed_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row = 0
+        for words in map(Words, in_chunks(batch["text"])):
+            keys, word = batch["key"].take(row + words.owners), word_ids(words)
+            yield pa.record_batch([keys, words.before(word), word], names=["key", *BIGRAM])
+            row += len(words.counts)
 
-def _estimate(counts: DataFrame, discount: float, min_evidence: float, scratch: Scratch) -> ToxicityModel:
-    words, bigrams = smooth_counts(counts, discount, min_evidence, scratch)
 
-    def ratio(measure: str) -> Column:
-        return F.log(F.col(f"toxic_{measure}") / F.col(f"ordinary_{measure}")).cast("float").alias(measure)
-
-    # The row without a word stands for all unseen ones, and sorts last.
-    words = words.select("word", ratio("chance"), ratio("backoff")).toArrow().sort_by("word")
-    word_keys = words["word"].drop_null().to_numpy().view(np.uint64)
-    word_order = np.append(np.argsort(word_keys), len(word_keys))
-    bigrams = bigrams.select("previous", "word", ratio("chance")).toArrow()
-    bigram_keys = pair_hash(*(bigrams[name].to_numpy().view(np.uint64) for name in ("previous", "word")))
-    bigram_order = np.argsort(bigram_keys)
-    return ToxicityModel(
-        np.sort(word_keys),
-        words["chance"].to_numpy()[word_order],
-        words["backoff"].to_numpy()[word_order],
-        bigram_keys[bigram_order],
-        np.append(bigrams["chance"].to_numpy()[bigram_order], np.float32(0)),
-    )
+def _compress(ratio: str) -> Column:
+    return F.asinh(F.col(ratio) / _RATIO_SCALE)
+
+
+def _class_sizes() -> list[Column]:
+    return [F.count_if(F.col("label") == label) for label in (0, 1)]
 
 
-def smooth_counts(
-    counts: DataFrame, discount: float, min_evidence: float, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Kneser-Ney estimates from the bigram counts of both classes: one table of words and one of bigrams.
+def _distinct(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """With ``digest`` and ``chars``. A much copied text counts once, or its words would mark its class.
 
-    For each class a word has a continuation ``chance`` and the ``backoff`` weight of what follows it; a null
-    word stands for any unseen one. A bigram has its interpolated ``chance``. Where a class uses counts of its
-    own they are scaled up to the size of the shared ones.
+    Digests tell which texts have copies, and only those are shuffled.
     """
-    ordinary_words, toxic_words = (total or 0 for total in counts.agg(*map(F.sum, CLASSES)).first())
-    toxic_share = (toxic_words + 1) / (ordinary_words + toxic_words + 2)
-    shares = dict(zip(CLASSES, (1 - toxic_share, toxic_share)))
-    differs = _differs(toxic_share, min_evidence)
-
-    def discounted(count: str) -> Column:
-        return F.greatest(F.col(count) - discount, F.lit(0.0))
-
-    words = counts.groupBy("word").agg(
-        F.count("*").alias("shared"),
-        *(F.sum(name).alias(name) for name in CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in CLASSES),
-    )
-    own_or_shared = (F.when(differs, F.col(f"{c}_contexts") / shares[c]).otherwise(F.col("shared")) for c in CLASSES)
-    words = scratch.keep(words.select("word", differs, *own_or_shared).toDF("word", "word_differs", *CLASSES))
-    sums = words.agg(F.count("*"), *(F.struct(F.sum(name), F.sum(discounted(name))) for name in CLASSES)).first()
-    continuation = []
-    for name, (total, kept) in zip(CLASSES, sums[1:]):
-        floor = (1 - kept / total if total else 1) / (sums[0] + 1)
-        continuation.append((discounted(name) / (total or 1) + floor).alias(f"{name}_chance"))
-    unseen = counts.sparkSession.range(1).select(F.lit(None).cast("long").alias("word"))
-    words = words.unionByName(unseen, allowMissingColumns=True).select("word", "word_differs", *continuation)
-
-    is_own, shared = F.col("word_differs") | differs, F.col("ordinary") + F.col("toxic")
-    bigrams = counts.where("previous != 0").join(words, "word")
-    bigrams = bigrams.withColumns({c: F.when(is_own, F.col(c) / shares[c]).otherwise(shared) for c in CLASSES})
-    contexts = scratch.keep(
-        bigrams.groupBy("previous").agg(
-            *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
-            *((1 - F.zeroifnull(F.try_divide(F.sum(discounted(c)), F.sum(c)))).alias(f"{c}_backoff") for c in CLASSES),
-        )
-    )
-    interpolated = {
-        f"{name}_chance": F.zeroifnull(F.try_divide(discounted(name), f"{name}_total"))
-        + F.col(f"{name}_backoff") * F.col(f"{name}_chance")
-        for name in CLASSES
-    }
-    return (
-        words.join(contexts.withColumnRenamed("previous", "word"), "word", "left").fillna(
-            1.0, [f"{name}_backoff" for name in CLASSES]
-        ),
-        join_skewed(bigrams, contexts, ["previous"]).withColumns(interpolated),
-    )
+    texts = texts.withColumns({"digest": F.xxhash64("text"), "chars": F.length("text")})
+    copied = scratch.keep(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    copied = for_joining(copied, copied.count())
+    return texts.join(copied, "digest", "left_anti").union(texts.join(copied, "digest", "left_semi").distinct())
+
+
+def _set_aside(texts: DataFrame, sizes: list[int]) -> Column:
+    """True for so many texts of each class: those with the smallest digests."""
+    chosen = F.lit(False)
+    for label, size in enumerate(sizes):
+        if size:
+            is_own = F.col("label") == label
+            last = texts.where(is_own).select("digest").orderBy("digest").limit(size).agg(F.max("digest")).first()[0]
+            chosen |= is_own & (F.col("digest") <= last)
+    return chosen

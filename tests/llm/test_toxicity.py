@@ -1,18 +1,38 @@
 """The language models on made-up texts, in which invented words stand for insults."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.bigrams import CLASSES, count_bigrams, word_ids
+from ledgerlake.llm.kneser_ney import estimate
 from ledgerlake.llm.logistic import fit_platt, sigmoid
-from ledgerlake.llm.toxicity import CLASSES, fit_toxicity_model, score_toxicity, smooth_counts
-from ledgerlake.sources.scratch import Scratch
+from ledgerlake.llm.toxicity import fit_toxicity_model, log_ratios, score_toxicity
+from ledgerlake.llm.words import Words
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import frame, rows_of
 
 LABELS = "doc_id long, toxic int"
+LABELLED = "label int, text string"
+
+
+def pairs_of(text: str) -> list[tuple[int, int]]:
+    return list(pairwise([0, *word_ids(Words([text])).tolist()]))
+
+
+def counts_by_class(rows: list[tuple[int, str]]) -> list[Counter]:
+    return [Counter(pair for own, text in rows if own == label for pair in pairs_of(text)) for label in (0, 1)]
+
+
+def kneser_ney(counts: dict[int, tuple[int, float]], lower_order: dict[int, float]) -> dict[int, float]:
+    """The textbook interpolation, for counts that each come with a scale."""
+    total = sum(count * scale for count, scale in counts.values())
+    seen = {word: (count - 0.75) * scale / total for word, (count, scale) in counts.items() if count}
+    return {word: seen.get(word, 0) + (1 - sum(seen.values())) * chance for word, chance in lower_order.items()}
 
 
 def text_with(phrases: list[str], seed: int) -> str:
@@ -46,21 +66,67 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert [score >= 0.5 for _, score in rows_of(scored, "doc_id", "toxicity")] == [False, True]
 
 
+def test_every_pair_is_counted_across_cells_and_buffers(spark):
+    rows = [(number % 2, prose(number)) for number in range(40)]
+    rows += [(0, "so very common " * 400_000), (0, "so"), (1, "")]
+    ordinary, toxic = counts_by_class(rows)
+    counted = count_bigrams(frame(spark, LABELLED, rows).coalesce(2), chars=20_000_000)
+    wanted = sorted((*pair, ordinary[pair], toxic[pair]) for pair in ordinary | toxic)
+    assert rows_of(counted, "previous", "word", *CLASSES) == wanted
+    texts = Counter(word for _, text in rows for word in {word for _, word in pairs_of(text)})
+    assert rows_of(counted.groupBy("word").agg(F.expr("sum(ordinary_texts + toxic_texts)"))) == sorted(texts.items())
+
+
+def test_one_long_text_does_not_mark_its_own_topic(spark):
+    rows = [(0, prose(number)) for number in range(100)] + [(1, text_with(["grunk"], number)) for number in range(10)]
+    rows.append((1, prose(200, 3000).replace(".", " sailing")))
+    assert rows_of(estimate(frame(spark, LABELLED, rows), 0, 0.75, 10).words, "word") == [pairs_of("grunk")[0][1:]]
+
+
 def test_both_models_are_distributions_and_differ_only_where_the_counts_do(spark):
-    chance = random.Random(1)
-    pairs = {(chance.randint(1, 30), chance.randint(1, 30)) for _ in range(400)}
-    rows = [(*pair, own := chance.randint(0, 2), 2 - own, min(own, 1), min(2 - own, 1)) for pair in pairs]
-    rows += [(previous, 99, 0, 1, 0, 1) for previous in range(1, 21)]
-    columns = ["previous", "word", *CLASSES, *(f"{name}_contexts" for name in CLASSES)]
-    counts = frame(spark, ", ".join(f"{name} long" for name in columns), rows)
-    words, bigrams = (table.collect() for table in smooth_counts(counts, 0.75, 10, Scratch(spark, "test")))
-    for name in CLASSES:
-        seen = {(row.previous, row.word): row[f"{name}_chance"] for row in bigrams}
-        for context in words:
-            backoff = context[f"{name}_backoff"]
-            chances = [seen.get((context.word, row.word), backoff * row[f"{name}_chance"]) for row in words]
-            assert sum(chances) == pytest.approx(1)
-    assert [row.word for row in words if abs(np.log(row.toxic_chance / row.ordinary_chance)) > 0.2] == [99]
+    """Against both models written out in full, for every word after every word."""
+    endings = ["go {0} rot {1}"] * 3 + ["{0} go rot {1} grunk"]
+    rows = [
+        (int(number % 4 == 3), prose(number // 4, 30, 40) + " " + endings[number % 4].format(number % 31, number % 37))
+        for number in range(200)
+    ]
+    estimates = estimate(frame(spark, LABELLED, rows), 0, 0.75, 10)
+    go, rot, grunk, unseen = word_ids(Words(["go rot grunk unseen"])).tolist()
+    assert rows_of(estimates.words, "word") == [(grunk,)]
+    assert rows_of(estimates.bigrams.where(F.col("word") != grunk), "previous", "word") == [(go, rot)]
+
+    def is_marked(previous: int, word: int) -> bool:
+        return word == grunk or (previous, word) == (go, rot)
+
+    counts = counts_by_class(rows)
+    shared, models = counts[0] + counts[1], {}
+    words = [unseen, *{word for _, word in shared}]
+    for name, own in zip(CLASSES, counts):
+        scale = (shared.total() + 2) / (own.total() + 1)
+        follows = {word: (count, 1) for word, count in Counter(word for _, word in shared).items()}
+        follows[grunk] = sum(word == grunk for _, word in own), scale
+        continuation, models[name] = kneser_ney(follows, dict.fromkeys(words, 1 / len(words))), {}
+        for previous in [0, *words]:
+            pairs = [pair for pair in shared if pair[0] == previous]
+            seen = {pair[1]: (own[pair], scale) if is_marked(*pair) else (shared[pair], 1) for pair in pairs}
+            chances = kneser_ney(seen, continuation)
+            assert sum(chances.values()) == pytest.approx(1)
+            rest = sum(chance for word, chance in chances.items() if not is_marked(previous, word))
+            models[name] |= {(previous, word): chances[word] if is_marked(previous, word) else rest for word in words}
+
+    texts = [text for _, text in rows[:8]] + ["grunk", "unseen grunk go rot", "rot grunk unseen unseen go go"]
+    wanted = [np.mean([np.log(models["toxic"][p] / models["ordinary"][p]) for p in pairs_of(text)]) for text in texts]
+    for limit in (0, 10_000):
+        found = rows_of(log_ratios(documents(spark, texts), estimates, max_broadcast_rows=limit), "doc_id", "log_ratio")
+        assert [ratio for _, ratio in found] == pytest.approx(wanted, abs=1e-6)
+
+
+def test_a_model_too_large_to_broadcast_scores_odd_rows_alike(spark, model):
+    docs = odd_documents(spark, "grunk blarg")
+    joined, looked_up = (log_ratios(docs, model.estimates, max_broadcast_rows=limit) for limit in (0, 10**6))
+    assert joined.columns == looked_up.columns
+    rounded = (rows.select("doc_id", "text", F.round("log_ratio", 4).alias("ratio")) for rows in (joined, looked_up))
+    assert rows_of(next(rounded)) == rows_of(next(rounded))
 
 
 def test_calibration_finds_the_true_log_odds_of_a_sample_by_class():
@@ -71,9 +137,11 @@ def test_calibration_finds_the_true_log_odds_of_a_sample_by_class():
     assert fit_platt(scores[drawn], labels[drawn], np.bincount(labels)) == pytest.approx((2, -3), abs=0.15)
 
 
-def test_the_sample_bounds_the_model(spark, docs):
+def test_every_distinct_text_is_counted_but_those_set_aside(spark):
+    docs = documents(spark, [f"word{number % 300} end" for number in range(400)])
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).alias("toxic"))
-    assert 0 < len(fit_toxicity_model(docs, labels, max_class_chars=3000).bigrams) < 2 * 3000
+    contexts = fit_toxicity_model(docs.union(docs.where("doc_id = 150")), labels, 10).estimates.contexts
+    assert rows_of(contexts.where("previous != 0"), "toxic_total") == [(1.0,)] * (300 - 2 * 10)
 
 
 def test_odd_rows(spark, model):
