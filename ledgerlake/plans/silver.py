@@ -13,7 +13,8 @@ from ledgerlake.schema import LINEAGE_COLUMNS, LOAD_DAY
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
-from ledgerlake.silver.quarantine import accepted_rows, rejected_rows
+from ledgerlake.silver.quarantine import accepted_rows, doubtful_rows, rejected_rows, resent_ids, undisputed_rows
+from ledgerlake.sources.scratch import Scratch
 from ledgerlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,14 +70,23 @@ def extend_silver(warehouse: Warehouse, fold_status_case: bool = False) -> None:
 
 
 def split_bronze(bronze: DataFrame, warehouse: Warehouse, stamp: datetime | None = None) -> DataFrame:
-    """Replace silver with the accepted rows and the quarantine with all others, and return silver."""
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.silver.replace(accepted_rows(bronze), stamp),
-            lambda: warehouse.quarantine.replace(rejected_rows(bronze), stamp),
-        ],
-    )
+    """Replace silver with the accepted rows and the quarantine with all others, and return silver.
+
+    The few rows that have a defect or a repeated id are stored apart, and only they are ranked. All others are
+    cleaned once, on their way to silver. The repeated ids are stored too, so that Spark knows their size and
+    shuffles bronze only if they are too many to broadcast.
+    """
+    with Scratch(warehouse.spark, "doubtful") as scratch:
+        resent = scratch.keep(resent_ids(bronze))
+        doubtful = scratch.keep(doubtful_rows(bronze, resent))
+        accepted = undisputed_rows(bronze, resent).unionByName(accepted_rows(doubtful))
+        run_together(
+            warehouse.spark,
+            [
+                lambda: warehouse.silver.replace(accepted, stamp),
+                lambda: warehouse.quarantine.replace(rejected_rows(doubtful), stamp),
+            ],
+        )
     return warehouse.silver.read()
 
 

@@ -36,12 +36,32 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 
     Only rows whose id is repeated can be superseded, so only those are cleaned and compared.
     """
-    identified = bronze.withColumn("_id", cleaned("transaction_id"))
-    resent = join_skewed(identified, check_unique(identified, "_id"), ["_id"], "left_semi").drop("_id")
+    resent = join_skewed(_identified(bronze), resent_ids(bronze), ["_id"], "left_semi").drop("_id")
     superseded = all_but_latest(_clean_keeping_raw(resent).where(defect().isNull()), ["transaction_id"], ["loaded_at"])
     return invalid_rows(bronze).unionByName(_as_delivered(superseded, F.lit("superseded")))
 
 
+def resent_ids(bronze: DataFrame) -> DataFrame:
+    """The clean transaction ids that more than one row has. No other column is read."""
+    return check_unique(_identified(bronze), "_id").select("_id")
+
+
+def undisputed_rows(bronze: DataFrame, resent: DataFrame) -> DataFrame:
+    """The valid rows whose id is not among the ``resent_ids``, cleaned. They are accepted without any ranking."""
+    return valid_rows(_identified(bronze).join(resent, "_id", "left_anti").drop("_id"))
+
+
+def doubtful_rows(bronze: DataFrame, resent: DataFrame) -> DataFrame:
+    """All but the ``undisputed_rows``, as delivered. They include every row that is rejected."""
+    marked = _identified(bronze).join(resent.withColumn("_is_resent", F.lit(True)), "_id", "left")
+    doubtful = _clean_keeping_raw(marked).where(F.col("_is_resent") | defect().isNotNull())
+    return doubtful.select(*[f"_raw.{name}" if name in BUSINESS_COLUMNS else name for name in bronze.columns])
+
+
+def _identified(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("_id", cleaned("transaction_id"))
+
+
 def _clean_keeping_raw(bronze: DataFrame) -> DataFrame:
     return clean_banking(bronze.withColumn("_raw", F.struct(*BUSINESS_COLUMNS)))
 
