@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from ledgerlake.llm.html_names import ADVERT_NAMES, FURNITURE_NAMES, HEADER_NAMES, names_of
+
 # The HTML elements that start a block, that have no content, and whose content isn't markup.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -14,6 +16,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".split()
+CONTAINER_TAGS = frozenset("article body div main section td".split())
 # Elements whose text a reader doesn't see as text.
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # An opening tag on the left ends an open element on the right.
@@ -28,18 +31,23 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are beyond every code point already, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. It encloses the blocks ``first`` to ``last``, the latter excluded."""
+    """A block-level element. It encloses the blocks ``first`` to ``last``, the latter excluded.
+
+    ``landmark`` is "article" or "main" if its tag or its role says so.
+    """
 
     tag: str
     names: tuple[str, ...]
     parent: "Element | None"
     first: int
     last: int = 0
+    landmark: str | None = None
 
 
 class Block(NamedTuple):
@@ -66,10 +74,13 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
 
 class _Open(NamedTuple):
+    """``marks`` are the names of inline furniture around this point. Its text is skipped, and its blocks take them."""
+
     tag: str
     element: Element
     is_link: bool
     is_unread: bool
+    marks: tuple[str, ...] = ()
 
 
 class _Reader:
@@ -82,9 +93,10 @@ class _Reader:
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        if raw and not self._stack[-1].is_unread:
-            self._pieces.append(unescape(raw))
-            if self._stack[-1].is_link:
+        around = self._stack[-1]
+        if raw and (self._pieces or not raw.isspace()) and not around.is_unread and not around.marks:
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
+            if around.is_link:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
@@ -96,14 +108,17 @@ class _Reader:
             while (around := self._stack[-1].element.tag) in ("p", *ENDED_BY.get(tag, ())):
                 self.close(around)
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        _, element, is_link, is_unread = self._stack[-1]
+        _, element, is_link, is_unread, marks = self._stack[-1]
+        names = names_of(tag, values)
         if tag in BLOCK_TAGS:
-            names = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-            element = Element(tag, tuple(map(str.lower, names)), element, len(self.blocks))
+            landmark = next((kind for kind in (tag, values.get("role")) if kind in ("article", "main")), None)
+            element, marks = Element(tag, names + marks, element, len(self.blocks), landmark=landmark), ()
             self.elements.append(element)
+        elif names and self._is_inline_furniture(tag, names):
+            marks = names
         is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
         is_unread = is_unread or is_hidden or tag in UNREAD_TAGS or bool(_INVISIBLE.search(values.get("style", "")))
-        self._stack.append(_Open(tag, element, is_link or tag == "a" and "href" in values, is_unread))
+        self._stack.append(_Open(tag, element, is_link or tag == "a" and "href" in values, is_unread, marks))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -119,8 +134,15 @@ class _Reader:
         while self._stack:
             self._pop()
 
+    def _is_inline_furniture(self, tag: str, names: tuple[str, ...]) -> bool:
+        """Within running text only adverts are: a "comment" there is highlighted code, and a "related" link a word."""
+        if self._pieces or self._open_tags["code"] or self._stack[-1].element.tag not in CONTAINER_TAGS:
+            return not ADVERT_NAMES.isdisjoint(names)
+        is_site_header = "-" in tag and not self._open_tags["article"] and not HEADER_NAMES.isdisjoint(names)
+        return is_site_header or not FURNITURE_NAMES.isdisjoint(names)
+
     def _pop(self) -> str:
-        tag, element, _, _ = self._stack.pop()
+        tag, element, *_ = self._stack.pop()
         element.last = len(self.blocks)
         self._open_tags[tag] -= 1
         return tag

@@ -18,28 +18,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.html_blocks import Block, Element, read_blocks
+from ledgerlake.llm.html_blocks import CONTAINER_TAGS, Block, Element, read_blocks
+from ledgerlake.llm.html_names import FURNITURE_NAMES, HEADER_NAMES
 from ledgerlake.llm.rows import in_small_batches
 
-# The tags, and the words in a class, id or role, by which pages mark what is not their article.
+# The tags by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# A header is furniture too, unless it is the article's own.
-HEADER_NAMES = frozenset("head header topbar".split())
-CONTAINER_TAGS = frozenset("article body div main section td".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The weight of text outside the element that a page marks as its article or, if it marks none, outside the
 # smallest element with the headline and two blocks of a paragraph's length.
 OUTSIDE_WEIGHT = 0.02
 PARAGRAPH_CHARS = 120
 # A heading further ahead of the text than this many blocks is the site's name, not the headline.
 MAX_LEAD_BLOCKS = 4
+# A thread has at least so many posts, each led by a line no longer than a name and a date.
+MIN_POSTS = 3
+BYLINE_CHARS = 40
 
 _PUNCTUATION = re.compile("[.,;:!?。，、！？]")
+# The headings of comment sections and reading lists, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(
@@ -68,7 +70,7 @@ def main_text(html: str, threshold: float = 0.6, smoothing: float = 0.8) -> str:
     paths = _aggregate(blocks, elements)
     if not paths:
         return ""
-    scores = [math.prod(ratios) ** (1 / len(ratios)) for ratios in _smooth(paths, smoothing)]
+    scores = list(map(_fuse, _smooth(paths, smoothing, threshold)))
     cut = threshold * max(scores)
     chosen = sorted(number for path, score in zip(paths, scores) if score >= cut for number in path.blocks)
     return "\n".join(blocks[number].text for number in chosen)
@@ -121,19 +123,30 @@ def _aggregate(blocks: list[Block], elements: list[Element]) -> list[_Path]:
     return [path for path in paths.values() if path.weight and not path.is_link_list()]
 
 
-def _smooth(paths: list[_Path], smoothing: float) -> list[list[float]]:
+def _fuse(ratios: list[float]) -> float:
+    return math.prod(ratios) ** (1 / len(ratios))
+
+
+def _smooth(paths: list[_Path], smoothing: float, threshold: float) -> list[list[float]]:
     """Each path's ratios, drawn towards the highest in its container.
 
     The strongest container also takes in whatever lies between its own blocks, and between them and the headline.
+    A container whose text is content by itself joins it too, so that its headings aren't cut from their paragraphs.
     """
     own = [path.ratios() for path in paths]
-    strongest = max(zip(paths, own), key=lambda pair: math.prod(pair[1]))[0].container
+    scores = list(map(_fuse, own))
+    best = max(scores)
+    strongest = paths[scores.index(best)].container
+    strong = {path.container for path, score in zip(paths, scores) if score >= threshold * best}
     span = [number for path in paths if path.container == strongest for number in path.blocks]
     first, last = min(span), max(span)
     headlines = (number for path in paths if path.leaf == "h1" and path.weight == 1 for number in path.blocks)
     headline = max((number for number in headlines if first - MAX_LEAD_BLOCKS <= number <= last), default=first)
     first = min(first, headline)
-    homes = [strongest if first <= path.blocks[0] and path.blocks[-1] <= last else path.container for path in paths]
+    homes = [
+        strongest if path.container in strong or first <= path.blocks[0] <= path.blocks[-1] <= last else path.container
+        for path in paths
+    ]
     peaks = defaultdict(lambda: [0.0] * len(own[0]))
     for home, ratios in zip(homes, own):
         peaks[home] = list(map(max, peaks[home], ratios))
@@ -145,52 +158,96 @@ def _smooth(paths: list[_Path], smoothing: float) -> list[list[float]]:
 
 def _weights(blocks: list[Block], elements: list[Element]) -> tuple[dict[Element, float], Element | None]:
     """What the page's own markup says of each element, from 0 for furniture to 1, and its article if it marks one."""
-    lengths = [len(block.text) - block.link_chars for block in blocks]
-    chars_before = [0, *accumulate(lengths)]
-    paragraphs_before = [0, *accumulate(length >= PARAGRAPH_CHARS for length in lengths)]
-
-    def chars(element: Element) -> int:
-        return chars_before[element.last] - chars_before[element.first]
-
-    around_headline = {element for element in elements if element.tag in ("h1", "main")}
-    for element in reversed(elements):
-        if element in around_headline:
-            around_headline.add(element.parent)
-
-    furniture, in_article = set(), set()
-    for element in elements:
-        if element.parent in in_article or _is_landmark(element):
-            in_article.add(element)
-        is_header = element.tag == "header" or not HEADER_NAMES.isdisjoint(element.names)
-        is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
-        # A form or a "with-sidebar" around the headline and most of the text is layout, whatever it is called.
-        is_layout = element in around_headline and (_is_landmark(element) or 2 * chars(element) > chars_before[-1])
-        if element.parent in furniture or (is_marked or is_header and element not in in_article) and not is_layout:
-            furniture.add(element)
+    page = _Outline(blocks, elements)
+    furniture = page.furniture()
 
     def claim(element: Element) -> tuple:
-        return element in around_headline, element.tag == "article", chars(element)
+        return element in page.around_headline, element.landmark == "article", page.chars(element)
 
     # A teaser is often marked as an article as well, but is short and has no headline.
-    readable = sum(length for length, block in zip(lengths, blocks) if block.element not in furniture)
+    readable = sum(len(text) - link_chars for text, link_chars, element in blocks if element not in furniture)
     candidates = [
         element
         for element in elements
-        if element not in furniture and (element in around_headline or 5 * chars(element) >= readable)
-    ]
-    article = max(filter(_is_landmark, candidates), key=claim, default=None)
-    headed = [
-        element
-        for element in candidates
-        if element in around_headline and paragraphs_before[element.last] - paragraphs_before[element.first] >= 2
+        if element not in furniture and (element in page.around_headline or 5 * page.chars(element) >= readable)
     ]
-    favoured = article or (headed or elements[:1])[-1]
+    article = max((element for element in candidates if element.landmark), key=claim, default=None)
+    favoured = article or page.smallest_headed(candidates, paragraphs=2) or elements[0]
     weights = {element: 1 if _encloses(favoured, element) else OUTSIDE_WEIGHT for element in elements}
     return weights | dict.fromkeys(furniture, 0), article
 
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main")
+class _Outline:
+    """Where a page has its headline and its running text."""
+
+    def __init__(self, blocks: list[Block], elements: list[Element]):
+        self._blocks, self._elements = blocks, elements
+        lengths = [len(block.text) - block.link_chars for block in blocks]
+        self._chars_before = [0, *accumulate(lengths)]
+        self._paragraphs_before = [0, *accumulate(length >= PARAGRAPH_CHARS for length in lengths)]
+        self.around_headline = {element for element in elements if element.tag == "h1" or element.landmark == "main"}
+        for element in reversed(elements):
+            if element in self.around_headline:
+                self.around_headline.add(element.parent)
+
+    def chars(self, element: Element) -> int:
+        return self._chars_before[element.last] - self._chars_before[element.first]
+
+    def smallest_headed(self, elements: list[Element], paragraphs: int) -> Element | None:
+        """The innermost of ``elements`` with the headline and so many blocks of a paragraph's length."""
+        headed = (element for element in reversed(elements) if element in self.around_headline)
+        return next((each for each in headed if self._paragraphs(each.first, each.last) >= paragraphs), None)
+
+    def furniture(self) -> set[Element]:
+        """The elements that are marked or built as something other than the article, and all within them."""
+        found, landmark_of = self._threads(), {None: None}
+        for element in self._elements:
+            around = landmark_of[element.parent]
+            landmark_of[element] = element if element.landmark else around
+            is_header = element.tag == "header" or not HEADER_NAMES.isdisjoint(element.names)
+            is_marked = (
+                element.tag in FURNITURE_TAGS
+                or not FURNITURE_NAMES.isdisjoint(element.names)
+                or (is_header and not landmark_of[element])
+                or self._is_response(element, around)
+            )
+            if element.parent in found or is_marked and not self._is_layout(element):
+                found.add(element)
+        return found
+
+    def _paragraphs(self, first: int, last: int) -> int:
+        return self._paragraphs_before[last] - self._paragraphs_before[first]
+
+    def _is_layout(self, element: Element) -> bool:
+        """A form or a "sidebar-left" around the headline and most of the text is layout, whatever it is called."""
+        is_most = 2 * self.chars(element) > self._chars_before[-1]
+        return element in self.around_headline and (is_most or element.landmark is not None)
+
+    def _is_response(self, element: Element, landmark: Element | None) -> bool:
+        """After running text: an article within an article, or a section that is headed like comments."""
+        if element.tag not in CONTAINER_TAGS or element in self.around_headline or element.first == element.last:
+            return False
+        if not self._paragraphs(landmark.first if landmark else 0, element.first):
+            return False
+        if landmark and landmark.landmark == element.landmark == "article":
+            return True
+        lead = self._blocks[element.first]
+        return lead.element.tag in HEADING_TAGS and bool(_FURNITURE_HEADING.fullmatch(lead.text))
+
+    def _threads(self) -> set[Element]:
+        """Unmarked comments: elements of nothing but posts and perhaps a title, behind the headline's container."""
+        headed = self.smallest_headed(self._elements, paragraphs=1)
+        posts = defaultdict(list)
+        for element in self._elements if headed else ():
+            if element.first >= headed.last and element.last - element.first > 1 and element.tag in ("div", "li"):
+                byline = self._blocks[element.first]
+                if len(byline.text) <= BYLINE_CHARS and byline.element.tag not in HEADING_TAGS:
+                    posts[element.parent].append(element.last - element.first)
+        return {
+            thread
+            for thread, sizes in posts.items()
+            if len(sizes) >= MIN_POSTS and sum(sizes) + 1 >= thread.last - thread.first and thread.first >= headed.last
+        }
 
 
 def _is_top_level(element: Element) -> bool:

@@ -47,6 +47,17 @@ LAYOUTS = {
     "form": "<form><div>{menu}</div><div><h1>{title}</h1>{body}<button>Send</button></div></form>",
     "hidden": "<head><title>No</title><style>p {{}}</style><script>a = '</p><p>no'</script></head><!-- <p>no -->"
     "<article><h1>{title}</h1><p hidden>{rant}</p><div style='display: none'>{rant}</div>{body}</article>",
+    "role": "<div role=main><h2>{title}</h2>{body}</div><div class=x><p>{rant}<p>{rant}</div>",
+    "state": "<div class='post has-comments'><h2>{title}</h2>{body}</div><div class=sitefooter>{rant}</div>",
+    "glued": "<div><h1>{title}</h1>{body}<ol class=commentlist><li><p>{rant}</ol></div>",
+    "inline": "<article><h1>{title}</h1>{body} <ins class=adslot><p>{blurb}</p></ins> <small class=copyright>{blurb}"
+    "</small></article>",
+    "custom": "<site-header>{blurb}</site-header><cookie-banner><p>{blurb}</p></cookie-banner><h1>{title}</h1>{body}"
+    "<site-footer>{blurb}</site-footer>",
+    "custom layout": "<side-panels><main><h1>{title}</h1>{body}</main><div>{blurb}</div></side-panels>",
+    "nested": "<article><h1>{title}</h1>{body}<section><article><p>{rant}</article></section></article>",
+    "wrapped article": "<article><h1>{title}</h1><article>{body}</article></article>",
+    "headed": "<article><h1>{title}</h1>{body}<section><h3>2 Comments</h3><p>{rant}<p>{blurb}</section></article>",
     "cut off": "<div class=ad>{rant}</div><article><h1><a href=/ title='a > b'>{title}</a></h1>{unclosed}<foo",
 }
 
@@ -66,6 +77,32 @@ def test_lists_quotes_and_tables_of_the_article_stay_in_page_order():
     assert main_text(html).split("\n") == blocks
 
 
+def test_a_short_article_outweighs_a_long_unmarked_thread():
+    posts = "".join(f"<div><b>reader {number}</b><p>{prose(number, 90)}</div>" for number in range(8))
+    html = f"<div><div><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</div><div>{posts}</div></div>"
+    assert main_text(html).split("\n") == [TITLE, PARAGRAPHS[0]]
+
+
+def test_an_interview_within_the_article_is_no_thread():
+    turns = [line for number in range(4) for line in (f"Question {number}", prose(number, 40))]
+    posts = "".join(f"<div><b>{question}</b><p>{answer}</div>" for question, answer in zip(turns[::2], turns[1::2]))
+    html = f"<div><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<div>{posts}</div></div>"
+    assert main_text(html).split("\n") == [TITLE, PARAGRAPHS[0], *turns]
+
+
+def test_running_text_loses_only_adverts():
+    html = (
+        "<p>One <span class=ad>Buy now!</span>and <a class=related href=x>two</a>, then three."
+        "<pre><span class=comment># a remark</span> x = 1</pre>"
+    )
+    assert main_text(html) == "One and two, then three.\n# a remark x = 1"
+
+
+def test_character_references_of_any_length():
+    html = f"&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'f' * 5000}; &#0; &#128512"
+    assert main_text(html) == "A \ufffd \ufffd \ufffd \U0001f600"
+
+
 def test_tied_paths_both_stay():
     assert main_text("<div class=a>One, two.</div><div class=b>Six, ten.</div>") == "One, two.\nSix, ten."
 
