@@ -2,12 +2,14 @@
 
 A text is toxic if, per word, the model of toxic texts finds it likelier than the model of ordinary ones. The models
 are counted over all labelled texts and stay in stored tables, so they grow with the corpus. Scoring sends them to
-the executors while they are small, and joins the texts' words to them beyond that. Both ways give the same scores.
+the executors while they are small. Beyond that it sends their most used part, and joins the remaining words to the
+tables. Both ways give the same scores.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from ledgerlake.sources.scratch import Scratch
 
 # A row of the models takes 12 bytes on an executor.
 MAX_BROADCAST_ROWS = 4_000_000
+# Marked words and pairs are flagged under this many hashed slots. A clash only sends a word to the join needlessly.
+_FLAG_SLOTS = 4_000_037
 # Ratios are compressed beyond this many nats per word, so that a three-word insult doesn't set the scale.
 _RATIO_SCALE = 0.05
 
@@ -90,24 +94,28 @@ def log_ratios(
 ) -> DataFrame:
     """Every row of ``docs`` with its toxic minus ordinary log-likelihood per word; null if it has no words.
 
-    Models of up to ``max_broadcast_rows`` need no shuffle. With larger ones the id, which may be null or repeated,
-    serves only to spread the copies of a text.
+    Models of up to ``max_broadcast_rows`` need no shuffle. With larger ones, only words that are marked or follow a
+    rare word are shuffled, and the id, which may be null or repeated, serves to spread the copies of a text.
     """
 
     def ratio(measure: str) -> Column:
         return F.log(F.col(f"toxic_{measure}") / F.col(f"ordinary_{measure}")).cast("float")
 
+    of_context = ("previous", ratio("backoff").alias("of_backoff"), ratio("rest").alias("of_rest"))
     tables = (
         estimates.words.select("word", ratio("chance").alias("of_word")),
         estimates.bigrams.select(*BIGRAM, ratio("chance").alias("of_bigram")),
-        estimates.contexts.select("previous", ratio("backoff").alias("of_backoff"), ratio("rest").alias("of_rest")),
+        estimates.contexts.select(*of_context),
     )
     unseen = math.log(estimates.unseen_rest["toxic"] / estimates.unseen_rest["ordinary"])
     docs = in_small_batches(docs)
-    if sum(table.count() for table in tables) <= max_broadcast_rows:
+    sizes = [table.count() for table in tables]
+    if sum(sizes) <= max_broadcast_rows:
         return docs.withColumn(ratio_col, _by_lookup(F.col(text_col), *tables, unseen))
     key = row_key(id_col, text_col)
-    means = _by_join(docs.select(key.alias("key"), F.col(text_col).alias("text")), *tables, unseen)
+    common = _CommonPairs(*tables[:2], _most_used(estimates.contexts, max_broadcast_rows).select(*of_context))
+    sums = common.sum_up(docs.select(key.alias("key"), F.col(text_col).alias("text")))
+    means = _by_join(sums, *(for_joining(*sized, max_broadcast_rows // 4) for sized in zip(tables, sizes)), unseen)
     return attach(docs, key, means, lambda row: {ratio_col: row["mean"]})
 
 
@@ -140,22 +148,63 @@ def _as_arrays(table: DataFrame, keys: list[str], *defaults: float) -> list[np.n
     return [rows[key].to_numpy() for key in keys] + [np.append(column, np.float32(last)) for column, last in values]
 
 
-def _by_join(texts: DataFrame, words: DataFrame, bigrams: DataFrame, contexts: DataFrame, unseen: float) -> DataFrame:
+def _most_used(contexts: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` contexts. A histogram of their counts finds the cut, so nothing is sorted."""
+    level = F.floor(8 * F.log1p(F.col("ordinary_total") + F.col("toxic_total")))
+    histogram = sorted(contexts.groupBy(level).count().collect(), reverse=True)
+    levels, sizes = [row[0] for row in histogram], accumulate(row[1] for row in histogram)
+    return contexts.where(level > next((own for own, size in zip(levels, sizes) if size > max_rows), -1))
+
+
+class _CommonPairs:
+    """The bounded part of large models that settles most words where they lie: unmarked ones after a common word.
+
+    Their ratio depends on the previous word alone. As all frequent words are here, few hot keys are left to join on.
+    """
+
+    def __init__(self, words: DataFrame, bigrams: DataFrame, common_contexts: DataFrame):
+        self._contexts, self._of_rest = _as_arrays(common_contexts.drop("of_backoff"), ["previous"], np.nan)
+        self._marked_words = _flags(words, F.col("word"))
+        self._marked_pairs = _flags(bigrams.join(words, "word", "left_anti"), F.expr("3L * previous + word"))
+
+    def sum_up(self, texts: DataFrame) -> DataFrame:
+        """Per ``key`` and text, stored: its number of ``words``, the ``total`` of those settled, and the open pairs."""
+        no_ids = (f"CAST(NULL AS array<int>) AS {name}" for name in BIGRAM)
+        schema = texts.selectExpr("key", "0L AS words", "0D AS total", *no_ids).schema
+        return Scratch(texts.sparkSession, "ratios").keep(texts.mapInArrow(self._sum_batches, schema))
+
+    def _sum_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for chunk in map(Words, in_chunks(batch["text"])):
+                yield pa.record_batch({"key": batch["key"].slice(row, len(chunk.counts))} | self._sum_chunk(chunk))
+                row += len(chunk.counts)
+
+    def _sum_chunk(self, chunk: Words) -> dict:
+        word = word_ids(chunk)
+        previous = chunk.before(word)
+        ratios = self._of_rest[look_up(self._contexts, previous)]
+        is_open = np.isnan(ratios) | self._marked_words[word % _FLAG_SLOTS]
+        is_open |= self._marked_pairs[(3 * previous.astype(np.int64) + word) % _FLAG_SLOTS]
+        offsets = np.append(0, np.cumsum(is_open))[chunk.bounds].astype(np.int32)
+        pairs = {name: pa.ListArray.from_arrays(offsets, ids[is_open]) for name, ids in zip(BIGRAM, (previous, word))}
+        return {"words": chunk.counts, "total": chunk.total(np.where(is_open, 0, ratios)).astype(float)} | pairs
+
+
+def _flags(rows: DataFrame, code: Column) -> np.ndarray:
+    flags = np.zeros(_FLAG_SLOTS, bool)
+    flags[rows.select(code % _FLAG_SLOTS).distinct().toArrow()[0].to_numpy()] = True
+    return flags
+
+
+def _by_join(sums: DataFrame, words: DataFrame, bigrams: DataFrame, contexts: DataFrame, unseen: float) -> DataFrame:
     """The ``mean`` ratio of each ``key``. A repeated row repeats all its words, which leaves the mean as it is."""
-    pairs = texts.mapInArrow(_keyed_bigrams, texts.select("key", *(F.lit(0).alias(name) for name in BIGRAM)).schema)
+    pairs = sums.select("key", F.inline(F.arrays_zip(*BIGRAM)))
     for table, keys in ((words, ["word"]), (bigrams, BIGRAM), (contexts, ["previous"])):
         pairs = join_skewed(pairs, table, keys, "left")
     ratio = F.coalesce("of_bigram", F.zeroifnull("of_backoff") + F.col("of_word"), "of_rest", F.lit(unseen))
-    return pairs.groupBy("key").agg(F.avg(ratio).alias("mean"))
-
-
-def _keyed_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row = 0
-        for words in map(Words, in_chunks(batch["text"])):
-            keys, word = batch["key"].take(row + words.owners), word_ids(words)
-            yield pa.record_batch([keys, words.before(word), word], names=["key", *BIGRAM])
-            row += len(words.counts)
+    parts = sums.select("key", "words", "total").union(pairs.select("key", F.lit(0), ratio))
+    return parts.groupBy("key").agg(F.try_divide(F.sum("total"), F.sum("words")).alias("mean"))
 
 
 def _compress(ratio: str) -> Column:

@@ -116,19 +116,26 @@ def test_both_models_are_distributions_and_differ_only_where_the_counts_do(spark
 
     texts = [text for _, text in rows[:8]] + ["grunk", "unseen grunk go rot", "rot grunk unseen unseen go go"]
     wanted = [np.mean([np.log(models["toxic"][p] / models["ordinary"][p]) for p in pairs_of(text)]) for text in texts]
-    for limit in (0, 10_000):
+    for limit in (0, 30, 10_000):
         found = rows_of(log_ratios(documents(spark, texts), estimates, max_broadcast_rows=limit), "doc_id", "log_ratio")
         assert [ratio for _, ratio in found] == pytest.approx(wanted, abs=1e-6)
 
 
-def test_a_model_too_large_to_broadcast_scores_odd_rows_alike(spark, model):
+@pytest.mark.parametrize("room", [0, 500])
+def test_a_model_too_large_to_broadcast_scores_odd_rows_alike(spark, model, room):
     docs = odd_documents(spark, "grunk blarg")
-    joined, looked_up = (log_ratios(docs, model.estimates, max_broadcast_rows=limit) for limit in (0, 10**6))
+    joined, looked_up = (log_ratios(docs, model.estimates, max_broadcast_rows=limit) for limit in (room, 10**6))
     assert joined.columns == looked_up.columns
     rounded = (rows.select("doc_id", "text", F.round("log_ratio", 4).alias("ratio")) for rows in (joined, looked_up))
     assert rows_of(next(rounded)) == rows_of(next(rounded))
 
 
+def test_a_model_too_large_to_broadcast_scores_wordless_and_empty_tables(spark, model):
+    docs = documents(spark, [None, "", "?!"])
+    assert rows_of(log_ratios(docs, model.estimates, max_broadcast_rows=500), "log_ratio") == [(None,)] * 3
+    assert log_ratios(docs.limit(0), model.estimates, max_broadcast_rows=500).collect() == []
+
+
 def test_calibration_finds_the_true_log_odds_of_a_sample_by_class():
     generator = np.random.default_rng(1)
     scores = generator.normal(size=60_000)
