@@ -2,7 +2,7 @@
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic
 space. That only proposes candidates. A document is contaminated if, around a candidate, it has most of the
-item's words in the item's order, or a good part of them together with the item's answer.
+item's words in the item's order, a good part of them together with the item's answer, or a long unbroken excerpt.
 """
 
 import math
@@ -43,7 +43,9 @@ class LeakSearch:
     ``overlap`` is the share of an item's words in its longest common subsequence with a stretch of the document.
     Function words match in any long enough stretch, so those words must also carry ``answer_overlap`` of the
     item's IDF. An item without an answer is taken to be completed by its last ``closing_words``. Items of fewer than
-    ``min_item_words`` can't be told from coincidence and aren't searched for.
+    ``min_item_words`` can't be told from coincidence and aren't searched for. A run of ``excerpt_words`` of an item
+    is a leak however small its share, or a long item could be quoted at length unnoticed. That share is then the
+    overlap.
 
     The space is fitted on the benchmark and on about ``fit_passages`` passages of the corpus, though word
     frequencies come from all of it. Only about ``block_chars`` of the benchmark are collected and sent to the
@@ -57,6 +59,7 @@ class LeakSearch:
     answer_overlap: float = 0.4
     closing_words: int = 3
     min_item_words: int = 6
+    excerpt_words: int = 24
     fit_passages: int = 30_000
     block_chars: int = 250_000
 
@@ -161,15 +164,18 @@ class _Block:
             anchors = first + passages.starts[near + offset] // reach * reach
             stops = np.minimum(anchors + 2 * reach + self.search.passage_words, last)
             stretches = np.unique(np.column_stack([items, np.maximum(anchors - reach, first), stops]), axis=0)
-            yield from stretches[self._shared_idf(words, *stretches.T) >= self.search.answer_overlap - 1e-6]
+            yield from stretches[self._could_leak(words, *stretches.T)]
 
-    def _shared_idf(self, words: Words, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The share of each item's IDF that its stretch has in any order: no alignment can have more."""
+    def _could_leak(self, words: Words, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Whether each stretch has enough of its item's IDF, or a long enough run of its words, in any order."""
         stretches, places = unfold(stops - starts)
         keys = look_up(self.keys, _item_word(items[stretches], words.hashes[starts[stretches] + places]))
-        shared = np.unique((stretches * len(self.keys) + keys)[keys < len(self.keys)])
-        stretches, keys = np.divmod(shared, max(len(self.keys), 1))
-        return np.bincount(stretches, self.key_shares[keys], len(items))
+        known = np.flatnonzero(keys < len(self.keys))
+        sharing, shared = np.divmod(np.unique(stretches[known] * len(self.keys) + keys[known]), max(len(self.keys), 1))
+        could = np.bincount(sharing, self.key_shares[shared], len(items)) >= self.search.answer_overlap - 1e-6
+        run_ends = known[self.search.excerpt_words - 1 :]
+        could[stretches[run_ends[run_ends - known[: len(run_ends)] < self.search.excerpt_words]]] = True
+        return could
 
     def _verify(self, item: int, words: Words, start: int, stop: int) -> dict | None:
         own = slice(*self.words.bounds[item : item + 2])
@@ -181,9 +187,13 @@ class _Block:
         answer = self.answers.hashes[slice(*self.answers.bounds[item : item + 2])]
         has_answer = (answer if len(answer) else wanted[-self.search.closing_words :]).tobytes() in stretch.tobytes()
         needed = self.search.answer_overlap if has_answer else self.search.min_overlap
-        if overlap < needed or idf_share < self.search.answer_overlap:
-            return None
-        _, length = _align(wanted[::-1], gains[::-1], stretch[:end][::-1])
+        if overlap >= needed and idf_share >= self.search.answer_overlap:
+            _, length = _align(wanted[::-1], gains[::-1], stretch[:end][::-1])
+        else:
+            length, end = _longest_run(wanted, stretch)
+            if length < self.search.excerpt_words:
+                return None
+            overlap = length / len(wanted)
         origin = words.char_bounds[words.owners[start]]
         return {
             "item_id": self.ids[item],
@@ -198,6 +208,15 @@ def _item_word(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return pair_hash(items.astype(np.uint64), hashes)
 
 
+def _longest_run(wanted: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
+    """The length of the longest unbroken run of words in both, and where it first ends in ``stretch``."""
+    runs, longest = np.zeros((2, len(stretch) + 1), np.int64)
+    for word in wanted:
+        runs[1:] = (runs[:-1] + 1) * (stretch == word)
+        np.maximum(longest, runs, out=longest)
+    return int(longest.max()), int(longest.argmax())
+
+
 def _align(wanted: np.ndarray, gains: np.ndarray, stretch: np.ndarray) -> tuple[float, int]:
     """The highest total gain of a common subsequence, and how many words of ``stretch`` it takes to reach it."""
     scores = np.zeros(len(stretch) + 1)

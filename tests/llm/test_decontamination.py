@@ -78,6 +78,20 @@ def test_spans_overlaps_and_answers(spark, block_chars):
     ]
 
 
+def test_excerpts_of_long_items_are_leaks(spark):
+    items = [(number, prose(number, 400, vocabulary=50_000)) for number in range(10)]
+    excerpts = [" ".join(item.split()[30 * number : 30 * number + 30 + number]) for number, item in items]
+    shuffled = [" ".join(random.Random(1).sample(excerpt.split(), 30)) for excerpt in excerpts]
+    short = [" ".join(excerpt.split()[:23]) for excerpt in excerpts]
+    planted = enumerate(excerpts + shuffled + short)
+    texts = [f"{prose(100 + seed, 50 + seed)} quote {text} unquote {prose(200 + seed)}" for seed, text in planted]
+    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, items))
+    found = rows_of(leaks.selectExpr("doc_id", "inline(leaks)"))
+    assert [(number, item, texts[number][start:end], overlap) for number, item, start, end, overlap, _ in found] == [
+        (number, number, excerpt.rstrip("."), (30 + number) / 400) for number, excerpt in enumerate(excerpts)
+    ]
+
+
 def test_the_randomised_space_is_that_of_an_exact_svd(spark):
     texts = [prose(number, 100, vocabulary=60) for number in range(80)]
     rows = documents(spark, texts).select("text").repartition(3)
