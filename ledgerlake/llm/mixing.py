@@ -7,13 +7,15 @@ other, so that words and documents both come out within about one document. Wher
 that the two can't both hold, the number of documents gives way.
 """
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.cube import fly, land
-from ledgerlake.llm.rows import attach, row_key
+from ledgerlake.llm.rows import attach, number_within, row_key, spare_name
 from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.sources.scratch import Scratch
 
@@ -65,14 +67,17 @@ def plan_mix(
     Rows without a source form one source.
 
     Null and empty texts have size 0 and are drawn like others, unless their whole source is empty. Rows equal in
-    id, source and text are drawn together, and each counts. The draw depends on the rows and ``seed``, not on
-    their order or partitioning. No task holds more than about ``bucket_units`` documents, and never their text.
+    id, source and text each count, and share their copies as evenly as they can. The draw depends on the rows and
+    ``seed``, not on their order or partitioning. No draw holds more than about ``bucket_units`` documents, or any text.
     """
     key = row_key(id_col, source_col, text_col)
     drawn = _draw(docs, key, source_col, text_col, weights, share, max_repeats, seed, bucket_units)
-    names = ("size", "source_size", "target", "copies", "taken")
-    drawn = drawn.withColumn("taken", F.col("copies") * F.col("size")).select("key", *names)
-    return attach(docs, key, drawn, lambda row: {name: row[name] for name in names})
+
+    def columns(unit: Column, copies: Column) -> dict[str, Column]:
+        figures = {name: unit[name] for name in ("size", "source_size", "target")}
+        return figures | {"copies": copies, "taken": copies * unit["size"]}
+
+    return _deal(docs, key, drawn, columns)
 
 
 def mix_sources(
@@ -90,9 +95,8 @@ def mix_sources(
     any column of that name."""
     key = row_key(id_col, source_col, text_col)
     drawn = _draw(docs, key, source_col, text_col, weights, share, max_repeats, seed, bucket_units)
-    taken = drawn.where("copies > 0").select("key", "copies")
-    counted = attach(docs, key, taken, lambda row: {"copy_no": row["copies"]}, how="inner")
-    return counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copy_no")))
+    counted = _deal(docs, key, drawn.where("copies > 0"), lambda _, copies: {"copy_no": copies})
+    return counted.where("copy_no > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copy_no")))
 
 
 def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -126,7 +130,7 @@ def _draw(
     seed: int,
     bucket_units: int,
 ) -> DataFrame:
-    """One row per ``key`` with its ``size``, its source's figures and its ``copies``."""
+    """One row per ``key`` with its ``size``, its source's figures, its ``rows`` and their ``copies`` in all."""
     if bucket_units < 2 * LANDING_UNITS:
         raise ValueError(f"bucket_units must be at least {2 * LANDING_UNITS}")
     scratch = Scratch(docs.sparkSession, "mix")
@@ -137,19 +141,38 @@ def _draw(
     sources = scratch.keep(join_null_safe(sizes, given, ["source"], "left").fillna(0.0, "weight"))
 
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_repeats))
+    expected = rate * F.col("rows")
     order, buckets = F.xxhash64("key", F.lit(seed)), F.ceil(F.col("units") / bucket_units)
     pending = join_null_safe(units, source_targets(sources, share, max_repeats), ["source"]).select(
         *units.columns,
         "source_size",
         "target",
-        F.floor(rate).alias("whole"),
-        (rate - F.floor(rate)).alias("chance"),
+        F.floor(expected).alias("whole"),
+        (expected - F.floor(expected)).alias("chance"),
         order.alias("order"),
         buckets.alias("buckets"),
         F.pmod(order, buckets).alias("bucket"),
     )
     settled = _settle(pending, bucket_units // LANDING_UNITS, scratch)
-    return settled.withColumn("copies", (F.col("whole") + F.col("chance")).cast("int"))
+    return settled.selectExpr("key", "size", "source_size", "target", "rows", "whole + bigint(chance) AS copies")
+
+
+def _deal(
+    docs: DataFrame, key: Column, drawn: DataFrame, columns: Callable[[Column, Column], Mapping[str, Column]]
+) -> DataFrame:
+    """The rows that have a unit in ``drawn``, with ``columns`` made from that unit and their share of its copies."""
+    unit, place = spare_name(docs, "_unit"), spare_name(docs, "_place")
+    copies, rows = F.col(unit)["copies"], F.col(unit)["rows"]
+
+    def rows_in(units: DataFrame) -> DataFrame:
+        return attach(docs, key, units, lambda found: {unit: found}, how="inner")
+
+    placed = rows_in(drawn.where("copies % rows = 0")).withColumn(place, F.lit(0))
+    uneven = drawn.where("copies % rows != 0")
+    if not uneven.isEmpty():
+        placed = placed.union(number_within(rows_in(uneven), key, place))
+    share = F.floor(copies / rows).cast("int") + (F.col(place) < copies % rows).cast("int")
+    return placed.withColumns(dict(columns(F.col(unit), share))).drop(unit, place)
 
 
 def _settle(pending: DataFrame, fan_in: int, scratch: Scratch) -> DataFrame:
@@ -165,11 +188,9 @@ def _settle(pending: DataFrame, fan_in: int, scratch: Scratch) -> DataFrame:
 
 def _fly_bucket(units: pa.Table) -> pa.Table:
     units = units.sort_by("order")
-    chances, sizes, rows, order, buckets = (
-        units[name].to_numpy() for name in ("chance", "size", "rows", "order", "buckets")
-    )
+    chances, sizes, order, buckets = (units[name].to_numpy() for name in ("chance", "size", "order", "buckets"))
     random = np.random.default_rng([int(order[0]) % (1 << 64), int(buckets[0])])
-    totals = np.column_stack([sizes * rows, rows]).astype(float)
+    totals = np.column_stack([sizes, np.ones(len(sizes))])
     chances = land(chances, totals, random, above=GIANT_FACTOR * totals[:, 0].mean())
     chances = fly(chances, totals, LANDING_UNITS, random)
     if buckets[0] == 1:

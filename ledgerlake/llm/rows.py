@@ -6,9 +6,11 @@ need under a ``key``, and ``attach`` joins the outcome back.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.scratch import Scratch
+
 MAX_BROADCAST_FINDINGS = 200_000
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -18,7 +20,9 @@ def row_key(id_col: str, *content: str | Column) -> Column:
 
     The id spreads a large group of copies over all partitions.
     """
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("digest"))
+    # Hashing skips nulls, so without these flags a value would hash alike whichever column it is in.
+    nulls = map(F.isnull, content[:-1])
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content, *nulls).alias("digest"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -57,6 +61,23 @@ def attach(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own_key, found_key, found)
 
 
+def number_within(rows: DataFrame, key: Column, place_col: str) -> DataFrame:
+    """``rows`` with those of each ``key`` numbered from 0, in no particular order.
+
+    Equal rows have nothing to be told apart by, so they are salted and stored. Each salt's rows are then numbered
+    on their own, and no task gets all the rows of a key.
+    """
+    own_key, salt, earlier = (spare_name(rows, name) for name in ("_key", "_salt", "_earlier"))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = Scratch(rows.sparkSession, "repeats").keep(
+        rows.withColumns({own_key: key, salt: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))})
+    )
+    running = F.sum("count").over(Window.partitionBy(own_key).orderBy(salt))
+    offsets = salted.groupBy(own_key, salt).count().select(own_key, salt, (running - F.col("count")).alias(earlier))
+    place = F.col(earlier) + F.row_number().over(Window.partitionBy(own_key, salt).orderBy(earlier)) - 1
+    return salted.join(offsets, [own_key, salt]).withColumn(place_col, place).drop(own_key, salt, earlier)
+
+
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """``rows``, in a session that hands Python a few MB at a time unless it has a limit of its own.
 

@@ -70,6 +70,25 @@ def test_sources_meet_their_targets_through_several_flights_and_reruns_agree(spa
     assert rows_of(mixed, "doc_id", "copy_no") == repeated
 
 
+def test_a_source_of_one_much_repeated_row_meets_its_target(spark):
+    docs = frame(spark, DOCUMENTS, [(None, "same old words", "a")] * 1000 + [(7, "three other words", "b")] * 1000)
+    weights = frame(spark, "source string, weight double", [("a", 3), ("b", 1)])
+    plan = plan_mix(docs, weights)
+    assert rows_of(plan.groupBy("source", "target", "taken").count()) == [
+        ("a", 4500, 3, 500),
+        ("a", 4500, 6, 500),
+        ("b", 1500, 0, 500),
+        ("b", 1500, 3, 500),
+    ]
+    mixed = mix_sources(docs, weights)
+    assert rows_of(mixed.groupBy("source", "copy_no").count()) == [("a", 1, 1000), ("a", 2, 500), ("b", 1, 500)]
+
+
+def test_rows_that_differ_only_in_where_their_null_is_stay_apart(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "news", None), (1, None, "news")])
+    assert rows_of(plan_mix(docs, cyclic_weights(docs, (1,))), "size", "text") == [(0, None), (1, "news")]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "one\ttwo\xa0half three").withColumn("size", F.lit("mine"))
     weights = frame(spark, "source string, weight double", [(None, 1), (None, 1), ("site", None), ("absent", 4)])
