@@ -7,6 +7,7 @@ built-in expressions throughout.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
@@ -94,6 +95,9 @@ def scan_licenses(
     the n-grams of one of the family's templates that it has. From ``min_similarity`` on it is ``confirmed``.
     ``licenses`` are the distinct confirmed families, sorted; the other notices are there for review.
 
+    A paragraph may state several licences. So the n-grams that a confirmed family doesn't explain are classified
+    again, and give further notices for as long as these are confirmed too.
+
     Both lists are empty for null and empty texts. Ids may be null or repeated: each row gets the notices of its
     own text. Only the feature numbers of paragraphs that have any are shuffled.
     """
@@ -101,36 +105,18 @@ def scan_licenses(
     features = literal_table(
         spark, list(zip(model.grams, range(len(model.grams)), model.weights)), "gram long, feature int, w array<double>"
     )
-    families = [
-        (label, name, [own for of, own in model.templates if of == label]) for label, name in enumerate(model.classes)
-    ]
-    families = literal_table(spark, families, "label int, family string, templates array<array<int>>")
-
-    log_odds = F.array(*(F.sum(F.col("w")[label]) + intercept for label, intercept in enumerate(model.intercepts)))
     paragraphs = (
         docs.select(key.alias("key"), F.posexplode(F.split(text_col, _PARAGRAPH_END)).alias("paragraph", "text"))
         .select("key", "paragraph", F.explode(_grams(_words(F.col("text")))).alias("gram"))
         .join(F.broadcast(features.select("gram", "feature")), "gram")
         .groupBy("key", "paragraph")
-        .agg(F.collect_set("feature").alias("features"))
-        .select("key", "paragraph", F.explode(F.sort_array("features")).alias("feature"))
-        .join(F.broadcast(features.select("feature", "w")), "feature")
-        .groupBy("key", "paragraph")
-        .agg(F.collect_list("feature").alias("features"), _softmax(log_odds).alias("chances"))
-    )
-    of_families = F.slice("chances", 2, len(model.classes))
-    shares = F.transform("templates", lambda own: F.try_divide(F.size(F.array_intersect(own, "features")), F.size(own)))
-    similarity = F.zeroifnull(F.array_max(shares))
-    is_confirmed = (similarity >= min_similarity).alias("confirmed")
-    notice = F.struct("paragraph", "family", "chance", similarity.alias("similarity"), is_confirmed)
-    found = (
-        paragraphs.where(F.col("chances")[0] < 0.5)
-        .withColumn("chance", F.array_max(of_families))
-        .withColumn("label", F.array_position(of_families, F.col("chance")))
-        .join(F.broadcast(families), "label")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+        .agg(F.sort_array(F.collect_set("feature")).alias("features"))
     )
+    scratch = Scratch(spark, "notices")
+    passes = [scratch.keep(_classify(paragraphs.selectExpr("*", "features AS open"), features, model, min_similarity))]
+    while not (unexplained := passes[-1].where("notice.confirmed AND size(open) > 0")).isEmpty():
+        passes.append(scratch.keep(_classify(unexplained, features, model, min_similarity).where("notice.confirmed")))
+    found = reduce(DataFrame.union, passes).groupBy("key").agg(F.sort_array(F.collect_list("notice")).alias("notices"))
 
     def columns(row: Column) -> dict[str, Column]:
         notices = F.coalesce(row["notices"], F.array().cast(NOTICES_TYPE))
@@ -140,6 +126,37 @@ def scan_licenses(
     return attach(docs, key, found, columns)
 
 
+def _classify(paragraphs: DataFrame, features: DataFrame, model: LicenseModel, min_similarity: float) -> DataFrame:
+    """The ``notice`` that each paragraph's ``open`` features make, if any, and those that its family leaves open."""
+    families = [
+        (label, name, [own for of, own in model.templates if of == label]) for label, name in enumerate(model.classes)
+    ]
+    families = literal_table(features.sparkSession, families, "label int, family string, templates array<array<int>>")
+    is_open = F.array_contains("open", F.col("feature"))
+    log_odds = (F.sum(F.when(F.col("is_open"), F.col("w")[label])) + own for label, own in enumerate(model.intercepts))
+    of_families = F.slice("chances", 2, len(model.classes))
+    shares = F.transform("templates", lambda own: F.try_divide(F.size(F.array_intersect(own, "features")), F.size(own)))
+    similarity, explained = F.zeroifnull(F.array_max(shares)), F.flatten("templates")
+    is_confirmed = (similarity >= min_similarity) & F.arrays_overlap("open", explained)
+    notice = F.struct("paragraph", "family", "chance", similarity.alias("similarity"), is_confirmed.alias("confirmed"))
+    return (
+        paragraphs.withColumn("feature", F.explode("features"))
+        .select("key", "paragraph", "feature", is_open.alias("is_open"))
+        .join(F.broadcast(features.select("feature", "w")), "feature")
+        .groupBy("key", "paragraph")
+        .agg(
+            F.collect_list("feature").alias("features"),
+            F.expr("collect_list(feature) FILTER (WHERE is_open) AS open"),
+            _softmax(F.array(*log_odds)).alias("chances"),
+        )
+        .where(F.col("chances")[0] < 0.5)
+        .withColumn("chance", F.array_max(of_families))
+        .withColumn("label", F.array_position(of_families, F.col("chance")))
+        .join(F.broadcast(families), "label")
+        .select("key", "paragraph", "features", F.array_except("open", explained).alias("open"), notice.alias("notice"))
+    )
+
+
 def _words(text: Column) -> Column:
     """Lower-case words. A version such as 2.0 becomes one word, the same for all, since a family has many."""
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))

@@ -18,6 +18,12 @@ UNSEEN = {
     "Photo by Bob, licensed under CC BY-SA 3.0.": ["CC-BY-SA"],
     "LICENSED UNDER CC BY-NC 3.0!": ["CC-BY-NC"],
     "Code is released under the BSD 3-clause license.\nText is licensed under CC BY-ND 4.0.": ["BSD", "CC-BY-ND"],
+    "Code is released under the MIT License. Text is licensed under CC BY-NC 4.0.": ["CC-BY-NC", "MIT"],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0": ["GPL", "MIT"],
+    "Licensed under the Apache License, Version 2.0. Parts are licensed under the GNU General Public License, and "
+    "icons are licensed under CC BY-SA 4.0.": ["Apache", "CC-BY-SA", "GPL"],
+    "Licensed under the GNU Lesser General Public License as published by the Free Software Foundation.": ["LGPL"],
+    "Released under the MIT License, and served by the Apache web server.": ["MIT"],
     "He lost his fishing license, and the rights to the lake were sold.": [],
     "An Apache helicopter was shown to the general public at MIT.": [],
     "Licensed under the Example Corporation Evaluation Agreement.": [],
