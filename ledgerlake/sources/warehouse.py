@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._last_read: tuple[_Pointer, DataFrame | None] = _Pointer(), None
+        self._reading = Lock()
 
     @property
     def checkpoint(self) -> str:
@@ -84,12 +86,14 @@ class Table:
         live = self._pointer()
         if not live.number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        known, rows = self._last_read
-        if live != known:
-            rows = self._scan(live, live.folders)
-            if live.corrections:
-                rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
-            self._last_read = live, rows
+        # Views are made side by side, and one listing of the table's files serves them all.
+        with self._reading:
+            known, rows = self._last_read
+            if live != known:
+                rows = self._scan(live, live.folders)
+                if live.corrections:
+                    rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
+                self._last_read = live, rows
         return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day and not with_load_day else rows.drop(_WRITE)
 
     def read_if_exists(self) -> DataFrame | None:
@@ -185,6 +189,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -192,7 +197,9 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        if (layer, name) not in self._tables:
+            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}/{name}")
+        return self._tables[layer, name]
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
