@@ -16,7 +16,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 2.0,
+    relaxation: float = 1.0,
     shard_rows: int = 32_768,
     block_queries: int = 8_192,
     id_col: str = "vec_id",
@@ -25,8 +25,9 @@ def nearest_neighbours(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` nearest rows found.
 
     The score is the inner product in double precision; ties go to the smaller id, and no query finds
-    its own id. With ``relaxation`` 1 the search is exact. A larger factor prunes more of each tree, and
-    ``recall`` tells what that costs.
+    its own id. With ``relaxation`` 1, the default, the search is exact. A larger factor prunes more of each
+    tree and suits only vectors of equal norm: one long vector can cost its shard most of its neighbours.
+    ``recall`` tells what a factor costs.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Vectors meet only those of their own length. Of rows with the same id, the

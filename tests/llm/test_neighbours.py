@@ -54,6 +54,22 @@ def test_recall_on_the_sample_embeddings(spark):
     assert recall(found, frame(spark, found.schema, exact)) >= 0.9
 
 
+@pytest.mark.parametrize("norms", ["one long", "log-normal"])
+def test_the_production_setting_is_exact_with_uneven_norms(spark, tmp_path, norms):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if norms == "one long":
+        vectors[7] *= 3
+    else:
+        vectors *= random.lognormal(sigma=0.25, size=(2000, 1))
+    rows = list(enumerate(vectors.tolist()))
+    frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found, exact = embedding_neighbours(spark, str(tmp_path)), brute_force(rows, rows[::20], 20)
+    assert recall(found, frame(spark, found.schema, exact)) == 1
+    assert rows_of(found) == exact
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [1.0, 5.0]), (3, [1.0]), (None, [9.0, 9.0])]
