@@ -1,8 +1,10 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic
-space. That only proposes candidates. A document is contaminated if, around a candidate, it has most of the
-item's words in the item's order, a good part of them together with the item's answer, or a long unbroken excerpt.
+space. The words around a short item dilute it there, the more so in a large benchmark, so an exact index also
+compares every item with windows of about its own length. Both only propose candidates. A document is contaminated
+if, around a candidate, it has most of the item's words in the item's order, a good part of them together with the
+item's answer, or a long unbroken excerpt.
 """
 
 import math
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.item_index import WordIndex
 from ledgerlake.llm.latent import (
     LatentSpace,
     Passages,
@@ -34,6 +37,7 @@ _LEAK = pa.struct(
 )
 _PASSAGES_AT_ONCE = 2_048
 _PASSAGES_PER_TASK = 5_000
+_WINDOWS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -139,19 +143,34 @@ class _Block:
         self.key_shares = np.bincount(inverse, self.idf_shares)
 
     def find_in(self, batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[pa.RecordBatch]:
-        targets = space.embed(self.passages)
+        targets, lengths = space.embed(self.passages), self.words.counts + self.answers.counts
+        index = WordIndex(self.words, self.idf_shares, lengths, self.search.answer_overlap)
         for batch in batches:
             best, row = {}, 0
             for chunk in in_chunks(batch["text"]):
-                words = Words(chunk)
-                for item, start, stop in self._retrieve(Passages(words, self.search.passage_words), space, targets):
-                    if leak := self._verify(item, words, start, stop):
-                        pair = row + words.owners[start], item
-                        best[pair] = min(leak, best.get(pair, leak), key=lambda own: (-own["overlap"], own["start"]))
+                for text, item, leak in self._leaks(Words(chunk), space, targets, index):
+                    pair = row + text, item
+                    best[pair] = min(leak, best.get(pair, leak), key=_best_first)
                 row += len(chunk)
             rows = pa.array([row for row, _ in best], pa.int64())
             yield pa.record_batch({"key": batch["key"].take(rows), "leak": pa.array(best.values(), _LEAK)})
 
+    def _leaks(self, words: Words, space: LatentSpace, targets: np.ndarray, index: WordIndex) -> Iterator[tuple]:
+        """Text, item and leak of every match. A window inside a stretch that leaks the item has nothing to add."""
+        leaking = {}
+        for item, start, stop in self._retrieve(Passages(words, self.search.passage_words), space, targets):
+            if leak := self._verify(item, words, start, stop):
+                leaking.setdefault((words.owners[start], item), []).append((start, stop))
+                yield words.owners[start], item, leak
+        windows = index.windows(words)
+        for offset in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = windows[offset : offset + _WINDOWS_AT_ONCE]
+            for item, start, stop in some[self._could_leak(words, *some.T)]:
+                if any(first <= start and stop <= last for first, last in leaking.get((words.owners[start], item), ())):
+                    continue
+                if leak := self._verify(item, words, start, stop):
+                    yield words.owners[start], item, leak
+
     def _retrieve(self, passages: Passages, space: LatentSpace, targets: np.ndarray) -> Iterator[np.ndarray]:
         """Item, first word and end of every stretch worth aligning. There is no cap on their number."""
         words, vectors = passages.words, space.embed(passages)
@@ -204,6 +223,10 @@ class _Block:
         }
 
 
+def _best_first(leak: dict) -> tuple:
+    return -leak["overlap"], leak["start"], not leak["has_answer"]
+
+
 def _item_word(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return pair_hash(items.astype(np.uint64), hashes)
 

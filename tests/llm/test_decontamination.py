@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from ledgerlake.llm.latent import Passages, fit_latent_space, inverse_frequencies, passage_frequencies
+from ledgerlake.llm.latent import Passages, fit_latent_space, inverse_frequencies, passage_frequencies, slots_of
 from ledgerlake.llm.queries import read_table
 from ledgerlake.llm.words import Words
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
@@ -54,6 +54,31 @@ def test_recall_against_brute_force_alignment_in_sample_documents(spark):
     assert max(number for number, _ in found) < len(texts)
 
 
+def test_a_full_block_loses_no_item_however_short(spark):
+    chance = random.Random(2)
+    sample = [text for (text,) in rows_of(read_table(spark, data_folder("sf0.01"), "documents"), "text")]
+    words = re.findall(r"\b[a-z]+\b", " ".join(sample).lower())
+    items = list(enumerate(" ".join(chance.sample(words, length)) for length in (6, 8, 10, 16, 32, 59, 90) * 170))
+    assert 0.7 < sum(len(item) + 1 for _, item in items) / LeakSearch().block_chars <= 1
+    texts, wanted = [], set()
+    # Made-up leaks: each item word for word, and with about 30% of its words replaced.
+    for item_id, item in items:
+        own = item.split()
+        for replaced in (0, round(0.3 * len(own))):
+            places = chance.sample(range(len(own)), replaced)
+            planted = [chance.choice(words) if place in places else word for place, word in enumerate(own)]
+            texts.append(" ".join(chance.sample(words, chance.randint(40, 80)) + planted + chance.sample(words, 60)))
+            wanted.add((len(texts) - 1, item_id, tuple(places)))
+
+    docs = documents(spark, texts)
+    idf = inverse_frequencies(passage_frequencies(docs.select("text"), 32))
+    weights = [idf[slots_of(Words([item]).hashes)] for _, item in items]
+    wanted = {(doc, item) for doc, item, lost in wanted if weights[item][list(lost)].sum() < 0.5 * weights[item].sum()}
+    leaks = find_leaks(docs, frame(spark, BENCHMARK, items))
+    missed = wanted - set(rows_of(leaks.selectExpr("doc_id", "explode(leaks.item_id)")))
+    assert not missed, f"missed {len(missed)} of {len(wanted)}, {sum(doc % 2 == 0 for doc, _ in missed)} word for word"
+
+
 @pytest.mark.parametrize("block_chars", [400, 250_000])
 def test_spans_overlaps_and_answers(spark, block_chars):
     question = "Which river runs past the old mill, under nine stone bridges, into the northern bay?"
