@@ -2,9 +2,9 @@
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent semantic
 space. The words around a short item dilute it there, the more so in a large benchmark, so an exact index also
-compares every item with windows of about its own length. Both only propose candidates. A document is contaminated
-if, around a candidate, it has most of the item's words in the item's order, a good part of them together with the
-item's answer, or a long unbroken excerpt.
+compares every item with windows of about its own length, and another looks up its runs of words. All three only
+propose candidates. A document is contaminated if, around a candidate, it has most of the item's words in the item's
+order, a good part of them together with the item's answer, or an unbroken excerpt.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.item_index import WordIndex
+from ledgerlake.llm.item_index import RunIndex, WordIndex
 from ledgerlake.llm.latent import (
     LatentSpace,
     Passages,
@@ -49,7 +49,8 @@ class LeakSearch:
     item's IDF. An item without an answer is taken to be completed by its last ``closing_words``. Items of fewer than
     ``min_item_words`` can't be told from coincidence and aren't searched for. A run of ``excerpt_words`` of an item
     is a leak however small its share, or a long item could be quoted at length unnoticed. That share is then the
-    overlap.
+    overlap. So that stock phrases don't count, the IDF of the run's distinct words must add up to ``excerpt_idf``,
+    unless it has ``long_excerpt_words``.
 
     The space is fitted on the benchmark and on about ``fit_passages`` passages of the corpus, though word
     frequencies come from all of it. Only about ``block_chars`` of the benchmark are collected and sent to the
@@ -63,9 +64,11 @@ class LeakSearch:
     answer_overlap: float = 0.4
     closing_words: int = 3
     min_item_words: int = 6
-    excerpt_words: int = 24
+    excerpt_words: int = 13
     fit_passages: int = 30_000
     block_chars: int = 250_000
+    excerpt_idf: float = 13.0
+    long_excerpt_words: int = 24
 
 
 def find_leaks(
@@ -137,32 +140,35 @@ class _Block:
         self.search, self.ids = search, [item.item_id for item in items]
         self.words, self.answers = Words([item.text for item in items]), Words([item.answer or "" for item in items])
         self.passages = Passages(self.words, search.passage_words)
-        weights = idf[slots_of(self.words.hashes)]
-        self.idf_shares = weights / self.words.total(weights)[self.words.owners]
+        self.idf = idf[slots_of(self.words.hashes)]
+        self.idf_shares = self.idf / self.words.total(self.idf)[self.words.owners]
         self.keys, inverse = np.unique(_item_word(self.words.owners, self.words.hashes), return_inverse=True)
         self.key_shares = np.bincount(inverse, self.idf_shares)
 
     def find_in(self, batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[pa.RecordBatch]:
         targets, lengths = space.embed(self.passages), self.words.counts + self.answers.counts
-        index = WordIndex(self.words, self.idf_shares, lengths, self.search.answer_overlap)
+        indexes = (
+            WordIndex(self.words, self.idf_shares, lengths, self.search.answer_overlap),
+            RunIndex(self.words, self.search.excerpt_words),
+        )
         for batch in batches:
             best, row = {}, 0
             for chunk in in_chunks(batch["text"]):
-                for text, item, leak in self._leaks(Words(chunk), space, targets, index):
+                for text, item, leak in self._leaks(Words(chunk), space, targets, indexes):
                     pair = row + text, item
                     best[pair] = min(leak, best.get(pair, leak), key=_best_first)
                 row += len(chunk)
             rows = pa.array([row for row, _ in best], pa.int64())
             yield pa.record_batch({"key": batch["key"].take(rows), "leak": pa.array(best.values(), _LEAK)})
 
-    def _leaks(self, words: Words, space: LatentSpace, targets: np.ndarray, index: WordIndex) -> Iterator[tuple]:
+    def _leaks(self, words: Words, space: LatentSpace, targets: np.ndarray, indexes: tuple) -> Iterator[tuple]:
         """Text, item and leak of every match. A window inside a stretch that leaks the item has nothing to add."""
         leaking = {}
         for item, start, stop in self._retrieve(Passages(words, self.search.passage_words), space, targets):
             if leak := self._verify(item, words, start, stop):
                 leaking.setdefault((words.owners[start], item), []).append((start, stop))
                 yield words.owners[start], item, leak
-        windows = index.windows(words)
+        windows = np.vstack([index.windows(words) for index in indexes])
         for offset in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = windows[offset : offset + _WINDOWS_AT_ONCE]
             for item, start, stop in some[self._could_leak(words, *some.T)]:
@@ -209,8 +215,8 @@ class _Block:
         if overlap >= needed and idf_share >= self.search.answer_overlap:
             _, length = _align(wanted[::-1], gains[::-1], stretch[:end][::-1])
         else:
-            length, end = _longest_run(wanted, stretch)
-            if length < self.search.excerpt_words:
+            length, end = _longest_excerpt(wanted, self.idf[own], stretch, self.search)
+            if not length:
                 return None
             overlap = length / len(wanted)
         origin = words.char_bounds[words.owners[start]]
@@ -231,12 +237,17 @@ def _item_word(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return pair_hash(items.astype(np.uint64), hashes)
 
 
-def _longest_run(wanted: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
-    """The length of the longest unbroken run of words in both, and where it first ends in ``stretch``."""
+def _longest_excerpt(wanted: np.ndarray, idf: np.ndarray, stretch: np.ndarray, search: LeakSearch) -> tuple[int, int]:
+    """The length of the longest run of words in both that counts as a leak, and where it first ends in ``stretch``."""
     runs, longest = np.zeros((2, len(stretch) + 1), np.int64)
-    for word in wanted:
+    for stop, word in enumerate(wanted, 1):
         runs[1:] = (runs[:-1] + 1) * (stretch == word)
-        np.maximum(longest, runs, out=longest)
+        # The other runs up to this word are tails of the longest, so they have no more IDF.
+        end = runs.argmax()
+        if (length := runs[end]) >= search.excerpt_words:
+            distinct = stop - length + np.unique(wanted[stop - length : stop], return_index=True)[1]
+            if length >= search.long_excerpt_words or idf[distinct].sum() >= search.excerpt_idf:
+                longest[end] = max(longest[end], length)
     return int(longest.max()), int(longest.argmax())
 
 

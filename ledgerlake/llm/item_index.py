@@ -3,7 +3,7 @@
 import numpy as np
 
 from ledgerlake.llm.latent import SLOTS, slots_of, unfold
-from ledgerlake.llm.words import Words
+from ledgerlake.llm.words import Words, mix, pair_hash
 
 
 class WordIndex:
@@ -51,3 +51,36 @@ class WordIndex:
         starts = np.maximum(places - np.arange(len(places)) % 4 * strides, words.bounds[owners])
         stops = np.minimum(starts + 4 * strides, words.bounds[owners + 1])
         return np.column_stack([items, starts, stops])[np.unique(items * size + starts, return_index=True)[1]]
+
+
+class RunIndex:
+    """Proposes a window around every unbroken run of at least ``length`` words that a text shares with an item."""
+
+    def __init__(self, items: Words, length: int):
+        places, hashes = _runs(items, length)
+        pairs = np.unique(np.column_stack([hashes, items.owners[places].astype(np.uint64)]), axis=0)
+        self._hashes, self._items = pairs[:, 0].copy(), pairs[:, 1].astype(np.int64)
+        self._length, self._reach = length, items.counts
+        self._is_used = np.bincount(slots_of(hashes), minlength=SLOTS) > 0
+
+    def windows(self, words: Words) -> np.ndarray:
+        """One row of item, first word and end for each window. Two lengths of the item leave room for the whole run."""
+        places, hashes = _runs(words, self._length)
+        likely = np.flatnonzero(self._is_used.take(slots_of(hashes)))
+        firsts, ends = (np.searchsorted(self._hashes, hashes[likely], side) for side in ("left", "right"))
+        hits, numbers = unfold(ends - firsts)
+        items, places = self._items[firsts[hits] + numbers], places[likely[hits]]
+        reach, owners = self._reach[items], words.owners[places]
+        starts = places - (places - words.bounds[owners]) % reach
+        stops = np.minimum(starts + 2 * reach, words.bounds[owners + 1])
+        return np.unique(np.column_stack([items, starts, stops]), axis=0)
+
+
+def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every ``length`` consecutive words of one text."""
+    count = max(len(words.hashes) - length + 1, 0)
+    hashes = words.hashes[:count]
+    for step in range(1, length):
+        hashes = pair_hash(hashes, words.hashes[step : step + count])
+    places = np.flatnonzero(words.owners[:count] == words.owners[length - 1 :])
+    return places, mix(hashes[places])

@@ -108,13 +108,37 @@ def test_excerpts_of_long_items_are_leaks(spark):
     excerpts = [" ".join(item.split()[30 * number : 30 * number + 30 + number]) for number, item in items]
     shuffled = [" ".join(random.Random(1).sample(excerpt.split(), 30)) for excerpt in excerpts]
     short = [" ".join(excerpt.split()[:23]) for excerpt in excerpts]
-    planted = enumerate(excerpts + shuffled + short)
+    too_short = [" ".join(excerpt.split()[:12]) for excerpt in excerpts]
+    planted = enumerate(excerpts + shuffled + short + too_short)
     texts = [f"{prose(100 + seed, 50 + seed)} quote {text} unquote {prose(200 + seed)}" for seed, text in planted]
     leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, items))
     found = rows_of(leaks.selectExpr("doc_id", "inline(leaks)"))
     assert [(number, item, texts[number][start:end], overlap) for number, item, start, end, overlap, _ in found] == [
         (number, number, excerpt.rstrip("."), (30 + number) / 400) for number, excerpt in enumerate(excerpts)
-    ]
+    ] + [(20 + number, number, excerpt.rstrip("."), 23 / 400) for number, excerpt in enumerate(short)]
+
+
+def test_quotes_of_13_to_23_words_of_the_sample_benchmark_are_leaks(spark):
+    chance, benchmark = random.Random(3), read_table(spark, data_folder("sf0.1"), "benchmark")
+    sample = [text for (text,) in rows_of(read_table(spark, data_folder("sf0.01"), "documents"), "text")]
+    texts, wanted = [" ".join(text.split()[::-1]) for text in sample], set()
+    # Made-up leaks: quotes planted in reversed documents, of which the others must stay clean.
+    for number, (item_id, item) in enumerate(rows_of(benchmark) * 2):
+        words = re.findall(r"\w+", item)
+        length = min(13 + number % 11, len(words))
+        start = chance.randint(0, len(words) - length)
+        texts[number] += " " + " ".join(words[start : start + length])
+        wanted.add((number, item_id))
+    found = set(rows_of(find_leaks(documents(spark, texts), benchmark).selectExpr("doc_id", "explode(leaks.item_id)")))
+    assert found == wanted, f"missed {len(wanted - found)} of {len(wanted)}, {len(found - wanted)} not planted"
+
+
+def test_a_run_of_common_words_is_a_leak_only_if_it_is_long(spark):
+    chance, common = random.Random(4), [f"common{number}" for number in range(24)]
+    item = f"{' '.join(common)} {prose(1, 100)}"
+    texts = [" ".join(common), " ".join(common[:23]), *(" ".join(chance.sample(common, 24)) for _ in range(50))]
+    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, [(1, item)]))
+    assert rows_of(leaks.selectExpr("doc_id", "explode(leaks.overlap)")) == [(0, 24 / 124)]
 
 
 def test_the_randomised_space_is_that_of_an_exact_svd(spark):
