@@ -27,7 +27,7 @@ from ledgerlake.llm.latent import (
     slots_of,
     unfold,
 )
-from ledgerlake.llm.rows import attach, in_small_batches, row_key, spare_name, uniform
+from ledgerlake.llm.rows import attach, in_small_batches, row_key, spare_name
 from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
 from ledgerlake.sources.scratch import Scratch
 
@@ -36,7 +36,6 @@ _LEAK = pa.struct(
     {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
 )
 _PASSAGES_AT_ONCE = 2_048
-_PASSAGES_PER_TASK = 5_000
 _WINDOWS_AT_ONCE = 2_048
 
 
@@ -52,9 +51,9 @@ class LeakSearch:
     overlap. So that stock phrases don't count, the IDF of the run's distinct words must add up to ``excerpt_idf``,
     unless it has ``long_excerpt_words``.
 
-    The space is fitted on the benchmark and on about ``fit_passages`` passages of the corpus, though word
-    frequencies come from all of it. Only about ``block_chars`` of the benchmark are collected and sent to the
-    executors at a time: a larger one takes a space and a pass over the corpus for each block.
+    The space is fitted on the benchmark and on every passage of the corpus. Only about ``block_chars`` of the
+    benchmark are collected and sent to the executors at a time: a larger one takes a space and a search of the
+    corpus for each block.
     """
 
     passage_words: int = 32
@@ -65,7 +64,6 @@ class LeakSearch:
     closing_words: int = 3
     min_item_words: int = 6
     excerpt_words: int = 13
-    fit_passages: int = 30_000
     block_chars: int = 250_000
     excerpt_idf: float = 13.0
     long_excerpt_words: int = 24
@@ -98,19 +96,14 @@ def find_leaks(
     texts = in_small_batches(docs).select(key.alias("key"), F.col(text_col).alias("text"))
     schema = texts.select("key", F.lit(None).cast(LEAK_TYPE).alias("leak")).schema
     frequencies = passage_frequencies(texts.select("text"), search.passage_words)
-    fit_passages = max(min(search.fit_passages, frequencies[0]), 1)
     results, found = Scratch(docs.sparkSession, "leaks"), []
-    with Scratch(docs.sparkSession, "passages") as scratch:
-        is_drawn = uniform("text") < float(fit_passages / max(frequencies[0], 1))
-        sample = scratch.keep(texts.select("text").where(is_drawn).distinct())
-        sample = sample.coalesce(math.ceil(fit_passages / _PASSAGES_PER_TASK))
-        for number in range(blocks):
-            own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
-            block = _Block(sorted(own.collect(), key=str), inverse_frequencies(frequencies), search)
-            # The corpus weighs as much as the benchmark, which would otherwise leave no trace in the space.
-            weight = len(block.passages.owners) / fit_passages
-            space = fit_latent_space(sample, block.passages, frequencies, weight, search.rank)
-            found.append(results.keep(texts.mapInArrow(partial(block.find_in, space=space), schema)))
+    for number in range(blocks):
+        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
+        block = _Block(sorted(own.collect(), key=str), inverse_frequencies(frequencies), search)
+        # The corpus weighs as much as the benchmark, which would otherwise leave no trace in the space.
+        weight = len(block.passages.owners) / max(frequencies[0], 1)
+        space = fit_latent_space(texts.select("text"), block.passages, frequencies, weight, search.rank)
+        found.append(results.keep(texts.mapInArrow(partial(block.find_in, space=space), schema)))
     found = reduce(DataFrame.union, found)
     leaks = found.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     none = F.array().cast(f"array<{LEAK_TYPE}>")
@@ -214,6 +207,8 @@ class _Block:
         needed = self.search.answer_overlap if has_answer else self.search.min_overlap
         if overlap >= needed and idf_share >= self.search.answer_overlap:
             _, length = _align(wanted[::-1], gains[::-1], stretch[:end][::-1])
+        elif score < self.search.excerpt_words:
+            return None
         else:
             length, end = _longest_excerpt(wanted, self.idf[own], stretch, self.search)
             if not length:
@@ -253,7 +248,8 @@ def _longest_excerpt(wanted: np.ndarray, idf: np.ndarray, stretch: np.ndarray, s
 
 def _align(wanted: np.ndarray, gains: np.ndarray, stretch: np.ndarray) -> tuple[float, int]:
     """The highest total gain of a common subsequence, and how many words of ``stretch`` it takes to reach it."""
-    scores = np.zeros(len(stretch) + 1)
-    for word, gain in zip(wanted, gains):
-        scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + gain * (stretch == word)))
+    scores, present = np.zeros(len(stretch) + 1), set(stretch.tolist())
+    for word, gain in zip(wanted.tolist(), gains):
+        if word in present:
+            scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + gain * (stretch == word)))
     return float(scores[-1]), int(np.argmax(scores > scores[-1] - 1e-9))

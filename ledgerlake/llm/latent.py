@@ -6,6 +6,7 @@ tasks work on their own passages, and Spark sums their products. Only that basis
 vocabulary and the rank, is ever collected.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,10 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerlake.llm.words import Words, in_chunks
+from ledgerlake.sources.scratch import Scratch
 
 # Words are counted under this many hashed slots. Slot 0 is padding and holds no word.
 SLOTS = 1 << 20
 _OVERSAMPLING = 16
+# Every task sends a whole basis to the shuffle, so it should have far more than that to read.
+_PASSAGES_PER_TASK = 2_000_000
+# Few enough vectors to stay in the processor's cache while they are summed.
+_ROWS_AT_ONCE = 512
 
 
 def slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -71,9 +77,7 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """One unit vector per passage; zero if it has no known word. Each half is summed once and used twice."""
-        sums = np.zeros((len(passages.halves), self.vectors.shape[1]), np.float32)
-        for terms in self.terms[passages.halves.T]:
-            sums += self.vectors.take(terms, axis=0)
+        sums = _sum_rows(self.vectors, self.terms.take(passages.halves))
         sums = sums[passages.firsts] + sums[passages.seconds]
         return sums / np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-30)[:, None]
 
@@ -111,49 +115,107 @@ def fit_latent_space(
     A passage of ``texts`` counts ``text_weight`` times as much as one of ``focus``. The vocabulary is every word of
     ``focus`` and the ``common_terms`` most frequent others. Directions that are stronger than one passage of ``focus``
     are divided by their singular values, so that the function words of a language don't outweigh all else.
+
+    The texts are cut into words only once: the passes read their rows of the matrix from the shared folder.
     """
     passage_words, idf = focus.halves.shape[1] * 2, inverse_frequencies(frequencies)
     common = np.argsort(-frequencies, kind="stable")[: min(common_terms, np.count_nonzero(frequencies))]
     vocabulary = np.unique(np.concatenate([[0], common, focus.halves.ravel()]))
     terms = np.zeros(SLOTS, np.int32)
     terms[vocabulary] = np.arange(len(vocabulary))
+    column_idf, columns = idf[vocabulary, None], terms.astype(np.min_scalar_type(len(vocabulary)))
+    focus_rows = _MatrixRows.of(focus, columns, idf)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for passages in read_passages(batches, passage_words):
+            yield _MatrixRows.of(passages, columns, idf).packed()
+
+    def multiply(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+        weighted, half_type = basis * column_idf, np.dtype((columns.dtype, (passage_words // 2,)))
 
-    def multiply(basis: np.ndarray) -> np.ndarray:
         def of_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros(basis.shape, np.float32)
-            for passages in read_passages(batches, passage_words):
-                _add_gram_product(product, passages.slots(), terms, idf, basis)
+            product = np.zeros(weighted.shape, np.float32)
+            for batch in batches:
+                for rows in _MatrixRows.unpacked(batch, half_type):
+                    rows.add_gram_product(product, weighted)
             return product
 
-        total = text_weight * sum_over_tasks(texts, of_task, basis.shape)
-        _add_gram_product(total, focus.slots(), terms, idf, basis)
-        return total
+        total = text_weight * sum_over_tasks(matrix, of_task, basis.shape)
+        focus_rows.add_gram_product(total, weighted)
+        return total * column_idf
 
     product = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))))
-    for _ in range(passes + 1):
-        basis = np.linalg.qr(product.astype(np.float32)).Q
-        product = multiply(basis)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(frequencies[0] / _PASSAGES_PER_TASK))
+    with Scratch(texts.sparkSession, "passages") as scratch:
+        matrix = scratch.keep(texts.mapInArrow(encode, _MatrixRows.SCHEMA)).coalesce(tasks)
+        for _ in range(passes + 1):
+            basis = np.linalg.qr(product.astype(np.float32)).Q
+            product = multiply(matrix, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[-rank:]
     vectors = basis @ (rotation[:, leading] / np.sqrt(np.maximum(squares[leading], 1)))
-    return LatentSpace(terms, (vectors * idf[vocabulary, None]).astype(np.float32))
-
-
-def _add_gram_product(
-    total: np.ndarray, slots: np.ndarray, terms: np.ndarray, idf: np.ndarray, basis: np.ndarray
-) -> None:
-    """Add AᵀA times ``basis`` to ``total``, for the passages in ``slots``."""
-    cells, repeats = np.unique(slots + SLOTS * np.arange(len(slots))[:, None], return_counts=True)
-    lengths = np.sqrt(np.bincount(cells // SLOTS, (repeats * idf[cells % SLOTS]) ** 2, len(slots)))
-    values, columns = (idf[slots] / lengths[:, None]).astype(np.float32), terms[slots]
-    projected = np.zeros((len(slots), basis.shape[1]), np.float32)
-    for column, value in zip(columns.T, values.T):
-        projected += basis[column] * value[:, None]
-    rows, places = np.nonzero(columns)
-    order = np.argsort(columns[rows, places], kind="stable")
-    rows, places = rows[order], places[order]
-    used, starts = np.unique(columns[rows, places], return_index=True)
-    total[used] += np.add.reduceat(projected.T.take(rows, axis=1) * values[rows, places], starts, axis=1).T
+    return LatentSpace(terms, (vectors * column_idf).astype(np.float32))
+
+
+@dataclass(frozen=True)
+class _MatrixRows:
+    """Rows of A, laid out like ``Passages`` but with columns for slots. ``scales`` are 1 / their squared lengths."""
+
+    halves: np.ndarray
+    firsts: np.ndarray
+    seconds: np.ndarray
+    scales: np.ndarray
+
+    SCHEMA = "halves binary, firsts binary, seconds binary, scales binary"
+
+    @classmethod
+    def of(cls, passages: Passages, columns: np.ndarray, idf: np.ndarray) -> "_MatrixRows":
+        slots = np.sort(passages.slots(), axis=1)
+        squares = idf.take(slots) ** 2
+        # A word that comes n times counts n² times: once for each occurrence, and twice for each pair of them.
+        repeats = np.flatnonzero(np.diff(slots, axis=1, prepend=np.int32(-1)) == 0)
+        earlier = repeats - np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1)) + 1
+        pairs = np.bincount(repeats // slots.shape[1], earlier * squares.take(repeats), len(slots))
+        scales = (1 / (squares.sum(axis=1) + 2 * pairs)).astype(np.float32)
+        firsts, seconds = passages.firsts.astype(np.int32), passages.seconds.astype(np.int32)
+        return cls(columns.take(passages.halves), firsts, seconds, scales)
+
+    def packed(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()})
+
+    @classmethod
+    def unpacked(cls, batch: pa.RecordBatch, half_type: np.dtype) -> Iterator["_MatrixRows"]:
+        for record in batch.to_pylist():
+            yield cls(*map(np.frombuffer, record.values(), (half_type, np.int32, np.int32, np.float32)))
+
+    def add_gram_product(self, total: np.ndarray, basis: np.ndarray) -> None:
+        """Add AᵀA times ``basis`` to ``total``, but for the IDF, by which the caller multiplies the rows of both."""
+        sums = _sum_rows(basis, self.halves)
+        projected = sums.take(self.firsts, axis=0)
+        projected += sums.take(self.seconds, axis=0)
+        projected *= self.scales[:, None]
+        sums[:] = 0
+        sums[self.firsts] = projected
+        sums[self.seconds] += projected
+        sums[-1] = 0
+        counts = np.bincount(self.halves.ravel())
+        starts, holders = np.cumsum(counts) - counts, np.argsort(self.halves, None, "stable") // self.halves.shape[1]
+        # Words of about the same count are summed together, padded with the empty half.
+        used = np.flatnonzero(counts[1:]) + 1
+        powers = np.frexp(counts[used] - 1)[1]
+        for power in np.unique(powers):
+            own = used[powers == power]
+            steps = np.arange(counts[own].max())
+            places = np.where(steps < counts[own, None], holders.take(starts[own, None] + steps, mode="clip"), -1)
+            total[own] += _sum_rows(sums, places)
+
+
+def _sum_rows(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row of ``places``, the sum of those rows of ``values``."""
+    sums, step = np.empty((len(places), values.shape[1]), values.dtype), max(_ROWS_AT_ONCE // places.shape[1], 1)
+    for start in range(0, len(places), step):
+        values.take(places[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+    return sums
 
 
 def sum_over_tasks(

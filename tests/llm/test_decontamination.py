@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from ledgerlake.llm import decontamination
 from ledgerlake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from ledgerlake.llm.latent import Passages, fit_latent_space, inverse_frequencies, passage_frequencies, slots_of
 from ledgerlake.llm.queries import read_table
@@ -157,6 +158,29 @@ def test_the_randomised_space_is_that_of_an_exact_svd(spark):
     assert singular_values[::-1] == pytest.approx(np.linalg.svd(matrix).S[:8], rel=0.01)
 
 
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    spaces, item = [], " ".join(f"only{number}" for number in range(10))
+
+    def fit_and_note(*arguments):
+        spaces.append(fit_latent_space(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit_and_note)
+    # A word of only one document gets a direction only if that document is in the fit.
+    texts = [prose(number, 1_000, vocabulary=60) for number in range(500)] * 2 + [f"only{n}" for n in range(30)]
+    find_leaks(documents(spark, texts), frame(spark, BENCHMARK, [(1, item)]))
+
+    (space,), slots = spaces, Passages(Words([*texts, item]), 32).slots()
+    vocabulary, own = np.flatnonzero(space.terms), len(Passages(Words([item]), 32).owners)
+    counts = np.column_stack([(slots == slot).sum(axis=1) for slot in vocabulary])
+    idf = np.log((len(slots) - own + 2) / ((counts[:-own] > 0).sum(axis=0) + 1))
+    matrix = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    matrix[:-own] *= np.sqrt(own / (len(slots) - own))
+    directions = space.vectors[1:] / idf[:, None]
+    strengths = np.linalg.norm(matrix @ directions, axis=0) / np.linalg.norm(directions, axis=0)
+    assert strengths[::-1] == pytest.approx(np.linalg.svd(matrix, compute_uv=False), rel=1e-3)
+
+
 def test_odd_rows(spark):
     item = prose(1, 40)
     docs, benchmark = odd_documents(spark, item), frame(spark, BENCHMARK, [(None, item), (2, ""), (3, None)])
