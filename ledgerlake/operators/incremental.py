@@ -1,7 +1,7 @@
 """Finding what is new and folding it into what is stored.
 
 The stored side only ever meets the new rows in semi and anti joins, so a delta that is small enough
-to broadcast leaves it unshuffled.
+to broadcast leaves it unshuffled. Where the ``count`` of the new rows is given, many are never broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
-from ledgerlake.operators.joins import join_null_safe
+from ledgerlake.operators.joins import join_null_safe, sorted_if_many
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.schema import DAY, LOAD_DAY
 
@@ -47,15 +47,19 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str] = ("transact
     return join_null_safe(target, replaced.where("_once"), keys, "left_anti").unionByName(delta)
 
 
-def upsert_in_order(target: DataFrame, deltas: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def upsert_in_order(
+    target: DataFrame, deltas: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int | None = None
+) -> DataFrame:
     """As ``upsert`` of several deltas one after the other: each key gets the latest of its new rows."""
-    untouched = join_null_safe(target, deltas.select(*keys), keys, "left_anti")
+    untouched = join_null_safe(target, sorted_if_many(deltas.select(*keys), count), keys, "left_anti")
     return untouched.unionByName(latest_per_key(deltas, keys, order_by))
 
 
-def latest_with_stored(target: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_with_stored(
+    target: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int | None = None
+) -> DataFrame:
     """The delta for rows that arrive in any order: for each of their keys, the latest of its stored and new rows."""
-    contested = join_null_safe(target, rows.select(*keys).distinct(), keys, "left_semi")
+    contested = join_null_safe(target, sorted_if_many(rows.select(*keys).distinct(), count), keys, "left_semi")
     return latest_per_key(contested.unionByName(rows), keys, order_by)
 
 

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.nulls import all_given
 
+# A broadcast key takes well over 100 bytes of memory, however little it takes on disk.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def sorted_if_many(rows: DataFrame, count: int | None) -> DataFrame:
+    """One side of a join: sorted and merged, which can spill, if its ``count`` is large. Otherwise Spark chooses.
+
+    Spark judges by the compressed size of the files, and so would broadcast millions of well compressed ids.
+    """
+    return rows.hint("merge") if count is not None and count > MAX_BROADCAST_ROWS else rows
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with null matching null. The result has the left side's keys."""

@@ -46,11 +46,16 @@ def loaded_after(table: Table, stamp: datetime | None) -> DataFrame:
 
 
 def merge_newest(
-    rows: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[str], stamp: datetime | None = None
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    stamp: datetime | None = None,
+    count: int | None = None,
 ) -> None:
     """Merge versions in any order: one replaces the stored row of its key only if it is the later of the two."""
     table.touch(rows.schema)
-    table.append(latest_with_stored(table.read(), rows, keys, order_by), stamp, replacing=keys)
+    table.append(latest_with_stored(table.read(), rows, keys, order_by, count), stamp, replacing=keys)
 
 
 def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> None:

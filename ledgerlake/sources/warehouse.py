@@ -35,6 +35,7 @@ class _Pointer:
     number: int = 0
     folders: Sequence[str] = ()
     corrections: Sequence[str] = ()
+    correction_rows: int = 0
     keys: Sequence[str] = ()
     by_load_day: bool = False
     schema: dict | None = None
@@ -92,7 +93,8 @@ class Table:
             if live != known:
                 rows = self._scan(live, live.folders)
                 if live.corrections:
-                    rows = upsert_in_order(rows, self._scan(live, live.corrections), live.keys, [_WRITE])
+                    corrections = self._scan(live, live.corrections)
+                    rows = upsert_in_order(rows, corrections, live.keys, [_WRITE], live.correction_rows)
                 self._last_read = live, rows
         return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day and not with_load_day else rows.drop(_WRITE)
 
@@ -113,7 +115,8 @@ class Table:
         """
         live = self._pointer()
         layout = {"folders": [self._write(live, rows, by_load_day)], "corrections": [], "by_load_day": by_load_day}
-        self._commit(live, rows.schema, stamp, batch_id, replaced_at=_as_text(stamp) or live.stamp, **layout)
+        layout |= {"correction_rows": 0, "replaced_at": _as_text(stamp) or live.stamp}
+        self._commit(live, rows.schema, stamp, batch_id, **layout)
 
     def append(
         self,
@@ -136,7 +139,9 @@ class Table:
         by_load_day = live.by_load_day if live.folders else by_load_day
         written = self._write(live, rows, by_load_day)
         if replacing and live.folders:
-            self._commit(live, rows.schema, stamp, batch_id, corrections=[*live.corrections, written], keys=replacing)
+            count = live.correction_rows + self._scan(live, [written]).count()
+            layout = {"corrections": [*live.corrections, written], "correction_rows": count, "keys": replacing}
+            self._commit(live, rows.schema, stamp, batch_id, **layout)
         else:
             self._commit(live, rows.schema, stamp, batch_id, folders=[*live.folders, written], by_load_day=by_load_day)
 

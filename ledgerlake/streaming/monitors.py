@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.dates import month_of
 from ledgerlake.functions.measures import total_or_zero
 from ledgerlake.gold.star import fact_transaction, latest_transactions
+from ledgerlake.operators.joins import sorted_if_many
 from ledgerlake.reports.payments import daily_channel_success
 from ledgerlake.silver.checks import LEDGER_CHECKS, Check, Unique, check_results
 from ledgerlake.sources.scratch import Scratch
@@ -41,7 +42,8 @@ def monitor_monthly_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with Scratch(counted.spark, "withdrawn") as scratch:
-            withdrawn = scratch.keep(counted.read().join(batch, "transaction_id", "left_semi"))
+            ids = sorted_if_many(batch.select("transaction_id"), batch.count())
+            withdrawn = scratch.keep(counted.read().join(ids, "transaction_id", "left_semi"))
             newest = scratch.keep(latest_transactions(withdrawn.unionByName(batch)))
             if not totals.has_batch(batch_id):
                 changes = _contributions(newest, 1).unionByName(_contributions(withdrawn, -1))

@@ -25,7 +25,7 @@ def upsert_transactions(silver: DataFrame, fact: Table, every: str | None = None
     """Keep the newest version of each transaction in the fact, even if an older one arrives after it."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_newest(batch, fact, ["transaction_id"], ["loaded_at"])
+        merge_newest(batch, fact, ["transaction_id"], ["loaded_at"], count=batch.count())
 
     fact.touch(TRANSACTION_SCHEMA)
     return start(fact_transaction(silver), fact.checkpoint, merge, every=every)

@@ -20,6 +20,7 @@ from ledgerlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
 from ledgerlake.sources import extracts
+from ledgerlake.sources.scratch import Scratch
 from ledgerlake.streaming import monitors, tables
 from ledgerlake.streaming.continuous import continuous_refresh
 from tests.support import assert_same_rows, deliver, rows_of, silver_rows, stopping_at
@@ -105,6 +106,19 @@ def test_corrections_withdraw_what_was_counted(silver, warehouse, replay):
     assert_same_rows(totals.read(), expected)
 
 
+def test_the_ids_of_a_large_batch_are_not_broadcast(spark, landing, warehouse, monkeypatch, capsys):
+    totals, counted, keep = warehouse.gold("totals"), warehouse.gold("counted"), Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or keep(scratch, rows))
+    ids = spark.range(250_000).selectExpr("string(id) AS transaction_id")
+    for version in {"amount": 10}, {"amount": 3, "loaded_at": "2026-09-02"}:
+        ids.crossJoin(silver_rows(spark, version).drop("transaction_id")).write.mode("append").parquet(str(landing))
+        stream = spark.readStream.schema(SILVER_SCHEMA).parquet(str(landing))
+        monitors.monitor_monthly_totals(stream, totals, counted).awaitTermination()
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "Broadcast" not in plans
+    assert rows_of(totals.read(), "total_transactions", "total_transaction_amount") == [(250_000, 750_000)]
+
+
 def test_checks_see_repeats_across_batches(silver, warehouse, replay):
     results, violations = warehouse.check_results, warehouse.gold("violations")
     replay(lambda stream: monitors.monitor_quality(stream, results, violations), violations, results)

@@ -105,6 +105,20 @@ def test_scattered_corrections_write_only_their_own_rows(spark, table):
     assert rows_of(table.read().groupBy("value").count()) == [(0, 15_840), (1, 160)]
 
 
+def test_many_corrections_are_not_broadcast_however_well_they_compress(spark, table, capsys):
+    def is_broadcast_after(start: int, stop: int) -> bool:
+        table.append(spark.range(start, stop).selectExpr("id AS key", "1 AS value"), replacing=["key"])
+        table.read().explain()
+        return "Broadcast" in capsys.readouterr().out
+
+    table.replace(spark.range(400_000).selectExpr("id AS key", "0 AS value"))
+    assert is_broadcast_after(0, 150_000)
+    assert not is_broadcast_after(100_000, 250_000)
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 150_000), (1, 250_000)]
+    table.compact()
+    assert is_broadcast_after(0, 10)
+
+
 def test_superseded_folders_are_listed_and_kept(table, pairs):
     table.replace(pairs(("a", 1)))
     table.replace(pairs(("a", 2)))
