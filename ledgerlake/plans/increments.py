@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.gold import star
-from ledgerlake.gold.current import RECENCY, latest_sighting
+from ledgerlake.gold.current import RECENCY, sightings
 from ledgerlake.gold.customers import customer_snapshot
 from ledgerlake.operators.incremental import later_than, latest_with_stored, not_yet_in
 from ledgerlake.plans.gold import publish_reports
@@ -64,11 +64,12 @@ def _update_history(rows: DataFrame, warehouse: Warehouse, stamp: datetime) -> N
     Each customer's latest row is kept in a table, so that a late row can lose to it without a scan of silver.
     """
     latest, history = warehouse.latest_customer_rows, warehouse.history
-    merge_newest(latest_sighting(rows, CUSTOMER_COLUMNS), latest, ["customer_id"], RECENCY, stamp)
+    merge_newest(sightings(rows, CUSTOMER_COLUMNS), latest, ["customer_id"], RECENCY, stamp)
 
     history.touch(HISTORY_SCHEMA)
-    touched = rows.select("customer_id").distinct()
-    customers = latest.read().join(touched, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS)
+    # The merge has just written the latest row of exactly these customers.
+    customers = latest.read_last_write().select(*CUSTOMER_COLUMNS)
+    touched = customers.select("customer_id")
     open_versions = history.read().where(F.isnull("valid_to")).join(touched, "customer_id", "left_semi")
     is_changed = F.coalesce("valid_to", "valid_from") == time_literal(stamp)
     history.append(customer_snapshot(open_versions, customers, stamp).where(is_changed), stamp, replacing=["scd_id"])

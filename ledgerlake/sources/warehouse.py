@@ -98,6 +98,14 @@ class Table:
                 self._last_read = live, rows
         return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day and not with_load_day else rows.drop(_WRITE)
 
+    def read_last_write(self) -> DataFrame:
+        """Only the rows of the latest ``append`` or ``replace``. No earlier file is listed or opened."""
+        live = self._pointer()
+        if not live.number:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        rows = self._scan(live, sorted([*live.folders, *live.corrections])[-1:])
+        return rows.drop(_WRITE, LOAD_DAY) if live.by_load_day else rows.drop(_WRITE)
+
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import as_utc, time_literal, utc_now
-from ledgerlake.plans.increments import loaded_after, promote
+from ledgerlake.operators.incremental import later_than
+from ledgerlake.plans.increments import promote
 from ledgerlake.plans.ingest import held_files, load_files, not_yet_loaded
 from ledgerlake.session import run_together
 from ledgerlake.silver.checks import quality_gate
@@ -52,6 +53,8 @@ def continuous_refresh(
 
 def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int) -> DataFrame:
     """Store the batch's check results, its invalid rows and its valid ones, and return the latter."""
+    # Known to be constant, the stamp spares Spark sorting the wide rows by load day before it writes them.
+    raw = raw.withColumn("loaded_at", time_literal(stamp))
     results = quality_gate(clean_banking(raw)).withColumn("loaded_at", time_literal(stamp))
     writes = [
         partial(warehouse.check_log.append, results, stamp, batch_id),
@@ -63,7 +66,8 @@ def _screen(raw: DataFrame, warehouse: Warehouse, stamp: datetime, batch_id: int
 
 
 def _last_load(table: Table) -> DataFrame:
-    return loaded_after(table, table.stamp - _TICK)
+    """A batch is one write. Choosing its rows by load day would scan that day's earlier batches again."""
+    return later_than(table.read_last_write(), time_literal(table.stamp - _TICK))
 
 
 def _later_than(last: datetime | None, now: datetime) -> datetime:

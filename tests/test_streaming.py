@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from ledgerlake.functions.measures import count_equal, total_or_zero
 from ledgerlake.gold import star
 from ledgerlake.gold.current import customer_current
 from ledgerlake.gold.customers import backfilled_history
+from ledgerlake.plans import increments
 from ledgerlake.plans.gold import build_gold, merge_transactions
 from ledgerlake.reports.payments import daily_channel_success
 from ledgerlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -21,7 +23,7 @@ from ledgerlake.silver.checks import quality_gate
 from ledgerlake.silver.clean import clean_banking, deduplicate_transactions
 from ledgerlake.sources import extracts
 from ledgerlake.sources.scratch import Scratch
-from ledgerlake.streaming import monitors, tables
+from ledgerlake.streaming import continuous, monitors, tables
 from ledgerlake.streaming.continuous import continuous_refresh
 from tests.support import assert_same_rows, deliver, rows_of, silver_rows, stopping_at
 
@@ -165,6 +167,21 @@ def test_the_continuous_load_equals_a_rebuild_of_its_valid_rows(spark, landing,
     assert (check_log.count(), rows_of(check_log.where("NOT passed"), "column_name")) == (33, [("amount",)])
 
 
+def test_a_batch_of_the_continuous_load_opens_no_file_of_an_earlier_batch(landing, warehouse):
+    with (
+        patch.object(continuous, "valid_rows", wraps=continuous.valid_rows) as cleaning,
+        patch.object(continuous, "promote", wraps=continuous.promote) as promotion,
+        patch.object(increments, "customer_snapshot", wraps=increments.customer_snapshot) as snapshot,
+    ):
+        for number in range(2):
+            deliver(landing, f"{number}.csv", {"transaction_id": f"T{number}", "customer_city": f"Town {number}"})
+            continuous_refresh(landing, warehouse, clock=lambda: datetime(2026, 9, 21, 12)).awaitTermination()
+    for step, argument in (cleaning, 0), (promotion, 0), (snapshot, 1):
+        first, second = (set(call.args[argument].inputFiles()) for call in step.call_args_list)
+        assert first and second and not first & second
+    assert rows_of(warehouse.history.read().where("valid_to IS NULL"), "customer_city") == [("Town 1",)]
+
+
 def test_a_running_load_picks_up_a_file_by_itself(landing, warehouse, tmp_path):
     fact = warehouse.gold("fact_transaction")
     query = continuous_refresh(landing, warehouse, every="200 milliseconds")
