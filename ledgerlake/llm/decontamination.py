@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.item_index import RunIndex, WordIndex
+from ledgerlake.llm.item_index import ItemWords, RunIndex, WordIndex, distinct_windows
 from ledgerlake.llm.latent import (
     LatentSpace,
     Passages,
@@ -25,10 +25,9 @@ from ledgerlake.llm.latent import (
     inverse_frequencies,
     passage_frequencies,
     slots_of,
-    unfold,
 )
 from ledgerlake.llm.rows import attach, in_small_batches, row_key, spare_name
-from ledgerlake.llm.words import Words, in_chunks, look_up, pair_hash
+from ledgerlake.llm.words import Words, in_chunks
 from ledgerlake.sources.scratch import Scratch
 
 LEAK_TYPE = "struct<item_id:bigint,start:bigint,end:bigint,overlap:double,has_answer:boolean>"
@@ -37,6 +36,7 @@ _LEAK = pa.struct(
 )
 _PASSAGES_AT_ONCE = 2_048
 _WINDOWS_AT_ONCE = 2_048
+_ITEM_WORDS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -135,8 +135,7 @@ class _Block:
         self.passages = Passages(self.words, search.passage_words)
         self.idf = idf[slots_of(self.words.hashes)]
         self.idf_shares = self.idf / self.words.total(self.idf)[self.words.owners]
-        self.keys, inverse = np.unique(_item_word(self.words.owners, self.words.hashes), return_inverse=True)
-        self.key_shares = np.bincount(inverse, self.idf_shares)
+        self.item_words = ItemWords(self.words, self.idf_shares)
 
     def find_in(self, batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[pa.RecordBatch]:
         targets, lengths = space.embed(self.passages), self.words.counts + self.answers.counts
@@ -181,16 +180,18 @@ class _Block:
             reach, first, last = self.words.counts[items], words.bounds[owners], words.bounds[owners + 1]
             anchors = first + passages.starts[near + offset] // reach * reach
             stops = np.minimum(anchors + 2 * reach + self.search.passage_words, last)
-            stretches = np.unique(np.column_stack([items, np.maximum(anchors - reach, first), stops]), axis=0)
+            stretches = distinct_windows(items, np.maximum(anchors - reach, first), stops)
             yield from stretches[self._could_leak(words, *stretches.T)]
 
     def _could_leak(self, words: Words, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Whether each stretch has enough of its item's IDF, or a long enough run of its words, in any order."""
-        stretches, places = unfold(stops - starts)
-        keys = look_up(self.keys, _item_word(items[stretches], words.hashes[starts[stretches] + places]))
-        known = np.flatnonzero(keys < len(self.keys))
-        sharing, shared = np.divmod(np.unique(stretches[known] * len(self.keys) + keys[known]), max(len(self.keys), 1))
-        could = np.bincount(sharing, self.key_shares[shared], len(items)) >= self.search.answer_overlap - 1e-6
+        lengths, count = stops - starts, max(self.item_words.count, 1)
+        places = np.arange(lengths.sum()) + np.repeat(stops - np.cumsum(lengths), lengths)
+        known, numbers = self.item_words.find(np.repeat(items.astype(np.uint64), lengths), words.hashes.take(places))
+        stretches = np.repeat(np.arange(len(items)), lengths)
+        pairs = np.sort(stretches.take(known) * count + numbers)
+        sharing, shared = np.divmod(pairs.compress(np.diff(pairs, prepend=-1) > 0), count)
+        could = np.bincount(sharing, self.item_words.shares[shared], len(items)) >= self.search.answer_overlap - 1e-6
         run_ends = known[self.search.excerpt_words - 1 :]
         could[stretches[run_ends[run_ends - known[: len(run_ends)] < self.search.excerpt_words]]] = True
         return could
@@ -198,13 +199,16 @@ class _Block:
     def _verify(self, item: int, words: Words, start: int, stop: int) -> dict | None:
         own = slice(*self.words.bounds[item : item + 2])
         wanted, stretch = self.words.hashes[own], words.hashes[start:stop]
+        answer = self.answers.hashes[slice(*self.answers.bounds[item : item + 2])]
+        has_answer = (answer if len(answer) else wanted[-self.search.closing_words :]).tobytes() in stretch.tobytes()
+        needed = self.search.answer_overlap if has_answer else self.search.min_overlap
+        matched = _common_length(wanted, stretch)
+        if matched / len(wanted) < needed and matched < self.search.excerpt_words:
+            return None
         # The whole part of a score counts matched words, and the rest is half their share of the IDF.
         gains = 1 + self.idf_shares[own] / 2
         score, end = _align(wanted, gains, stretch)
         overlap, idf_share = math.floor(score) / len(wanted), 2 * (score % 1)
-        answer = self.answers.hashes[slice(*self.answers.bounds[item : item + 2])]
-        has_answer = (answer if len(answer) else wanted[-self.search.closing_words :]).tobytes() in stretch.tobytes()
-        needed = self.search.answer_overlap if has_answer else self.search.min_overlap
         if overlap >= needed and idf_share >= self.search.answer_overlap:
             _, length = _align(wanted[::-1], gains[::-1], stretch[:end][::-1])
         elif score < self.search.excerpt_words:
@@ -228,8 +232,18 @@ def _best_first(leak: dict) -> tuple:
     return -leak["overlap"], leak["start"], not leak["has_answer"]
 
 
-def _item_word(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return pair_hash(items.astype(np.uint64), hashes)
+def _common_length(wanted: np.ndarray, stretch: np.ndarray) -> int:
+    """The length of the longest common subsequence, with a row of its table in the bits of one integer.
+
+    See Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004).
+    """
+    masks = {}
+    for place, word in enumerate(wanted.tolist()):
+        masks[word] = masks.get(word, 0) | 1 << place
+    row = full = (1 << len(wanted)) - 1
+    for mask in filter(None, map(masks.get, stretch.tolist())):
+        row = (row + (row & mask) | row & ~mask) & full
+    return len(wanted) - row.bit_count()
 
 
 def _longest_excerpt(wanted: np.ndarray, idf: np.ndarray, stretch: np.ndarray, search: LeakSearch) -> tuple[int, int]:
@@ -248,8 +262,16 @@ def _longest_excerpt(wanted: np.ndarray, idf: np.ndarray, stretch: np.ndarray, s
 
 def _align(wanted: np.ndarray, gains: np.ndarray, stretch: np.ndarray) -> tuple[float, int]:
     """The highest total gain of a common subsequence, and how many words of ``stretch`` it takes to reach it."""
-    scores, present = np.zeros(len(stretch) + 1), set(stretch.tolist())
-    for word, gain in zip(wanted.tolist(), gains):
-        if word in present:
-            scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + gain * (stretch == word)))
+    rest = iter(stretch.tolist())
+    # Where all the words come in order, their earliest places are the best alignment.
+    if all(word in rest for word in wanted.tolist()):
+        return float(np.cumsum(gains)[-1]), len(stretch) - len(list(rest))
+    scores = np.zeros(len(stretch) + 1)
+    before, after = scores[:-1], scores[1:]
+    for offset in range(0, len(wanted), _ITEM_WORDS_AT_ONCE):
+        some = slice(offset, offset + _ITEM_WORDS_AT_ONCE)
+        is_equal = wanted[some, None] == stretch
+        for row in (is_equal * gains[some, None])[is_equal.any(axis=1)]:
+            row += before
+            np.maximum.accumulate(np.maximum(row, after, out=row), out=after)
     return float(scores[-1]), int(np.argmax(scores > scores[-1] - 1e-9))

@@ -3,7 +3,7 @@
 import numpy as np
 
 from ledgerlake.llm.latent import SLOTS, slots_of, unfold
-from ledgerlake.llm.words import Words, mix, pair_hash
+from ledgerlake.llm.words import Words, pair_hash
 
 
 class WordIndex:
@@ -25,13 +25,13 @@ class WordIndex:
         self._items, self._shares = items.owners[rare], shares[rare]
         self._counts = np.bincount(slots_of(items.hashes[rare]), minlength=SLOTS).astype(np.int32)
         self._firsts = np.cumsum(self._counts, dtype=np.int32) - self._counts
+        self._is_used = self._counts > 0
 
     def windows(self, words: Words) -> np.ndarray:
         """One row of item, first word and end for each window."""
         slots, size, bits = slots_of(words.hashes), max(len(words.hashes), 1), len(self._items).bit_length()
-        counts = self._counts.take(slots)
-        known = np.flatnonzero(counts)
-        hits, numbers = unfold(counts[known])
+        known = np.flatnonzero(self._is_used.take(slots))
+        hits, numbers = unfold(self._counts.take(slots[known]))
         entries = self._firsts.take(slots[known])[hits] + numbers
         items, in_text = self._items[entries], (known - words.bounds[words.owners[known]]).astype(np.int32)
         # A cell is a quarter of a window, named by its item and first word. An item's word counts once in each.
@@ -73,14 +73,47 @@ class RunIndex:
         reach, owners = self._reach[items], words.owners[places]
         starts = places - (places - words.bounds[owners]) % reach
         stops = np.minimum(starts + 2 * reach, words.bounds[owners + 1])
-        return np.unique(np.column_stack([items, starts, stops]), axis=0)
+        return distinct_windows(items, starts, stops)
+
+
+class ItemWords:
+    """The distinct words of each item, numbered from 0 to ``count``, with the ``shares`` of their item they carry."""
+
+    def __init__(self, items: Words, shares: np.ndarray):
+        keys, inverse = np.unique(pair_hash(items.owners.astype(np.uint64), items.hashes), return_inverse=True)
+        self.count, self.shares = len(keys), np.bincount(inverse, shares)
+        # The keys are evenly spread, so their leading bits lead to within a step or two of them.
+        bits = len(keys).bit_length() + 4
+        self._keys, self._shift = np.append(keys, np.uint64(2**64 - 1)), np.uint64(64 - bits)
+        sizes = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
+        self._is_used, self._firsts = sizes > 0, (np.cumsum(sizes) - sizes).astype(np.int32)
+
+    def find(self, items: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which the item, an unsigned number, has the word, and the numbers of those words."""
+        wanted = pair_hash(items, hashes)
+        buckets = (wanted >> self._shift).view(np.int64)
+        places = np.flatnonzero(self._is_used.take(buckets))
+        wanted, numbers = wanted.take(places), self._firsts.take(buckets.take(places))
+        behind = np.flatnonzero(self._keys.take(numbers) < wanted)
+        while len(behind):
+            numbers[behind] += 1
+            behind = behind[self._keys.take(numbers[behind]) < wanted[behind]]
+        found = np.flatnonzero((self._keys.take(numbers) == wanted) & (numbers < self.count))
+        return places.take(found), numbers.take(found)
+
+
+def distinct_windows(items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One row of item, first word and end for each different window, sorted."""
+    windows = np.column_stack([items, starts, stops])[np.lexsort((stops, starts, items))]
+    return windows[np.diff(windows, axis=0, prepend=-1).any(axis=1)]
 
 
 def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of every ``length`` consecutive words of one text."""
-    count = max(len(words.hashes) - length + 1, 0)
-    hashes = words.hashes[:count]
-    for step in range(1, length):
-        hashes = pair_hash(hashes, words.hashes[step : step + count])
-    places = np.flatnonzero(words.owners[:count] == words.owners[length - 1 :])
-    return places, mix(hashes[places])
+    hashes, covered = words.hashes, 1
+    # Two runs make one of up to twice their length. The first is scrambled, or words could change places unnoticed.
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = pair_hash(hashes[:-step] ^ (hashes[:-step] >> 32), hashes[step:]), covered + step
+    places = np.flatnonzero(words.owners[: len(hashes)] == words.owners[length - 1 :])
+    return places, hashes.take(places)

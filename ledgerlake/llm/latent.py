@@ -1,9 +1,9 @@
 """A latent semantic space for passages: TF-IDF and a distributed randomised SVD.
 
 See Halko, Martinsson and Tropp, "Finding Structure with Randomness" (SIAM Review 2011). The passages
-are the rows of a sparse matrix A that no machine ever holds. Each pass multiplies a thin basis by AᵀA:
-tasks work on their own passages, and Spark sums their products. Only that basis, whose size is set by the
-vocabulary and the rank, is ever collected.
+are the rows of a sparse matrix A that no machine ever holds. Each pass multiplies a thin basis B by AᵀA, and a last
+one forms the small square (AB)ᵀAB: tasks work on their own passages, and Spark sums their products. Only those
+sums, whose size is set by the vocabulary and the rank, are ever collected.
 """
 
 import math
@@ -23,11 +23,13 @@ _OVERSAMPLING = 16
 # Every task sends a whole basis to the shuffle, so it should have far more than that to read.
 _PASSAGES_PER_TASK = 2_000_000
 # Few enough vectors to stay in the processor's cache while they are summed.
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 2_048
+# Each product ends by updating most of a basis, so it should have far more words than the vocabulary.
+_HALVES_AT_ONCE = 32_768
 
 
 def slots_of(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum(hashes & np.uint64(SLOTS - 1), 1).astype(np.int32)
+    return np.maximum(hashes.astype(np.int32) & (SLOTS - 1), 1)
 
 
 class Passages:
@@ -44,8 +46,9 @@ class Passages:
         offsets = np.cumsum(half_counts) - half_counts
         self.words = words
         self.halves = np.zeros((half_counts.sum() + 1, stride), np.int32)
-        places = np.arange(len(words.hashes)) + (offsets * stride - words.bounds[:-1])[words.owners]
-        self.halves.put(places, slots_of(words.hashes))
+        lengths = np.column_stack([words.counts, -words.counts % stride]).ravel()
+        is_word = np.repeat(np.tile([True, False], len(words.counts)), lengths)
+        self.halves[:-1].ravel()[is_word] = slots_of(words.hashes)
         self.owners, numbers = unfold(half_counts - (half_counts > 1))
         self.starts = numbers * stride
         self.firsts = offsets[self.owners] + numbers
@@ -53,7 +56,8 @@ class Passages:
 
     def slots(self) -> np.ndarray:
         """One padded row per passage."""
-        return np.hstack([self.halves[self.firsts], self.halves[self.seconds]])
+        pairs = self.halves.take(np.column_stack([self.firsts, self.seconds]), axis=0)
+        return pairs.reshape(len(pairs), 2 * self.halves.shape[1])
 
 
 def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +81,11 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """One unit vector per passage; zero if it has no known word. Each half is summed once and used twice."""
-        sums = _sum_rows(self.vectors, self.terms.take(passages.halves))
-        sums = sums[passages.firsts] + sums[passages.seconds]
-        return sums / np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-30)[:, None]
+        halves = _sum_rows(self.vectors, self.terms.take(passages.halves))
+        sums = halves.take(passages.firsts, axis=0)
+        sums += halves.take(passages.seconds, axis=0)
+        sums /= np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-30)[:, None]
+        return sums
 
 
 def passage_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
@@ -89,7 +95,7 @@ def passage_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
         frequencies = np.zeros(SLOTS)
         for passages in read_passages(batches, passage_words):
             slots = np.sort(passages.slots(), axis=1)
-            np.add.at(frequencies, slots[np.diff(slots, axis=1, prepend=0) > 0], 1.0)
+            np.add.at(frequencies, slots.compress((~_is_repeat(slots) & (slots > 0)).ravel()), 1.0)
             frequencies[0] += len(slots)
         return frequencies
 
@@ -121,100 +127,142 @@ def fit_latent_space(
     passage_words, idf = focus.halves.shape[1] * 2, inverse_frequencies(frequencies)
     common = np.argsort(-frequencies, kind="stable")[: min(common_terms, np.count_nonzero(frequencies))]
     vocabulary = np.unique(np.concatenate([[0], common, focus.halves.ravel()]))
-    terms = np.zeros(SLOTS, np.int32)
+    terms = np.zeros(SLOTS, np.min_scalar_type(len(vocabulary)))
     terms[vocabulary] = np.arange(len(vocabulary))
-    column_idf, columns = idf[vocabulary, None], terms.astype(np.min_scalar_type(len(vocabulary)))
-    focus_rows = _MatrixRows.of(focus, columns, idf)
+    column_idf, half_type = idf[vocabulary, None], np.dtype((terms.dtype, (passage_words // 2,)))
+    focus_rows = _MatrixRows.of(focus, terms, idf)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for passages in read_passages(batches, passage_words):
-            yield _MatrixRows.of(passages, columns, idf).packed()
+            yield _MatrixRows.of(passages, terms, idf).packed()
 
-    def multiply(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-        weighted, half_type = basis * column_idf, np.dtype((columns.dtype, (passage_words // 2,)))
+    def multiply(matrix: DataFrame, basis: np.ndarray, add_product: Callable, shape: tuple[int, int]) -> np.ndarray:
+        weighted = basis * column_idf
 
         def of_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros(weighted.shape, np.float32)
-            for batch in batches:
-                for rows in _MatrixRows.unpacked(batch, half_type):
-                    rows.add_gram_product(product, weighted)
+            product = np.zeros(shape, np.float32)
+            for parts in _in_sets(_MatrixRows.unpacked(batches, half_type)):
+                add_product(product, parts, weighted)
             return product
 
-        total = text_weight * sum_over_tasks(matrix, of_task, basis.shape)
-        focus_rows.add_gram_product(total, weighted)
-        return total * column_idf
+        total = text_weight * sum_over_tasks(matrix, of_task, shape)
+        add_product(total, [focus_rows], weighted)
+        return total
 
-    product = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))))
+    width = min(rank + _OVERSAMPLING, len(vocabulary))
+    basis = _orthonormal(np.random.default_rng(0).standard_normal((len(vocabulary), width)))
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(frequencies[0] / _PASSAGES_PER_TASK))
     with Scratch(texts.sparkSession, "passages") as scratch:
         matrix = scratch.keep(texts.mapInArrow(encode, _MatrixRows.SCHEMA)).coalesce(tasks)
-        for _ in range(passes + 1):
-            basis = np.linalg.qr(product.astype(np.float32)).Q
-            product = multiply(matrix, basis)
-    squares, rotation = np.linalg.eigh(basis.T @ product)
+        for _ in range(passes):
+            basis = _orthonormal(multiply(matrix, basis, _add_gram_product, basis.shape) * column_idf)
+        squares, rotation = np.linalg.eigh(multiply(matrix, basis, _add_projected_gram, (width, width)))
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[-rank:]
     vectors = basis @ (rotation[:, leading] / np.sqrt(np.maximum(squares[leading], 1)))
     return LatentSpace(terms, (vectors * column_idf).astype(np.float32))
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(columns.astype(np.float32)).Q
+
+
 @dataclass(frozen=True)
 class _MatrixRows:
-    """Rows of A, laid out like ``Passages`` but with columns for slots. ``scales`` are 1 / their squared lengths."""
+    """Rows of A. Row ``i`` consists of ``halves[i]`` and the next, which have columns for slots.
+
+    ``scales`` are 1 / the rows' squared lengths, and zero where the two halves aren't a passage, as at the very end.
+    The rows leave out the IDF, by which the caller multiplies the basis instead.
+    """
 
     halves: np.ndarray
-    firsts: np.ndarray
-    seconds: np.ndarray
     scales: np.ndarray
 
-    SCHEMA = "halves binary, firsts binary, seconds binary, scales binary"
+    SCHEMA = "halves binary, scales binary"
 
     @classmethod
     def of(cls, passages: Passages, columns: np.ndarray, idf: np.ndarray) -> "_MatrixRows":
-        slots = np.sort(passages.slots(), axis=1)
-        squares = idf.take(slots) ** 2
+        slots, weights = np.sort(passages.slots(), axis=1), idf.take(passages.halves)
+        squares = np.einsum("ij,ij->i", weights, weights)
         # A word that comes n times counts n² times: once for each occurrence, and twice for each pair of them.
-        repeats = np.flatnonzero(np.diff(slots, axis=1, prepend=np.int32(-1)) == 0)
+        repeats = np.flatnonzero(_is_repeat(slots))
         earlier = repeats - np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1)) + 1
-        pairs = np.bincount(repeats // slots.shape[1], earlier * squares.take(repeats), len(slots))
-        scales = (1 / (squares.sum(axis=1) + 2 * pairs)).astype(np.float32)
-        firsts, seconds = passages.firsts.astype(np.int32), passages.seconds.astype(np.int32)
-        return cls(columns.take(passages.halves), firsts, seconds, scales)
+        pairs = np.bincount(repeats // slots.shape[1], earlier * idf.take(slots.take(repeats)) ** 2, len(slots))
+        scales = np.zeros(len(squares), np.float32)
+        scales[passages.firsts] = 1 / (squares[passages.firsts] + squares[passages.seconds] + 2 * pairs)
+        missing = passages.firsts[passages.seconds < 0] + 1
+        return cls(np.insert(columns.take(passages.halves), missing, 0, axis=0), np.insert(scales, missing, 0))
 
     def packed(self) -> pa.RecordBatch:
         return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()})
 
     @classmethod
-    def unpacked(cls, batch: pa.RecordBatch, half_type: np.dtype) -> Iterator["_MatrixRows"]:
-        for record in batch.to_pylist():
-            yield cls(*map(np.frombuffer, record.values(), (half_type, np.int32, np.int32, np.float32)))
+    def unpacked(cls, batches: Iterator[pa.RecordBatch], half_type: np.dtype) -> Iterator["_MatrixRows"]:
+        for batch in batches:
+            for record in batch.to_pylist():
+                yield cls(*map(np.frombuffer, record.values(), (half_type, np.float32)))
 
-    def add_gram_product(self, total: np.ndarray, basis: np.ndarray) -> None:
-        """Add AᵀA times ``basis`` to ``total``, but for the IDF, by which the caller multiplies the rows of both."""
+    def project(self, basis: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """The rows times ``basis`` and their ``scales``, between two rows of zeros."""
         sums = _sum_rows(basis, self.halves)
-        projected = sums.take(self.firsts, axis=0)
-        projected += sums.take(self.seconds, axis=0)
-        projected *= self.scales[:, None]
-        sums[:] = 0
-        sums[self.firsts] = projected
-        sums[self.seconds] += projected
-        sums[-1] = 0
-        counts = np.bincount(self.halves.ravel())
-        starts, holders = np.cumsum(counts) - counts, np.argsort(self.halves, None, "stable") // self.halves.shape[1]
-        # Words of about the same count are summed together, padded with the empty half.
-        used = np.flatnonzero(counts[1:]) + 1
-        powers = np.frexp(counts[used] - 1)[1]
-        for power in np.unique(powers):
-            own = used[powers == power]
-            steps = np.arange(counts[own].max())
-            places = np.where(steps < counts[own, None], holders.take(starts[own, None] + steps, mode="clip"), -1)
-            total[own] += _sum_rows(sums, places)
+        projected = np.empty((len(sums) + 1, sums.shape[1]), sums.dtype)
+        projected[0] = projected[-1] = 0
+        np.add(sums[:-1], sums[1:], out=projected[1:-1])
+        projected[1:] *= scales[:, None]
+        return projected
+
+
+def _in_sets(parts: Iterator[_MatrixRows]) -> Iterator[list[_MatrixRows]]:
+    """All ``parts``, in lists of about ``_HALVES_AT_ONCE``."""
+    some, size = [], 0
+    for rows in parts:
+        some.append(rows)
+        size += len(rows.halves)
+        if size >= _HALVES_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _add_gram_product(total: np.ndarray, parts: list[_MatrixRows], basis: np.ndarray) -> None:
+    """Add AᵀA times ``basis`` to ``total``, whose rows the caller still has to multiply by the IDF."""
+    halves = np.concatenate([rows.halves for rows in parts])
+    of_halves = np.empty((len(halves), basis.shape[1]), basis.dtype)
+    for rows, own in zip(parts, np.split(of_halves, np.cumsum([len(rows.halves) for rows in parts]))):
+        projected = rows.project(basis, rows.scales)
+        np.add(projected[:-1], projected[1:], out=own)
+    counts = np.bincount(halves.ravel())
+    starts, holders = np.cumsum(counts) - counts, np.argsort(halves, None, "stable")
+    holders //= halves.shape[1]
+    # Words of the same count are summed together, and very frequent ones piece by piece. Column 0 is no word.
+    order = np.argsort(counts[1:]) + 1
+    sizes, firsts = np.unique(counts[order], return_index=True)
+    for size, own in zip(sizes, np.split(order, firsts[1:])):
+        for first in range(0, size, _ROWS_AT_ONCE):
+            steps = np.arange(first, min(first + _ROWS_AT_ONCE, size))
+            total[own] += _sum_rows(of_halves, holders.take(starts[own, None] + steps))
+
+
+def _add_projected_gram(total: np.ndarray, parts: list[_MatrixRows], basis: np.ndarray) -> None:
+    """Add (AB)ᵀAB for the ``basis`` B to ``total``. This needs no way back from the passages to their words."""
+    projections = (rows.project(basis, np.sqrt(rows.scales)) for rows in parts)
+    total += sum(projected.T @ projected for projected in projections)
+
+
+def _is_repeat(slots: np.ndarray) -> np.ndarray:
+    """Whether each slot equals the one before it in its row."""
+    repeats = slots == np.roll(slots, 1)
+    repeats[:, 0] = False
+    return repeats
 
 
 def _sum_rows(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For each row of ``places``, the sum of those rows of ``values``."""
-    sums, step = np.empty((len(places), values.shape[1]), values.dtype), max(_ROWS_AT_ONCE // places.shape[1], 1)
+    """For each row of ``places``, the sum of those rows of ``values``. A product with ones is faster than ``sum``."""
+    sums, ones = np.empty((len(places), values.shape[1]), values.dtype), np.ones(places.shape[1], values.dtype)
+    step = max(_ROWS_AT_ONCE // len(ones), 1)
     for start in range(0, len(places), step):
-        values.take(places[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+        rows = values.take(places[start : start + step].T, axis=0)
+        ones.dot(rows.reshape(len(ones), -1), out=sums[start : start + step].ravel())
     return sums
 
 
@@ -224,10 +272,10 @@ def sum_over_tasks(
     """The sum of one array per partition. Each reducer gets a part of every array, and adds them as they stream by."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.linspace(0, np.prod(shape), parts + 1).astype(int)
-    schema = "part int, values array<double>"
+    schema = "part int, values binary"
 
     def as_batch(numbers: list[int], arrays: list[np.ndarray]) -> pa.RecordBatch:
-        columns = [pa.array(numbers, pa.int32()), pa.array(arrays, pa.list_(pa.float64()))]
+        columns = [pa.array(numbers, pa.int32()), pa.array([values.tobytes() for values in arrays], pa.binary())]
         return pa.record_batch(columns, names=["part", "values"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,8 +285,9 @@ def sum_over_tasks(
         sums = {}
         for batch in batches:
             for part, values in zip(batch["part"].to_pylist(), batch["values"]):
-                sums[part] = sums.get(part, 0) + values.values.to_numpy()
+                sums[part] = sums.get(part, 0) + np.frombuffer(values.as_py())
         yield as_batch(list(sums), list(sums.values()))
 
     summed = rows.mapInArrow(cut, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
-    return summed["values"].combine_chunks().flatten().to_numpy().reshape(shape) if len(summed) else np.zeros(shape)
+    arrays = [np.frombuffer(values) for values in summed["values"].to_pylist()]
+    return np.concatenate(arrays).reshape(shape) if arrays else np.zeros(shape)

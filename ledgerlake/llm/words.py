@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ LOWER, UPPER, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(6)
 PROSE_MARKS = ".,;:!?'\"()-¡¿«»–—‘’“”„…、。！，？"
 
 _BASE = 0x9E3779B97F4A7C15
+# Enough for any chunk but one with a very long text.
+_POWERS = np.cumprod(np.full(2 * CHUNK_CHARS, _BASE, np.uint64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -73,16 +76,22 @@ class Words:
         self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
         self.char_bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
         folded = _FOLDED.take(self.codes, mode="clip")
-        inside = folded != 0
-        joinable = inside & ((folded < UNSPACED[0]) | (folded > UNSPACED[1]))
-        continues = np.concatenate([[False], joinable[1:] & joinable[:-1], [False]])
-        self.starts = np.flatnonzero(inside & ~continues[:-1])
-        self.ends = np.flatnonzero(inside & ~continues[1:]) + 1
+        self._inside = folded != 0
+        joinable = self._inside & ((folded < UNSPACED[0]) | (folded > UNSPACED[1]))
+        self._continues = np.concatenate([[False], joinable[1:] & joinable[:-1], [False]])
+        self.starts = np.flatnonzero(self._inside & ~self._continues[:-1])
         self.bounds = np.searchsorted(self.starts, self.char_bounds)
         self.counts = np.diff(self.bounds)
-        self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self.hashes = hash_runs(folded, self.starts)
 
+    @cached_property
+    def ends(self) -> np.ndarray:
+        return np.flatnonzero(self._inside & ~self._continues[1:]) + 1
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
     def classes(self) -> np.ndarray:
         """``LOWER``, ``UPPER`` and so on, for each character."""
         return _CLASSES.take(self.codes, mode="clip")
@@ -102,10 +111,14 @@ def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A polynomial hash of the values from each start to the next. Zeros at the end of a run don't change it."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
+    size = len(values)
+    powers = _POWERS[:size] if size <= len(_POWERS) else np.cumprod(np.full(size, _BASE, np.uint64))
+    totals = values * powers
+    np.cumsum(totals, out=totals)
+    sums = totals.take(np.append(starts[1:], size) - 1) - totals.take(starts - 1) * (starts > 0)
     # The second factor raises every run to the same power, wherever it lies, and the third takes that power off.
-    unshift = np.uint64(pow(_BASE, -len(values), 1 << 64))
-    return mix(np.add.reduceat(values * powers, starts) * powers[len(values) - 1 - starts] * unshift)
+    unshift = np.uint64(pow(_BASE, -size, 1 << 64))
+    return mix(sums * powers.take(size - 1 - starts) * unshift)
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from ledgerlake.llm import decontamination
+from ledgerlake.llm import decontamination, item_index, latent
 from ledgerlake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from ledgerlake.llm.latent import Passages, fit_latent_space, inverse_frequencies, passage_frequencies, slots_of
 from ledgerlake.llm.queries import read_table
@@ -181,6 +183,78 @@ def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypat
     assert strengths[::-1] == pytest.approx(np.linalg.svd(matrix, compute_uv=False), rel=1e-3)
 
 
+def test_the_last_pass_sums_only_a_small_square_and_misses_no_passage(spark, monkeypatch):
+    # Texts of no, one and many halves, and more of them than a task multiplies at once.
+    texts = [prose(number, length, vocabulary=60) for number, length in enumerate([1, 16, 17, 33, 200] * 20)]
+    texts = [*texts, ""] * 100
+    rows = documents(spark, texts).select("text").coalesce(1)
+    frequencies, shapes, sum_over_tasks = passage_frequencies(rows, 32), [], latent.sum_over_tasks
+
+    def sum_and_note(rows, of_task, shape):
+        shapes.append(shape)
+        return sum_over_tasks(rows, of_task, shape)
+
+    monkeypatch.setattr(latent, "sum_over_tasks", sum_and_note)
+    space = fit_latent_space(rows, Passages(Words([]), 32), frequencies, 1.0, rank=8)
+    assert shapes == [(len(space.vectors), 24)] * 2 + [(24, 24)]
+
+    slots, vocabulary = Passages(Words(texts), 32).slots(), np.append(0, np.flatnonzero(space.terms))
+    idf = inverse_frequencies(frequencies)[vocabulary]
+    matrix = np.column_stack([(slots == slot).sum(axis=1) for slot in vocabulary]) * idf
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    basis = np.random.default_rng(0).standard_normal((len(vocabulary), 24))
+    for _ in range(2):
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis)).Q
+    singular_values = 1 / np.linalg.norm(space.vectors[1:] / idf[1:, None], axis=0)
+    assert singular_values[::-1] == pytest.approx(np.linalg.svd(matrix @ basis, compute_uv=False)[:8], rel=1e-4)
+
+
+def test_a_very_frequent_word_is_summed_whole_in_little_memory():
+    passages, columns = Passages(Words(["a " * 16_000]), 32), (np.arange(latent.SLOTS) > 0).astype(np.uint8)
+    parts = [latent._MatrixRows.of(passages, columns, columns.astype(np.float32))] * 32
+    total, basis = np.zeros((2, 144)), np.repeat(np.float32([[0], [1]]), 144, axis=1)
+    tracemalloc.start()
+    latent._add_gram_product(total, parts, basis)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert total == pytest.approx(32 * len(passages.owners) * basis)
+    assert peak < 40_000_000
+
+
+def test_a_stretch_with_too_few_words_in_order_is_not_aligned(monkeypatch):
+    item = [f"word{number}" for number in range(20)]
+    items = [Row(item_id=1, text=" ".join(item), answer=None)]
+    block = decontamination._Block(items, np.ones(latent.SLOTS), LeakSearch())
+    assert block._verify(0, Words([" ".join(item[:12])]), 0, 12)["overlap"] == 0.6
+    monkeypatch.setattr(decontamination, "_align", lambda *_: pytest.fail("aligned a stretch that cannot leak"))
+    assert block._verify(0, Words([" ".join(item[::-1])]), 0, 20) is None
+    assert block._verify(0, Words([" ".join(item[:11])]), 0, 11) is None
+
+
+def test_alignments_are_those_of_the_whole_table():
+    chance = np.random.default_rng(5)
+    for _ in range(200):
+        wanted, stretch = (chance.integers(0, 4, chance.integers(1, most), np.uint64) for most in (80, 120))
+        gains, row = 1 + chance.dirichlet(np.ones(len(wanted))) / 2, [0.0] * (len(stretch) + 1)
+        for word, gain in zip(wanted.tolist(), gains.tolist()):
+            above = row[:]
+            for place, other in enumerate(stretch.tolist(), 1):
+                row[place] = max(above[place], row[place - 1], above[place - 1] + gain * (word == other))
+        end = next(place for place, score in enumerate(row) if score > row[-1] - 1e-9)
+        assert decontamination._align(wanted, gains, stretch) == (row[-1], end)
+        assert decontamination._common_length(wanted, stretch) == int(row[-1])
+
+
+def test_a_word_is_found_under_exactly_the_items_that_have_it():
+    items, others = (Words([prose(number, 40) for number in range(first, first + 100)]) for first in (0, 50))
+    pairs, owners = set(zip(items.owners, items.hashes)), (others.owners + 50).astype(np.uint64)
+    index = item_index.ItemWords(items, np.ones(len(items.hashes)))
+    places, numbers = index.find(owners, others.hashes)
+    assert places.tolist() == [place for place, pair in enumerate(zip(owners, others.hashes)) if pair in pairs]
+    is_same = (items.owners == owners[places, None]) & (items.hashes == others.hashes[places, None])
+    assert index.shares[numbers].tolist() == is_same.sum(axis=1).tolist()
+
+
 def test_odd_rows(spark):
     item = prose(1, 40)
     docs, benchmark = odd_documents(spark, item), frame(spark, BENCHMARK, [(None, item), (2, ""), (3, None)])

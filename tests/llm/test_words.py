@@ -20,6 +20,10 @@ def test_words_get_the_same_hash_exactly_if_they_are_equal(texts):
     assert ["\n".join(texts)[start:end].lower() for start, end in zip(words.starts, words.ends)] == flat
 
 
+def test_a_word_has_the_same_hash_in_a_text_of_many_chunks():
+    assert Words(["ab c " * CHUNK_CHARS]).hashes.tolist() == Words(["ab c"]).hashes.tolist() * CHUNK_CHARS
+
+
 def test_ideographs_are_words_of_their_own():
     assert Words(["ab数据cd"]).counts.tolist() == [4]
 
